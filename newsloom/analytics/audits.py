@@ -10,6 +10,7 @@ from newsloom.enrichment.phrases import PhraseIndex, token_rows
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.text import lower_tokens
+from newsloom.operators.joins import LookupTable
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import checkpoint
 
@@ -31,8 +32,8 @@ def term_usage(articles: DataFrame, lexicon: TopicLexicon) -> DataFrame:
         F.min(other_host)["token"].alias("top_host"),
     )
 
-    index = PhraseIndex(lexicon.entries.select("term").distinct(), lower_tokens("term"))
-    whole = index.match(token_rows(texts, lower_tokens("summary"))).groupBy("term").agg(F.count("*").alias("whole_hits"))
+    index = PhraseIndex(LookupTable(lexicon.entries.select("term")), lower_tokens)
+    whole = index.match(token_rows(texts, lower_tokens)).groupBy("term").agg(F.count("*").alias("whole_hits"))
 
     terms = lexicon.entries.select("category", "term", F.lower("term").alias("needle")).distinct()
     usage = terms.join(inside, "needle", "left").join(whole, "term", "left").fillna(0)
@@ -90,7 +91,7 @@ def name_candidates(articles: DataFrame, gazetteer: Gazetteer, word_tags: WordTa
     relevant = rows.where(F.col("name_end").isNotNull() | F.col("token").isNotNull())
     covered = F.coalesce(F.max("name_end").over(in_order), F.lit(0)) > F.col("pos")
     outside = relevant.withColumn("covered", covered).where(~F.col("covered"))
-    unexplained = word_tags.flag(outside, "known", F.col("tag") != "PROPN").where(~F.col("known"))
+    unexplained = outside.join(word_tags.words("tag != 'PROPN'"), F.expr("lower(token) = word"), "left_anti")
 
     runs = unexplained.withColumn("run", F.col("pos") - F.dense_rank().over(in_order)).groupBy(*article, "run")
     spelling = F.array_join(F.sort_array(F.collect_set(F.struct("pos", "token")))["token"], " ")
@@ -109,7 +110,7 @@ def sample_per_topic(classified: DataFrame, size: int = 50, seed: int = 0) -> Da
     The draw is a hash of seed and id, so it does not depend on row order or partitioning.
     """
     articles = checkpoint(classified.select("category", "id"))
-    drawn = top_per_group(articles, ["category"], [F.xxhash64(F.lit(seed), "id"), "id"], size, "pick_no")
+    drawn = top_per_group(articles, ["category"], f"xxhash64({seed}L, id), id", size, "pick_no")
     sized = drawn.join(articles.groupBy("category").agg(F.count("*").alias("n_articles")), "category")
     weight = F.col("n_articles") / F.least("n_articles", F.lit(size))
     return sized.select("category", "pick_no", "id", "n_articles", weight.alias("weight"))

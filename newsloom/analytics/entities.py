@@ -25,7 +25,7 @@ def top_by_month(articles: DataFrame, gazetteer: Gazetteer, size: int = 10) -> D
         .groupBy("month", *ENTITY)
         .agg(F.count("*").alias("n_articles"), F.count_distinct("news_site").alias("n_sites"))
     )
-    top = top_per_group(counts, ["month", "label"], [F.desc("n_articles"), "term"], size)
+    top = top_per_group(counts, ["month", "label"], "n_articles DESC, term", size)
     return top.select("month", "label", "rank_no", "term", "n_articles", "n_sites")
 
 

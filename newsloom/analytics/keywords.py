@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.times import day_start, utc_month
+from newsloom.operators.partitioning import fan_out
 from newsloom.operators.ranking import top_per_group
 from newsloom.sources.articles import dated
 from newsloom.workspace import cached, write_and_read
@@ -18,9 +19,9 @@ from newsloom.workspace import cached, write_and_read
 def most_telling(articles: DataFrame, word_tags: WordTags, size: int = 5) -> DataFrame:
     """Each article's keywords of highest TF-IDF ``score``."""
     counts = word_tags.counts(articles.select("id", "summary"))
-    holders = word_tags.lookup_side(counts.groupBy("word").agg(F.count("*").alias("df")))
+    holders = word_tags.table.join_side(counts.groupBy("word").agg(F.count("*").alias("df")))
     score = F.col("tf") * (1 + F.ln((articles.count() + 1) / (F.col("df") + 1)))
-    top = top_per_group(counts.join(holders, "word").withColumn("score", score), ["id"], [F.desc("score"), "word"], size)
+    top = top_per_group(counts.join(holders, "word").withColumn("score", score), ["id"], "score DESC, word", size)
     return top.select("id", "rank_no", "word", "tf", "df", "score")
 
 
@@ -40,7 +41,7 @@ def rising(articles: DataFrame, word_tags: WordTags, size: int = 20, min_article
     )
     growth = (F.col("n_articles") * (F.col("volume_before") + 1.0)) / ((F.col("n_before") + 1.0) * F.col("volume"))
     frequent = compared.where(F.col("n_articles") >= min_articles).join(F.broadcast(volumes), "month")
-    top = top_per_group(frequent.withColumn("growth", growth), ["month"], [F.desc("growth"), "word"], size)
+    top = top_per_group(frequent.withColumn("growth", growth), ["month"], "growth DESC, word", size)
     return top.select(day_start("month").alias("month"), "rank_no", "word", "n_articles", "n_before", "growth")
 
 
@@ -54,7 +55,7 @@ def by_topic(articles: DataFrame, word_tags: WordTags, lexicon: TopicLexicon, si
     counts = word_tags.counts(clear).groupBy("category", "word").agg(F.count("*").alias("n_in"))
     compared = counts.withColumn("n_all", F.sum("n_in").over(Window.partitionBy("word")))
     scored = compared.withColumn("score", F.col("n_in").cast("double") * F.col("n_in") / F.col("n_all"))
-    top = top_per_group(scored, ["category"], [F.desc("score"), "word"], size)
+    top = top_per_group(scored, ["category"], "score DESC, word", size)
     listed = _lexicon_words(lexicon).withColumn("in_lexicon", F.lit(True))
     flagged = top.join(listed, ["category", "word"], "left").fillna(False, "in_lexicon")
     return flagged.select("category", "rank_no", "word", "n_in", "n_all", "score", "in_lexicon")
@@ -74,7 +75,7 @@ def expand_lexicon(
     ones. The articles' words are partitioned once; a pass shuffles only counts per word and topic.
     """
     known, added = _lexicon_words(lexicon), []
-    held = word_tags.counts(articles.select("ingest_seq", "summary").repartition("ingest_seq")).drop("tf")
+    held = word_tags.counts(fan_out(articles.select("ingest_seq", "summary"), "ingest_seq")).drop("tf")
     with cached(held) as words:
         for number in range(1, passes + 1):
             votes = words.join(known, "word").groupBy("ingest_seq", "category").count()

@@ -56,5 +56,5 @@ class WordIndex:
         score = F.sum(F.col("rarity") * (SATURATION + 1) * F.col("tf") / (F.col("tf") + damping))
         scored = hits.join(lookup(weights), "word").groupBy("search", "ingest_seq", "id").agg(score.alias("score"))
         # Sums of floats differ in their last digits with the order of addition, which must not decide ties.
-        top = top_per_group(scored, ["search"], [F.round("score", 9).desc(), "ingest_seq"], size)
+        top = top_per_group(scored, ["search"], "round(score, 9) DESC, ingest_seq", size)
         return top.select("search", "rank_no", "id", "score")

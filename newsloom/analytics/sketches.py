@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.curate import with_matches
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.times import floor_div, month_label
@@ -29,7 +28,7 @@ def monthly_reach(classified: DataFrame, gazetteer: Gazetteer) -> DataFrame:
         "id", "summary", "category", month_label("published_ts").alias("month"), author_names().alias("authors")
     )
     side_by_side = F.posexplode_outer(F.arrays_zip(F.coalesce("authors", F.array()).alias("author"), "entities"))
-    rows = with_matches(texts, gazetteer=gazetteer).select("category", "month", side_by_side)
+    rows = gazetteer.with_entities(texts).select("category", "month", side_by_side)
     entity = F.col("col.entities")
     return rows.groupBy("category", "month").agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_articles"),
@@ -66,7 +65,7 @@ def frequent_keywords(articles: DataFrame, word_tags: WordTags, min_share: float
 
 def fetch_delays(articles: DataFrame) -> DataFrame:
     """Per site: the least, greatest, median, 90th and 99th percentile of seconds from publication to arrival."""
-    delay = floor_div(F.unix_micros("fetched_at") - F.unix_micros("published_ts"), 1_000_000)
+    delay = floor_div("unix_micros(fetched_at) - unix_micros(published_ts)", 1_000_000)
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], accuracy=2_000)
     per_site = dated(articles).withColumn("delay", delay).groupBy("news_site")

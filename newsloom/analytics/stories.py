@@ -51,7 +51,7 @@ def threads(articles: DataFrame, gazetteer: Gazetteer, max_gap: timedelta = time
     about = write_and_read(
         names.agg(companies.alias("companies"), products.alias("products"))
         .where((F.size("companies") > 0) & (F.size("products") > 0))
-        .withColumn("slot", floor_div(F.col("clock"), micros(max_gap)))
+        .withColumn("slot", floor_div("clock", micros(max_gap)))
     )
     bundles = write_and_read(
         about.groupBy(*subject).agg(

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.times import month_index, month_start, parse_time, utc_date, utc_year
+from newsloom.functions.times import month_index, month_start, utc_date
+from newsloom.sources.articles import with_publication_year
 
 
 def _trend(rows: DataFrame, month: Column, count: str, categories: DataFrame | None = None) -> DataFrame:
@@ -55,6 +56,5 @@ def momentum(rows: DataFrame) -> DataFrame:
 
 def mix_by_type(classified: DataFrame) -> DataFrame:
     """Per record type and publication year: the records of each topic, and their share."""
-    year = utc_year(parse_time("published_at")).alias("year")
-    counts = classified.groupBy("type", year, "category").agg(F.count("*").alias("n_items"))
+    counts = with_publication_year(classified).groupBy("type", "year", "category").agg(F.count("*").alias("n_items"))
     return counts.withColumn("share", F.col("n_items") / F.sum("n_items").over(Window.partitionBy("type", "year")))

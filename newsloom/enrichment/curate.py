@@ -8,8 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.gazetteer import Gazetteer, is_outermost
-from newsloom.enrichment.phrases import token_rows
+from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.text import LIST_SEPARATOR, fill_blank
@@ -17,42 +16,12 @@ from newsloom.schemas import CURATED_COLUMNS, ENTITY_COLUMNS, LIST_COLUMNS
 from newsloom.sources.articles import bylines, with_authors
 
 
-def with_matches(
-    texts: DataFrame, key: str = "id", gazetteer: Gazetteer | None = None, word_tags: WordTags | None = None
-) -> DataFrame:
-    """Add each summary's distinct ``entities`` (given a gazetteer) and ``keywords`` (given word tags).
-
-    Both are sorted arrays: of (``term``, ``label``), and of tokens as they are spelled. ``key`` must
-    identify a text. Each summary is split once for both dictionaries. The text's other columns ride
-    on its first token, so nothing is joined back, and texts that are already partitioned by ``key``
-    are not shuffled at all.
-    """
-    others = [column for column in texts.columns if column != key]
-    rows = token_rows(texts.repartition(key).select(key, "summary", F.struct(*others).alias("_text")))
-    wanted = F.coalesce("pos", F.lit(0)) == 0
-    rows = rows.withColumn("_text", F.when(wanted, F.col("_text")))
-    matches = {}
-    if gazetteer:
-        rows = gazetteer.index.match(rows, "left")
-        wanted |= F.col("term").isNotNull()
-        matches["entities"] = F.when(is_outermost(key), F.struct("term", "label"))
-    if word_tags:
-        rows = word_tags.flag(rows.drop("tokens"), "_is_keyword")
-        wanted |= F.col("_is_keyword")
-        matches["keywords"] = F.when(F.col("_is_keyword"), F.col("token"))
-    collected = [F.sort_array(F.collect_set(name)).alias(name) for name in matches]
-    text = F.first("_text", ignorenulls=True).alias("_text")
-    return rows.where(wanted).withColumns(matches).groupBy(key).agg(text, *collected).select(key, "_text.*", *matches)
-
-
-def terms_labelled(label: str) -> Column:
-    """The terms among ``entities`` that have this label."""
-    return F.filter("entities", lambda entity: entity["label"] == label)["term"]
-
-
 def entity_lists() -> dict[str, Column]:
     """The company, people and place lists of ``entities``, by column name."""
-    return {column: F.array_join(terms_labelled(label), LIST_SEPARATOR) for label, column in ENTITY_COLUMNS.items()}
+    return {
+        column: F.expr(f"array_join(filter(entities, entity -> entity.label = '{label}').term, '{LIST_SEPARATOR}')")
+        for label, column in ENTITY_COLUMNS.items()
+    }
 
 
 def keyword_list() -> Column:
@@ -77,7 +46,7 @@ class Dictionaries:
 
     def annotate(self, records: DataFrame, key: str = "id") -> DataFrame:
         """Add the entity lists, ``key_words`` and ``category`` to records that ``key`` identifies."""
-        matched = with_matches(records, key, self.gazetteer, self.word_tags)
+        matched = self.word_tags.with_keywords(self.gazetteer.with_entities(records, key), key)
         listed = matched.withColumns({**entity_lists(), "key_words": keyword_list()}).drop("entities", "keywords")
         return self.lexicon.classify(listed).drop("score", "decided_by")
 
@@ -88,9 +57,9 @@ def curate(records: DataFrame, enricher: Enricher, key: str = "id", keep: tuple[
     A summary is analysed once, before the byline multiplies it, and not at all without authors.
     """
     needed = [column for column in records.columns if column in {*CURATED_COLUMNS, "authors", key, *keep}]
-    annotated = enricher.annotate(with_authors(records).select(needed), key)
+    annotated = enricher.annotate(with_authors(records).selectExpr(*needed), key)
     rows = bylines(annotated.withColumns({column: fill_blank(column) for column in LIST_COLUMNS}))
-    return rows.select(*CURATED_COLUMNS, "author_pos", *keep)
+    return rows.selectExpr(*CURATED_COLUMNS, "author_pos", *keep)
 
 
 def classified_bylines(records: DataFrame, lexicon: TopicLexicon) -> DataFrame:

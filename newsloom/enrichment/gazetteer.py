@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.phrases import PhraseIndex, token_rows
-from newsloom.functions.text import tokens
-from newsloom.operators.joins import BROADCAST_LIMIT_BYTES
+from newsloom.enrichment.phrases import IS_FIRST_ROW, PhraseIndex, token_rows, with_findings
+from newsloom.operators.joins import BROADCAST_LIMIT_BYTES, LookupTable
 from newsloom.schemas import ENTITY_COLUMNS
 
 
-def is_outermost(key: str) -> Column:
-    """True on a match that lies inside no longer match of the same text.
+def _is_outermost(key: str) -> str:
+    """SQL that is true on a match that lies inside no longer match of the same text.
 
     Of the matches that start at or before it, such a match ends last and is the longest to do so.
     """
-    end_then_length = F.shiftleft((F.col("pos") + F.col("n_tokens")).cast("bigint"), 32) + F.col("n_tokens")
-    reach = F.when(F.col("term").isNotNull(), end_then_length)
-    return reach == F.max(reach).over(Window.partitionBy(key).orderBy("pos"))
+    end_then_length = "nvl2(term, shiftleft(bigint(pos + n_tokens), 32) + n_tokens, NULL)"
+    return f"{end_then_length} = max({end_then_length}) OVER (PARTITION BY {key} ORDER BY pos)"
 
 
 class Gazetteer:
     """Known names, as rows of (``term``, ``label``).
 
-    A name matches whole tokens, case-sensitively and whatever the spacing. Names that the table
-    lacks are not found, and context plays no part; ``newsloom.learning`` has taggers for both.
+    A name matches whole tokens, case-sensitively and whatever the spacing, unless it lies inside a
+    longer name. Names that the table lacks are not found, and context plays no part;
+    ``newsloom.learning`` has a tagger for both. In all methods, ``key`` identifies a text.
     """
 
     def __init__(self, entries: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
-        names = entries.select("term", "label").dropna().distinct()
-        self.index = PhraseIndex(names, tokens("term"), broadcast_limit)
+        self.index = PhraseIndex(LookupTable(entries.select("term", "label").dropna(), broadcast_limit))
 
     def mentions(self, texts: DataFrame, key: str = "id") -> DataFrame:
-        """One row per name in each ``summary``: ``start_pos``, ``n_tokens``, ``term`` and ``label``.
+        """Replace ``summary`` by one row per name in it: ``start_pos``, ``n_tokens``, ``term`` and ``label``.
 
-        A name inside a longer name is left out. ``key`` identifies a text. The other columns of
-        ``texts`` are repeated on every mention, so pass only narrow ones.
+        The other columns are repeated on every mention, so pass only narrow ones.
         """
-        matches = self.index.match(token_rows(texts.repartition(key))).withColumn("_keep", is_outermost(key))
+        matches = self.index.match(token_rows(texts.repartition(key))).withColumn("_keep", F.expr(_is_outermost(key)))
         carried = texts.drop("summary").columns
-        return matches.where("_keep").select(*carried, F.col("pos").alias("start_pos"), "n_tokens", "term", "label")
+        return matches.where("_keep").selectExpr(*carried, "pos AS start_pos", "n_tokens", "term", "label")
 
     def entities(self, texts: DataFrame, key: str = "id", labels: tuple[str, ...] = tuple(ENTITY_COLUMNS)) -> DataFrame:
-        """One row per text and distinct (``term``, ``label``) it names, with ``n_mentions``."""
+        """Replace ``summary`` by one row per distinct (``term``, ``label``) in it, with ``n_mentions``."""
         mentions = self.mentions(texts, key).where(F.col("label").isin(*labels))
-        return mentions.groupBy(*texts.drop("summary").columns, "term", "label").agg(F.count("*").alias("n_mentions"))
+        return mentions.groupBy(*texts.drop("summary").columns, "term", "label").agg(F.expr("count(*) AS n_mentions"))
+
+    def with_entities(self, texts: DataFrame, key: str = "id") -> DataFrame:
+        """Add ``entities``: the sorted array of the distinct (``term``, ``label``) in each ``summary``."""
+
+        def find(rows: DataFrame) -> DataFrame:
+            matches = self.index.match(rows, "left").where(f"term IS NOT NULL OR {IS_FIRST_ROW}")
+            return matches.withColumn("finding", F.expr(f"if({_is_outermost(key)}, struct(term, label), NULL)"))
+
+        return with_findings(texts, key, "entities", find)

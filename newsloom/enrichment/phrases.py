@@ -1,53 +1,66 @@
-"""Finding dictionary terms of any length in token sequences, as two equi-joins."""
+"""Texts as token rows that dictionaries are joined to, and the way back to one row per text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import tokens
-from newsloom.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_within, text_bytes
+from newsloom.operators.joins import LookupTable
+
+Splitter = Callable[[str], Column]
 
+IS_FIRST_ROW = "coalesce(pos, 0) = 0"
 
-def token_rows(texts: DataFrame, split: Column | None = None) -> DataFrame:
+
+def token_rows(texts: DataFrame, split: Splitter = tokens) -> DataFrame:
     """Replace ``summary`` by one row per token: its ``pos`` from 0, the ``token`` and all ``tokens``.
 
     A text without tokens keeps one row, with a null position. ``tokens`` is there to look ahead in
     the same stage, where it is not copied; drop it before any shuffle.
     """
-    split = tokens("summary") if split is None else split
-    tokenised = texts.withColumn("tokens", split).drop("summary")
-    return tokenised.select("*", F.posexplode_outer("tokens").alias("pos", "token"))
+    tokenised = texts.withColumn("tokens", split("summary")).drop("summary")
+    return tokenised.selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
+
+
+def with_findings(texts: DataFrame, key: str, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the array ``name``: the sorted, distinct values that ``find`` gives a text's ``token_rows`` as ``finding``.
+
+    ``key`` identifies a text, and ``find`` must keep each text's first row. The text's columns ride
+    on that row, so nothing is joined back, and texts already partitioned by ``key`` are not shuffled.
+    """
+    others = ", ".join(f"`{column}`" for column in texts.columns if column != key)
+    rows = token_rows(texts.repartition(key).selectExpr(key, "summary", f"struct({others}) AS _text"))
+    found = find(rows.withColumn("_text", F.expr(f"if({IS_FIRST_ROW}, _text, NULL)")))
+    folded = found.groupBy(key).agg(F.expr("first(_text, true) AS _text"), F.expr("collect_set(finding) AS _findings"))
+    return folded.selectExpr(key, "_text.*", f"sort_array(_findings) AS {name}")
 
 
 class PhraseIndex:
-    """The rows of a dictionary, keyed by their token sequence.
+    """The distinct rows of a dictionary, keyed by the tokens of their ``term``, however many those are.
 
-    The first join tells which term lengths begin with a token, so a phrase is only assembled where
-    a term can start. The second join looks that phrase up.
+    A first join tells which term lengths begin with a token, so a phrase is only assembled where a
+    term can start. A second join looks that phrase up.
     """
 
-    def __init__(self, entries: DataFrame, split: Column, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
-        terms = entries.withColumn("tokens", split).select(
-            *entries.columns,
-            F.get("tokens", 0).alias("token"),
-            F.array_size("tokens").alias("n_tokens"),
-            F.array_join("tokens", " ").alias("_phrase"),
-        )
-        size, longest = terms.agg(text_bytes("_phrase", *entries.columns), F.max("n_tokens")).first()
-        self._longest = longest or 1
-        self._shuffled = size > broadcast_limit
-        self._starts = broadcast_within(terms.select("token", "n_tokens").distinct(), size, broadcast_limit)
-        self._terms = broadcast_within(terms.drop("token"), size, broadcast_limit)
+    def __init__(self, table: LookupTable, split: Splitter = tokens):
+        terms = table.rows.withColumn("tokens", split("term"))
+        starts = terms.selectExpr("get(tokens, 0) AS token", "size(tokens) AS n_tokens")
+        phrases = terms.selectExpr(*table.rows.columns, "array_join(tokens, ' ') AS _phrase", "size(tokens) AS n_tokens")
+        self._starts, self._phrases = table.join_side(starts.distinct()), table.join_side(phrases.distinct())
+        # A shuffle join would copy all of a text's tokens for each of them, so it gets only those in reach.
+        self._reach = None if table.is_small else starts.selectExpr("greatest(max(n_tokens), 1)").first()[0]
 
     def match(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``token_rows`` to the dictionary rows that start at each token, adding ``n_tokens``.
 
-        With ``how='left'`` every token stays at least once, with nulls where nothing matches.
+        With ``how='left'`` every token stays at least once, with a null ``term`` where nothing matches.
         """
-        start = F.col("pos") + 1
-        if self._shuffled:
-            rows, start = rows.withColumn("tokens", F.slice("tokens", start, self._longest)), F.lit(1)
-        phrase = F.array_join(F.slice("tokens", start, F.col("n_tokens")), " ")
+        start = "pos + 1"
+        if self._reach:
+            rows, start = rows.withColumn("tokens", F.expr(f"slice(tokens, {start}, {self._reach})")), "1"
+        phrase = F.expr(f"array_join(slice(tokens, {start}, n_tokens), ' ')")
         candidates = rows.join(self._starts, "token", how).withColumn("_phrase", phrase).drop("tokens")
-        return candidates.join(self._terms, ["_phrase", "n_tokens"], how).drop("_phrase")
+        return candidates.join(self._phrases, ["_phrase", "n_tokens"], how).drop("_phrase")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
-from newsloom.enrichment.curate import curate, entity_lists, keyword_list, preview, with_matches
+from newsloom.enrichment.curate import curate, entity_lists, keyword_list, preview
 from newsloom.enrichment.models import ModelEnricher, dictionary_model
 from newsloom.functions.text import tokens
-from newsloom.schemas import ANNOTATION_COLUMNS, CURATED_COLUMNS
+from newsloom.schemas import ANNOTATION_COLUMNS
 
 
 def summary_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,13 +27,13 @@ def article_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's distinct companies, people and places."""
     data = Dataset(spark, folder)
     lists = entity_lists()
-    return with_matches(data.summaries, gazetteer=data.gazetteer).withColumns(lists).select("id", *lists)
+    return data.gazetteer.with_entities(data.summaries).withColumns(lists).select("id", *lists)
 
 
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's distinct nouns and adjectives."""
     data = Dataset(spark, folder)
-    matched = with_matches(data.summaries, word_tags=data.word_tags)
+    matched = data.word_tags.with_keywords(data.summaries)
     return matched.select("id", keyword_list().alias("key_words"), F.size("keywords").alias("n_keywords"))
 
 
@@ -71,7 +71,7 @@ def batch_annotate(spark: SparkSession, folder: str) -> DataFrame:
 def curated_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The curated table: each id's first arrival, one row per author, with entities, keywords and topic."""
     data = Dataset(spark, folder)
-    return curate(data.articles, data.dictionaries).select(CURATED_COLUMNS)
+    return curate(data.articles, data.dictionaries).drop("author_pos")
 
 
 def curated_preview(spark: SparkSession, folder: str) -> DataFrame:

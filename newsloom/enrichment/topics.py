@@ -5,17 +5,18 @@ from __future__ import annotations
 from functools import cached_property
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.phrases import PhraseIndex, token_rows
-from newsloom.functions.expressions import bind, constant
-from newsloom.functions.text import WORD, WORD_CHARACTER, is_empty, lower_tokens
-from newsloom.operators.joins import broadcast_within, text_bytes
+from newsloom.enrichment.phrases import IS_FIRST_ROW, PhraseIndex, token_rows
+from newsloom.functions.expressions import constant_sql, quoted
+from newsloom.functions.text import TOKEN, WORD, WORD_CHARACTER, lower_matches_sql, lower_tokens
+from newsloom.operators.joins import LookupTable
 
 INLINE_LIMIT = 1_000
 MAX_CATEGORIES = 10_000
 
+_IS_EMPTY = "coalesce(summary, '') = ''"
 # The two letters whose lower case depends on their neighbours or is no longer a single letter.
 _CONTEXTUAL_CAPITALS = ("\N{GREEK CAPITAL LETTER SIGMA}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
 
@@ -55,22 +56,21 @@ class TopicLexicon:
 
     def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
         self.entries = entries
-        needle = F.lower("term")
-        terms = entries.select("priority", "category", needle.alias("needle"), needle.rlike(rf"\A{WORD}\z").alias("word"))
-        rows = terms.take(inline_limit + 1)
+        is_word = rf"lower(term) RLIKE r'\A{WORD}\z' AS is_word"
+        rows = entries.selectExpr("priority", "category", "lower(term) AS needle", is_word).take(inline_limit + 1)
         self._inline_rows = rows if len(rows) <= inline_limit else None
         if self._inline_rows is None:
             rows = entries.groupBy("category").agg(F.min("priority").alias("priority")).take(MAX_CATEGORIES + 1)
         self.categories = list(dict.fromkeys(name for _, name in sorted((row.priority, row.category) for row in rows)))
         if len(self.categories) > MAX_CATEGORIES:
             raise ValueError(f"A topic lexicon can have at most {MAX_CATEGORIES} categories.")
-        self._names = constant(self.categories, "array<string>")
+        self._names = constant_sql(self.categories, "array<string>")
 
     def scores(self, texts: DataFrame) -> DataFrame:
         """One row per text and ``category`` with its ``score``, zeros included."""
         scored, scores = self._with_scores(texts)
-        per_category = F.zip_with(self._names, scores, lambda name, n: F.struct(name.alias("category"), n.alias("score")))
-        return scored.select(*texts.columns, F.inline(per_category))
+        rows = f"inline(zip_with({self._names}, {scores}, (name, n) -> struct(name AS category, n AS score)))"
+        return scored.selectExpr("*", rows).drop("_topics")
 
     def classify(self, texts: DataFrame, unmatched: str | None = None) -> DataFrame:
         """Add each ``summary``'s ``category``, its ``score`` and how it was ``decided_by``.
@@ -78,17 +78,18 @@ class TopicLexicon:
         That is 'clear', 'tie', 'default' for a text without hits, or 'empty' for a null or empty
         one, whose category is ''. A default goes to the first category unless ``unmatched`` is given.
         """
-        empty = is_empty("summary")
-
-        def verdict(scores: Column) -> Column:
-            best = F.coalesce(F.array_max(scores), F.lit(0))
-            shared = F.array_size(F.array_remove(scores, best)) < len(self.categories) - 1
-            decided_by = F.when(empty, "empty").when(best == 0, "default").when(shared, "tie").otherwise("clear")
-            category = F.when(empty, "").otherwise(self._winner(scores, unmatched))
-            return F.struct(category.alias("category"), best.alias("score"), decided_by.alias("decided_by"))
-
         scored, scores = self._with_scores(texts)
-        return scored.select(*texts.columns, F.inline(F.transform(F.array(scores), verdict)))
+        verdict = f"""struct(
+            if({_IS_EMPTY}, '', {self._winner(unmatched)}) AS category,
+            coalesce(array_max(scores), 0) AS score,
+            CASE
+                WHEN {_IS_EMPTY} THEN 'empty'
+                WHEN coalesce(array_max(scores), 0) = 0 THEN 'default'
+                WHEN size(scores) - size(array_remove(scores, array_max(scores))) > 1 THEN 'tie'
+                ELSE 'clear'
+            END AS decided_by
+        )"""
+        return scored.selectExpr("*", f"inline(transform(array({scores}), scores -> {verdict}))").drop("_topics")
 
     def classify_by_phrases(self, texts: DataFrame, unmatched: str = "unclassified") -> DataFrame:
         """Replace ``summary`` by the ``category`` and ``score`` that whole words and phrases give.
@@ -96,20 +97,12 @@ class TopicLexicon:
         The other columns of ``texts`` must identify the text.
         """
         carried = texts.drop("summary").columns
-        rows = token_rows(texts.withColumn("_empty", is_empty("summary")), lower_tokens("summary"))
-        matches = self.phrases.match(rows, "left").where(F.col("term").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
-        hits = matches.groupBy(*carried, "_empty").agg(F.collect_list(self._topic_no("category")).alias("_topics"))
-        scores = F.col("_scores")
-        return hits.withColumn("_scores", self._histogram(F.col("_topics"))).select(
-            *carried,
-            F.when(F.col("_empty"), "").otherwise(self._winner(scores, unmatched)).alias("category"),
-            F.coalesce(F.array_max(scores), F.lit(0)).alias("score"),
-        )
-
-    @cached_property
-    def phrases(self) -> PhraseIndex:
-        """The lexicon rows, to be matched against lower-case tokens."""
-        return PhraseIndex(self.entries.select("category", "term"), lower_tokens("term"))
+        rows = token_rows(texts.withColumn("_empty", F.expr(_IS_EMPTY)), lower_tokens)
+        matches = self._phrases.match(rows, "left").where(f"term IS NOT NULL OR {IS_FIRST_ROW}")
+        topics = F.expr(f"flatten(collect_list(array_repeat(array_position({self._names}, category), n_rows))) AS _topics")
+        scored = matches.groupBy(*carried, "_empty").agg(topics).withColumn("scores", F.expr(self._histogram("_topics")))
+        category = f"if(_empty, '', {self._winner(unmatched)}) AS category"
+        return scored.selectExpr(*carried, category, "coalesce(array_max(scores), 0) AS score")
 
     def hosts(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per lower-case ``token`` occurrence and distinct ``needle`` in it.
@@ -117,65 +110,57 @@ class TopicLexicon:
         A needle is a term in lower case.
         """
         rows = texts.withColumn("token", F.explode(lower_tokens("summary"))).drop("summary")
-        token = F.col("token")
         if self._inline_rows is not None:
-            needles = constant(sorted({row.needle for row in self._scoring_rows}), "array<string>")
-            inside = F.filter(needles, lambda needle: token.contains(needle))
-            return rows.where(token.rlike(f"{self._pattern}|\u0307")).withColumn("needle", F.explode(inside))
+            needles = sorted({row.needle for row in self._scoring_rows})
+            inside = F.expr(f"explode(filter({constant_sql(needles, 'array<string>')}, needle -> contains(token, needle)))")
+            return rows.where(F.col("token").rlike(_hit_pattern(needles, []))).withColumn("needle", inside)
 
-        needles = self.entries.where(F.col("term").rlike(r"\A\S+\z")).select(F.lower("term").alias("needle")).distinct()
-        size, lengths = needles.agg(text_bytes("needle"), F.collect_set(F.length("needle"))).first()
-        starts = F.sequence(F.lit(1), F.length(token))
-        pieces = F.transform(constant(lengths, "array<int>"), lambda n: F.transform(starts, lambda i: token.substr(i, n)))
-        substrings = rows.withColumn("needle", F.explode(F.array_distinct(F.flatten(pieces))))
-        return substrings.join(broadcast_within(needles, size), "needle", "left_semi")
+        table = LookupTable(self.entries.where(r"term RLIKE r'\A\S+\z'").selectExpr("lower(term) AS needle"))
+        lengths = constant_sql(table.rows.selectExpr("collect_set(length(needle))").first()[0], "array<int>")
+        pieces = f"transform({lengths}, n -> transform(sequence(1, length(token)), i -> substr(token, i, n)))"
+        substrings = rows.withColumn("needle", F.expr(f"explode(array_distinct(flatten({pieces})))"))
+        return substrings.join(table.join_side(table.rows.distinct()), "needle", "left_semi")
 
     @cached_property
-    def _scoring_rows(self) -> list[Row]:
-        return [row for row in self._inline_rows if row.needle and " " not in row.needle]
+    def _phrases(self) -> PhraseIndex:
+        counted = self.entries.groupBy("category", "term").agg(F.expr("int(count(*)) AS n_rows"))
+        return PhraseIndex(LookupTable(counted), lower_tokens)
 
     @cached_property
-    def _pattern(self) -> str:
-        words = {row.needle for row in self._scoring_rows if row.word}
-        symbols = {row.needle for row in self._scoring_rows if not row.word and len(row.needle) == 1}
-        return _hit_pattern(sorted(words), sorted(symbols))
+    def _scoring_rows(self) -> list[Row]:
+        return [row for row in self._inline_rows if row.needle and " " not in row.needle]
 
-    def _with_scores(self, texts: DataFrame) -> tuple[DataFrame, Column]:
-        """The texts, and an expression over them that lists the scores in the order of ``categories``."""
+    def _with_scores(self, texts: DataFrame) -> tuple[DataFrame, str]:
+        """The texts, perhaps with a column ``_topics``, and SQL for their scores in the order of ``categories``."""
         if self._inline_rows is not None:
             return texts, self._histogram(self._inline_topics())
-        digest = F.sha2("summary", 256).alias("_digest")
-        topics = self.entries.select(F.lower("term").alias("needle"), self._topic_no("category").alias("_topic"))
-        hits = self.hosts(texts.select("summary").distinct().select(digest, "summary")).join(topics, "needle")
+        digest = "sha2(summary, 256) AS _digest"
+        topics = self.entries.selectExpr("lower(term) AS needle", f"array_position({self._names}, category) AS _topic")
+        hits = self.hosts(texts.select("summary").distinct().selectExpr(digest, "summary")).join(topics, "needle")
         per_text = hits.groupBy("_digest").agg(F.collect_list("_topic").alias("_topics"))
-        return texts.select("*", digest).join(per_text, "_digest", "left"), self._histogram(F.col("_topics"))
-
-    def _inline_topics(self) -> Column:
-        """The topic number of every hit in ``summary``."""
-        summary = F.col("summary")
-        numbers = {name: number for number, name in enumerate(self.categories, 1)}
-        terms = constant(
-            [{"needle": row.needle, "topic": numbers[row.category]} for row in self._scoring_rows],
-            "array<struct<needle: string, topic: bigint>>",
-        )
-        sigma, dotted_i = (summary.contains(letter) for letter in _CONTEXTUAL_CAPITALS)
-        hosts = F.when(sigma | dotted_i, lower_tokens(summary)).otherwise(
-            F.regexp_extract_all(F.lower(summary), F.lit(self._pattern), 0)
-        )
-        return F.flatten(F.transform(hosts, lambda host: F.filter(terms, lambda t: host.contains(t["needle"]))["topic"]))
-
-    def _topic_no(self, category: str) -> Column:
-        return F.array_position(self._names, F.col(category))
-
-    def _histogram(self, topics: Column) -> Column:
-        numbers = constant(list(range(1, len(self.categories) + 1)), "array<bigint>")
-
-        def counts(hits: Column) -> Column:
-            return F.transform(numbers, lambda n: (F.size(hits) - F.size(F.array_remove(hits, n))).cast("bigint"))
-
-        return bind(F.coalesce(topics, F.array()), counts)
-
-    def _winner(self, scores: Column, unmatched: str | None) -> Column:
-        best = F.array_max(scores)
-        first_best = F.get(self._names, (F.array_position(scores, best) - 1).cast("int"))
-        return first_best if unmatched is None else F.when(best > 0, first_best).otherwise(unmatched)
+        return texts.selectExpr("*", digest).join(per_text, "_digest", "left").drop("_digest"), self._histogram("_topics")
+
+    def _inline_topics(self) -> str:
+        """SQL for the topic number of every hit in ``summary``."""
+        rows, numbers = self._scoring_rows, {name: number for number, name in enumerate(self.categories, 1)}
+        words = sorted({row.needle for row in rows if row.is_word})
+        symbols = sorted({row.needle for row in rows if not row.is_word and len(row.needle) == 1})
+        hosts = f"""if(
+            {" OR ".join(f"contains(summary, '{letter}')" for letter in _CONTEXTUAL_CAPITALS)},
+            {lower_matches_sql("summary", TOKEN)},
+            regexp_extract_all(lower(summary), {quoted(_hit_pattern(words, symbols))}, 0)
+        )"""
+        terms = [{"needle": row.needle, "topic": numbers[row.category]} for row in rows]
+        terms_sql = constant_sql(terms, "array<struct<needle: string, topic: bigint>>")
+        return f"flatten(transform({hosts}, host -> filter({terms_sql}, term -> contains(host, term.needle)).topic))"
+
+    def _histogram(self, topics: str) -> str:
+        """SQL for how often each topic number stands in the array ``topics``, which is evaluated once."""
+        numbers = constant_sql(list(range(1, len(self.categories) + 1)), "array<bigint>")
+        counts = f"hits -> transform({numbers}, n -> bigint(size(hits) - size(array_remove(hits, n))))"
+        return f"transform(array(coalesce({topics}, array())), {counts})[0]"
+
+    def _winner(self, unmatched: str | None) -> str:
+        """SQL for the first category with the highest of ``scores``."""
+        best = f"get({self._names}, int(array_position(scores, array_max(scores))) - 1)"
+        return best if unmatched is None else f"if(array_max(scores) > 0, {best}, {quoted(unmatched)})"

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import lower_tokens
-from newsloom.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_within, text_bytes
+from newsloom.enrichment.phrases import IS_FIRST_ROW, with_findings
+from newsloom.functions.expressions import quoted
+from newsloom.functions.text import tokens
+from newsloom.operators.joins import BROADCAST_LIMIT_BYTES, LookupTable
 
 KEYWORD_TAGS = ("NOUN", "ADJ")
 
 
 class WordTags:
-    """Known words, as rows of (``word``, ``tag``). A keyword is a token that can be a noun or adjective."""
+    """Known words, as rows of (``word``, ``tag``). A keyword is a token that can be a noun or adjective, in any case."""
 
     def __init__(
         self,
@@ -20,32 +22,31 @@ class WordTags:
         keyword_tags: tuple[str, ...] = KEYWORD_TAGS,
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     ):
-        self._entries = entries
-        self._is_keyword = F.col("tag").isin(*keyword_tags)
-        self._size = entries.agg(text_bytes("word")).first()[0]
-        self._broadcast_limit = broadcast_limit
+        self.table = LookupTable(entries.select("word", "tag"), broadcast_limit)
+        self._keywords = self.words(f"tag IN ({', '.join(map(quoted, keyword_tags))})")
 
-    def _words(self, tagged: Column) -> DataFrame:
-        return self.lookup_side(self._entries.where(tagged).select(F.lower("word").alias("word")).distinct())
+    def words(self, condition: str) -> DataFrame:
+        """The distinct lower-case words with a ``tag`` that meets the SQL ``condition``, ready to be joined."""
+        return self.table.join_side(self.table.rows.where(condition).selectExpr("lower(word) AS word").distinct())
 
-    def lookup_side(self, per_word: DataFrame) -> DataFrame:
-        """Prepare a frame of one short row per known word for a join: it is no larger than this table."""
-        return broadcast_within(per_word, self._size, self._broadcast_limit)
+    def with_keywords(self, texts: DataFrame, key: str = "id") -> DataFrame:
+        """Add ``keywords``: the sorted array of each ``summary``'s distinct keywords, as they are spelled there."""
 
-    def flag(self, rows: DataFrame, name: str, tagged: Column | None = None) -> DataFrame:
-        """Add the boolean ``name``: whether the row's ``token`` is a keyword, or has a tag that meets ``tagged``."""
-        words = self._words(self._is_keyword if tagged is None else tagged)
-        joined = rows.join(words, F.lower("token") == F.col("word"), "left")
-        return joined.withColumn(name, F.col("word").isNotNull()).drop("word")
+        def find(rows: DataFrame) -> DataFrame:
+            tagged = rows.drop("tokens").join(self._keywords, F.expr("lower(token) = word"), "left")
+            return tagged.where(f"word IS NOT NULL OR {IS_FIRST_ROW}").withColumn("finding", F.expr("nvl2(word, token, NULL)"))
+
+        return with_findings(texts, key, "keywords", find)
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per keyword occurrence, as the lower-case ``word``."""
-        words = texts.withColumn("word", F.explode(lower_tokens("summary"))).drop("summary")
-        return words.join(self._words(self._is_keyword), "word", "left_semi")
+        spelled = texts.withColumn("word", F.explode(tokens("summary"))).drop("summary")
+        return spelled.withColumn("word", F.lower("word")).join(self._keywords, "word", "left_semi")
 
     def counts(self, texts: DataFrame) -> DataFrame:
         """One row per text and distinct keyword ``word``, with its number of occurrences ``tf``.
 
         The columns of ``texts`` other than ``summary`` must identify the text.
         """
-        return self.occurrences(texts).groupBy(*texts.drop("summary").columns, "word").agg(F.count("*").alias("tf"))
+        occurrences = self.occurrences(texts)
+        return occurrences.groupBy(occurrences.columns).agg(F.expr("count(*) AS tf"))

@@ -1 +1,5 @@
-"""Column expressions for text, time and JSON."""
+"""Column expressions for text, time and JSON.
+
+Their arguments are column names or SQL expressions. Most are written as SQL text, which reaches
+the JVM in one call where a tree of ``Column`` objects takes hundreds.
+"""

@@ -1,18 +1,36 @@
-"""Helpers that keep an expensive expression from being evaluated more than once per row."""
+"""Literals of any size, and a way to have an expensive expression evaluated only once per row."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+# A dollar sign is escaped because the parser would expand ${...} as a variable.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
+
+def quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return f"'{text.translate(_ESCAPES)}'"
+
+
+def constant_sql(value: Any, schema: str) -> str:
+    """SQL for a nested value, which the optimizer folds into one literal."""
+    return f"from_json({quoted(json.dumps(value))}, {quoted(schema)})"
+
+
+def constant(value: Any, schema: str) -> Column:
+    """A nested literal."""
+    return F.expr(constant_sql(value, schema))
+
+
+def casts(schema: StructType) -> list[str]:
+    """SQL select items that put a frame's columns into the order and types of ``schema``, by name."""
+    return [f"cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
 
 
 def pinned(value: Column) -> Column:
@@ -22,8 +40,3 @@ def pinned(value: Column) -> Column:
     do so with the output of a generator.
     """
     return F.explode(F.array(value))
-
-
-def constant(value: Any, schema: str) -> Column:
-    """A nested literal of any size, built with one call and folded by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -7,36 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import bind
+from newsloom.functions.expressions import quoted
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_error",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 
 
-def parse_object(text: Column | str, fields: str = "") -> Column:
+def parse_object(text: str, fields: str) -> Column:
     """Decode the declared ``fields`` of a text that is exactly one well-formed JSON object.
 
     Any other text gives null, and so does a declared field of the wrong type. ``from_json`` alone
-    ignores whatever follows the first value, so the text is parsed as the first element of a list:
-    the closing element is only reached when nothing stands in between.
+    ignores whatever follows the first value, so the text is parsed as the first of two list
+    elements: the second is only reached when nothing stands in between.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',{"_closing":true}]}'))
-    element = ", ".join(filter(None, [fields, "_closing boolean"]))
+    schema = quoted(f"pair array<struct<{fields}>>, error string")
+    parsed = f"""from_json('{{"pair":[' || {text} || ',null]}}', {schema}, {_STRICT})"""
+    return F.expr(f"transform(array({parsed}), p -> if(p.error IS NULL AND size(p.pair) = 2, get(p.pair, 0), NULL))[0]")
 
-    def only_object(parsed: Column) -> Column:
-        values = parsed["values"]
-        sound = parsed["_error"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)["_closing"]
-        return F.when(sound, F.get(values, 0).dropFields("_closing") if fields else F.get(values, 0))
 
-    return bind(F.from_json(wrapped, f"values array<struct<{element}>>, _error string", _STRICT), only_object)
-
-
-def overlay_fields(original: Column | str, columns: Sequence[str]) -> Column:
+def overlay_fields(original: str, columns: Sequence[str]) -> Column:
     """One JSON line with ``columns``, nulls written out, followed by the other fields of ``original``."""
-    declared = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    further = F.map_filter(F.from_json(original, "map<string, variant>"), lambda key, _: ~key.isin(*columns))
-    rest = bind(F.to_json(further), lambda text: F.when(text == "{}", "}").otherwise(F.overlay(text, F.lit(","), 1)))
-    return F.concat(bind(declared, lambda text: F.left(text, F.length(text) - 1)), rest)
+    declared = f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+    is_further = f"(key, value) -> key NOT IN ({', '.join(map(quoted, columns))})"
+    further = f"to_json(map_filter(from_json({original}, 'map<string, variant>'), {is_further}))"
+    joined = "(a, b) -> if(length(b) > 2, left(a, length(a) - 1) || ',' || substr(b, 2), a)"
+    return F.expr(f"zip_with(array({declared}), array({further}), {joined})[0]")

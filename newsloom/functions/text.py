@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import quoted
+
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 WORD = f"{WORD_CHARACTER}+"
 # In Java's dialect \s is ASCII white space only, so a no-break space is a token.
@@ -14,37 +16,44 @@ LIST_SEPARATOR = ", "
 EMPTY_LIST_TEXT = "None"
 
 
-def tokens(text: Column | str) -> Column:
-    """Runs of letters and numbers, and every other character but ASCII white space on its own."""
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+def _matches_sql(text: str, pattern: str) -> str:
+    return f"regexp_extract_all({text}, {quoted(pattern)}, 0)"
+
 
+def lower_matches_sql(text: str, pattern: str) -> str:
+    """SQL for the matches of a pattern without spaces, each in lower case.
 
-def _lowercased(parts: Column) -> Column:
-    # Unlike transform(), this stays in generated code. The spaces keep the parts from changing each
-    # other's case, which matters for the Greek final sigma.
-    return F.array_remove(F.split(F.lower(F.array_join(parts, " ")), " "), "")
+    Unlike ``transform``, this stays in generated code. The spaces keep the matches from changing
+    each other's case, which matters for the Greek final sigma.
+    """
+    return f"array_remove(split(lower(array_join({_matches_sql(text, pattern)}, ' ')), ' '), '')"
+
+
+def tokens(text: str) -> Column:
+    """Runs of letters and numbers, and every other character but ASCII white space on its own."""
+    return F.expr(_matches_sql(text, TOKEN))
 
 
-def lower_tokens(text: Column | str) -> Column:
+def lower_tokens(text: str) -> Column:
     """The tokens of ``text``, each in lower case."""
-    return _lowercased(tokens(text))
+    return F.expr(lower_matches_sql(text, TOKEN))
 
 
-def lower_words(text: Column | str) -> Column:
+def lower_words(text: str) -> Column:
     """The runs of letters and numbers in ``text``, each in lower case."""
-    return _lowercased(F.regexp_extract_all(text, F.lit(WORD), 0))
+    return F.expr(lower_matches_sql(text, WORD))
 
 
-def is_empty(text: Column | str) -> Column:
+def is_empty(text: str) -> Column:
     """True for null and ''. White space is not empty."""
-    return F.coalesce(text, F.lit("")) == ""
+    return F.expr(f"coalesce({text}, '') = ''")
 
 
-def fill_blank(text: Column | str) -> Column:
+def fill_blank(text: str) -> Column:
     """Spell a null or empty list as the word 'None', as the curated table does."""
-    return F.coalesce(F.nullif(text, F.lit("")), F.lit(EMPTY_LIST_TEXT))
+    return F.expr(f"if({text} != '', {text}, {quoted(EMPTY_LIST_TEXT)})")
 
 
-def name_key(name: Column | str) -> Column:
+def name_key(name: str) -> Column:
     """A name without its differences of case and spacing."""
-    return F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+    return F.expr(rf"lower(trim(regexp_replace({name}, r'\s+', ' ')))")

@@ -13,22 +13,21 @@ _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def parse_time(text: Column | str, strict: bool = False) -> Column:
+def parse_time(text: str, strict: bool = False) -> Column:
     """Parse an ISO date, alone or with a time and optionally a zone. No zone means UTC.
 
     Anything else gives null, including the partial forms that a plain cast would accept. With
     ``strict``, a text that is present but invalid fails the job instead.
     """
-    text = F.trim(text)
-    zone_to_add = (
-        F.when(text.rlike(rf"\A{_DATE}{_TIME}{_ZONE}\z"), "")
-        .when(text.rlike(rf"\A{_DATE}{_TIME}\z"), "Z")
-        .when(text.rlike(rf"\A{_DATE}\z"), "T00:00:00Z")
-    )
-    parsed = F.concat(text, zone_to_add).try_cast("timestamp")
+    text = f"trim({text})"
+    parsed = rf"""try_cast({text} || CASE
+        WHEN {text} RLIKE r'\A{_DATE}{_TIME}{_ZONE}\z' THEN ''
+        WHEN {text} RLIKE r'\A{_DATE}{_TIME}\z' THEN 'Z'
+        WHEN {text} RLIKE r'\A{_DATE}\z' THEN 'T00:00:00Z'
+    END AS timestamp_ltz)"""
     if strict:
-        return F.when(text.isNotNull(), F.coalesce(parsed, F.raise_error(F.concat(F.lit("Invalid time: "), text))))
-    return parsed
+        parsed = f"nvl2({text}, coalesce({parsed}, raise_error('Invalid time: ' || {text})), NULL)"
+    return F.expr(parsed)
 
 
 def micros(duration: timedelta) -> int:
@@ -43,50 +42,61 @@ def as_utc(moment: datetime) -> datetime:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit(micros(as_utc(moment) - _EPOCH)))
+    return F.expr(f"timestamp_micros({micros(as_utc(moment) - _EPOCH)})")
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def _floor_div(number: str, divisor: int) -> str:
+    return f"(({number}) - pmod({number}, {divisor})) div {divisor}"
+
+
+def _date(moment: str) -> str:
+    return f"date_from_unix_date(int({_floor_div(f'unix_seconds({moment})', 86_400)}))"
+
+
+def _month(moment: str) -> str:
+    return f"trunc({_date(moment)}, 'month')"
+
+
+def floor_div(number: str, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact for all 64-bit values."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return F.expr(_floor_div(number, divisor))
 
 
-def time_bucket(moment: Column | str, width: timedelta) -> Column:
+def time_bucket(moment: str, width: timedelta) -> Column:
     """The number of the ``width``-long interval since 1970 that holds ``moment``."""
-    return floor_div(F.unix_micros(moment), micros(width))
+    return floor_div(f"unix_micros({moment})", micros(width))
 
 
-def utc_date(moment: Column | str) -> Column:
+def utc_date(moment: str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(time_bucket(moment, timedelta(days=1)).cast("int"))
+    return F.expr(_date(moment))
 
 
-def utc_year(moment: Column | str) -> Column:
+def utc_year(moment: str) -> Column:
     """The UTC year of an instant."""
-    return F.year(utc_date(moment))
+    return F.expr(f"year({_date(moment)})")
 
 
-def utc_month(moment: Column | str) -> Column:
+def utc_month(moment: str) -> Column:
     """The UTC month of an instant, as the date of its first day."""
-    return F.trunc(utc_date(moment), "month")
+    return F.expr(_month(moment))
 
 
-def day_start(day: Column | str) -> Column:
+def day_start(day: str) -> Column:
     """The instant at which a date begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+    return F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")
 
 
-def month_start(moment: Column | str) -> Column:
+def month_start(moment: str) -> Column:
     """The first instant of the UTC month that holds ``moment``."""
-    return day_start(utc_month(moment))
+    return day_start(_month(moment))
 
 
-def month_index(moment: Column | str) -> Column:
+def month_index(moment: str) -> Column:
     """A number that grows by one from each UTC month to the next."""
-    day = utc_date(moment)
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({_date(moment)}) * 12 + month({_date(moment)}) - 1")
 
 
-def month_label(moment: Column | str) -> Column:
+def month_label(moment: str) -> Column:
     """The UTC month of an instant as 'yyyy-MM'."""
-    return F.regexp_replace(utc_month(moment).cast("string"), "-01$", "")
+    return F.expr(f"substring_index(string({_date(moment)}), '-', 2)")

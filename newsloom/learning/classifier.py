@@ -19,7 +19,7 @@ N_FEATURES = 2**16
 
 def _with_features(texts: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="_words", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    return hashing.transform(texts.withColumn("_words", lower_words(F.coalesce("summary", F.lit(""))))).drop("_words")
+    return hashing.transform(texts.withColumn("_words", lower_words("coalesce(summary, '')"))).drop("_words")
 
 
 @dataclass(frozen=True)

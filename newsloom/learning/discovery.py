@@ -7,9 +7,10 @@ table of one row per word, and each step is a join and two aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
@@ -30,54 +31,54 @@ class TopicMixture:
     totals: list[float]
 
     @classmethod
-    def fit(cls, words: DataFrame, n_topics: int = 11, steps: int = 6, seed: int = 0) -> TopicMixture:
-        """Learn from one row per text and distinct ``word``; the other columns identify the text.
+    def fit(cls, words: DataFrame, key: str, n_topics: int = 11, steps: int = 6, seed: int = 0) -> TopicMixture:
+        """Learn from one row per text ``key`` and distinct ``word``.
 
-        ``words`` should be cached and partitioned by text. A step then shuffles only sums per word.
+        ``words`` should be cached and partitioned by ``key``. A step then shuffles only sums per word.
         """
-        text, topics = words.drop("word").columns, range(n_topics)
-        drawn = F.pmod(F.xxhash64(*text, F.lit(seed)), F.lit(n_topics))
-        start = F.array(*[(drawn == topic).cast("double") for topic in topics])
-        model = cls._maximise(words, words.groupBy(*text).agg(F.count("*").alias("n_words"), start.alias("odds")), n_topics)
+        drawn = _array(f"double(pmod(xxhash64({key}, {seed}), {n_topics}) = {topic})" for topic in range(n_topics))
+        texts = words.groupBy(key).agg(F.expr("count(*) AS n_words")).withColumn("odds", F.expr(drawn))
+        model = cls._maximise(words, key, texts, n_topics)
         for step in range(1, steps):
             # The first topics barely differ, so their differences are sharpened to get going.
             sharpness = 50 if step <= 2 else 1
-            odds = F.array(*[F.exp(sharpness * (F.col("fits")[topic] - F.col("best"))) for topic in topics])
-            texts = model._fits(words).withColumn("best", F.array_max("fits")).withColumn("odds", odds)
-            model = cls._maximise(words, texts, n_topics)
+            odds = _array(f"exp({sharpness} * (fits[{topic}] - best))" for topic in range(n_topics))
+            texts = model._fits(words, key).withColumn("best", F.array_max("fits")).withColumn("odds", F.expr(odds))
+            model = cls._maximise(words, key, texts, n_topics)
         return model
 
     @classmethod
-    def _maximise(cls, words: DataFrame, texts: DataFrame, n_topics: int) -> TopicMixture:
-        text, odds = words.drop("word").columns, _elements("odds", n_topics)
-        weight = F.least(F.lit(1.0), _FULL_WEIGHT_WORDS / F.col("n_words")) / sum(odds)
-        shares = words.join(texts.select(*text, "odds", weight.alias("weight")).hint("shuffle_hash"), text)
-        sums = F.array(*[F.sum(each * F.col("weight")) + _SMOOTHING for each in odds])
-        counts = write_and_read(shares.groupBy("word").agg(sums.alias("weights")))
-        return cls(counts, [total or 1.0 for total in counts.agg(*map(F.sum, _elements("weights", n_topics))).first()])
-
-    def _fits(self, words: DataFrame) -> DataFrame:
-        """Per text: ``n_words`` and its log-likelihood under each topic. Unknown words favour none."""
-        n_topics = len(self.totals)
-        logs = [F.ln(weight / total) for weight, total in zip(_elements("weights", n_topics), self.totals)]
-        scored = words.join(self.counts.select("word", F.array(*logs).alias("logs")), "word", "left")
-        fits = F.array(*[F.coalesce(F.sum(each), F.lit(0.0)) for each in _elements("logs", n_topics)])
-        return scored.groupBy(*words.drop("word").columns).agg(F.count("*").alias("n_words"), fits.alias("fits"))
+    def _maximise(cls, words: DataFrame, key: str, texts: DataFrame, n_topics: int) -> TopicMixture:
+        """The model in which each text's words are shared out between the topics by its ``odds``."""
+        topics = range(n_topics)
+        weight = f"least(1, {_FULL_WEIGHT_WORDS} / n_words) / ({' + '.join(f'odds[{topic}]' for topic in topics)})"
+        shares = words.join(texts.selectExpr(key, "odds", f"{weight} AS weight").hint("shuffle_hash"), key)
+        sums = _array(f"sum(odds[{topic}] * weight) + {_SMOOTHING}" for topic in topics)
+        counts = write_and_read(shares.groupBy("word").agg(F.expr(f"{sums} AS weights")))
+        return cls(counts, counts.selectExpr(_array(f"coalesce(sum(weights[{topic}]), 1)" for topic in topics)).first()[0])
+
+    def _fits(self, words: DataFrame, key: str) -> DataFrame:
+        """Per text: ``n_words``, and its log-likelihood under each topic as ``fits``. Unknown words favour none."""
+        logs = _array(f"ln(weights[{topic}] / {total}D)" for topic, total in enumerate(self.totals))
+        fits = _array(f"coalesce(sum(logs[{topic}]), 0)" for topic in range(len(self.totals)))
+        scored = words.join(self.counts.selectExpr("word", f"{logs} AS logs"), "word", "left")
+        return scored.groupBy(key).agg(F.expr("count(*) AS n_words"), F.expr(f"{fits} AS fits"))
 
     def describe(self, size: int = 10) -> list[str]:
         """For each topic, the words that are both frequent in it and particular to it."""
-        overall = sum(_elements("weights", len(self.totals))).alias("overall")
-        rows = self.counts.select("word", overall, F.posexplode("weights").alias("topic_no", "weight"))
-        top = top_per_group(rows, ["topic_no"], [(F.col("weight") ** 2 / F.col("overall")).desc(), "word"], size)
+        overall = "aggregate(weights, 0D, (total, each) -> total + each) AS overall"
+        rows = self.counts.selectExpr("word", overall, "posexplode(weights) AS (topic_no, weight)")
+        top = top_per_group(rows, ["topic_no"], "weight * pow(weight / overall, 2) DESC, word", size)
         ranked = sorted(top.select("topic_no", "rank_no", "word").collect())
-        return [LIST_SEPARATOR.join(row.word for row in ranked if row.topic_no == topic) for topic in range(len(self.totals))]
+        topics = range(len(self.totals))
+        return [LIST_SEPARATOR.join(row.word for row in ranked if row.topic_no == topic) for topic in topics]
 
-    def assign(self, words: DataFrame) -> DataFrame:
+    def assign(self, words: DataFrame, key: str) -> DataFrame:
         """Per text: ``n_words``, the most likely ``topic_no`` and that topic's description ``topic_words``."""
-        topic_no = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")
-        assigned = self._fits(words).withColumn("topic_no", topic_no).drop("fits")
+        best = "int(array_position(fits, array_max(fits))) - 1 AS topic_no"
+        assigned = self._fits(words, key).selectExpr(key, "n_words", best)
         return assigned.withColumn("topic_words", constant(self.describe(), "array<string>")[F.col("topic_no")])
 
 
-def _elements(array: str, size: int) -> list[Column]:
-    return [F.col(array)[index] for index in range(size)]
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"

@@ -43,7 +43,7 @@ def monthly_volume(classified: DataFrame, first_month: date, n_known: int, n_ahe
     observed, expected = (F.coalesce(F.sum(past(name)).over(season), F.lit(0)) + F.col("prior") for name in ("actual", "trend"))
     forecasts = fitted.withColumns(
         {
-            "month": day_start(F.add_months(F.trunc(F.lit(first_month), "month"), step)),
+            "month": day_start(f"add_months(DATE '{first_month:%Y-%m}-01', step)"),
             "year_ago": F.lag("actual", 12, 0).over(topic.orderBy(step)),
             "forecast": F.col("trend") * observed / expected,
         }

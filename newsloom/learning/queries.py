@@ -20,6 +20,7 @@ from newsloom.learning import embeddings, forecast
 from newsloom.learning.classifier import TopicClassifier
 from newsloom.learning.discovery import TopicMixture
 from newsloom.learning.taggers import EntityTagger, KeywordTagger, word_lists
+from newsloom.operators.partitioning import fan_out
 from newsloom.schemas import ENTITY_COLUMNS, LIST_COLUMNS
 from newsloom.workspace import cached, checkpoint, new_workspace, run_together
 
@@ -100,12 +101,12 @@ def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Discover eleven topics in the articles' keywords, and assign every article and sample to one."""
     data = Dataset(spark, folder)
     texts = _items(data.articles, data.table("annotated_summaries"))
-    texts = texts.select(F.struct("origin", "item_id").alias("item"), "summary").repartition("item")
-    with cached(data.word_tags.counts(texts).drop("tf")) as words:
-        model = TopicMixture.fit(words.where(F.col("item.origin") == _ARTICLE))
-        assigned = checkpoint(model.assign(words))
+    keyed = texts.withColumn("item", F.concat_ws(" ", "origin", "item_id"))
+    with cached(data.word_tags.counts(fan_out(keyed.select("item", "summary"), "item")).drop("tf")) as words:
+        model = TopicMixture.fit(words.where(F.col("item").startswith(_ARTICLE)), "item")
+        assigned = checkpoint(model.assign(words, "item"))
     n_words = F.coalesce("n_words", F.lit(0)).cast("int").alias("n_words")
-    return texts.join(assigned, "item", "left").select("item.*", n_words, "topic_no", "topic_words")
+    return keyed.join(assigned, "item", "left").select("origin", "item_id", n_words, "topic_no", "topic_words")
 
 
 def forecast_topic_volume(

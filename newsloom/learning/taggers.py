@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.enrichment.curate import entity_lists, keyword_list
 from newsloom.enrichment.word_tags import KEYWORD_TAGS
-from newsloom.functions.expressions import bind, constant, pinned
+from newsloom.functions.expressions import constant_sql, pinned
 from newsloom.functions.text import tokens
 from newsloom.learning.token_model import TokenModel
 from newsloom.schemas import ENTITY_COLUMNS
@@ -19,8 +20,9 @@ _BEGINS, _CONTINUES = "B_", "I_"
 _NAME_TAGS = [prefix + label for label in ENTITY_COLUMNS for prefix in (_BEGINS, _CONTINUES)]
 
 
-def _class_number(tag: Column, tags: list[str]) -> Column:
-    return F.coalesce(F.array_position(constant(tags, "array<string>"), tag), F.lit(0))
+def _class_number(tag: str, tags: Sequence[str]) -> str:
+    """SQL for the place of ``tag`` in ``tags``, from 1; 0 for any other."""
+    return f"coalesce(array_position({constant_sql(tags, 'array<string>')}, {tag}), 0)"
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,10 @@ class KeywordTagger:
     @classmethod
     def train(cls, samples: DataFrame, folder: str) -> KeywordTagger:
         """Learn from the samples whose ``tags`` has exactly one entry per token, and store the model in ``folder``."""
-        complete = (F.array_size("tags") == F.array_size("tokens")) & F.forall("tags", lambda tag: tag.isNotNull())
-        labels = F.transform("tags", lambda tag: _class_number(tag, list(KEYWORD_TAGS)))
-        labelled = samples.withColumn("tokens", pinned(tokens("summary"))).where(complete)
-        examples = labelled.select("sample_id", "tokens", labels.alias("labels"))
+        split = samples.withColumn("tokens", pinned(tokens("summary")))
+        labelled = split.where("array_size(tags) = array_size(tokens) AND forall(tags, tag -> tag IS NOT NULL)")
+        labels = f"transform(tags, tag -> {_class_number('tag', KEYWORD_TAGS)}) AS labels"
+        examples = labelled.selectExpr("sample_id", "tokens", labels)
         return cls(TokenModel.train(examples, [_BACKGROUND, *KEYWORD_TAGS], folder))
 
     def keywords(self, texts: DataFrame) -> DataFrame:
@@ -52,17 +54,11 @@ class EntityTagger:
     @classmethod
     def train(cls, samples: DataFrame, folder: str) -> EntityTagger:
         """Learn from the samples that have ``spans``, and store the model in ``folder``."""
-
-        def label(_: Column, pos: Column) -> Column:
-            covering = F.filter("spans", lambda span: (pos - span["start_pos"]).between(0, span["n_tokens"] - 1))
-
-            def tag(span: Column) -> Column:
-                return F.concat(F.when(span["start_pos"] == pos, _BEGINS).otherwise(_CONTINUES), span["label"])
-
-            return _class_number(bind(F.get(covering, 0), tag), _NAME_TAGS)
-
-        labelled = samples.where(F.col("spans").isNotNull()).withColumn("tokens", pinned(tokens("summary")))
-        examples = labelled.select("sample_id", "tokens", F.transform("tokens", label).alias("labels"))
+        covering = "filter(spans, span -> pos - span.start_pos BETWEEN 0 AND span.n_tokens - 1)"
+        tag = f"get(transform({covering}, span -> if(span.start_pos = pos, '{_BEGINS}', '{_CONTINUES}') || span.label), 0)"
+        labels = f"transform(tokens, (token, pos) -> {_class_number(tag, _NAME_TAGS)}) AS labels"
+        labelled = samples.where("spans IS NOT NULL").withColumn("tokens", pinned(tokens("summary")))
+        examples = labelled.selectExpr("sample_id", "tokens", labels)
         return cls(TokenModel.train(examples, [_BACKGROUND, *_NAME_TAGS], folder))
 
     def names(self, texts: DataFrame) -> DataFrame:

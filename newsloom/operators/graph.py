@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.pairs import both_directions
-from newsloom.workspace import cached, checkpoint, write_and_read
+from newsloom.workspace import checkpoint, write_and_read
 
 _ITERATIONS_PER_CHECKPOINT = 10
 _NODES_PER_POOL = 1_000_000
@@ -21,17 +21,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     ``weight``) in proportion to their weights, or evenly to all nodes if it has none. Both inputs
     are read several times and should be stored.
 
-    The edges are partitioned once and stay in place, so an iteration shuffles only partial sums.
+    The iterations between two checkpoints share one shuffle of the edges; each adds only partial sums.
     """
     n_nodes = max(nodes.count(), 1)
-    with cached(_transitions(nodes, edges, n_nodes).repartition("source")) as transitions:
-        scores = transitions.select(F.col("target").alias("source")).distinct().withColumn("score", F.lit(1 / n_nodes))
-        updated = (1 - damping) / n_nodes + damping * F.sum(F.col("share") * F.col("score"))
-        for iteration in range(1, iterations + 1):
-            passed_on = transitions.join(scores.hint("shuffle_hash"), "source")
-            scores = passed_on.groupBy(F.col("target").alias("source")).agg(updated.alias("score"))
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = checkpoint(scores)
+    stored = write_and_read(_transitions(nodes, edges, n_nodes))
+    # The optimizer would add this filter to all iterations but the last, which then could not share.
+    transitions = stored.where("target IS NOT NULL")
+    scores = transitions.selectExpr("target AS source", f"{1 / n_nodes}D AS score").distinct()
+    receiver = F.expr("target AS source")
+    updated = F.expr(f"{(1 - damping) / n_nodes}D + {damping}D * sum(share * score) AS score")
+    for iteration in range(1, iterations + 1):
+        scores = transitions.join(scores.hint("shuffle_hash"), "source").groupBy(receiver).agg(updated)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
     return scores.where(F.col("source") >= 0).withColumnRenamed("source", "node")
 
 
@@ -72,7 +74,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         drawn = [F.struct(F.xxhash64(end, F.lit(level)).alias("draw"), F.col(end).alias("node")) for end in ("source", "target")]
         neighbours = both_directions(links).groupBy(F.col("source").alias("node"))
-        leaders = checkpoint(neighbours.agg(F.min(F.least(*drawn))["node"].alias("leader")))
+        leaders = write_and_read(neighbours.agg(F.min(F.least(*drawn))["node"].alias("leader")))
         levels.append(leaders)
         links = _relink(links, leaders)
     return _follow(levels or [links]).toDF("node", "component")

@@ -7,25 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def text_bytes(*columns: str) -> Column:
-    """Aggregate the memory that these text columns would take in a hash table."""
-    row = F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD_BYTES
-    return F.coalesce(F.sum(row), F.lit(0))
+class LookupTable:
+    """A dictionary of text columns, measured once to choose how it is joined.
 
+    Within ``limit`` bytes it is broadcast, and beyond that it takes part in a shuffle join, whose
+    frequent keys adaptive execution splits. The measurement stops reading at the limit.
+    """
+
+    def __init__(self, rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES):
+        size = f"coalesce(sum(octet_length(concat_ws('', *)) + {_ROW_OVERHEAD_BYTES}), 0)"
+        ((measured,),) = rows.coalesce(1).limit(limit // _ROW_OVERHEAD_BYTES + 1).selectExpr(size).collect()
+        self.is_small = measured <= limit
+        # In one partition, a small table is made distinct without a shuffle.
+        self.rows = rows.coalesce(1) if self.is_small else rows
 
-def broadcast_within(frame: DataFrame, measured_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``frame`` for a broadcast join if its measured size allows, and for a shuffle join if not."""
-    return F.broadcast(frame) if measured_bytes <= limit else frame.hint("merge")
+    def join_side(self, derived: DataFrame) -> DataFrame:
+        """Mark a frame that has at most one short row per dictionary row for the chosen kind of join."""
+        return derived.hint("broadcast" if self.is_small else "merge")
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left (also semi or anti) equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -33,10 +41,10 @@ def with_group_totals(frame: DataFrame, **totals: tuple[str, Column]) -> DataFra
     """Add one column per ``name=(key, aggregate)`` holding the aggregate of the row's group.
 
     A window would move each group to one task. Here the totals are combined map-side and joined
-    back, and adaptive execution broadcasts them or splits a skewed join by their real size.
-    ``frame`` is read once per total, so it should be stored. Its keys must not be null.
+    back, and adaptive execution broadcasts them if their real size allows. ``frame`` is read once
+    per total, so it should be stored. Its keys must not be null.
     """
     result = frame
     for name, (key, aggregate) in totals.items():
         result = result.join(frame.groupBy(key).agg(aggregate.alias(name)), key)
-    return result.select(*frame.columns, *totals)
+    return result.selectExpr(*frame.columns, *totals)

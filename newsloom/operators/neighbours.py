@@ -35,7 +35,7 @@ def recent_neighbours(
     shares at least two members.
     """
     span = micros(look_back)
-    own_frame = floor_div(F.col("clock"), span)
+    own_frame = floor_div("clock", span)
     groups = sets.select(
         "key",
         "clock",
@@ -64,7 +64,7 @@ def recent_neighbours(
     scored = compared.withColumn("n_shared", F.size(F.array_intersect("members", "others"))).select(
         "key", "neighbour", n_shared, (n_shared / (F.size("members") + F.size("others") - n_shared)).alias("jaccard")
     )
-    return top_per_group(scored.where(n_shared >= 2), ["key"], [F.desc("jaccard"), "neighbour"], n_neighbours)
+    return top_per_group(scored.where(n_shared >= 2), ["key"], "jaccard DESC, neighbour", n_neighbours)
 
 
 def _bit(member: Column) -> Column:
@@ -115,7 +115,7 @@ def _smallest_candidates(groups: DataFrame, span: int, n_neighbours: int) -> Dat
     ticks = [F.struct(F.lit(own).alias("own_frame"), at.alias("tick")) for own, at in ((True, clock), (False, span + 1 - clock))]
     questions = groups.where("asks").select(*_GROUP, "key", F.inline(F.array(*ticks)))
 
-    best_offers = top_per_group(offers, tick, ["offer"], n_neighbours).drop("rank_no")
+    best_offers = top_per_group(offers, tick, "offer", n_neighbours).drop("rank_no")
     events = best_offers.unionByName(questions.select(tick).distinct(), allowMissingColumns=True)
     before = Window.partitionBy(*side).orderBy("tick", "offer").rowsBetween(Window.unboundedPreceding, -1)
     # An offer that loses to the running minimum, or the minimum it displaces, competes for the next place.

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
+from newsloom.functions.expressions import constant_sql
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions that the session asks for, and at least one per core."""
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 1), spark.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -18,16 +25,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def fan_out(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows that are about to multiply over all shuffle partitions.
+    """Hash rows that are about to multiply over ``task_count`` partitions.
 
     Adaptive execution would otherwise merge the partitions, since they are still small.
     """
-    spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def range_bucket(frame: DataFrame, number: Column, n_buckets: int) -> Column:
+def range_bucket(frame: DataFrame, number: str, n_buckets: int) -> Column:
     """An expression from 0 to ``n_buckets - 1`` that never falls as the whole ``number`` rises.
 
     The buckets hold about equal shares of ``frame``. Their bounds are fixed here, so the expression
@@ -35,6 +40,6 @@ def range_bucket(frame: DataFrame, number: Column, n_buckets: int) -> Column:
     """
     if n_buckets < 2:
         return F.lit(0)
-    shares = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = frame.agg(F.percentile_approx(number, shares)).first()[0] or []
-    return F.size(F.filter(constant(bounds, "array<bigint>"), lambda bound: bound < number))
+    shares = ", ".join(f"{i} / {n_buckets}" for i in range(1, n_buckets))
+    bounds = frame.selectExpr(f"percentile_approx({number}, array({shares}))").first()[0] or []
+    return F.expr(f"size(filter({constant_sql(bounds, 'array<bigint>')}, bound -> bound < {number}))")

@@ -1,63 +1,64 @@
-"""Picking and numbering rows without sending a whole group to one task."""
+"""Picking and numbering rows without sending a whole group to one task.
+
+An ``order`` is written as in SQL, such as 'score DESC, word'. Ascending order puts nulls first.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.expressions import constant
+from newsloom.functions.expressions import constant_sql
 from newsloom.workspace import checkpoint, write_and_read
 
-Order = Sequence[Column | str]
-
 
-def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, size: int, rank: str = "rank_no") -> DataFrame:
+def top_per_group(frame: DataFrame, keys: Sequence[str], order: str, size: int, rank: str = "rank_no") -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit before the shuffle as well, so each task hands on at most ``size`` rows
     of a group, however large the group is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn(rank, place).where(F.col(rank) <= size)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+    return frame.withColumn(rank, place).where(f"{rank} <= {size}")
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each key. Null is a key like any other."""
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
-def first_of_unseen(frame: DataFrame, seen: DataFrame, order: Order) -> DataFrame:
+def first_of_unseen(frame: DataFrame, seen: DataFrame, order: str) -> DataFrame:
     """The first row of each key that ``seen``, a frame of just the key columns, does not hold.
 
     The seen keys compete in the ranking and always win it. That takes one shuffle where an
     anti-join and a ranking would take two, and it matches null keys.
     """
     both = frame.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
-    firsts = first_per_key(both, seen.columns, [F.desc("_seen"), *order])
-    return firsts.where(F.col("_seen").isNull()).drop("_seen")
+    return first_per_key(both, seen.columns, f"_seen DESC, {order}").where("_seen IS NULL").drop("_seen")
 
 
-def with_ordered_ids(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add unique, non-negative ids that grow with ``order``, and store them so that they cannot change.
+def with_ordered_ids(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add unique, non-negative ids that grow with ``columns``, and store them so that they cannot change.
 
     The ids have gaps; ``number_rows`` closes them.
     """
-    return write_and_read(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return write_and_read(frame.orderBy(*columns).withColumn(name, F.monotonically_increasing_id()))
 
 
-def number_rows(frame: DataFrame, order: Order, name: str = "row_no", series: str | None = None) -> DataFrame:
-    """Number the rows 1 to N in ``order``, as an unpartitioned ``row_number`` would, but in parallel.
+def number_rows(
+    frame: DataFrame, columns: Sequence[Column | str], name: str = "row_no", series: str | None = None
+) -> DataFrame:
+    """Number the rows 1 to N by ``columns``, as an unpartitioned ``row_number`` would, but in parallel.
 
     The rows are range-sorted, and each partition counts on from the sizes of those before it.
     ``series`` names a column of a few small, non-negative whole numbers, each of which is numbered
     on its own.
     """
-    series_no = F.col(series) if series else F.lit(0)
-    positions = {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id(), "_series": series_no}
-    ordered = checkpoint(frame.orderBy(*([series] if series else []), *order).withColumns(positions))
-    runs = sorted(ordered.groupBy("_series", "_part").agg(F.min("_position").alias("first"), F.count("*")).collect())
+    positions = [f"{series or 0} AS _series", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"]
+    ordered = checkpoint(frame.orderBy(*([series] if series else []), *columns).selectExpr("*", *positions))
+    runs = sorted(ordered.groupBy("_series", "_part").agg(F.min("_place"), F.count("*")).collect())
 
     n_series = 1 + max((run["_series"] for run in runs), default=0)
     n_parts = 1 + max((run["_part"] for run in runs), default=0)
@@ -66,5 +67,5 @@ def number_rows(frame: DataFrame, order: Order, name: str = "row_no", series: st
     for number, part, first, size in runs:
         shifts[number][part] = numbered[number] + 1 - first
         numbered[number] += size
-    shift = constant(shifts, "array<array<bigint>>")[F.col("_series")][F.col("_part")]
-    return ordered.withColumn(name, F.col("_position") + shift).drop(*positions)
+    number = F.expr(f"_place + {constant_sql(shifts, 'array<array<bigint>>')}[_series][_part]")
+    return ordered.withColumn(name, number).select(*frame.columns, name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import pinned
 from newsloom.functions.text import is_empty
-from newsloom.functions.times import parse_time
+from newsloom.functions.times import parse_time, utc_year
 from newsloom.operators.ranking import first_per_key
 
 
@@ -16,7 +16,7 @@ def first_arrivals(items: DataFrame) -> DataFrame:
 
     The result is partitioned by id, which the per-article steps after it reuse.
     """
-    return first_per_key(items, ["id"], ["ingest_seq"])
+    return first_per_key(items, ["id"], "ingest_seq")
 
 
 def first_arrivals_counted(items: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def revision() -> Column:
 
 def newest_revisions(items: DataFrame) -> DataFrame:
     """Each id's newest row, with its ``revision``."""
-    return first_per_key(items.withColumn("revision", revision()), ["id"], [F.desc("revision")])
+    return first_per_key(items.withColumn("revision", revision()), ["id"], "revision DESC")
 
 
 def with_publication_time(articles: DataFrame) -> DataFrame:
@@ -41,14 +41,19 @@ def with_publication_time(articles: DataFrame) -> DataFrame:
     return articles.withColumn("published_ts", pinned(parse_time("published_at")))
 
 
+def with_publication_year(articles: DataFrame) -> DataFrame:
+    """Add ``year``: the UTC year of ``published_at``, null if that is invalid."""
+    return with_publication_time(articles).withColumn("year", utc_year("published_ts")).drop("published_ts")
+
+
 def dated(articles: DataFrame) -> DataFrame:
     """The articles with a valid publication time, which is added as ``published_ts``."""
-    return with_publication_time(articles).where(F.col("published_ts").isNotNull())
+    return with_publication_time(articles).where("published_ts IS NOT NULL")
 
 
 def with_authors(articles: DataFrame) -> DataFrame:
     """The articles that have at least one authors entry."""
-    return articles.where(F.array_size("authors") > 0)
+    return articles.where("size(authors) > 0")
 
 
 def author_names() -> Column:
@@ -58,7 +63,7 @@ def author_names() -> Column:
 
 def bylines(articles: DataFrame) -> DataFrame:
     """Replace ``authors`` by one row per entry, with ``author_pos`` from 0 and ``author_name``."""
-    return articles.select("*", F.posexplode("authors.name").alias("author_pos", "author_name")).drop("authors")
+    return articles.selectExpr("*", "posexplode(authors.name) AS (author_pos, author_name)").drop("authors")
 
 
 def quality_by_site(items: DataFrame) -> DataFrame:

@@ -50,20 +50,18 @@ class Feed:
     @classmethod
     def from_decoded(cls, decoded: DataFrame) -> Feed:
         """Resolve the pages of ``decode_responses``. Repeated responses are combined before the shuffle."""
-        status, envelope = F.col("status_code"), F.col("envelope")
-        usable_id = F.when(envelope.isNotNull(), F.col("response_id"))
-        return cls(
-            decoded.groupBy(*PAGE_KEY).agg(
-                F.min(usable_id).alias("response_id"),
-                F.min_by(envelope["count"], usable_id).alias("announced"),
-                F.min_by(envelope["results"], usable_id).alias("results"),
-                F.min_by(F.array_size(F.array_compact(envelope["results"])), usable_id).alias("n_items"),
-                F.count("*").alias("n_responses"),
-                F.count_if(status == STATUS_RATE_LIMITED).alias("n_rate_limited"),
-                F.count_if(~status.isin(STATUS_OK, STATUS_RATE_LIMITED)).alias("n_errors"),
-                F.max_by(status, "response_id").alias("last_status"),
-            )
-        )
+        per_page = decoded.withColumn("usable_id", F.expr("nvl2(envelope, response_id, NULL)")).groupBy(*PAGE_KEY)
+        aggregates = [
+            "min(usable_id) AS response_id",
+            "min_by(envelope.count, usable_id) AS announced",
+            "min_by(envelope.results, usable_id) AS results",
+            "min_by(array_size(array_compact(envelope.results)), usable_id) AS n_items",
+            "count(*) AS n_responses",
+            f"count_if(status_code = {STATUS_RATE_LIMITED}) AS n_rate_limited",
+            f"count_if(status_code NOT IN ({STATUS_OK}, {STATUS_RATE_LIMITED})) AS n_errors",
+            "max_by(status_code, response_id) AS last_status",
+        ]
+        return cls(per_page.agg(*map(F.expr, aggregates)))
 
     def stored(self) -> Feed:
         """The same feed, decoded once for several uses."""
@@ -71,9 +69,9 @@ class Feed:
 
     def entries(self) -> DataFrame:
         """One row per non-null entry of each accepted response, as ``item``, with its ``feed_pos``."""
-        entries = self.pages.select("response_id", *PAGE_KEY, F.posexplode_outer("results").alias("pos", "item"))
-        feed_pos = (F.col("page_offset") + F.col("pos")).alias("feed_pos")
-        return entries.where(F.col("item").isNotNull()).select("response_id", feed_pos, "run_id", "feed", "item")
+        entries = self.pages.selectExpr("response_id", *PAGE_KEY, "posexplode_outer(results) AS (pos, item)")
+        positioned = entries.selectExpr("response_id", "page_offset + pos AS feed_pos", "run_id", "feed", "item")
+        return positioned.where("item IS NOT NULL")
 
     def items(self) -> DataFrame:
         """The decoded ``entries``, with one column per field."""
@@ -81,26 +79,26 @@ class Feed:
 
     def outcomes(self) -> DataFrame:
         """How each page request ended, and how long rate limiting made it wait."""
-        outcome = (
-            F.when(F.col("n_items") > 0, "ok")
-            .when(F.col("n_items") == 0, "empty")
-            .when(F.col("last_status") == STATUS_RATE_LIMITED, "rate_limited")
-            .when(F.col("last_status") == STATUS_OK, "unreadable")
-            .otherwise("failed")
-        )
-        return self.pages.select(
+        outcome = f"""CASE
+            WHEN n_items > 0 THEN 'ok'
+            WHEN n_items = 0 THEN 'empty'
+            WHEN last_status = {STATUS_RATE_LIMITED} THEN 'rate_limited'
+            WHEN last_status = {STATUS_OK} THEN 'unreadable'
+            ELSE 'failed'
+        END"""
+        return self.pages.selectExpr(
             *PAGE_KEY,
             "n_responses",
             "n_rate_limited",
             "n_errors",
-            (F.col("n_rate_limited") * RATE_LIMIT_WAIT_SECONDS).alias("wait_seconds"),
-            F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
-            outcome.alias("outcome"),
+            f"n_rate_limited * {RATE_LIMIT_WAIT_SECONDS} AS wait_seconds",
+            "coalesce(n_items, 0L) AS n_items",
+            f"{outcome} AS outcome",
         )
 
     def report_lost_pages(self, folder: str) -> int:
         """Store the pages that have no usable response, to be fetched again, and return their number."""
-        n_lost = write_and_read(self.outcomes().where(~F.col("outcome").isin("ok", "empty")), folder).count()
+        n_lost = write_and_read(self.outcomes().where("outcome NOT IN ('ok', 'empty')"), folder).count()
         if n_lost:
             log.warning("%d pages have no usable response; they are listed in %s", n_lost, folder)
         return n_lost
@@ -135,4 +133,4 @@ def read_slice(responses: DataFrame, *kinds: str, offset: int = 1, limit: int =
 
 def first_items(items: DataFrame) -> DataFrame:
     """The first item of each feed and id over all runs, in order of arrival."""
-    return first_per_key(items, ["feed", "id"], ["response_id", "feed_pos"])
+    return first_per_key(items, ["feed", "id"], "response_id, feed_pos")

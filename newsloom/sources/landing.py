@@ -59,12 +59,12 @@ def decode_lines(lines: DataFrame, fields: str = RECORD) -> DataFrame:
 
 def records(decoded: DataFrame) -> DataFrame:
     """The well-formed lines of ``decode_lines``, as ``line_id`` and one column per field."""
-    return decoded.where(F.col("record").isNotNull()).select("line_id", "record.*")
+    return decoded.where("record IS NOT NULL").select("line_id", "record.*")
 
 
 def rejects(decoded: DataFrame) -> DataFrame:
     """The lines of ``decode_lines`` that hold no record."""
-    return decoded.where(F.col("record").isNull()).drop("record")
+    return decoded.where("record IS NULL").drop("record")
 
 
 def read_records(spark: SparkSession, folder: str, fields: str = RECORD) -> DataFrame:
@@ -81,7 +81,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         F.when(record.isNull(), F.when(F.col("line").rlike(r"\S"), "malformed").otherwise("blank"))
         .when(record["id"].isNull(), "no_id")
         .when(F.coalesce(F.array_size(record["authors"]), F.lit(0)) == 0, "no_authors")
-        .when(parse_time(record["published_at"]).isNull(), "bad_time")
+        .when(parse_time("record.published_at").isNull(), "bad_time")
         .otherwise("ok")
     )
     return decode_lines(lines).select(*lines.columns, record["id"].alias("id"), status.alias("status"))

@@ -39,7 +39,7 @@ class LandItems(StreamJob):
             feed = Feed.from_decoded(decoded.where(usable).join(self._pages.read(batch_id), PAGE_KEY, "left_anti"))
             entries = landing.with_ids(feed.entries())
             repeats = self._ids.lookup(entries.select("feed", "id"), batch_id)
-            with cached(first_of_unseen(entries, repeats, ["response_id", "feed_pos"])) as new:
+            with cached(first_of_unseen(entries, repeats, "response_id, feed_pos")) as new:
                 new.count()
                 unusable = decoded.where(~usable).drop("envelope")
                 run_together(
@@ -87,14 +87,13 @@ class RetryRecovery(StreamJob):
     def _matched(self, responses: DataFrame) -> DataFrame:
         """An as-of join by running minimum, per page and time slot. A success also serves the slot before its own."""
         served, clock = F.col("status_code") == STATUS_OK, F.col("clock")
-        slot = floor_div(clock, self._patience)
+        slot = floor_div("clock", self._patience)
         slotted = responses.withColumn("slot", F.explode(F.when(served, F.array(slot - 1, slot)).otherwise(F.array(slot))))
         later = Window.partitionBy(*PAGE_KEY, "slot").orderBy(clock.desc()).rangeBetween(Window.unboundedPreceding, -1)
         matched = slotted.withColumn("retry", F.min(F.when(served, F.struct(clock, "response_id"))).over(later))
-        wait = F.col("retry.clock") - clock
-        in_time = wait <= self._patience
+        in_time = F.col("retry.clock") - clock <= self._patience
         return matched.where(~served).withColumns(
-            {"retry_id": F.when(in_time, F.col("retry.response_id")), "wait_ms": F.when(in_time, floor_div(wait, 1_000))}
+            {"retry_id": F.when(in_time, F.col("retry.response_id")), "wait_ms": F.when(in_time, floor_div("retry.clock - clock", 1_000))}
         )
 
     def read(self) -> DataFrame:

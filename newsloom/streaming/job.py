@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.operators.partitioning import range_bucket
+from newsloom.operators.partitioning import SHUFFLE_PARTITIONS, range_bucket, task_count
 from newsloom.workspace import cached, exists, move, new_workspace
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie under one folder.
 
@@ -40,18 +55,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job. Without a ``trigger`` it takes what has arrived and stops."""
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._process_adaptively)
-        return writer.trigger(**(trigger or {"availableNow": True})).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = writer.trigger(**(trigger or {"availableNow": True}))
+        # The first start fixes the number of state partitions for good, and they are never merged.
+        with _setting(self.spark, SHUFFLE_PARTITIONS, task_count(self.spark)):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its own copy of the session. The batch
         # work has no state and needs it, to split skewed joins and to size its files.
-        settings = batch.sparkSession.conf
-        as_planned = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
-        try:
+        with _setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
             self.process(batch, batch_id)
-        finally:
-            settings.set(_ADAPTIVE, as_planned)
 
 
 class NewArticlesJob(StreamJob):
@@ -81,7 +94,7 @@ class NewArticlesJob(StreamJob):
         """Bring the stored outputs up to date with the articles that are new in this batch."""
 
 
-def replay(table: DataFrame, order: Column, job: StreamJob, n_batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, order: str, job: StreamJob, n_batches: int = 3) -> DataFrame:
     """Backfill a new job from a stored table, in batches that rise with the whole number ``order``.
 
     The job is stopped after each batch and resumed from its checkpoint, as a scheduled one is. Its

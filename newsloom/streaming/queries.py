@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
 from newsloom.schemas import ANNOTATION_COLUMNS
@@ -17,59 +16,59 @@ from newsloom.workspace import new_workspace
 def stream_ingest_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Land new feed items as responses arrive, each feed and id once, across restarts."""
     job = LandItems(spark, new_workspace(spark, "land_items"))
-    landed = replay(Dataset(spark, folder).table("feed_pages"), F.col("response_id"), job)
+    landed = replay(Dataset(spark, folder).table("feed_pages"), "response_id", job)
     return landed.select("feed", "id", "response_id", "title", "summary", "news_site", "published_at")
 
 
 def stream_retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Match each rate-limited request with its successful retry, and show those that never recovered."""
     job = RetryRecovery(spark, new_workspace(spark, "retry_recovery"))
-    return replay(Dataset(spark, folder).table("feed_pages").drop("body"), F.unix_micros("fetched_at"), job)
+    return replay(Dataset(spark, folder).table("feed_pages").drop("body"), "unix_micros(fetched_at)", job)
 
 
 def stream_curate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich landed lines as they appear, and append their curated rows to the year-partitioned history."""
     data = Dataset(spark, folder)
     job = CurateHistory(spark, new_workspace(spark, "curate_history"), data.dictionaries)
-    history = replay(data.table("landing_lines"), F.col("line_id"), job)
+    history = replay(data.table("landing_lines"), "line_id", job)
     return history.select("line_id", "author_pos", "id", "author_name", *ANNOTATION_COLUMNS, "year")
 
 
 def stream_latest_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a table of each article's newest revision, although revisions arrive out of order."""
     job = LatestArticles(spark, new_workspace(spark, "latest_articles"))
-    return replay(Dataset(spark, folder).items, F.col("ingest_seq"), job)
+    return replay(Dataset(spark, folder).items, "ingest_seq", job)
 
 
 def stream_star_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the dimensions and fact table current from landed lines, with keys that never change."""
     data = Dataset(spark, folder)
     job = StarUpsert(spark, new_workspace(spark, "star_upsert"), data.lexicon)
-    return replay(data.table("landing_lines"), F.col("line_id"), job)
+    return replay(data.table("landing_lines"), "line_id", job)
 
 
 def stream_topic_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the monthly topic trend current while raw items stream in."""
     data = Dataset(spark, folder)
     job = TopicTrend(spark, new_workspace(spark, "topic_trend"), data.lexicon)
-    return replay(data.items.select(*job.columns), F.col("ingest_seq"), job)
+    return replay(data.items.select(*job.columns), "ingest_seq", job)
 
 
 def stream_source_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Count each source's articles per day, and divert those that arrive more than a week late."""
     job = SourceActivity(spark, new_workspace(spark, "source_activity"))
-    return replay(Dataset(spark, folder).items, F.col("ingest_seq"), job)
+    return replay(Dataset(spark, folder).items, "ingest_seq", job)
 
 
 def stream_company_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Track the companies in the news over a sliding seven-day window."""
     data = Dataset(spark, folder)
     job = CompanyMentions(spark, new_workspace(spark, "company_mentions"), data.gazetteer)
-    return replay(data.items.select(*job.columns), F.col("ingest_seq"), job)
+    return replay(data.items.select(*job.columns), "ingest_seq", job)
 
 
 def stream_coverage_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Group each company's coverage into waves that end after a quiet day."""
     data = Dataset(spark, folder)
     job = CoverageWaves(spark, new_workspace(spark, "coverage_waves"), data.gazetteer)
-    return replay(data.items.select(*job.columns), F.col("ingest_seq"), job)
+    return replay(data.items.select(*job.columns), "ingest_seq", job)

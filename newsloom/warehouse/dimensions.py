@@ -37,13 +37,12 @@ class Dimension:
 
     def rows(self, members: DataFrame) -> DataFrame:
         """This dimension's members, in the columns of its table."""
-        own = members.where(F.col("dimension_no") == self.number)
-        return own.select(F.col("member_id").alias(self.key), F.col("member_name").alias(self.column))
+        own = members.where(f"dimension_no = {self.number}")
+        return own.selectExpr(f"member_id AS {self.key}", f"member_name AS {self.column}")
 
     def members(self, rows: DataFrame) -> DataFrame:
         """The rows of this dimension's table, as members."""
-        number = F.lit(self.number).alias("dimension_no")
-        return rows.select(number, F.col(self.key).alias("member_id"), F.col(self.column).alias("member_name"))
+        return rows.selectExpr(f"{self.number} AS dimension_no", f"{self.key} AS member_id", f"{self.column} AS member_name")
 
 
 AUTHOR = Dimension(0, "author", "author_name")
@@ -67,11 +66,8 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
 
 def distinct_names(rows: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The names that occur in ``rows``, null included, as members without ids."""
-    names = [
-        F.struct(F.lit(dimension.number).alias("dimension_no"), F.col(dimension.column).alias("member_name"))
-        for dimension in dimensions
-    ]
-    return rows.select(F.inline(F.array(*names))).distinct()
+    names = ", ".join(f"{dimension.number}, {dimension.column}" for dimension in dimensions)
+    return rows.selectExpr(f"stack({len(dimensions)}, {names}) AS (dimension_no, member_name)").distinct()
 
 
 def number_names(names: DataFrame) -> DataFrame:
@@ -88,8 +84,8 @@ def greatest_ids(members: DataFrame) -> Column:
 
 def new_members(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The non-null names in ``rows`` that have no stored id, numbered on from the greatest stored one."""
-    keyed = stored.where(F.col("member_id").isNotNull())
-    unknown = distinct_names(rows).where(F.col("member_name").isNotNull()).join(keyed, MEMBER_NAME, "left_anti")
+    keyed = stored.where("member_id IS NOT NULL")
+    unknown = distinct_names(rows).where("member_name IS NOT NULL").join(keyed, MEMBER_NAME, "left_anti")
     return number_names(unknown).withColumn("member_id", F.col("member_id") + greatest_ids(keyed))
 
 
@@ -98,19 +94,19 @@ def extend(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
     No key changes, so old facts stay valid.
     """
-    kept = stored.where(F.col("member_id").isNotNull()).distinct().withColumn("is_new", F.lit(False))
+    kept = stored.where("member_id IS NOT NULL").distinct().withColumn("is_new", F.lit(False))
     return kept.unionByName(new_members(rows, stored).withColumn("is_new", F.lit(True)))
 
 
 def smallest_ids(members: DataFrame) -> DataFrame:
     """One member per name, for dimensions in which a name can have several ids or none."""
-    return members.where(F.col("member_id").isNotNull()).groupBy(*MEMBER_NAME).agg(F.min("member_id").alias("member_id"))
+    return members.where("member_id IS NOT NULL").groupBy(*MEMBER_NAME).agg(F.min("member_id").alias("member_id"))
 
 
 def key_map(old: DataFrame, new: DataFrame) -> DataFrame:
     """The ``new_id`` of each ``old_id`` that stands for exactly one name. Null counts as a name."""
     name = F.struct("member_name")
-    names = old.where(F.col("member_id").isNotNull()).groupBy("dimension_no", F.col("member_id").alias("old_id"))
+    names = old.where("member_id IS NOT NULL").groupBy("dimension_no", F.col("member_id").alias("old_id"))
     clear = names.agg(F.min(name).alias("name"), F.max(name).alias("last")).where(F.col("name") == F.col("last"))
     numbered = new.select("dimension_no", name.alias("name"), F.col("member_id").alias("new_id"))
     return clear.join(numbered, ["dimension_no", "name"]).select("dimension_no", "old_id", "new_id")

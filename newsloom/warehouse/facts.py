@@ -135,6 +135,6 @@ def top_authors(named_facts: DataFrame, size: int = 10) -> DataFrame:
         F.sum("author_count").alias("news_count"), F.count("*").alias("n_sites")
     )
     totals = named_facts.groupBy("category").agg(F.sum("author_count").alias("total"))
-    top = top_per_group(per_author, ["category"], [F.desc("news_count"), "author_name"], size).join(totals, "category")
+    top = top_per_group(per_author, ["category"], "news_count DESC, author_name", size).join(totals, "category")
     share = (F.col("news_count") / F.col("total")).alias("share")
     return top.select("category", "rank_no", "author_name", "news_count", "n_sites", share)

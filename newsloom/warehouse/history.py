@@ -16,7 +16,7 @@ from newsloom.functions.times import as_utc, instant, parse_time, utc_year
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_of_unseen
 from newsloom.schemas import HISTORY
-from newsloom.sources.articles import newest_revisions
+from newsloom.sources.articles import newest_revisions, with_publication_year
 from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.workspace import empty_frame, exists, write_and_read
 
@@ -128,7 +128,7 @@ class GrowingHistory:
         """
         if batch_no in self._seen.loads():
             return
-        new = first_of_unseen(items, self._seen.read(), ["ingest_seq"])
+        new = first_of_unseen(items, self._seen.read(), "ingest_seq")
         self.history.replace_partitions(curate(new, self._enricher).withColumn("batch_no", F.lit(batch_no)))
         self._seen.upsert(new.select("id"), batch_no)
 
@@ -156,9 +156,8 @@ class RevisedHistory:
         stored = self._revisions.read().select("id", F.struct("revision", "year").alias("stored"))
         is_new = F.col("stored").isNull()
         winners = write_and_read(
-            join_with_nulls(newest_revisions(items), stored, ["id"], "left")
+            join_with_nulls(with_publication_year(newest_revisions(items)), stored, ["id"], "left")
             .where(is_new | (F.col("revision") > F.col("stored.revision")))
-            .withColumn("year", utc_year(parse_time("published_at")))
             .withColumns({"merge_no": F.lit(merge_no), "change": F.when(is_new, "inserted").otherwise("updated")})
         )
         entered, left = self._years_entered_and_left(winners)

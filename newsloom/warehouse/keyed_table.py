@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsloom.functions.expressions import casts
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_per_key
 from newsloom.workspace import cached, empty_frame, glob, touch
@@ -69,9 +70,8 @@ class KeyedTable:
         self._write(self._stamped(rows, load), load, "snapshot")
 
     def _stamped(self, rows: DataFrame, load: int) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.select(*columns, deleted.alias(DELETED), F.lit(load).cast("bigint").alias("_load"))
+        deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
+        return rows.selectExpr(*casts(StructType.fromDDL(self.schema)), deleted, f"{load}L AS _load")
 
     def _write(self, rows: DataFrame, load: int, kind: str) -> None:
         target = f"{self.folder}/{load:012d}-{kind}"
@@ -93,5 +93,5 @@ class KeyedTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self.insert_only:
-            rows = first_per_key(rows, self.keys, [F.desc("_load")]).where(~F.col(DELETED))
+            rows = first_per_key(rows, self.keys, "_load DESC").where(f"NOT {DELETED}")
         return rows.drop(DELETED, "_load")

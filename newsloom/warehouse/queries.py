@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from newsloom.dataset import Dataset
 from newsloom.enrichment.curate import Dictionaries, curate
 from newsloom.enrichment.topics import TopicLexicon
-from newsloom.functions.times import instant, parse_time, utc_year
+from newsloom.functions.times import instant
+from newsloom.sources.articles import with_publication_year
 from newsloom.warehouse import dimensions, facts, versions
 from newsloom.warehouse.history import GrowingHistory, History, RevisedHistory
 from newsloom.warehouse.star import FACT_TABLE, Star
@@ -125,7 +126,7 @@ def history_year_overwrite(
     data = Dataset(spark, folder)
     history = History(spark, new_workspace(spark, "history"), "reloaded boolean")
     early = data.articles.where(_fetched_before(cutoff))
-    recent = data.articles.where(utc_year(parse_time("published_at")) >= first_year)
+    recent = with_publication_year(data.articles).where(F.col("year") >= first_year)
     history.replace(curate(early, data.dictionaries).withColumn("reloaded", F.lit(False)))
     history.replace_partitions(curate(recent, data.dictionaries).withColumn("reloaded", F.lit(True)))
     per_topic = history.read().groupBy("year", "category")

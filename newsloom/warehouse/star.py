@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import casts, quoted
 from newsloom.warehouse import dimensions, facts
 from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES, Dimension
 from newsloom.workspace import checkpoint, exists, run_together, touch, write_and_read
@@ -22,10 +23,6 @@ _MERGED_PROPERTY = "newsloom.merged"
 _MERGED_MARKER = "_MERGED"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Star:
     """The tables ``dim_author``, ``dim_site``, ``dim_category`` and ``fact_news`` of one database.
 
@@ -38,7 +35,7 @@ class Star:
             raise ValueError(f"Not a database name: {database!r}")
         self.spark = spark
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {_quoted(location)}" if location else ""))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {quoted(location)}" if location else ""))
         tables = {dimension.table: [f"{dimension.key} {key_type}", f"{dimension.column} string"] for dimension in DIMENSIONS}
         tables[FACT_TABLE] = [f"{key} {key_type}" for key in KEYS] + [f"{name} bigint" for name in facts.MEASURES]
         for table, columns in tables.items():
@@ -69,8 +66,7 @@ class Star:
 
     def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Append ``rows`` to a table by column name, or replace its content."""
-        columns = [F.col(field.name).cast(field.dataType) for field in self.table(table).schema]
-        rows.select(columns).write.insertInto(f"{self.database}.{table}", overwrite)
+        rows.selectExpr(*casts(self.table(table).schema)).write.insertInto(f"{self.database}.{table}", overwrite)
 
     def replace_dimensions(self, members: DataFrame, which: Sequence[Dimension] = DIMENSIONS) -> None:
         """Replace dimension tables by the stored frame ``members``."""
@@ -120,8 +116,8 @@ class Star:
             if not exists(self.spark, f"{target}/{_MERGED_MARKER}"):
                 self._write_merged(curated, target, f"{folder}/{load_id}/null_keys")
                 touch(self.spark, f"{target}/{_MERGED_MARKER}")
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(target)}")
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_quoted(merged_flag)} = 'true')")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(target)}")
+            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({quoted(merged_flag)} = 'true')")
         return self.spark.read.schema(f"{self.table(FACT_TABLE).schema.toDDL()}, change string").parquet(target)
 
     def _write_merged(self, curated: DataFrame, target: str, rejects_folder: str) -> None:

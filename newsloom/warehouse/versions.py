@@ -32,7 +32,7 @@ def article_versions(items: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
         return _whole_ids(rows)
     ids = constant([{"id": row.id} for row in crowded], "array<struct<id: bigint>>")
     is_crowded = F.array_contains(ids, F.struct("id"))
-    chunk = range_bucket(items.where(is_crowded), F.col("ingest_seq"), sum(row["count"] for row in crowded) // share + 1)
+    chunk = range_bucket(items.where(is_crowded), "ingest_seq", sum(row["count"] for row in crowded) // share + 1)
     chunked = _chunked_ids(rows.where(is_crowded).withColumn("chunk", chunk))
     return _whole_ids(rows.where(~is_crowded)).unionByName(chunked)
 

@@ -14,8 +14,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -79,8 +77,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(columns).limit(0)
+    return spark.sql(f"SELECT inline(array(cast(NULL AS struct<{schema}>))) LIMIT 0")
 
 
 def _locate(spark: SparkSession, path: str):
