@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.text import lower_words
 from newsloom.operators.ranking import top_per_group
+from newsloom.workspace import save
 
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
@@ -36,7 +37,7 @@ class WordIndex:
         indexed = F.when(F.size("words") > 0, F.array_append("words", _EVERY_ARTICLE))
         words = texts.select("id", "ingest_seq", F.size("words").alias("length"), F.explode(indexed).alias("word"))
         postings = words.groupBy("word", "ingest_seq", "id", "length").agg(F.count("*").alias("tf"))
-        postings.sortWithinPartitions("word").write.mode("overwrite").parquet(self.folder)
+        save(postings.sortWithinPartitions("word"), self.folder)
 
     def search(self, searches: DataFrame, size: int = 20) -> DataFrame:
         """The most relevant articles of each ``search``, which asks for the distinct words of its rows' ``text``."""

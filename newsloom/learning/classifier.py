@@ -41,12 +41,12 @@ class TopicClassifier:
             return cls(categories, NaiveBayes(modelType="complement").fit(_with_features(usable).withColumn("label", label)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model and its categories."""
+        """Store the model and its categories in a new folder."""
         names = spark.range(1, numPartitions=1).select(constant(self.categories, "array<string>").alias("categories"))
         run_together(
             spark,
-            lambda: names.write.parquet(f"{folder}/categories", "overwrite"),
-            lambda: self.model.write().overwrite().save(f"{folder}/model"),
+            lambda: names.write.parquet(f"{folder}/categories"),
+            lambda: self.model.save(f"{folder}/model"),
         )
 
     @classmethod

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import tokens
-from newsloom.workspace import cached
+from newsloom.workspace import cached, save
 
 FEATURE_BITS = 18
 
@@ -132,7 +132,7 @@ class TokenModel:
                 mixed = trained.groupBy("feature").agg(*means)
                 if number < passes - 1:
                     weights = _dense(mixed)
-            mixed.write.mode("overwrite").parquet(folder)
+            save(mixed, folder)
         return cls.load(spark, folder)
 
     @classmethod

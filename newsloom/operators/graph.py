@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from newsloom.workspace import checkpoint, write_and_read
 
 _ITERATIONS_PER_CHECKPOINT = 10
 _NODES_PER_POOL = 1_000_000
+_BATCHES_PER_RUN = 200
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -62,22 +66,38 @@ def _transitions(nodes: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that a link (``a``, ``b``) joins to another; it is one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour
-    with the lowest hash, and the links are redrawn between those leaders. The graph shrinks by a
-    constant factor each time, so long chains take a logarithmic number of steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node gets a random draw
+    and joins the lowest one that it can reach within a partition, and the links are redrawn between
+    those leaders. The graph shrinks by a constant factor each time, so long chains take a
+    logarithmic number of steps, and a hub's links stay spread over all partitions.
     """
-    levels = []
+    node_type, levels = links.schema["a"].dataType.simpleString(), []
     for level in count():
-        ends = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = write_and_read(ends.distinct())
+        links = write_and_read(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
-            break
-        drawn = [F.struct(F.xxhash64(end, F.lit(level)).alias("draw"), F.col(end).alias("node")) for end in ("source", "target")]
-        neighbours = both_directions(links).groupBy(F.col("source").alias("node"))
-        leaders = write_and_read(neighbours.agg(F.min(F.least(*drawn))["node"].alias("leader")))
-        levels.append(leaders)
-        links = _relink(links, leaders)
-    return _follow(levels or [links]).toDF("node", "component")
+            return _follow(levels or [links]).toDF("node", "component")
+        drawn = links.selectExpr("a", "b", f"xxhash64(a, {level}) AS draw_a", f"xxhash64(b, {level}) AS draw_b")
+        reached = drawn.mapInArrow(_lowest_in_reach, f"node {node_type}, leader {node_type}, draw bigint")
+        levels.append(write_and_read(reached.groupBy("node").agg(F.expr("min_by(leader, draw) AS leader"))))
+        links = _relink(links, levels[-1])
+
+
+def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node among a bounded run of links: the connected node of lowest draw, by vectorised union-find."""
+    for run in batched(batches, _BATCHES_PER_RUN):
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in run]).dictionary_encode()
+        numbers = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[numbers] = np.concatenate([batch[end] for end in ("draw_a", "draw_b") for batch in run])
+        by_draw = np.argsort(draws)
+        a, b = np.argsort(by_draw)[numbers].reshape(2, -1)
+        root = np.arange(len(by_draw))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        nodes = ends.dictionary.take(by_draw)
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(root), "draw": draws[by_draw][root]})
 
 
 def communities(links: DataFrame, n_levels: int = 3, n_sweeps: int = 2) -> DataFrame:

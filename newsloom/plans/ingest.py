@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsloom.schemas import FEED_TYPES
 from newsloom.sources import landing
 from newsloom.sources.feed import Feed, first_items
-from newsloom.workspace import run_together, write_and_read
+from newsloom.workspace import run_together, save, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def ingest(
         landed = Observation()
         lines = landing.landing_lines(first_items(landing.with_ids(feed.entries())))
         counted = lines.observe(landed, *[F.count(F.when(F.col("type") == name, 1)).alias(name) for name in types])
-        counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("type").text(landing_folder)
+        save(counted, landing_folder, "text", ["type"], partitionOverwriteMode="dynamic")
         return landed.get
 
     report = IngestReport(*run_together(responses.sparkSession, land, lambda: feed.report_lost_pages(lost_pages_folder)))
@@ -61,6 +61,6 @@ def validate(lines: DataFrame, clean_folder: str, quarantine_folder: str) -> Dat
     run_together(
         lines.sparkSession,
         lambda: landing.write_lines(checked.where(sound), clean_folder),
-        lambda: checked.where(~sound).write.mode("overwrite").parquet(quarantine_folder),
+        lambda: save(checked.where(~sound), quarantine_folder),
     )
     return checked.drop("line")

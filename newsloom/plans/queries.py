@@ -17,7 +17,7 @@ from newsloom.sources import landing
 from newsloom.sources.articles import author_names
 from newsloom.warehouse.dimensions import AUTHOR
 from newsloom.warehouse.history import History
-from newsloom.warehouse.queries import new_star
+from newsloom.warehouse.star import new_star
 from newsloom.workspace import new_workspace, unique_name
 
 _TEXTS = ["title", "summary", "news_site", "published_at", "updated_at"]

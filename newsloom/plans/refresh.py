@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.enrichment.curate import Enricher
@@ -18,7 +18,7 @@ from newsloom.warehouse import facts
 from newsloom.warehouse.dimensions import DIMENSIONS, NAMES
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import FACT_TABLE, Star
-from newsloom.workspace import empty_frame, exists, run_together, touch
+from newsloom.workspace import empty_frame, exists, run_together, save, touch
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ class Refresh:
             log.warning("The feed gave no item, so the outputs in %s stay as they are", self.folder)
             return False
         reports = analyse(self.landing_folder, self.history.folder, self.star, self._enricher)
-        writes = [partial(rows.write.parquet, self._report_folder(name), "overwrite") for name, rows in reports.items()]
+        writes = [partial(save, rows, self._report_folder(name)) for name, rows in reports.items()]
         violations, *_ = run_together(self.spark, partial(self.star.key_violations().take, 5), *writes)
         if violations:
             raise BrokenKeysError(f"{self.star.database} has broken keys, such as {violations}")
@@ -81,7 +81,7 @@ class Refresh:
         """
         records = articles.select(*ITEM_FIELDS, "type")
         stages = {
-            "landing": lambda: records.write.json(self.landing_folder, "overwrite", ignoreNullFields=False),
+            "landing": lambda: save(records, f"{self.landing_folder}/type=article", "json", ignoreNullFields=False),
             "history": lambda: build_history(self.landing_folder, self.history, self._enricher),
             **{
                 dimension.table: lambda only=dimension: self.star.rebuild_dimensions(self.history.read(), [only])
@@ -94,9 +94,8 @@ class Refresh:
     def inventory(self) -> DataFrame:
         """Each stored output's ``row_count``, and the ``total`` of curated rows or records that it stands for."""
 
-        def measure(name: str, rows: DataFrame, weight: Column = F.lit(1)) -> DataFrame:
-            total = F.coalesce(F.sum(weight), F.lit(0))
-            return rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), total.alias("total"))
+        def measure(name: str, rows: DataFrame, weight: str = "1") -> DataFrame:
+            return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", f"coalesce(sum({weight}), 0) AS total")
 
         def stored(folder: str, schema: str, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
             read = read or self.spark.read.schema(schema).parquet
@@ -106,9 +105,9 @@ class Refresh:
             measure("landing", stored(self.landing_folder, "line string", partial(landing.read_lines, self.spark))),
             measure("history", self.history.read()),
             *[measure(dimension.table, self.star.table(dimension.table)) for dimension in DIMENSIONS],
-            measure(FACT_TABLE, self.star.table(FACT_TABLE), F.col("author_count")),
+            measure(FACT_TABLE, self.star.table(FACT_TABLE), "author_count"),
             *[
-                measure(name, stored(self._report_folder(name), f"{count} bigint"), F.col(count))
+                measure(name, stored(self._report_folder(name), f"{count} bigint"), count)
                 for name, count in REPORT_COUNTS.items()
             ],
         ]

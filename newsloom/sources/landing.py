@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from newsloom.functions.expressions import constant, pinned
 from newsloom.functions.json_text import overlay_fields, parse_object
 from newsloom.functions.times import parse_time
 from newsloom.schemas import FEED_TYPES, ITEM, ITEM_FIELDS, RECORD
-from newsloom.workspace import empty_frame, exists, write_and_read
+from newsloom.workspace import empty_frame, exists, save, write_and_read
 
 
 def record_type(feed: str = "feed") -> Column:
@@ -36,20 +37,30 @@ def landing_lines(entries: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Replace ``folder`` by files that hold the column ``line``, one per line."""
     # To JSON a carriage return is the same as a line feed, and it keeps the value on one line.
-    lines.select(F.replace("line", F.lit("\n"), F.lit("\r"))).write.mode("overwrite").text(folder)
+    save(lines.select(F.replace("line", F.lit("\n"), F.lit("\r"))), folder, "text")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` in or below ``folder``, with its ``file_name`` and a unique ``line_id``.
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_name AS file_name", "value AS line")
+
+
+def with_line_ids(scan: DataFrame) -> DataFrame:
+    """Give scanned lines a unique ``line_id``, unless they have one.
 
     The id is the line's position in the scan, so a task that is run again assigns the same ids.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    return scan if "line_id" in scan.columns else scan.selectExpr("monotonically_increasing_id() AS line_id", "*")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` in or below ``folder``, with its ``file_name`` and a ``line_id``."""
+    return with_line_ids(_lines(spark.read, folder))
+
+
+def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """The ``file_name`` and each ``line`` of the files that appear in or below ``folder``, as a stream."""
+    return _lines(spark.readStream.options(**options), folder)
 
 
 def decode_lines(lines: DataFrame, fields: str = RECORD) -> DataFrame:

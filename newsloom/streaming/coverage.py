@@ -18,7 +18,7 @@ from newsloom.functions.times import micros, month_start, time_bucket, utc_date
 from newsloom.sources.articles import dated, with_publication_time
 from newsloom.streaming.job import NewArticlesJob
 from newsloom.warehouse.keyed_table import DELETED, KeyedTable
-from newsloom.workspace import cached, run_together
+from newsloom.workspace import cached, run_together, save
 
 
 class TopicTrend(NewArticlesJob):
@@ -63,7 +63,7 @@ class SourceActivity(NewArticlesJob):
         run_together(
             self.spark,
             lambda: self._activity.add(counts, batch_id),
-            lambda: diverted.write.parquet(f"{self.folder}/diverted/batch_id={batch_id}", "overwrite"),
+            lambda: save(diverted, f"{self.folder}/diverted/batch_id={batch_id}"),
         )
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from newsloom.sources import landing
 from newsloom.sources.feed import PAGE_KEY, STATUS_OK, STATUS_RATE_LIMITED, Feed, decode_responses
 from newsloom.streaming.job import StreamJob
 from newsloom.warehouse.keyed_table import KeyedTable
-from newsloom.workspace import cached, run_together
+from newsloom.workspace import cached, run_together, save
 
 _PAGE = "run_id bigint, feed string, page_offset bigint"
 
@@ -45,7 +45,7 @@ class LandItems(StreamJob):
                 run_together(
                     self.spark,
                     lambda: landing.write_lines(landing.landing_lines(new), f"{self.folder}/landing/batch_id={batch_id}"),
-                    lambda: unusable.write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", "overwrite"),
+                    lambda: save(unusable, f"{self.folder}/quarantine/batch_id={batch_id}"),
                     lambda: self._pages.upsert(feed.pages, batch_id),
                     lambda: self._ids.upsert(new, batch_id),
                 )

@@ -18,11 +18,11 @@ from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES
 from newsloom.warehouse.history import History
 from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.warehouse.star import FACT_TABLE
-from newsloom.workspace import cached, run_together
+from newsloom.workspace import cached, run_together, save
 
 
 class CurateHistory(StreamJob):
-    """Appends the curated rows of landed lines (``line_id``, ``line``) to a year-partitioned history.
+    """Appends the curated rows of landed lines to a year-partitioned history.
 
     Nothing is ever late: a row goes to its year whenever it comes. Lines that are no JSON object go
     to ``<folder>/quarantine``.
@@ -35,12 +35,12 @@ class CurateHistory(StreamJob):
         self._enricher = enricher
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = landing.decode_lines(batch)
+        decoded = landing.decode_lines(landing.with_line_ids(batch))
         curated = curate(landing.records(decoded), self._enricher, key="line_id", keep=("line_id",))
         run_together(
             self.spark,
             lambda: self.history.replace_partitions(curated.withColumn("batch_id", F.lit(batch_id))),
-            lambda: landing.rejects(decoded).write.parquet(f"{self.folder}/quarantine/batch_id={batch_id}", "overwrite"),
+            lambda: save(landing.rejects(decoded), f"{self.folder}/quarantine/batch_id={batch_id}"),
         )
 
     def read(self) -> DataFrame:
@@ -92,7 +92,8 @@ class StarUpsert(StreamJob):
         self.facts = KeyedTable(spark, f"{folder}/{FACT_TABLE}", schema, KEYS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bylines = classified_bylines(landing.records(landing.decode_lines(spread(batch))), self._lexicon)
+        decoded = landing.decode_lines(spread(landing.with_line_ids(batch)))
+        bylines = classified_bylines(landing.records(decoded), self._lexicon)
         with cached(facts.attributed(facts.count_cells(bylines))) as cells:
             new = dimensions.new_members(cells, self._members(before=batch_id))
             run_together(

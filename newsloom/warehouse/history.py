@@ -18,7 +18,7 @@ from newsloom.operators.ranking import first_of_unseen
 from newsloom.schemas import HISTORY
 from newsloom.sources.articles import newest_revisions, with_publication_year
 from newsloom.warehouse.keyed_table import KeyedTable
-from newsloom.workspace import empty_frame, exists, write_and_read
+from newsloom.workspace import empty_frame, exists, save, write_and_read
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,7 +61,7 @@ class History:
         """All rows; none if nothing has been written yet."""
         if not exists(self.spark, self.folder):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.folder).selectExpr(*self.columns)
 
     def read_period(self, start: datetime, end: datetime) -> DataFrame:
         """The rows published from ``start`` until before ``end``. Only those years' folders are read."""
@@ -82,7 +82,7 @@ class History:
         self._write(rows, "dynamic")
         nothing = empty_frame(self.spark, self.schema).drop("year")
         for year in emptied:
-            nothing.write.mode("overwrite").parquet(f"{self.folder}/year={_NULL_PARTITION if year is None else year}")
+            save(nothing, f"{self.folder}/year={_NULL_PARTITION if year is None else year}")
 
     def reclassify(self, lexicon: TopicLexicon) -> DataFrame:
         """Classify the stored summaries again, and return the articles that moved to another topic.
@@ -104,12 +104,11 @@ class History:
         # Rebalancing splits a large year over many files and gathers a small one into few. Time order
         # within a file lets period scans skip row groups.
         laid_out = (
-            rows.select(self.columns)
+            rows.selectExpr(*self.columns)
             .hint("rebalance", *self.partitions)
             .sortWithinPartitions(*self.partitions, "published_at")
         )
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partitions).parquet(self.folder)
+        save(laid_out, self.folder, partition_by=self.partitions, partitionOverwriteMode=overwrite_mode)
 
 
 class GrowingHistory:
@@ -121,12 +120,12 @@ class GrowingHistory:
         self._enricher = enricher
 
     def load(self, items: DataFrame, batch_no: int) -> None:
-        """Enrich and append the new articles among ``items``.
+        """Enrich and append the new articles among ``items``. Batches are loaded in rising order.
 
         The ids are recorded last, so an interrupted batch is redone into its own folders, and a
         finished one is skipped. Articles without authors are remembered although they add no row.
         """
-        if batch_no in self._seen.loads():
+        if (last := self._seen.last_load()) is not None and batch_no <= last:
             return
         new = first_of_unseen(items, self._seen.read(), "ingest_seq")
         self.history.replace_partitions(curate(new, self._enricher).withColumn("batch_no", F.lit(batch_no)))
@@ -152,7 +151,7 @@ class RevisedHistory:
 
         Only those revisions are enriched, and only the years they enter or leave are rewritten.
         """
-        merge_no = max(self._revisions.loads(), default=0) + 1
+        merge_no = (self._revisions.last_load() or 0) + 1
         stored = self._revisions.read().select("id", F.struct("revision", "year").alias("stored"))
         is_new = F.col("stored").isNull()
         winners = write_and_read(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from newsloom.functions.expressions import casts
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_per_key
-from newsloom.workspace import cached, empty_frame, glob, touch
+from newsloom.workspace import cached, empty_frame, glob_descending, save, touch
 
 DELETED = "_deleted"
 
@@ -38,9 +38,9 @@ class KeyedTable:
     insert_only: bool = False
     snapshot_after: int = 32
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads."""
-        return [number for number, _ in self._folders(None)]
+    def last_load(self) -> int | None:
+        """The number of the latest finished load."""
+        return next((number for number, _ in self._newest_first()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the load ``before`` starts from."""
@@ -75,17 +75,22 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, load: int, kind: str) -> None:
         target = f"{self.folder}/{load:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(target)
+        save(rows, target)
         touch(self.spark, f"{target}/{_MARKER}")
 
-    def _folders(self, before: int | None) -> list[tuple[int, str]]:
-        names = [marker.split("/")[-2] for marker in glob(self.spark, f"{self.folder}/*/{_MARKER}")]
-        numbered = [(int(name.split("-")[0]), f"{self.folder}/{name}") for name in names]
-        return [(number, path) for number, path in numbered if before is None or number < before]
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        for marker in glob_descending(self.spark, f"{self.folder}/*/{_MARKER}"):
+            name = marker.split("/")[-2]
+            yield int(name.split("-")[0]), f"{self.folder}/{name}"
 
     def _live_folders(self, before: int | None) -> list[str]:
-        paths = [path for _, path in self._folders(before)]
-        return paths[max((i for i, path in enumerate(paths) if path.endswith("snapshot")), default=0) :]
+        paths = []
+        for number, path in self._newest_first():
+            if before is None or number < before:
+                paths.append(path)
+                if path.endswith("snapshot"):
+                    break
+        return paths
 
     def _scan(self, before: int | None) -> DataFrame:
         schema, paths = f"{self.schema}, {DELETED} boolean, _load bigint", self._live_folders(before)

@@ -15,18 +15,13 @@ from newsloom.functions.times import instant
 from newsloom.sources.articles import with_publication_year
 from newsloom.warehouse import dimensions, facts, versions
 from newsloom.warehouse.history import GrowingHistory, History, RevisedHistory
-from newsloom.warehouse.star import FACT_TABLE, Star
-from newsloom.workspace import checkpoint, new_workspace, run_together, unique_name
+from newsloom.warehouse.star import FACT_TABLE, new_star
+from newsloom.workspace import checkpoint, new_workspace, run_together
 
 STORED_DIMENSIONS = ["stored_authors", "stored_sites", "stored_categories"]
 STORED_STAR = [*STORED_DIMENSIONS, "stored_facts"]
 
 
-def new_star(spark: SparkSession, key_type: str = "int") -> Star:
-    """An empty star in a database of its own."""
-    return Star(spark, unique_name("news"), new_workspace(spark, "star"), key_type)
-
-
 def _stored_members(data: Dataset) -> DataFrame:
     return dimensions.stack([data.table(name) for name in STORED_DIMENSIONS])
 

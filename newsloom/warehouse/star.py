@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import casts, quoted
 from newsloom.warehouse import dimensions, facts
 from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES, Dimension
-from newsloom.workspace import checkpoint, exists, run_together, touch, write_and_read
+from newsloom.workspace import checkpoint, exists, new_workspace, run_together, save, touch, unique_name, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -128,8 +128,8 @@ class Star:
         merged = facts.with_row_counts(checkpoint(facts.merge(stored.where(facts.has_all_keys()), new)))
         run_together(
             self.spark,
-            lambda: merged.write.mode("overwrite").parquet(target),
-            lambda: stored.where(~facts.has_all_keys()).write.mode("overwrite").parquet(rejects_folder),
+            lambda: save(merged, target),
+            lambda: save(stored.where(~facts.has_all_keys()), rejects_folder),
         )
 
     def adopt(self, old_members: DataFrame, old_facts: DataFrame, curated: DataFrame, folder: str) -> DataFrame:
@@ -149,8 +149,13 @@ class Star:
         )
         mapped = facts.with_new_keys(old_facts, key_map)
         unclear = F.col("new_keys").isNull()
-        mapped.where(unclear).drop("new_keys").write.mode("overwrite").parquet(f"{folder}/quarantine")
+        save(mapped.where(unclear).drop("new_keys"), f"{folder}/quarantine")
         moved = mapped.where(~unclear).select("new_keys.*", "author_count").groupBy(*KEYS)
         return moved.agg(
             F.count("*").alias("n_old_rows"), F.coalesce(F.sum("author_count"), F.lit(0)).alias("author_count")
         )
+
+
+def new_star(spark: SparkSession, key_type: str = "int") -> Star:
+    """An empty star in a database and workspace of its own."""
+    return Star(spark, unique_name("news"), new_workspace(spark, "star"), key_type)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Data files, markers, hidden files and partition folders.
+_SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back to a temporary one."""
@@ -47,14 +50,26 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def save(
+    frame: DataFrame, folder: str, format: str = "parquet", partition_by: Sequence[str] = (), **options: str | bool
+) -> None:
+    """Write ``frame`` in place of an earlier output. A folder that holds anything else is refused."""
+    spark = frame.sparkSession
+    if len(_statuses(spark, f"{folder}/*")) > len(_statuses(spark, f"{folder}/{_SPARK_OUTPUT}")):
+        raise FileExistsError(f"{folder} holds files that are not the output of a job, so it is not replaced.")
+    frame.write.save(folder, format, "overwrite", list(partition_by) or None, **options)
+
+
 def write_and_read(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store ``frame`` as Parquet and continue from the stored copy.
+    """Store ``frame`` as Parquet, by default in a new workspace, and continue from the stored copy.
 
     Unlike a checkpoint, the copy has a true size for the optimizer to choose joins by.
     """
     spark = frame.sparkSession
-    folder = folder or new_workspace(spark, "table")
-    frame.write.mode("overwrite").parquet(folder)
+    if folder:
+        save(frame, folder)
+    else:
+        frame.write.parquet(folder := new_workspace(spark, "table"))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -81,7 +96,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -97,10 +112,14 @@ def touch(spark: SparkSession, path: str) -> None:
     files.create(location).close()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in name order."""
+def _statuses(spark: SparkSession, pattern: str) -> Sequence:
     files, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
+    return files.globStatus(location) or []
+
+
+def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match ``pattern``, from the last name to the first."""
+    return (status.getPath().toString() for status in reversed(_statuses(spark, pattern)))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
