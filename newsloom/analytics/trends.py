@@ -18,7 +18,8 @@ def _trend(rows: DataFrame, month: Column, count: str, categories: DataFrame | N
     if categories is not None:
         counts = counts.join(categories, "category", "left_semi").select(counts.columns)
     # One row per month and category: the calendar and the lexicon bound what this window sees.
-    return counts.withColumn("row_no", F.row_number().over(Window.orderBy("month", F.desc(count), "category")))
+    numbered = counts.withColumn("row_no", F.expr(f"row_number() OVER (ORDER BY month, {count} DESC, category)"))
+    return numbered.orderBy("row_no")
 
 
 def by_month_of_year(rows: DataFrame) -> DataFrame:

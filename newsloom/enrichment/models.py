@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import KEYWORD_TAGS
 from newsloom.functions.text import LIST_SEPARATOR
+from newsloom.operators.joins import BROADCAST_LIMIT_BYTES, LookupTable
 from newsloom.schemas import ANNOTATION_COLUMNS, ENTITY_COLUMNS, LIST_COLUMNS
 
 TextModel = Callable[[str], Sequence[str]]
 
-MODEL_ROW_LIMIT = 1_000_000
 SPACY_PIPELINE = "en_core_web_sm"
 
 _TOKEN = re.compile(r"[^\W_]+|[^\t-\r ]")
@@ -122,16 +122,16 @@ class DictionaryModel:
 
 
 def dictionary_model(
-    lexicon: DataFrame, gazetteer: DataFrame, word_tags: DataFrame, row_limit: int = MODEL_ROW_LIMIT
+    lexicon: DataFrame, gazetteer: DataFrame, word_tags: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
 ) -> Callable[[], DictionaryModel] | None:
-    """A loader of the ``DictionaryModel`` for three tables, or None if one has too many rows to broadcast."""
+    """A loader of the ``DictionaryModel`` for three tables, or None if one is too large to broadcast."""
     tables = [
         lexicon.select("priority", "category", "term"),
         gazetteer.select("term", "label"),
         word_tags.where(F.col("tag").isin(*KEYWORD_TAGS)).select("word"),
     ]
-    rows = [list(map(tuple, table.dropna().take(row_limit + 1))) for table in tables]
-    if max(map(len, rows)) > row_limit:
+    if not all(LookupTable(table, broadcast_limit).is_small for table in tables):
         return None
+    rows = [list(map(tuple, table.dropna().collect())) for table in tables]
     shared = lexicon.sparkSession.sparkContext.broadcast(rows)
     return lambda: DictionaryModel(*shared.value)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from time import sleep, time_ns
 from urllib.parse import urlencode
 
 import pandas as pd
@@ -58,9 +58,9 @@ class RemoteFeed:
         responses = []
         for attempt in range(self.max_attempts):
             if attempt:
-                time.sleep(self.wait_seconds)
+                sleep(self.wait_seconds)
             status, body = self.transport(url)
-            responses.append((time.time_ns() // 1_000, status, body))
+            responses.append((time_ns() // 1_000, status, body))
             if status == STATUS_OK:
                 return responses
             if status != STATUS_RATE_LIMITED:

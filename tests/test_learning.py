@@ -120,6 +120,8 @@ def test_taggers_use_context_and_pass_over_odd_rows(spark, tmp_path):
     sentences = [
         {"summary": "the test ended", "tags": ["DET", "NOUN", "VERB"], "spans": []},
         {"summary": "Acme will test it", "tags": ["PROPN", "AUX", "VERB", "PRON"], "spans": company},
+        {"summary": "they saw the plan", "tags": ["PRON", "VERB", "DET", "NOUN"], "spans": []},
+        {"summary": "they will plan", "tags": ["PRON", "AUX", "VERB"], "spans": []},
         {"summary": "will test", "tags": ["NOUN"]},
         {"summary": "will test", "tags": [None, "NOUN"]},
         {"summary": None, "tags": [], "spans": company},
