@@ -48,8 +48,10 @@ def topic_confusion(samples: DataFrame, lexicon: TopicLexicon) -> DataFrame:
         .groupBy("editor_category", F.col("category").alias("rule_category"))
         .agg(F.count("*").alias("n"), F.count_if(F.col("decided_by") == "default").alias("n_default"))
     )
-    return cells.withColumns(
-        {f"{side}_share": F.col("n") / F.sum("n").over(Window.partitionBy(f"{side}_category")) for side in ("editor", "rule")}
+    return cells.selectExpr(
+        "*",
+        "n / sum(n) OVER (PARTITION BY editor_category) AS editor_share",
+        "n / sum(n) OVER (PARTITION BY rule_category) AS rule_share",
     )
 
 

@@ -44,7 +44,9 @@ def name_variants(articles: DataFrame) -> DataFrame:
         F.count("*").alias("n_spellings"),
         F.min_by("author_name", F.struct(-F.col("n_rows"), "author_name")).alias("canonical_name"),
     )
-    return spellings.join(per_key, "name_key").select("author_name", "name_key", "n_rows", "n_spellings", "canonical_name")
+    return spellings.join(per_key, "name_key").select(
+        "author_name", "name_key", "n_rows", "n_spellings", "canonical_name"
+    )
 
 
 def coauthor_groups(articles: DataFrame) -> DataFrame:
@@ -56,6 +58,8 @@ def coauthor_groups(articles: DataFrame) -> DataFrame:
     anchored = names.select(F.explode(F.array(F.array_min("names"))).alias("a"), "names")
     links = checkpoint(anchored.select("a", F.explode("names").alias("b")).distinct())
     everyone = links.select(F.col("b").alias("node")).distinct().join(connected_components(links), "node", "left")
-    members = checkpoint(everyone.select(F.col("node").alias("author_name"), F.coalesce("component", "node").alias("group")))
-    groups = members.groupBy("group").agg(F.min("author_name").alias("group_name"), F.count("*").alias("group_size"))
-    return members.join(checkpoint(groups), "group").drop("group")
+    members = checkpoint(everyone.selectExpr("node AS author_name", "coalesce(component, node) AS component"))
+    groups = members.groupBy("component").agg(
+        F.min("author_name").alias("group_name"), F.count("*").alias("group_size")
+    )
+    return members.join(checkpoint(groups), "component").drop("component")

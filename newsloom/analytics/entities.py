@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.enrichment.gazetteer import Gazetteer
@@ -31,7 +31,8 @@ def top_by_month(articles: DataFrame, gazetteer: Gazetteer, size: int = 10) -> D
 
 def profiles(classified: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Per entity: mentions, articles, first and last publication, the site that was first, and main topic."""
-    texts = with_publication_time(classified).select("id", "summary", "ingest_seq", "news_site", "published_ts", "category")
+    columns = ["id", "summary", "ingest_seq", "news_site", "published_ts", "category"]
+    texts = with_publication_time(classified).select(columns)
     earliness = F.when(F.col("published_ts").isNotNull(), F.struct("published_ts", "ingest_seq"))
     per_entity = gazetteer.entities(texts).groupBy(*ENTITY)
     return per_entity.agg(
@@ -65,9 +66,10 @@ class MentionNetwork:
     def __init__(self, articles: DataFrame, gazetteer: Gazetteer):
         self._articles = articles
         self._named = write_and_read(gazetteer.entities(articles.select("id", "summary")).select("id", *ENTITY))
-        self.nodes = with_ordered_ids(self._named.groupBy(*ENTITY).agg(F.count("*").alias("n_articles")), ENTITY, "node")
+        coverage = self._named.groupBy(*ENTITY).agg(F.count("*").alias("n_articles"))
+        self.nodes = with_ordered_ids(coverage, ENTITY, "node")
 
-    def _links(self, nodes: DataFrame, weight: Column | None = None) -> DataFrame:
+    def _links(self, nodes: DataFrame, weight: str = "1") -> DataFrame:
         per_article = self._named.join(nodes, ENTITY).groupBy("id").agg(F.collect_list("node").alias("nodes"))
         return co_occurrences(per_article, "nodes", weight)
 
@@ -77,8 +79,8 @@ class MentionNetwork:
         pairs = self._links(frequent).where(F.col("weight") >= min_articles)
         for end in ("a", "b"):
             pairs = pairs.join(frequent.toDF(f"term_{end}", f"label_{end}", f"n_{end}", end), end)
-        lift = F.col("weight").cast("double") * self._articles.count() / (F.col("n_a").cast("double") * F.col("n_b"))
-        return pairs.select("term_a", "label_a", "term_b", "label_b", F.col("weight").alias("n_articles"), lift.alias("lift"))
+        lift = f"double(weight) * {self._articles.count()} / (double(n_a) * n_b) AS lift"
+        return pairs.selectExpr("term_a", "label_a", "term_b", "label_b", "weight AS n_articles", lift)
 
     def centrality(self) -> DataFrame:
         """Each entity's number of neighbours and its PageRank, with shared articles as weights."""
@@ -94,7 +96,7 @@ class MentionNetwork:
         digest does not tie everything together.
         """
         # In millionths: sums of whole numbers do not depend on their order, so the result is repeatable.
-        weight = F.ceil(1_000_000 / (F.size("nodes") - 1))
+        weight = "1000000 div (size(nodes) - 1) + 1"
         found = communities(write_and_read(self._links(self.nodes, weight)))
         members = self.nodes.join(found, "node", "left").withColumn("community", F.coalesce("community", "node"))
         best_known = F.max_by(F.struct(*ENTITY), F.struct("n_articles", -F.col("node")))

@@ -83,7 +83,7 @@ def expand_lexicon(
                 F.min(F.struct(-F.col("count"), "category"))["category"].alias("category"),
                 F.max(F.struct("count", "category"))["category"].alias("last_of_best"),
             )
-            labelled = words.join(labels.where(F.col("category") == F.col("last_of_best")).hint("shuffle_hash"), "ingest_seq")
+            labelled = words.join(labels.where("category = last_of_best").hint("shuffle_hash"), "ingest_seq")
             support = labelled.groupBy("word", "category").agg(F.count("*").alias("support"))
             shares = support.withColumn("share", F.col("support") / F.sum("support").over(Window.partitionBy("word")))
             strong = shares.where((F.col("support") >= min_support) & (F.col("share") >= min_share))

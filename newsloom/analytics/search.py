@@ -42,7 +42,8 @@ class WordIndex:
     def search(self, searches: DataFrame, size: int = 20) -> DataFrame:
         """The most relevant articles of each ``search``, which asks for the distinct words of its rows' ``text``."""
         postings = self.spark.read.schema(_POSTINGS).parquet(self.folder)
-        n_articles, mean_length = postings.where(F.col("word") == _EVERY_ARTICLE).agg(F.count("*"), F.avg("length")).first()
+        articles = postings.where(F.col("word") == _EVERY_ARTICLE)
+        n_articles, mean_length = articles.agg(F.count("*"), F.avg("length")).first()
 
         wanted = searches.select("search", F.explode(lower_words("text")).alias("word"))
         words = [row.word for row in wanted.take(_PUSHDOWN_LIMIT + 1)]

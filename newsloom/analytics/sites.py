@@ -80,9 +80,11 @@ def influence(articles: DataFrame, follow_within: timedelta = timedelta(hours=16
     published = F.unix_micros("published_ts")
     headline = F.when(published.isNotNull(), F.nullif(F.trim(F.lower("title")), F.lit("")))
     sited = with_publication_time(articles).where(F.col("news_site").isNotNull())
-    rows = write_and_read(sited.select(headline.alias("headline"), published.alias("published"), "ingest_seq", "news_site"))
-    per_headline = rows.dropna(subset="headline").groupBy("headline")
-    origins = per_headline.agg(F.min(F.struct("published", "ingest_seq", "news_site")).alias("origin"), F.count("*").alias("n"))
+    rows = write_and_read(
+        sited.select(headline.alias("headline"), published.alias("published"), "ingest_seq", "news_site")
+    )
+    origin = F.min(F.struct("published", "ingest_seq", "news_site"))
+    origins = rows.dropna(subset="headline").groupBy("headline").agg(origin.alias("origin"), F.count("*").alias("n"))
     nodes, repeated = run_together(
         articles.sparkSession,
         lambda: with_ordered_ids(rows.select("news_site").distinct(), ["news_site"], "node"),
@@ -93,7 +95,8 @@ def influence(articles: DataFrame, follow_within: timedelta = timedelta(hours=16
         & (F.col("published") - F.col("origin.published") <= micros(follow_within))
     )
     votes = follows.groupBy("news_site", F.col("origin.news_site").alias("followed")).agg(F.count("*").alias("weight"))
-    numbered = votes.join(nodes.toDF("news_site", "source"), "news_site").join(nodes.toDF("followed", "target"), "followed")
+    voters, candidates = nodes.toDF("news_site", "source"), nodes.toDF("followed", "target")
+    numbered = votes.join(voters, "news_site").join(candidates, "followed")
     edges = write_and_read(numbered.select("source", "target", "weight"))
     received = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("n_followed"))
     ranked = nodes.join(pagerank(nodes, edges), "node").join(received, "node", "left")

@@ -46,8 +46,11 @@ def reach_by_period(monthly: DataFrame) -> DataFrame:
     """Distinct authors and entities per topic for each month, each year and 'all', from ``monthly_reach`` alone."""
     periods = F.array("month", F.regexp_replace("month", r"-\d\d$", ""), F.lit("all"))
     merged = monthly.withColumn("period", F.explode(periods)).groupBy("category", "period")
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("authors", "entities")]
-    return merged.agg(F.sum("n_articles").alias("n_articles"), *estimates)
+    return merged.agg(
+        F.sum("n_articles").alias("n_articles"),
+        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
+        F.hll_sketch_estimate(F.hll_union_agg("entities")).alias("approx_entities"),
+    )
 
 
 def frequent_keywords(articles: DataFrame, word_tags: WordTags, min_share: float = 0.002) -> DataFrame:
@@ -85,7 +88,8 @@ def site_overlap(articles: DataFrame, gazetteer: Gazetteer, sites_per_block: int
     """
     mentions = gazetteer.mentions(articles.where(F.col("news_site").isNotNull()).select("id", "summary", "news_site"))
     sketch = F.theta_sketch_agg(F.xxhash64("term", "label"), _THETA_LOG_ENTRIES)
-    sketches = checkpoint(mentions.where(F.col("label").isin(*ENTITY_COLUMNS)).groupBy("news_site").agg(sketch.alias("sketch")))
+    per_site = mentions.where(F.col("label").isin(*ENTITY_COLUMNS)).groupBy("news_site")
+    sketches = checkpoint(per_site.agg(sketch.alias("sketch")))
     n_blocks = sketches.count() // sites_per_block + 1
 
     def side(own: str, other: str) -> DataFrame:

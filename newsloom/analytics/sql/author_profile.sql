@@ -1,6 +1,7 @@
 -- uses: classified_bylines
 WITH written AS (
-    SELECT DISTINCT author_name, ingest_seq, news_site, published_ts, category FROM classified_bylines WHERE author_name IS NOT NULL
+    SELECT DISTINCT author_name, ingest_seq, news_site, published_ts, category
+    FROM classified_bylines WHERE author_name IS NOT NULL
 ), partners AS (
     SELECT a.author_name, count(DISTINCT b.author_name) - 1 AS n_coauthors
     FROM written a JOIN written b USING (ingest_seq) GROUP BY ALL

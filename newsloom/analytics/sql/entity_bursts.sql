@@ -4,7 +4,8 @@ WITH weekly AS (
     FROM named_entities WHERE published_ts IS NOT NULL GROUP BY ALL
 ), compared AS (
     SELECT w.*, coalesce(sum(e.n_articles), 0) / 8 AS baseline
-    FROM weekly w LEFT JOIN weekly e ON e.term = w.term AND e.label = w.label AND e.week BETWEEN w.week - 56 AND w.week - 7
+    FROM weekly w
+    LEFT JOIN weekly e ON e.term = w.term AND e.label = w.label AND e.week BETWEEN w.week - 56 AND w.week - 7
     GROUP BY ALL
 )
 SELECT * FROM compared WHERE n_articles >= 3 AND n_articles >= 4 * baseline

@@ -2,7 +2,9 @@
 WITH unexplained AS (
     SELECT *, pos - row_number() OVER (PARTITION BY text_no ORDER BY pos) AS run
     FROM text_tokens
-    ANTI JOIN (SELECT text_no, unnest(range(start_pos, start_pos + n_tokens)) AS pos FROM text_mentions) USING (text_no, pos)
+    ANTI JOIN (
+        SELECT text_no, unnest(range(start_pos, start_pos + n_tokens)) AS pos FROM text_mentions
+    ) USING (text_no, pos)
     ANTI JOIN (SELECT word FROM word_tags WHERE tag <> 'PROPN') ON lower(word) = lower(token)
     WHERE regexp_matches(token, '^\p{Lu}')
 ), runs AS (

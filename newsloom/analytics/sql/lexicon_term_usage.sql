@@ -10,7 +10,8 @@ WITH hosts AS MATERIALIZED (
         first(host ORDER BY n DESC, host) FILTER (host <> lower(term)) AS top_host
     FROM hits GROUP BY ALL
 ), whole AS (
-    SELECT term, count(*) AS n_whole FROM articles JOIN texts USING (summary) JOIN text_phrases USING (text_no) GROUP BY ALL
+    SELECT term, count(*) AS n_whole
+    FROM articles JOIN texts USING (summary) JOIN text_phrases USING (text_no) GROUP BY ALL
 )
 SELECT DISTINCT category, term, coalesce(n_hits, 0) AS substring_hits, coalesce(n_ids, 0) AS n_articles,
     coalesce(n_whole, 0) AS whole_hits, top_host

@@ -8,5 +8,6 @@ WITH sized AS (
     WHERE b.published_ts < a.published_ts AND b.published_ts >= a.published_ts - INTERVAL 72 HOUR
     GROUP BY a.id, b.id, b.ingest_seq HAVING count(*) >= 2
 )
-SELECT id, (row_number() OVER (PARTITION BY id ORDER BY jaccard DESC, ingest_seq))::INT AS rank_no, related_id, n_shared, jaccard
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY jaccard DESC, ingest_seq))::INT AS rank_no, related_id,
+    n_shared, jaccard
 FROM candidates QUALIFY rank_no <= 3

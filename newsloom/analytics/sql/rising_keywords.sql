@@ -11,5 +11,6 @@ WITH volumes AS (
     LEFT JOIN volumes p ON p.month = c.month - INTERVAL 1 MONTH
     WHERE c.n >= 3
 )
-SELECT month, (row_number() OVER (PARTITION BY month ORDER BY growth DESC, word))::INT AS rank_no, word, n_articles, n_before, growth
+SELECT month, (row_number() OVER (PARTITION BY month ORDER BY growth DESC, word))::INT AS rank_no, word, n_articles,
+    n_before, growth
 FROM compared QUALIFY rank_no <= 20

@@ -1,10 +1,12 @@
 -- uses: articles
 WITH RECURSIVE headlines AS (
-    SELECT news_site, published_ts, first_value(news_site) OVER same AS origin, first_value(published_ts) OVER same AS broke
+    SELECT news_site, published_ts, first_value(news_site) OVER same AS origin,
+        first_value(published_ts) OVER same AS broke
     FROM articles WHERE news_site IS NOT NULL AND published_ts IS NOT NULL AND trim(title, ' ') <> ''
     WINDOW same AS (PARTITION BY trim(lower(title), ' ') ORDER BY published_ts, ingest_seq)
 ), edges AS MATERIALIZED (
-    SELECT news_site AS source, origin AS target, count(*) AS weight, count(*) / sum(count(*)) OVER (PARTITION BY news_site) AS share
+    SELECT news_site AS source, origin AS target, count(*) AS weight,
+        count(*) / sum(count(*)) OVER (PARTITION BY news_site) AS share
     FROM headlines WHERE news_site <> origin AND published_ts <= broke + INTERVAL 168 HOUR GROUP BY news_site, origin
 ), sites AS MATERIALIZED (
     SELECT news_site, count(*) OVER () AS n FROM articles WHERE news_site IS NOT NULL GROUP BY news_site

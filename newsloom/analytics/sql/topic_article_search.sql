@@ -11,8 +11,11 @@ WITH split AS (
     SELECT category, id, ingest_seq,
         sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * relative_length))) AS score
     FROM postings
-    JOIN (SELECT DISTINCT category, unnest(regexp_extract_all(lower(term), '[\pL\pN]+')) AS word FROM topic_lexicon) USING (word)
+    JOIN (
+        SELECT DISTINCT category, unnest(regexp_extract_all(lower(term), '[\pL\pN]+')) AS word FROM topic_lexicon
+    ) USING (word)
     GROUP BY ALL
 )
-SELECT category, (row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, ingest_seq))::INT AS rank_no, id, score
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY round(score, 9) DESC, ingest_seq))::INT AS rank_no,
+    id, score
 FROM scored QUALIFY rank_no <= 20

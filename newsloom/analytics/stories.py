@@ -72,7 +72,7 @@ def threads(articles: DataFrame, gazetteer: Gazetteer, max_gap: timedelta = time
 
 
 def _bundle_links(bundles: DataFrame, max_gap: int) -> DataFrame:
-    """Per company and product: each bundle to the first of its slot, and each slot to the one before if close enough."""
+    """Per company and product, link a slot's bundles to its first, or to the previous slot's if that is close."""
     topic = ["company", "product"]
     by_company = bundles.withColumn("company", F.explode("companies")).drop("companies")
     rows = fan_out(by_company, "node", "company").withColumn("product", F.explode("products")).drop("products")

@@ -1,4 +1,4 @@
-"""Run a job of the news pipeline. Folders may be local paths or any URI that Spark can reach."""
+"""Run a news analytics job. Folders may be local paths or any URI that Spark can reach."""
 
 from __future__ import annotations
 
@@ -97,7 +97,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take a landing folder to the history and the star schema, and show the four reports."""
-    star = Star(spark, args.database)
+    star = Star(spark, args.database, args.star)
     for name, report in analyse(args.landing, args.history, star, _enricher(spark, args), args.rejects).items():
         print(name)
         report.show(args.rows, truncate=False)
@@ -163,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, feeds, responses=responses, landing=landing, lost_pages="folder for the list of lost pages")
     analysis = command(_analyse, enriched, shown, landing=landing, history="folder of the history", database=database)
+    analysis.add_argument("--star", help="folder of the star's tables; needed unless the catalog is persistent")
     analysis.add_argument("--rejects", help="folder for the lines that are no JSON object")
     command(_refresh, enriched, responses=responses, output="folder for all outputs", database=database)
 

@@ -46,9 +46,9 @@ class PhraseIndex:
     """
 
     def __init__(self, table: LookupTable, split: Splitter = tokens):
-        terms = table.rows.withColumn("tokens", split("term"))
-        starts = terms.selectExpr("get(tokens, 0) AS token", "size(tokens) AS n_tokens")
-        phrases = terms.selectExpr(*table.rows.columns, "array_join(tokens, ' ') AS _phrase", "size(tokens) AS n_tokens")
+        terms = table.rows.withColumn("tokens", split("term")).withColumn("n_tokens", F.size("tokens"))
+        starts = terms.selectExpr("get(tokens, 0) AS token", "n_tokens")
+        phrases = terms.selectExpr(*table.rows.columns, "array_join(tokens, ' ') AS _phrase", "n_tokens")
         self._starts, self._phrases = table.join_side(starts.distinct()), table.join_side(phrases.distinct())
         # A shuffle join would copy all of a text's tokens for each of them, so it gets only those in reach.
         self._reach = None if table.is_small else starts.selectExpr("greatest(max(n_tokens), 1)").first()[0]

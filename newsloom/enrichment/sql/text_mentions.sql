@@ -1,9 +1,11 @@
 -- The gazetteer matches of each text that lie inside no longer match.
 -- uses: text_tokens
 WITH names AS (
-    SELECT DISTINCT term, label, regexp_extract_all(term, '[\pL\pN]+|[^\t-\r ]') AS parts FROM gazetteer WHERE label IS NOT NULL
+    SELECT DISTINCT term, label, regexp_extract_all(term, '[\pL\pN]+|[^\t-\r ]') AS parts
+    FROM gazetteer WHERE label IS NOT NULL
 ), name_tokens AS (
-    SELECT term, label, len(parts)::INT AS n_tokens, generate_subscripts(parts, 1) - 1 AS place, unnest(parts) AS token FROM names
+    SELECT term, label, len(parts)::INT AS n_tokens, generate_subscripts(parts, 1) - 1 AS place, unnest(parts) AS token
+    FROM names
 ), starts AS MATERIALIZED (
     SELECT text_no, pos AS start_pos, term, label FROM text_tokens JOIN name_tokens USING (token) WHERE place = 0
 ), expected AS MATERIALIZED (

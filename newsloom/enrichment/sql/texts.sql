@@ -1,6 +1,7 @@
 -- Every distinct non-empty summary in the inputs, numbered and split into tokens.
 -- uses: feed_items, landed_records
-SELECT row_number() OVER (ORDER BY summary) AS text_no, summary, regexp_extract_all(summary, '[\pL\pN]+|[^\t-\r ]') AS tokens
+SELECT row_number() OVER (ORDER BY summary) AS text_no, summary,
+    regexp_extract_all(summary, '[\pL\pN]+|[^\t-\r ]') AS tokens
 FROM (
     SELECT summary FROM feed_articles
     UNION SELECT summary FROM feed_items

@@ -99,8 +99,9 @@ class TopicLexicon:
         carried = texts.drop("summary").columns
         rows = token_rows(texts.withColumn("_empty", F.expr(_IS_EMPTY)), lower_tokens)
         matches = self._phrases.match(rows, "left").where(f"term IS NOT NULL OR {IS_FIRST_ROW}")
-        topics = F.expr(f"flatten(collect_list(array_repeat(array_position({self._names}, category), n_rows))) AS _topics")
-        scored = matches.groupBy(*carried, "_empty").agg(topics).withColumn("scores", F.expr(self._histogram("_topics")))
+        votes = f"array_repeat(array_position({self._names}, category), n_rows)"
+        hits = matches.groupBy(*carried, "_empty").agg(F.expr(f"flatten(collect_list({votes})) AS _topics"))
+        scored = hits.withColumn("scores", F.expr(self._histogram("_topics")))
         category = f"if(_empty, '', {self._winner(unmatched)}) AS category"
         return scored.selectExpr(*carried, category, "coalesce(array_max(scores), 0) AS score")
 
@@ -112,8 +113,8 @@ class TopicLexicon:
         rows = texts.withColumn("token", F.explode(lower_tokens("summary"))).drop("summary")
         if self._inline_rows is not None:
             needles = sorted({row.needle for row in self._scoring_rows})
-            inside = F.expr(f"explode(filter({constant_sql(needles, 'array<string>')}, needle -> contains(token, needle)))")
-            return rows.where(F.col("token").rlike(_hit_pattern(needles, []))).withColumn("needle", inside)
+            inside = F.expr(f"filter({constant_sql(needles, 'array<string>')}, needle -> contains(token, needle))")
+            return rows.where(F.col("token").rlike(_hit_pattern(needles, []))).withColumn("needle", F.explode(inside))
 
         table = LookupTable(self.entries.where(r"term RLIKE r'\A\S+\z'").selectExpr("lower(term) AS needle"))
         lengths = constant_sql(table.rows.selectExpr("collect_set(length(needle))").first()[0], "array<int>")
@@ -138,7 +139,8 @@ class TopicLexicon:
         topics = self.entries.selectExpr("lower(term) AS needle", f"array_position({self._names}, category) AS _topic")
         hits = self.hosts(texts.select("summary").distinct().selectExpr(digest, "summary")).join(topics, "needle")
         per_text = hits.groupBy("_digest").agg(F.collect_list("_topic").alias("_topics"))
-        return texts.selectExpr("*", digest).join(per_text, "_digest", "left").drop("_digest"), self._histogram("_topics")
+        joined = texts.selectExpr("*", digest).join(per_text, "_digest", "left")
+        return joined.drop("_digest"), self._histogram("_topics")
 
     def _inline_topics(self) -> str:
         """SQL for the topic number of every hit in ``summary``."""

@@ -14,7 +14,11 @@ KEYWORD_TAGS = ("NOUN", "ADJ")
 
 
 class WordTags:
-    """Known words, as rows of (``word``, ``tag``). A keyword is a token that can be a noun or adjective, in any case."""
+    """Known words, as rows of (``word``, ``tag``).
+
+    A keyword is a token that, ignoring case, can be a noun or an adjective. There is no stemming or
+    stop list, and context plays no part; ``newsloom.learning`` has a tagger that uses it.
+    """
 
     def __init__(
         self,
@@ -34,7 +38,8 @@ class WordTags:
 
         def find(rows: DataFrame) -> DataFrame:
             tagged = rows.drop("tokens").join(self._keywords, F.expr("lower(token) = word"), "left")
-            return tagged.where(f"word IS NOT NULL OR {IS_FIRST_ROW}").withColumn("finding", F.expr("nvl2(word, token, NULL)"))
+            wanted = tagged.where(f"word IS NOT NULL OR {IS_FIRST_ROW}")
+            return wanted.withColumn("finding", F.expr("nvl2(word, token, NULL)"))
 
         return with_findings(texts, key, "keywords", find)
 

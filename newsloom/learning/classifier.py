@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
 from newsloom.functions.text import is_empty, lower_words
-from newsloom.workspace import cached, run_together
+from newsloom.workspace import run_together
 
 N_FEATURES = 2**16
+MAX_CATEGORIES = 500
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
@@ -31,14 +32,16 @@ class TopicClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame) -> TopicClassifier:
-        """Learn from the rows that have a ``category`` and a non-empty ``summary``."""
-        usable = examples.select("summary", "category").where(F.col("category").isNotNull() & ~is_empty("summary"))
-        with cached(usable):
-            categories = sorted(row.category for row in usable.select("category").distinct().collect())
-            if not categories:
-                raise ValueError("There are no labelled summaries to learn topics from.")
-            label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
-            return cls(categories, NaiveBayes(modelType="complement").fit(_with_features(usable).withColumn("label", label)))
+        """Learn from the rows that have a ``category`` and a non-empty ``summary``. They are read twice."""
+        usable = examples.where("category IS NOT NULL AND summary != ''").select("summary", "category")
+        categories = sorted(row.category for row in usable.select("category").distinct().take(MAX_CATEGORIES + 1))
+        if not categories:
+            raise ValueError("There are no labelled summaries to learn topics from.")
+        if len(categories) > MAX_CATEGORIES:
+            raise ValueError(f"A topic classifier can have at most {MAX_CATEGORIES} categories.")
+        label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
+        labelled = _with_features(usable).withColumn("label", label)
+        return cls(categories, NaiveBayes(modelType="complement").fit(labelled))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model and its categories in a new folder."""

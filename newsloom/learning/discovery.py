@@ -55,7 +55,8 @@ class TopicMixture:
         shares = words.join(texts.selectExpr(key, "odds", f"{weight} AS weight").hint("shuffle_hash"), key)
         sums = _array(f"sum(odds[{topic}] * weight) + {_SMOOTHING}" for topic in topics)
         counts = write_and_read(shares.groupBy("word").agg(F.expr(f"{sums} AS weights")))
-        return cls(counts, counts.selectExpr(_array(f"coalesce(sum(weights[{topic}]), 1)" for topic in topics)).first()[0])
+        (totals,) = counts.selectExpr(_array(f"coalesce(sum(weights[{topic}]), 1)" for topic in topics)).first()
+        return cls(counts, totals)
 
     def _fits(self, words: DataFrame, key: str) -> DataFrame:
         """Per text: ``n_words``, and its log-likelihood under each topic as ``fits``. Unknown words favour none."""

@@ -29,8 +29,9 @@ def word_vectors(articles: DataFrame, size: int = 32, min_count: int = 3, seed:
     """
     spark = articles.sparkSession
     with cached(articles.select("summary").dropna().distinct().select(lower_words("summary").alias("words"))) as texts:
-        counts = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= min_count)
-        n_words, rarest = counts.orderBy(F.desc("count")).limit(MAX_VOCABULARY + 1).agg(F.count("*"), F.min("count")).first()
+        counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+        commonest = counts.where(F.col("count") >= min_count).orderBy(F.desc("count")).limit(MAX_VOCABULARY + 1)
+        n_words, rarest = commonest.agg(F.count("*"), F.min("count")).first()
         if not n_words:
             return empty_frame(spark, "word string, vector array<float>")
         n_texts = texts.count()
@@ -56,7 +57,8 @@ def similar_words(lexicon: DataFrame, vectors: DataFrame, size: int = 10) -> Dat
         return empty_frame(lexicon.sparkSession, _SUGGESTIONS)
     matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
     # The direction that all vectors share reflects frequency, not meaning.
-    shared = lexicon.sparkSession.sparkContext.broadcast((table["word"].to_pylist(), _unit(matrix - matrix.mean(axis=0))))
+    centred = _unit(matrix - matrix.mean(axis=0))
+    shared = lexicon.sparkSession.sparkContext.broadcast((table["word"].to_pylist(), centred))
 
     def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, units = shared.value
@@ -67,11 +69,13 @@ def similar_words(lexicon: DataFrame, vectors: DataFrame, size: int = 10) -> Dat
                 if own := [numbers[part] for part in parts if part in numbers]:
                     similarity = units @ _unit(units[own].mean(axis=0))
                     nearest = [n for n in np.argsort(-similarity, kind="stable")[: size + len(own)] if n not in own]
-                    rows += [(category, term, rank, words[n], float(similarity[n])) for rank, n in enumerate(nearest[:size], 1)]
+                    for rank, number in enumerate(nearest[:size], 1):
+                        rows.append((category, term, rank, words[number], float(similarity[number])))
             if rows:
                 yield pd.DataFrame(rows)
 
-    return lexicon.select("category", "term", lower_words("term").alias("parts")).distinct().mapInPandas(suggest, _SUGGESTIONS)
+    terms = lexicon.select("category", "term", lower_words("term").alias("parts")).distinct()
+    return terms.mapInPandas(suggest, _SUGGESTIONS)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -40,7 +40,8 @@ def monthly_volume(classified: DataFrame, first_month: date, n_known: int, n_ahe
     fitted = series.withColumns(
         {"trend": F.greatest(line, F.lit(0.0)), "prior": _PRIOR_YEARS * F.avg(past("actual")).over(topic)}
     )
-    observed, expected = (F.coalesce(F.sum(past(name)).over(season), F.lit(0)) + F.col("prior") for name in ("actual", "trend"))
+    observed = F.coalesce(F.sum(past("actual")).over(season), F.lit(0)) + F.col("prior")
+    expected = F.coalesce(F.sum(past("trend")).over(season), F.lit(0)) + F.col("prior")
     forecasts = fitted.withColumns(
         {
             "month": day_start(f"add_months(DATE '{first_month:%Y-%m}-01', step)"),

@@ -22,7 +22,7 @@ from newsloom.learning.discovery import TopicMixture
 from newsloom.learning.taggers import EntityTagger, KeywordTagger, word_lists
 from newsloom.operators.partitioning import fan_out
 from newsloom.schemas import ENTITY_COLUMNS, LIST_COLUMNS
-from newsloom.workspace import cached, checkpoint, new_workspace, run_together
+from newsloom.workspace import cached, checkpoint, new_workspace, run_together, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def learn_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def learn_unmatched_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Give a real topic to the texts that the lexicon leaves tied or unmatched, learning from its clear cases."""
     data = Dataset(spark, folder)
-    ruled = checkpoint(data.lexicon.classify(_items(data.articles, data.samples)))
+    ruled = write_and_read(data.lexicon.classify(_items(data.articles, data.samples)))
     classifier = TopicClassifier.train(ruled.where((F.col("origin") == _ARTICLE) & (F.col("decided_by") == "clear")))
     undecided = ruled.where(F.col("decided_by").isin("tie", "default")).withColumnRenamed("category", "rule_category")
     return classifier.classify(undecided).select("origin", "item_id", "decided_by", "rule_category", "category")
@@ -75,7 +75,8 @@ def learn_keyword_tagger(spark: SparkSession, folder: str) -> DataFrame:
     """Learn to pick nouns and adjectives in context, and tag every article and held-out sample."""
     data = Dataset(spark, folder)
     training, held_out = _training_and_held_out(data)
-    return KeywordTagger.train(training, new_workspace(spark, "keyword_tagger")).keywords(_items(data.articles, held_out))
+    tagger = KeywordTagger.train(training, new_workspace(spark, "keyword_tagger"))
+    return tagger.keywords(_items(data.articles, held_out))
 
 
 def pretrained_annotate(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,8 @@ def pretrained_annotate(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     if find_spec(SPACY_PIPELINE):
-        return apply_model(data.summaries, SpacyModel, LIST_COLUMNS).drop("summary").withColumn("model", F.lit(SPACY_PIPELINE))
+        annotated = apply_model(data.summaries, SpacyModel, LIST_COLUMNS)
+        return annotated.drop("summary").withColumn("model", F.lit(SPACY_PIPELINE))
     log.warning("The spaCy pipeline %s is not installed; learning taggers from the labelled summaries", SPACY_PIPELINE)
     training, _ = _training_and_held_out(data)
     taggers = run_together(

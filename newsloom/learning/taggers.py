@@ -55,7 +55,8 @@ class EntityTagger:
     def train(cls, samples: DataFrame, folder: str) -> EntityTagger:
         """Learn from the samples that have ``spans``, and store the model in ``folder``."""
         covering = "filter(spans, span -> pos - span.start_pos BETWEEN 0 AND span.n_tokens - 1)"
-        tag = f"get(transform({covering}, span -> if(span.start_pos = pos, '{_BEGINS}', '{_CONTINUES}') || span.label), 0)"
+        prefix = f"if(span.start_pos = pos, '{_BEGINS}', '{_CONTINUES}')"
+        tag = f"get(transform({covering}, span -> {prefix} || span.label), 0)"
         labels = f"transform(tokens, (token, pos) -> {_class_number(tag, _NAME_TAGS)}) AS labels"
         labelled = samples.where("spans IS NOT NULL").withColumn("tokens", pinned(tokens("summary")))
         examples = labelled.selectExpr("sample_id", "tokens", labels)
@@ -69,7 +70,8 @@ class EntityTagger:
         text = texts.drop("summary").columns
         in_order = Window.partitionBy(*text).orderBy("pos")
         continues = F.col("tag").startswith(_CONTINUES) & F.lag("pos").over(in_order).eqNullSafe(F.col("pos") - 1)
-        numbered = self.model.tag(texts).withColumn("opens", ~continues).withColumn("name_no", F.count_if("opens").over(in_order))
+        tagged = self.model.tag(texts).withColumn("opens", ~continues)
+        numbered = tagged.withColumn("name_no", F.count_if("opens").over(in_order))
         names = numbered.groupBy(*text, "name_no").agg(
             F.min("pos").alias("start_pos"),
             F.count("*").cast("int").alias("n_tokens"),
@@ -82,7 +84,7 @@ class EntityTagger:
 def word_lists(texts: DataFrame, entity_tagger: EntityTagger, keyword_tagger: KeywordTagger) -> DataFrame:
     """Replace ``summary`` by its three entity lists and ``key_words``. The other columns must identify the text."""
     everyone = texts.drop("summary")
-    names = entity_tagger.names(texts).select(*everyone.columns, F.struct(F.col("name").alias("term"), "label").alias("entity"))
+    names = entity_tagger.names(texts).selectExpr(*everyone.columns, "struct(name AS term, label) AS entity")
     keywords = keyword_tagger.keywords(texts).select(*everyone.columns, "token")
     found = everyone.unionByName(names, allowMissingColumns=True).unionByName(keywords, allowMissingColumns=True)
     collected = found.groupBy(*everyone.columns).agg(

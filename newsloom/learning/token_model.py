@@ -11,10 +11,12 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +73,13 @@ def _features(texts: pa.ListArray) -> np.ndarray:
     return features
 
 
-def _train_shard(batches: Iterator[pa.RecordBatch], start: np.ndarray, seed: int) -> Iterator[pa.RecordBatch]:
+def _train_shard(batches: Iterator[pa.RecordBatch], start: Broadcast, seed: int) -> Iterator[pa.RecordBatch]:
     """Two epochs of softmax regression with AdaGrad. Dropout makes it rely on context, not just known words."""
-    weights, squares = start.copy(), np.ones(len(start), np.float32)
-    uses, random = np.zeros(len(start), np.int64), np.random.default_rng(seed)
+    weights, random = start.value.copy(), np.random.default_rng(seed)
+    squares, uses = np.ones(len(weights), np.float32), np.zeros(len(weights), np.int64)
     for batch in batches:
         features, labels = _features(batch["tokens"]), batch["labels"].flatten().to_numpy()
-        uses += np.bincount(features.ravel(), minlength=len(start))
+        uses += np.bincount(features.ravel(), minlength=len(weights))
         order = np.concatenate([random.permutation(len(labels)) for _ in range(2)])
         for step in np.array_split(order, math.ceil(len(order) / _TOKENS_PER_STEP)):
             active = features[:, step]
@@ -115,12 +117,15 @@ class TokenModel:
 
     @classmethod
     def train(cls, examples: DataFrame, classes: Sequence[str], folder: str, passes: int = 2) -> TokenModel:
-        """Learn from rows of ``sample_id``, ``tokens`` and as many class numbers ``labels``; store and reload the model."""
+        """Learn from rows of ``sample_id``, ``tokens`` and as many class numbers ``labels``.
+
+        The model is stored in ``folder``, and the copy read back from there is returned.
+        """
         spark = examples.sparkSession
         names = [f"w{number}" for number in range(len(classes))]
         schema = ", ".join(["feature bigint, uses bigint", *(f"{name} float" for name in names)])
         # Weighting by use keeps a word that only one shard has seen from being averaged away.
-        means = [(F.sum(F.col("uses") * F.col(w)) / F.sum("uses")).cast("float").alias(c) for w, c in zip(names, classes)]
+        means = [F.expr(f"float(sum(uses * {name}) / sum(uses)) AS `{tag}`") for name, tag in zip(names, classes)]
 
         weights = np.zeros((2**FEATURE_BITS, len(classes)), np.float32)
         with cached(examples.where(F.size("tokens") > 0)) as usable:
@@ -128,7 +133,7 @@ class TokenModel:
             shards = usable.repartition(n_shards, "sample_id").sortWithinPartitions("sample_id")
             for number in range(passes):
                 start = spark.sparkContext.broadcast(weights)
-                trained = shards.mapInArrow(lambda rows, w=start, seed=number: _train_shard(rows, w.value, seed), schema)
+                trained = shards.mapInArrow(partial(_train_shard, start=start, seed=number), schema)
                 mixed = trained.groupBy("feature").agg(*means)
                 if number < passes - 1:
                     weights = _dense(mixed)
@@ -142,7 +147,7 @@ class TokenModel:
         return cls(stored.columns[1:], _dense(stored))
 
     def tag(self, texts: DataFrame) -> DataFrame:
-        """Replace ``summary`` by one row per token outside the background: ``pos``, ``token``, ``tag``, ``confidence``."""
+        """Replace ``summary`` by one row per non-background token: ``pos``, ``token``, ``tag`` and ``confidence``."""
         carried = texts.drop("summary").schema
         classes, shared = list(self.classes), texts.sparkSession.sparkContext.broadcast(self.weights)
 

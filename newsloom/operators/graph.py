@@ -52,7 +52,7 @@ def _transitions(nodes: DataFrame, edges: DataFrame, n_nodes: int) -> DataFrame:
     outgoing = write_and_read(edges.groupBy("source").agg(F.sum("weight").alias("total")))
     n_silent = n_nodes - outgoing.count()
     n_pools = n_nodes // _NODES_PER_POOL + 1
-    shares = edges.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+    shares = edges.join(outgoing, "source").selectExpr("source", "target", "weight / total AS share")
 
     into_silent = shares.join(outgoing.select(F.col("source").alias("target")), "target", "left_anti")
     every_pool = F.explode(F.sequence(F.lit(-n_pools), F.lit(-1)))
@@ -125,17 +125,16 @@ def communities(links: DataFrame, n_levels: int = 3, n_sweeps: int = 2) -> DataF
 def _sweep(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """Move each node to its best community, but only to a larger one: two nodes must not swap places."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    neighbours = edges.where(F.col("source") != F.col("target")).join(members.withColumnRenamed("node", "target"), "target")
-    options = neighbours.select(F.col("source").alias("node"), "community", "weight")
-    ties = options.union(members.select("node", "community", F.lit(0))).groupBy("node", "community").sum("weight")
-    choices = ties.join(volumes, "community").join(members.withColumnRenamed("community", "current"), "node")
-
-    at_home = F.col("community") == F.col("current")
-    others = F.col("volume") - F.when(at_home, F.col("strength")).otherwise(0)
-    gain = F.col("sum(weight)") - F.col("strength") / total * others
-    standing = F.struct("volume", "community")
-    best = F.max_by(standing, F.struct(gain, at_home, "community"))
-    return choices.groupBy("node", "strength").agg(F.greatest(best, F.max(F.when(at_home, standing)))["community"].alias("community"))
+    neighbours = edges.where("source != target").join(members.withColumnRenamed("node", "target"), "target")
+    staying = members.selectExpr("node", "community", "0 AS weight")
+    options = staying.union(neighbours.select("source", "community", "weight"))
+    ties = options.groupBy("node", "community").agg(F.expr("sum(weight) AS weight"))
+    choices = ties.join(volumes, "community").join(members.withColumnRenamed("community", "home"), "node")
+
+    gain = f"weight - strength / {total}D * (volume - if(community = home, strength, 0))"
+    best = f"max_by(struct(volume, community), struct({gain}, community = home, community))"
+    home = "max(if(community = home, struct(volume, community), NULL))"
+    return choices.groupBy("node", "strength").agg(F.expr(f"greatest({best}, {home}).community AS community"))
 
 
 def _relink(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.workspace import write_and_read
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
@@ -37,14 +39,17 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_group_totals(frame: DataFrame, **totals: tuple[str, Column]) -> DataFrame:
-    """Add one column per ``name=(key, aggregate)`` holding the aggregate of the row's group.
+def with_group_totals(frame: DataFrame, amount: str, **keys: str) -> DataFrame:
+    """For each ``name=key``, add the column ``name``: the sum of ``amount`` over the rows with the same key.
 
-    A window would move each group to one task. Here the totals are combined map-side and joined
-    back, and adaptive execution broadcasts them if their real size allows. ``frame`` is read once
-    per total, so it should be stored. Its keys must not be null.
+    A window would move each group to one task. Here all totals are combined map-side in one pass
+    and stored, so that the joins broadcast them if they are few and split a dominant key if not.
+    ``frame`` is read twice. Its keys must be of one type and not null.
     """
+    groups = ", ".join(f"{number}, {key}" for number, key in enumerate(keys.values()))
+    amounts = frame.selectExpr(f"stack({len(keys)}, {groups}) AS (key_no, key)", f"{amount} AS amount")
+    totals = write_and_read(amounts.groupBy("key_no", "key").agg(F.expr("sum(amount) AS total")))
     result = frame
-    for name, (key, aggregate) in totals.items():
-        result = result.join(frame.groupBy(key).agg(aggregate.alias(name)), key)
-    return result.selectExpr(*frame.columns, *totals)
+    for number, (name, key) in enumerate(keys.items()):
+        result = result.join(totals.where(f"key_no = {number}").selectExpr(f"key AS {key}", f"total AS {name}"), key)
+    return result.selectExpr(*frame.columns, *keys)

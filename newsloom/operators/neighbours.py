@@ -12,17 +12,21 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import pinned
 from newsloom.functions.times import floor_div, micros
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import write_and_read
 
 CROWD_SIZE = 256
 
+# A group holds the sets of a frame that have all the members on its path.
 _GROUP = ["frame", "path"]
+# A set stands in its own frame, where it asks for neighbours, and in the next, where it only offers itself.
 _SET = ["key", "clock", "size", "bits", "asks"]
+_MEMBER_BIT = "shiftleft(1L, int(pmod(member, 64)))"
 
 
 def recent_neighbours(
@@ -35,16 +39,20 @@ def recent_neighbours(
     shares at least two members.
     """
     span = micros(look_back)
-    own_frame = floor_div("clock", span)
-    groups = sets.select(
-        "key",
-        "clock",
-        F.size("members").alias("size"),
-        F.aggregate("members", F.lit(0).cast("bigint"), lambda bits, member: bits.bitwiseOR(_bit(member))).alias("bits"),
-        F.explode(F.array(own_frame, own_frame + 1)).alias("frame"),
-        F.array().cast("array<bigint>").alias("path"),
-        F.col("members").alias("rest"),
-    ).withColumn("asks", F.col("frame") == own_frame)
+    groups = (
+        sets.withColumn("own_frame", floor_div("clock", span))
+        .selectExpr("*", "stack(2, own_frame, true, own_frame + 1, false) AS (frame, asks)")
+        .selectExpr(
+            "frame",
+            "cast(array() AS array<bigint>) AS path",
+            "key",
+            "clock",
+            "size(members) AS size",
+            f"aggregate(members, 0L, (bits, member) -> bits | {_MEMBER_BIT}) AS bits",
+            "asks",
+            "members AS rest",
+        )
+    )
 
     found = []
     while True:
@@ -57,44 +65,38 @@ def recent_neighbours(
         found.append(_smallest_candidates(groups, span, n_neighbours))
 
     candidates = reduce(DataFrame.union, found).distinct()
-    compared = candidates.join(sets.select("key", "members"), "key").join(
-        sets.select(F.col("key").alias("neighbour"), F.col("members").alias("others")), "neighbour"
-    )
-    n_shared = F.col("n_shared")
-    scored = compared.withColumn("n_shared", F.size(F.array_intersect("members", "others"))).select(
-        "key", "neighbour", n_shared, (n_shared / (F.size("members") + F.size("others") - n_shared)).alias("jaccard")
+    own, others = sets.select("key", "members"), sets.selectExpr("key AS neighbour", "members AS others")
+    scored = (
+        candidates.join(own, "key")
+        .join(others, "neighbour")
+        .withColumn("n_shared", pinned(F.size(F.array_intersect("members", "others"))))
+        .selectExpr("key", "neighbour", "n_shared", "n_shared / (size(members) + size(others) - n_shared) AS jaccard")
     )
-    return top_per_group(scored.where(n_shared >= 2), ["key"], "jaccard DESC, neighbour", n_neighbours)
-
-
-def _bit(member: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(member, F.lit(64)).cast("int"))
+    return top_per_group(scored.where("n_shared >= 2"), ["key"], "jaccard DESC, neighbour", n_neighbours)
 
 
 def _crowded_members(rows: DataFrame, crowd_size: int) -> DataFrame:
     """The members that many sets of a group hold. Of those held by the very same sets, one ``divides`` it."""
-    holders = rows.groupBy(*_GROUP, "member").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("holders"))
-    first_alike = F.min("member").over(Window.partitionBy(*_GROUP, "n", "holders"))
-    return holders.where(F.col("n") > crowd_size).select(*_GROUP, "member", (F.col("member") == first_alike).alias("divides"))
+    counts = rows.groupBy(*_GROUP, "member").agg(F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(key)) AS holders"))
+    divides = "member = min(member) OVER (PARTITION BY frame, path, n, holders) AS divides"
+    return counts.where(f"n > {crowd_size}").selectExpr(*_GROUP, "member", divides)
 
 
 def _divide(rows: DataFrame) -> DataFrame:
     """One new group per crowded member. A set takes along its later crowded members as its ``rest``."""
-    per_set = rows.groupBy(*_GROUP, *_SET).agg(F.sort_array(F.collect_list("member")).alias("rest"))
-    return per_set.select("*", F.posexplode("rest")).select(
-        "frame", F.array_append("path", F.col("col")).alias("path"), *_SET, F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest")
+    per_set = rows.groupBy(*_GROUP, *_SET).agg(F.expr("sort_array(collect_list(member)) AS crowded"))
+    return per_set.selectExpr("*", "posexplode(crowded) AS (pos, member)").selectExpr(
+        "frame", "array_append(path, member) AS path", *_SET, "slice(crowded, pos + 2, size(crowded)) AS rest"
     )
 
 
 def _direct_candidates(rows: DataFrame, span: int) -> DataFrame:
     """The timely pairs within small groups, less those whose bit masks rule out a second shared member."""
-    one_bit_each = F.bit_count("bits") == F.col("size")
-    other_bits = F.when(one_bit_each, F.col("bits").bitwiseXOR(_bit(F.col("member")))).otherwise(F.col("bits"))
-    rows = rows.select(*_GROUP, "member", "asks", "key", "clock", other_bits.alias("bits"))
-    earlier = rows.drop("asks").withColumnsRenamed({"key": "neighbour", "clock": "its_clock", "bits": "its_bits"})
-    timely = (F.col("clock") - F.col("its_clock")).between(1, span)
+    other_bits = f"if(bit_count(bits) = size, bits ^ {_MEMBER_BIT}, bits) AS bits"
+    rows = rows.selectExpr(*_GROUP, "member", "asks", "key", "clock", other_bits)
+    earlier = rows.selectExpr(*_GROUP, "member", "key AS neighbour", "clock AS its_clock", "bits AS its_bits")
     pairs = rows.where("asks").join(earlier.hint("merge"), [*_GROUP, "member"])
-    return pairs.where(timely & (F.col("bits").bitwiseAND(F.col("its_bits")) != 0)).select("key", "neighbour")
+    return pairs.where(f"clock - its_clock BETWEEN 1 AND {span} AND bits & its_bits != 0").select("key", "neighbour")
 
 
 def _smallest_candidates(groups: DataFrame, span: int, n_neighbours: int) -> DataFrame:
@@ -104,25 +106,25 @@ def _smallest_candidates(groups: DataFrame, span: int, n_neighbours: int) -> Dat
     reversed on that second side, both become 'everything before this tick', a running minimum.
     Sets of equal time are combined first, so a burst of copies does not end up in one task.
     """
-    side = [*_GROUP, "own_frame"]
-    clock, tick = F.col("clock"), [*side, "tick"]
-    offers = groups.select(
-        *_GROUP,
-        F.col("asks").alias("own_frame"),
-        F.when(F.col("asks"), clock).otherwise(-clock).alias("tick"),
-        F.struct("size", "key").alias("offer"),
+    side = [*_GROUP, "same_frame"]
+    moment = [*side, "tick"]
+    offers = groups.selectExpr(
+        *_GROUP, "asks AS same_frame", "if(asks, clock, -clock) AS tick", "struct(size, key) AS offer"
     )
-    ticks = [F.struct(F.lit(own).alias("own_frame"), at.alias("tick")) for own, at in ((True, clock), (False, span + 1 - clock))]
-    questions = groups.where("asks").select(*_GROUP, "key", F.inline(F.array(*ticks)))
+    questions = groups.where("asks").selectExpr(
+        *_GROUP, "key", f"stack(2, true, clock, false, {span + 1} - clock) AS (same_frame, tick)"
+    )
+    best_offers = top_per_group(offers, moment, "offer", n_neighbours).drop("rank_no")
+    events = best_offers.unionByName(questions.select(moment).distinct(), allowMissingColumns=True)
 
-    best_offers = top_per_group(offers, tick, "offer", n_neighbours).drop("rank_no")
-    events = best_offers.unionByName(questions.select(tick).distinct(), allowMissingColumns=True)
-    before = Window.partitionBy(*side).orderBy("tick", "offer").rowsBetween(Window.unboundedPreceding, -1)
     # An offer that loses to the running minimum, or the minimum it displaces, competes for the next place.
-    events, places = events.withColumn("contender", F.col("offer")), [f"place_{n}" for n in range(n_neighbours)]
+    before = Window.partitionBy(*side).orderBy("tick", "offer").rowsBetween(Window.unboundedPreceding, -1)
+    places = [f"place_{number}" for number in range(n_neighbours)]
+    events = events.withColumn("contender", F.col("offer"))
     for place in places:
-        both = F.col("contender").isNotNull() & F.col(place).isNotNull()
-        events = events.withColumn(place, F.min("contender").over(before))
-        events = events.withColumn("contender", F.when(both, F.greatest("contender", place)))
-    answers = events.where(F.col("offer").isNull()).select(*tick, F.array_compact(F.array(*places))["key"].alias("keys"))
-    return questions.join(write_and_read(answers), tick).select("key", F.explode("keys").alias("neighbour"))
+        loser = f"if(contender IS NULL OR {place} IS NULL, NULL, greatest(contender, {place}))"
+        events = events.withColumn(place, F.min("contender").over(before)).withColumn("contender", F.expr(loser))
+
+    keys = f"array_compact(array({', '.join(places)})).key AS keys"
+    answers = write_and_read(events.where("offer IS NULL").selectExpr(*moment, keys))
+    return questions.join(answers, moment).selectExpr("key", "explode(keys) AS neighbour")

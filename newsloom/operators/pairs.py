@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.partitioning import fan_out
@@ -10,30 +10,28 @@ from newsloom.operators.partitioning import fan_out
 TILE_SIZE = 128
 
 
-def co_occurrences(rows: DataFrame, members: str, weight: Column | None = None, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each two values ``a < b`` that share an array ``members``: the ``weight`` (by default number) of such rows.
+def co_occurrences(rows: DataFrame, members: str, weight: str = "1", tile_size: int = TILE_SIZE) -> DataFrame:
+    """For each two values ``a < b`` that share an array ``members``: the sum of ``weight`` over such rows.
 
     Only values within one row are combined, never rows with each other. Equal arrays are merged
     first, so any number of copies costs as much as one. A long array is cut into tiles that are
     spread over the tasks, so no row is expanded in one place.
     """
-    values = F.sort_array(F.array_distinct(members))
-    size = F.size("members")
-    distinct = (
-        rows.where(F.size(members) > 1)
-        .groupBy(values.alias("members"))
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
-    )
+    equal_arrays = rows.where(f"size({members}) > 1").groupBy(F.expr(f"sort_array(array_distinct({members})) AS items"))
     tiles = (
-        distinct.withColumn("i", F.explode(F.sequence(F.lit(1), size, F.lit(tile_size))))
-        .withColumn("j", F.explode(F.sequence("i", size, F.lit(tile_size))))
-        .select("weight", *[F.slice("members", F.col(start), tile_size).alias(start) for start in ("i", "j")])
+        equal_arrays.agg(F.expr(f"sum({weight}) AS weight"))
+        .selectExpr("*", f"explode(sequence(1, size(items), {tile_size})) AS i")
+        .selectExpr("*", f"explode(sequence(i, size(items), {tile_size})) AS j")
+        .selectExpr("weight", f"slice(items, i, {tile_size}) AS firsts", f"slice(items, j, {tile_size}) AS seconds")
+    )
+    pairs = (
+        fan_out(tiles, "firsts", "seconds")
+        .selectExpr("weight", "explode(firsts) AS a", "seconds")
+        .selectExpr("weight", "a", "explode(seconds) AS b")
     )
-    pairs = fan_out(tiles, "i", "j").withColumn("a", F.explode("i")).withColumn("b", F.explode("j"))
-    return pairs.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    return pairs.where("a < b").groupBy("a", "b").agg(F.expr("sum(weight) AS weight"))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Turn each pair (``a``, ``b``) into two edges (``source``, ``target``)."""
-    ends = [F.struct(F.col(one).alias("source"), F.col(other).alias("target")) for one, other in ("ab", "ba")]
-    return pairs.select(F.inline(F.array(*ends)), *pairs.drop("a", "b").columns)
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (source, target)", "*").drop("a", "b")

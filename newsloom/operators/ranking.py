@@ -56,8 +56,9 @@ def number_rows(
     ``series`` names a column of a few small, non-negative whole numbers, each of which is numbered
     on its own.
     """
-    positions = [f"{series or 0} AS _series", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"]
-    ordered = checkpoint(frame.orderBy(*([series] if series else []), *columns).selectExpr("*", *positions))
+    in_order = frame.orderBy(series, *columns) if series else frame.orderBy(*columns)
+    positions = ["spark_partition_id() AS _part", "monotonically_increasing_id() AS _place"]
+    ordered = checkpoint(in_order.selectExpr("*", f"{series or 0} AS _series", *positions))
     runs = sorted(ordered.groupBy("_series", "_part").agg(F.min("_place"), F.count("*")).collect())
 
     n_series = 1 + max((run["_series"] for run in runs), default=0)

@@ -45,7 +45,8 @@ def ingest(
         save(counted, landing_folder, "text", ["type"], partitionOverwriteMode="dynamic")
         return landed.get
 
-    report = IngestReport(*run_together(responses.sparkSession, land, lambda: feed.report_lost_pages(lost_pages_folder)))
+    records, n_lost = run_together(responses.sparkSession, land, lambda: feed.report_lost_pages(lost_pages_folder))
+    report = IngestReport(records, n_lost)
     log.info("Unique records landed in %s: %s", landing_folder, report.records)
     return report
 

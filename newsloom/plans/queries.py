@@ -12,7 +12,7 @@ from newsloom.functions.times import month_label
 from newsloom.plans.analysis import REPORT_COUNTS, analyse, build_history
 from newsloom.plans.ingest import ingest, validate
 from newsloom.plans.refresh import Refresh
-from newsloom.schemas import FEED_TYPES, RECORD
+from newsloom.schemas import FEED_TYPES, RECORD_WITH_ORIGIN
 from newsloom.sources import landing
 from newsloom.sources.articles import author_names
 from newsloom.warehouse.dimensions import AUTHOR
@@ -40,8 +40,8 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Land articles, blogs and reports, each stamped with its type and cleared of repeats, and read them back."""
     work = new_workspace(spark, "ingest")
     ingest(Dataset(spark, folder).responses, f"{work}/landing", f"{work}/lost_pages", list(FEED_TYPES))
-    records = landing.read_records(spark, f"{work}/landing", f"{RECORD}, response_id bigint")
-    return records.select("type", "id", "response_id", *_TEXTS, F.array_size("authors").alias("n_authors"))
+    records = landing.read_records(spark, f"{work}/landing", RECORD_WITH_ORIGIN)
+    return records.select("type", "id", "_origin.response_id", *_TEXTS, F.array_size("authors").alias("n_authors"))
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,10 @@ def landing_analysis(spark: SparkSession, folder: str) -> DataFrame:
     data, work = Dataset(spark, folder), new_workspace(spark, "analysis")
     landing.write_lines(data.lines, f"{work}/landing")
     reports = analyse(f"{work}/landing", f"{work}/history", new_star(spark), data.dictionaries, f"{work}/rejects")
-    periods = {"trend_month_of_year": F.lpad(F.col("month").cast("string"), 2, "0"), "trend_calendar_month": month_label("month")}
+    periods = {
+        "trend_month_of_year": F.lpad(F.col("month").cast("string"), 2, "0"),
+        "trend_calendar_month": month_label("month"),
+    }
     stacked = [
         rows.select(
             F.lit(name).alias("report"),

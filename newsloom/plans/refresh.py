@@ -18,7 +18,7 @@ from newsloom.warehouse import facts
 from newsloom.warehouse.dimensions import DIMENSIONS, NAMES
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import FACT_TABLE, Star
-from newsloom.workspace import empty_frame, exists, run_together, save, touch
+from newsloom.workspace import empty_frame, exists, run_together, save, touch, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ class Refresh:
                 dimension.table: lambda only=dimension: self.star.rebuild_dimensions(self.history.read(), [only])
                 for dimension in DIMENSIONS
             },
-            FACT_TABLE: lambda: self.star.rebuild_facts(facts.count_cells(self.history.read())),
+            FACT_TABLE: lambda: self.star.rebuild_facts(write_and_read(facts.count_cells(self.history.read()))),
         }
         return run_stages(self.spark, stages, f"{self.folder}/progress/{run_id}", stop_after)
 
@@ -95,7 +95,8 @@ class Refresh:
         """Each stored output's ``row_count``, and the ``total`` of curated rows or records that it stands for."""
 
         def measure(name: str, rows: DataFrame, weight: str = "1") -> DataFrame:
-            return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", f"coalesce(sum({weight}), 0) AS total")
+            total = f"coalesce(sum({weight}), 0) AS total"
+            return rows.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count", total)
 
         def stored(folder: str, schema: str, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
             read = read or self.spark.read.schema(schema).parquet

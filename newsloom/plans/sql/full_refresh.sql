@@ -3,7 +3,8 @@ WITH landed AS (
     SELECT * FROM first_feed_items WHERE feed = 'articles'
 ), history AS (
     SELECT unnest(authors).name AS author_name, news_site, category, instant
-    FROM landed JOIN summary_topics t ON t.text = coalesce(summary, '') LEFT JOIN parsed_times p ON p.text = published_at
+    FROM landed JOIN summary_topics t ON t.text = coalesce(summary, '')
+    LEFT JOIN parsed_times p ON p.text = published_at
 )
 SELECT 'landing' AS dataset, count(*) AS row_count, count(*) AS total FROM landed
 UNION ALL SELECT 'history', count(*), count(*) FROM history

@@ -6,6 +6,7 @@ WITH counted AS (
     UNION ALL SELECT 'influential_sources', NULL, news_site FROM landed_bylines WHERE news_site IS NOT NULL
 )
 SELECT report,
-    (row_number() OVER (PARTITION BY report ORDER BY period NULLS FIRST, count(*) DESC, name NULLS FIRST))::INT AS row_no,
+    (row_number() OVER (PARTITION BY report ORDER BY period NULLS FIRST, count(*) DESC, name NULLS FIRST))::INT
+        AS row_no,
     period, name, count(*) AS n
 FROM counted GROUP BY report, period, name

@@ -15,6 +15,7 @@ ITEM_FIELDS = {
 
 ITEM = ", ".join(f"{name} {kind}" for name, kind in ITEM_FIELDS.items())
 RECORD = f"{ITEM}, type string"
+RECORD_WITH_ORIGIN = f"{RECORD}, _origin struct<feed: string, response_id: bigint>"
 
 # The record type that each feed's items are stamped with.
 FEED_TYPES = {"articles": "article", "blogs": "blog", "reports": "report"}

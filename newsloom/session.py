@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    # A stream would otherwise keep the checkpoints of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a job generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Suited to these jobs, and applied only where the cluster or spark-submit has not chosen otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +27,7 @@ DEFAULT_SETTINGS = {
 
 def build_session(app_name: str = "newsloom") -> SparkSession:
     """Get or start a session. The master and ``spark.checkpoint.dir`` come from the cluster."""
-    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

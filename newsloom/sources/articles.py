@@ -31,11 +31,6 @@ def revision() -> Column:
     return F.struct(parse_time("updated_at").alias("updated_ts"), "ingest_seq")
 
 
-def newest_revisions(items: DataFrame) -> DataFrame:
-    """Each id's newest row, with its ``revision``."""
-    return first_per_key(items.withColumn("revision", revision()), ["id"], "revision DESC")
-
-
 def with_publication_time(articles: DataFrame) -> DataFrame:
     """Add ``published_ts``: ``published_at`` as an instant, null if invalid."""
     return articles.withColumn("published_ts", pinned(parse_time("published_at")))

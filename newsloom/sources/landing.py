@@ -13,9 +13,9 @@ from newsloom.schemas import FEED_TYPES, ITEM, ITEM_FIELDS, RECORD
 from newsloom.workspace import empty_frame, exists, save, write_and_read
 
 
-def record_type(feed: str = "feed") -> Column:
-    """The type of a feed's records; null for an unknown feed."""
-    return F.try_element_at(constant(FEED_TYPES, "map<string, string>"), F.col(feed))
+def record_type() -> Column:
+    """The type of a ``feed``'s records; null for an unknown feed."""
+    return F.try_element_at(constant(FEED_TYPES, "map<string, string>"), F.col("feed"))
 
 
 def with_ids(entries: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def landing_lines(entries: DataFrame) -> DataFrame:
     A line has every declared field, null if missing, then its type and origin, then whatever
     further fields the item came with.
     """
-    records = entries.select("item", "feed", "response_id", F.inline(F.array(F.from_json("item", ITEM))))
-    line = overlay_fields("item", [*ITEM_FIELDS, "type", "feed", "response_id"])
-    return records.withColumn("type", record_type()).select("type", line.alias("line"))
+    stamps = [record_type().alias("type"), F.expr("struct(feed, response_id) AS _origin")]
+    decoded = entries.select("item", *stamps, F.inline(F.array(F.from_json("item", ITEM))))
+    return decoded.select("type", overlay_fields("item", [*ITEM_FIELDS, "type", "_origin"]).alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

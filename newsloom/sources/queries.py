@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
 from newsloom.functions.times import month_start, utc_date
-from newsloom.sources import articles
+from newsloom.sources import articles, landing
 from newsloom.sources.feed import Feed, read_slice
 from newsloom.sources.profile import schema_profile
 from newsloom.workspace import new_workspace
@@ -39,6 +39,14 @@ def feed_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Feed.read(Dataset(spark, folder).responses, fields="id bigint").stored().audit_runs()
 
 
+def json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a JSON Lines landing folder as the analysis job reads them, before any enrichment."""
+    landing_folder = new_workspace(spark, "landing")
+    landing.write_lines(Dataset(spark, folder).lines, landing_folder)
+    records = landing.read_records(spark, landing_folder)
+    return records.select("id", *_TEXTS, "url", "type", F.array_size("authors").alias("n_authors"))
+
+
 def landing_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The nested fields of the landed records, showing those that go missing or change type."""
     return schema_profile(Dataset(spark, folder).lines)

@@ -6,7 +6,8 @@ WITH pages AS (
            "published_at": "VARCHAR", "updated_at": "VARCHAR", "authors": [{"name": "VARCHAR"}]}]') AS results
     FROM accepted_responses
 ), entries AS (
-    SELECT response_id, page_offset + generate_subscripts(results, 1) - 1 AS feed_pos, run_id, feed, unnest(results) AS item
+    SELECT response_id, page_offset + generate_subscripts(results, 1) - 1 AS feed_pos, run_id, feed,
+        unnest(results) AS item
     FROM pages
 )
 SELECT response_id, feed_pos, run_id, feed, unnest(item) FROM entries WHERE item IS NOT NULL

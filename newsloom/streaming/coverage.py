@@ -84,7 +84,7 @@ class CompanyMentions(NewArticlesJob):
     def process_articles(self, articles: DataFrame, batch_id: int) -> None:
         companies = self._gazetteer.entities(articles.select("id", "summary", "fetched_at"), labels=("ORG",))
         counts = companies.groupBy(F.window("fetched_at", f"{self._days} days", "1 day"), "term").count()
-        self._windows.add(counts.select("window.start", "term", "count").toDF("window_start", "term", "n_articles"), batch_id)
+        self._windows.add(counts.selectExpr("window.start AS window_start", "term", "count AS n_articles"), batch_id)
 
     def read(self) -> DataFrame:
         return self._windows.read().where(F.col("n_articles") >= self._min_articles)
@@ -102,7 +102,9 @@ class CoverageWaves(NewArticlesJob):
     def __init__(self, spark: SparkSession, folder: str, gazetteer: Gazetteer, quiet: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._gazetteer, self._quiet = gazetteer, quiet
-        schema = "term string, first_published timestamp, last_published timestamp, n_articles bigint, n_mentions bigint"
+        schema = (
+            "term string, first_published timestamp, last_published timestamp, n_articles bigint, n_mentions bigint"
+        )
         self._waves = KeyedTable(spark, f"{folder}/waves", schema, ["term", "first_published"])
 
     def process_articles(self, articles: DataFrame, batch_id: int) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.times import floor_div, micros
 from newsloom.operators.partitioning import spread
 from newsloom.operators.ranking import first_of_unseen
-from newsloom.schemas import RECORD
+from newsloom.schemas import RECORD_WITH_ORIGIN
 from newsloom.sources import landing
 from newsloom.sources.feed import PAGE_KEY, STATUS_OK, STATUS_RATE_LIMITED, Feed, decode_responses
 from newsloom.streaming.job import StreamJob
@@ -30,7 +30,9 @@ class LandItems(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._pages = KeyedTable(spark, f"{folder}/accepted_pages", _PAGE, PAGE_KEY, insert_only=True)
-        self._ids = KeyedTable(spark, f"{folder}/landed_ids", "feed string, id bigint", ["feed", "id"], insert_only=True)
+        self._ids = KeyedTable(
+            spark, f"{folder}/landed_ids", "feed string, id bigint", ["feed", "id"], insert_only=True
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = F.col("envelope").isNotNull()
@@ -41,17 +43,18 @@ class LandItems(StreamJob):
             repeats = self._ids.lookup(entries.select("feed", "id"), batch_id)
             with cached(first_of_unseen(entries, repeats, "response_id, feed_pos")) as new:
                 new.count()
-                unusable = decoded.where(~usable).drop("envelope")
+                lines, unusable = landing.landing_lines(new), decoded.where(~usable).drop("envelope")
                 run_together(
                     self.spark,
-                    lambda: landing.write_lines(landing.landing_lines(new), f"{self.folder}/landing/batch_id={batch_id}"),
+                    lambda: landing.write_lines(lines, f"{self.folder}/landing/batch_id={batch_id}"),
                     lambda: save(unusable, f"{self.folder}/quarantine/batch_id={batch_id}"),
                     lambda: self._pages.upsert(feed.pages, batch_id),
                     lambda: self._ids.upsert(new, batch_id),
                 )
 
     def read(self) -> DataFrame:
-        return landing.read_records(self.spark, f"{self.folder}/landing", f"{RECORD}, feed string, response_id bigint")
+        landed = landing.read_records(self.spark, f"{self.folder}/landing", RECORD_WITH_ORIGIN)
+        return landed.select("_origin.*", "*").drop("_origin", "line_id")
 
 
 class RetryRecovery(StreamJob):
@@ -65,7 +68,9 @@ class RetryRecovery(StreamJob):
         super().__init__(spark, folder)
         self._patience = micros(patience)
         response = f"response_id bigint, {_PAGE}"
-        self._requests = KeyedTable(spark, f"{folder}/requests", f"{response}, retry_id bigint, wait_ms bigint", ["response_id"])
+        self._requests = KeyedTable(
+            spark, f"{folder}/requests", f"{response}, retry_id bigint, wait_ms bigint", ["response_id"]
+        )
         self._recent = KeyedTable(
             spark, f"{folder}/recent", f"{response}, status_code int, clock bigint", ["response_id"], insert_only=True
         )
@@ -88,12 +93,16 @@ class RetryRecovery(StreamJob):
         """An as-of join by running minimum, per page and time slot. A success also serves the slot before its own."""
         served, clock = F.col("status_code") == STATUS_OK, F.col("clock")
         slot = floor_div("clock", self._patience)
-        slotted = responses.withColumn("slot", F.explode(F.when(served, F.array(slot - 1, slot)).otherwise(F.array(slot))))
+        slots = F.when(served, F.array(slot - 1, slot)).otherwise(F.array(slot))
+        slotted = responses.withColumn("slot", F.explode(slots))
         later = Window.partitionBy(*PAGE_KEY, "slot").orderBy(clock.desc()).rangeBetween(Window.unboundedPreceding, -1)
         matched = slotted.withColumn("retry", F.min(F.when(served, F.struct(clock, "response_id"))).over(later))
         in_time = F.col("retry.clock") - clock <= self._patience
         return matched.where(~served).withColumns(
-            {"retry_id": F.when(in_time, F.col("retry.response_id")), "wait_ms": F.when(in_time, floor_div("retry.clock - clock", 1_000))}
+            {
+                "retry_id": F.when(in_time, F.col("retry.response_id")),
+                "wait_ms": F.when(in_time, floor_div("retry.clock - clock", 1_000)),
+            }
         )
 
     def read(self) -> DataFrame:

@@ -102,7 +102,8 @@ def replay(table: DataFrame, order: str, job: StreamJob, n_batches: int = 3) ->
     """
     spark = table.sparkSession
     folder = new_workspace(spark, "replay")
-    table.withColumn("_batch", range_bucket(table, order, n_batches)).write.partitionBy("_batch").parquet(f"{folder}/waiting")
+    numbered = table.withColumn("_batch", range_bucket(table, order, n_batches))
+    numbered.write.partitionBy("_batch").parquet(f"{folder}/waiting")
     for number in range(n_batches):
         if exists(spark, batch := f"{folder}/waiting/_batch={number}"):
             move(spark, batch, f"{folder}/inbox/{number}")

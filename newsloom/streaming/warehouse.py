@@ -84,7 +84,11 @@ class StarUpsert(StreamJob):
         self._lexicon = lexicon
         self.dimensions = {
             each: KeyedTable(
-                spark, f"{folder}/{each.table}", f"{each.key} bigint, {each.column} string", [each.key], insert_only=True
+                spark,
+                f"{folder}/{each.table}",
+                f"{each.key} bigint, {each.column} string",
+                [each.key],
+                insert_only=True,
             )
             for each in DIMENSIONS
         }
@@ -96,9 +100,8 @@ class StarUpsert(StreamJob):
         bylines = classified_bylines(landing.records(decoded), self._lexicon)
         with cached(facts.attributed(facts.count_cells(bylines))) as cells:
             new = dimensions.new_members(cells, self._members(before=batch_id))
-            run_together(
-                self.spark, *[partial(table.upsert, each.rows(new), batch_id) for each, table in self.dimensions.items()]
-            )
+            inserts = [partial(table.upsert, each.rows(new), batch_id) for each, table in self.dimensions.items()]
+            run_together(self.spark, *inserts)
             self.facts.add(facts.resolve(cells, self._members(before=batch_id + 1)), batch_id)
 
     def _members(self, before: int) -> DataFrame:

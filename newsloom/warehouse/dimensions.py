@@ -42,7 +42,9 @@ class Dimension:
 
     def members(self, rows: DataFrame) -> DataFrame:
         """The rows of this dimension's table, as members."""
-        return rows.selectExpr(f"{self.number} AS dimension_no", f"{self.key} AS member_id", f"{self.column} AS member_name")
+        return rows.selectExpr(
+            f"{self.number} AS dimension_no", f"{self.key} AS member_id", f"{self.column} AS member_name"
+        )
 
 
 AUTHOR = Dimension(0, "author", "author_name")
@@ -61,7 +63,8 @@ def dimension_name() -> Column:
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """The author, site and category tables, in that order, as members."""
-    return reduce(DataFrame.union, [dimension.members(rows) for dimension, rows in zip(DIMENSIONS, tables, strict=True)])
+    parts = [dimension.members(rows) for dimension, rows in zip(DIMENSIONS, tables, strict=True)]
+    return reduce(DataFrame.union, parts)
 
 
 def distinct_names(rows: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:

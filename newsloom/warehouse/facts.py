@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.expressions import quoted
 from newsloom.operators.joins import join_with_nulls, with_group_totals
 from newsloom.operators.ranking import top_per_group
 from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES
@@ -29,9 +30,9 @@ def attributed(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("author_name").isNotNull() & F.col("news_site").isNotNull())
 
 
-def has_all_keys() -> Column:
+def has_all_keys(prefix: str = "") -> Column:
     """True on a fact row none of whose keys is null."""
-    return reduce(lambda a, b: a & b, [F.col(key).isNotNull() for key in KEYS])
+    return F.expr(" AND ".join(f"{prefix}{key} IS NOT NULL" for key in KEYS))
 
 
 def resolve(cells: DataFrame, members: DataFrame, match_nulls: bool = False) -> DataFrame:
@@ -49,32 +50,31 @@ def sum_by_keys(facts: DataFrame) -> DataFrame:
 
 def with_row_counts(facts: DataFrame) -> DataFrame:
     """Add ``category_count`` and ``site_count``: the fact rows, not articles, of the same category and site."""
-    return with_group_totals(facts, category_count=("category_id", F.count("*")), site_count=("site_id", F.count("*")))
+    return with_group_totals(facts, "1", category_count="category_id", site_count="site_id")
 
 
 def with_news_totals(facts: DataFrame) -> DataFrame:
     """Name the measure ``news_count``, and add its total for the row's author, site and category."""
-    totals = {f"{dimension.name}_total": (dimension.key, F.sum("news_count")) for dimension in DIMENSIONS}
-    return with_group_totals(facts.withColumnRenamed("author_count", "news_count"), **totals)
+    totals = {f"{dimension.name}_total": dimension.key for dimension in DIMENSIONS}
+    return with_group_totals(facts.withColumnRenamed("author_count", "news_count"), "news_count", **totals)
 
 
 def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add up both sides to one row per keys; ``change`` tells whether it was 'inserted', 'updated' or 'kept'."""
-    sides = [rows.select(*KEYS, "author_count", F.lit(rows is new).alias("is_new")) for rows in (stored, new)]
+    old_rows = stored.selectExpr(*KEYS, "coalesce(author_count, 0) AS author_count", "false AS is_new")
+    both = old_rows.union(new.selectExpr(*KEYS, "author_count", "true"))
     change = F.when(F.every("is_new"), "inserted").when(F.some("is_new"), "updated").otherwise("kept")
-    total = F.coalesce(F.sum("author_count"), F.lit(0))
-    return reduce(DataFrame.union, sides).groupBy(*KEYS).agg(total.alias("author_count"), change.alias("change"))
+    return both.groupBy(*KEYS).agg(F.sum("author_count").alias("author_count"), change.alias("change"))
 
 
 def with_new_keys(facts: DataFrame, key_map: DataFrame) -> DataFrame:
     """Add ``new_keys``: the three keys that ``key_map`` gives a fact row, or null if it lacks any of them."""
     mapped = facts
     for dimension in DIMENSIONS:
-        own = key_map.where(F.col("dimension_no") == dimension.number)
-        pairs = own.select(F.col("old_id").alias(dimension.key), F.col("new_id").alias(f"_{dimension.key}"))
+        own = key_map.where(f"dimension_no = {dimension.number}")
+        pairs = own.selectExpr(f"old_id AS {dimension.key}", f"new_id AS new_{dimension.key}")
         mapped = mapped.join(pairs, dimension.key, "left")
-    complete = reduce(lambda a, b: a & b, [F.col(f"_{key}").isNotNull() for key in KEYS])
-    new_keys = F.when(complete, F.struct(*[F.col(f"_{key}").alias(key) for key in KEYS]))
+    new_keys = F.when(has_all_keys("new_"), F.struct(*[F.col(f"new_{key}").alias(key) for key in KEYS]))
     return mapped.select(*facts.columns, new_keys.alias("new_keys"))
 
 
@@ -87,22 +87,22 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     *dimension_tables, (fact_table, facts) = tables.items()
     uses = []
     for dimension, (name, rows) in zip(DIMENSIONS, dimension_tables, strict=True):
-        key = [F.lit(name).alias("owner"), F.lit(dimension.key).alias("column_name")]
-        value = F.col(dimension.key).cast("bigint").alias("key_value")
-        uses += [side.select(*key, value, F.lit(side is rows).alias("defines")) for side in (rows, facts)]
-    counts = reduce(DataFrame.union, uses).groupBy("owner", "column_name", "key_value")
-    defined, referred = F.count_if("defines"), F.count_if(~F.col("defines"))
-    violation = (
-        F.when(F.col("key_value").isNull(), F.when(defined > 0, "null_key"))
-        .when(defined > 1, "repeated_key")
-        .when(defined == 0, "orphan")
-    )
-    found = counts.agg(
-        F.when(defined > 0, F.col("owner")).otherwise(fact_table).alias("table_name"),
-        violation.alias("violation"),
-        F.when(defined > 0, defined).otherwise(referred).alias("n_rows"),
-    )
-    return found.dropna(subset="violation").select("table_name", "column_name", "violation", "key_value", "n_rows")
+        key = [f"{quoted(name)} AS owner", f"'{dimension.key}' AS column_name", f"bigint({dimension.key}) AS key_value"]
+        uses += [rows.selectExpr(*key, "true AS defines"), facts.selectExpr(*key, "false")]
+    per_key = reduce(DataFrame.union, uses).groupBy("owner", "column_name", "key_value")
+    counts = per_key.agg(F.expr("count_if(defines) AS defined"), F.expr("count_if(NOT defines) AS referred"))
+    violation = """CASE
+        WHEN key_value IS NULL THEN if(defined > 0, 'null_key', NULL)
+        WHEN defined > 1 THEN 'repeated_key'
+        WHEN defined = 0 THEN 'orphan'
+    END"""
+    return counts.selectExpr(
+        f"if(defined > 0, owner, {quoted(fact_table)}) AS table_name",
+        "column_name",
+        f"{violation} AS violation",
+        "key_value",
+        "if(defined > 0, defined, referred) AS n_rows",
+    ).where("violation IS NOT NULL")
 
 
 def cube(named_facts: DataFrame) -> DataFrame:
@@ -111,22 +111,18 @@ def cube(named_facts: DataFrame) -> DataFrame:
     A group's authors are the cube's own rows one level below it, so they are counted from the
     cube. Two distinct aggregates would triple the eightfold input instead.
     """
+    measures = ["news_count", "n_authors", "n_sites"]
     totals = named_facts.cube(*NAMES).agg(F.sum("author_count").alias("news_count"))
-    author, site, everything = F.col("author_name"), F.col("news_site"), F.lit(None).cast("string")
-    has_author, has_site, zero = author.isNotNull().cast("bigint"), site.isNotNull().cast("bigint"), F.lit(0)
-    columns = [*NAMES, "news_count", "n_authors", "n_sites"]
-
-    def share(*values: Column) -> Column:
-        return F.struct(*[value.alias(name) for value, name in zip(values, columns)])
-
-    shares = F.array(
-        share(author, site, F.col("category"), F.col("news_count"), has_author, has_site),
-        share(everything, site, F.col("category"), zero, has_author, zero),
-        share(author, everything, F.col("category"), zero, zero, has_site),
+    # Each cube row stands for itself, for one author of 'all authors', and for one site of 'all sites'.
+    shares = totals.selectExpr(
+        f"""stack(3,
+            author_name, news_site, category, news_count, nvl2(author_name, 1, 0), nvl2(news_site, 1, 0),
+            NULL, news_site, category, 0L, nvl2(author_name, 1, 0), 0,
+            author_name, NULL, category, 0L, 0, nvl2(news_site, 1, 0)
+        ) AS ({", ".join(NAMES + measures)})"""
     )
-    grand_total = totals.sparkSession.range(1, numPartitions=1).select(*[everything] * 3, *[zero] * 3)
-    rows = totals.select(F.inline(shares)).union(grand_total)
-    return rows.groupBy(*NAMES).agg(*[F.sum(name).alias(name) for name in columns[len(NAMES) :]])
+    empty_grand_total = totals.sparkSession.sql("VALUES (NULL, NULL, NULL, 0, 0, 0)")
+    return shares.union(empty_grand_total).groupBy(*NAMES).agg(*[F.sum(name).alias(name) for name in measures])
 
 
 def top_authors(named_facts: DataFrame, size: int = 10) -> DataFrame:

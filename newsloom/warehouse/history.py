@@ -16,7 +16,7 @@ from newsloom.functions.times import as_utc, instant, parse_time, utc_year
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_of_unseen
 from newsloom.schemas import HISTORY
-from newsloom.sources.articles import newest_revisions, with_publication_year
+from newsloom.sources.articles import revision, with_publication_year
 from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.workspace import empty_frame, exists, save, write_and_read
 
@@ -33,9 +33,9 @@ def _in_years(years: Collection[int | None]) -> Column:
     return known | F.col("year").isNull() if None in years else known
 
 
-def _distinct_years(rows: DataFrame, year: Column | str = "year") -> set[int | None]:
+def _distinct_years(rows: DataFrame) -> set[int | None]:
     """The years that occur. A year has at most four digits, so they are few."""
-    return {row[0] for row in rows.select(year).distinct().collect()}
+    return {row[0] for row in rows.select("year").distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -152,13 +152,7 @@ class RevisedHistory:
         Only those revisions are enriched, and only the years they enter or leave are rewritten.
         """
         merge_no = (self._revisions.last_load() or 0) + 1
-        stored = self._revisions.read().select("id", F.struct("revision", "year").alias("stored"))
-        is_new = F.col("stored").isNull()
-        winners = write_and_read(
-            join_with_nulls(with_publication_year(newest_revisions(items)), stored, ["id"], "left")
-            .where(is_new | (F.col("revision") > F.col("stored.revision")))
-            .withColumns({"merge_no": F.lit(merge_no), "change": F.when(is_new, "inserted").otherwise("updated")})
-        )
+        winners = write_and_read(self._newer_than_stored(items).withColumn("merge_no", F.lit(merge_no)))
         entered, left = self._years_entered_and_left(winners)
         if entered or left:
             touched = self.history.read().where(_in_years(entered | left))
@@ -171,8 +165,18 @@ class RevisedHistory:
         self._revisions.upsert(winners, merge_no)
         return merge_no
 
+    def _newer_than_stored(self, items: DataFrame) -> DataFrame:
+        """Each id's newest item, if it beats the ``stored`` revision. One aggregation picks and compares."""
+        offered = items.withColumn("revision", revision()).selectExpr("id", "struct(*) AS item")
+        known = self._revisions.read().selectExpr("id", "struct(revision, year) AS stored")
+        per_id = offered.unionByName(known, allowMissingColumns=True).groupBy("id")
+        compared = per_id.agg(F.expr("max_by(item, item.revision) AS item"), F.expr("max(stored) AS stored"))
+        newer = compared.where("stored IS NULL OR item.revision > stored.revision")
+        change = "nvl2(stored, 'updated', 'inserted') AS change"
+        return with_publication_year(newer.selectExpr("item.*", "stored", change))
+
     @staticmethod
     def _years_entered_and_left(winners: DataFrame) -> list[set[int | None]]:
-        entered = F.when(F.array_size("authors") > 0, F.struct("year"))
-        left = F.when(F.col("stored").isNotNull(), F.struct("stored.year"))
-        return [{row.year for row in years} for years in winners.agg(F.collect_set(entered), F.collect_set(left)).first()]
+        entered = "collect_set(if(size(authors) > 0, struct(year), NULL)) AS entered"
+        left = "collect_set(nvl2(stored, struct(stored.year), NULL)) AS left"
+        return [{row.year for row in years} for years in winners.selectExpr(entered, left).first()]

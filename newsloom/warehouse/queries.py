@@ -77,7 +77,8 @@ def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a copy of the stored star, leaving one fact row per author, site and category."""
     data, star = Dataset(spark, folder), new_star(spark, "bigint")
-    run_together(spark, *[partial(star.insert, table, data.table(name)) for table, name in zip(star.tables(), STORED_STAR)])
+    copies = [partial(star.insert, table, data.table(name)) for table, name in zip(star.tables(), STORED_STAR)]
+    run_together(spark, *copies)
     return star.merge(data.classified_bylines, "feed", new_workspace(spark, "merges"))
 
 

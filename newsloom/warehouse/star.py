@@ -26,8 +26,10 @@ _MERGED_MARKER = "_MERGED"
 class Star:
     """The tables ``dim_author``, ``dim_site``, ``dim_category`` and ``fact_news`` of one database.
 
-    The database and the tables are created if they are missing. They are not partitioned: a folder
-    per key would hold a single row. The catalog cannot enforce keys, so ``key_violations`` checks them.
+    The database and the tables are created if they are missing. Given a ``location``, the tables lie
+    there and are found again even by a session whose catalog is not persistent. They are not
+    partitioned: a folder per key would hold a single row. The catalog cannot enforce keys, so
+    ``key_violations`` checks them.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None, key_type: str = "int"):
@@ -35,11 +37,15 @@ class Star:
             raise ValueError(f"Not a database name: {database!r}")
         self.spark = spark
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {quoted(location)}" if location else ""))
-        tables = {dimension.table: [f"{dimension.key} {key_type}", f"{dimension.column} string"] for dimension in DIMENSIONS}
+
+        def place(subfolder: str) -> str:
+            return f"LOCATION {quoted(f'{location}/{subfolder}')}" if location else ""
+
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place('')}")
+        tables = {each.table: [f"{each.key} {key_type}", f"{each.column} string"] for each in DIMENSIONS}
         tables[FACT_TABLE] = [f"{key} {key_type}" for key in KEYS] + [f"{name} bigint" for name in facts.MEASURES]
-        for table, columns in tables.items():
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({', '.join(columns)}) USING parquet")
+        for name, columns in tables.items():
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({','.join(columns)}) USING parquet {place(name)}")
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables."""
@@ -78,13 +84,12 @@ class Star:
         self.replace_dimensions(dimensions.number_names(dimensions.distinct_names(rows, which)), which)
 
     def rebuild_facts(self, cells: DataFrame) -> None:
-        """Replace the fact table, with keys from the stored dimensions. Unknown authors and sites give no fact."""
-        resolved = checkpoint(facts.resolve(cells, self.members()))
-        self.insert(FACT_TABLE, facts.with_row_counts(resolved), overwrite=True)
+        """Replace the facts by stored ``cells``, keyed by the stored dimensions. A null author or site gives none."""
+        self.insert(FACT_TABLE, facts.with_row_counts(facts.resolve(cells, self.members())), overwrite=True)
 
     def refresh(self, curated: DataFrame) -> None:
         """Rebuild the dimensions and then the facts, all from one stored count of the curated rows."""
-        cells = checkpoint(facts.count_cells(curated))
+        cells = write_and_read(facts.count_cells(curated))
         self.rebuild_dimensions(cells)
         self.rebuild_facts(cells)
 
@@ -93,11 +98,12 @@ class Star:
 
         Names are looked up in ``members``, by default the stored dimensions. Old rows are not touched.
         """
-        cells = checkpoint(facts.count_cells(curated))
+        cells = write_and_read(facts.count_cells(curated))
         known = dimensions.smallest_ids(self.members() if members is None else members)
         new = checkpoint(facts.sum_by_keys(facts.resolve(cells, known)))
         balance = cells.select("author_count").union(new.select(-F.col("author_count"))).agg(F.sum("author_count"))
-        _, (left_out,) = run_together(self.spark, lambda: self.insert(FACT_TABLE, facts.with_row_counts(new)), balance.first)
+        self.insert(FACT_TABLE, facts.with_row_counts(new))
+        (left_out,) = balance.first()
         if left_out:
             log.warning("%d curated rows have a null or unknown name and were left out of the facts", left_out)
         return left_out or 0
@@ -108,7 +114,7 @@ class Star:
         The merged facts are written to ``<folder>/<load_id>/facts`` and the table is then pointed
         there, so readers never see half a merge. Stored rows with a null key are set aside next to
         them. A ``load_id`` is merged once, however often it is given; after a failure, give it again
-        before any other.
+        before any other. The catalog remembers all this, so it must be a persistent one.
         """
         table, target = f"{self.database}.{FACT_TABLE}", f"{folder}/{load_id}/facts"
         merged_flag = f"{_MERGED_PROPERTY}.{load_id}"
@@ -121,7 +127,7 @@ class Star:
         return self.spark.read.schema(f"{self.table(FACT_TABLE).schema.toDDL()}, change string").parquet(target)
 
     def _write_merged(self, curated: DataFrame, target: str, rejects_folder: str) -> None:
-        cells = checkpoint(facts.count_cells(curated))
+        cells = write_and_read(facts.count_cells(curated))
         self.replace_dimensions(checkpoint(dimensions.extend(self.members(), cells)))
         stored = self.table(FACT_TABLE)
         new = facts.resolve(cells, dimensions.smallest_ids(self.members()))
@@ -142,10 +148,9 @@ class Star:
         names = old_members.select(dimensions.MEMBER_NAME).union(dimensions.distinct_names(curated)).distinct()
         members = dimensions.number_names(names)
         new_id = F.col("new_id").cast(self.table(FACT_TABLE).schema[KEYS[0]].dataType)
+        pairs = dimensions.key_map(old_members, members).withColumn("new_id", new_id)
         _, key_map = run_together(
-            self.spark,
-            lambda: self.replace_dimensions(members),
-            lambda: write_and_read(dimensions.key_map(old_members, members).withColumn("new_id", new_id), f"{folder}/key_map"),
+            self.spark, lambda: self.replace_dimensions(members), lambda: write_and_read(pairs, f"{folder}/key_map")
         )
         mapped = facts.with_new_keys(old_facts, key_map)
         unclear = F.col("new_keys").isNull()

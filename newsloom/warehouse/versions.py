@@ -23,7 +23,8 @@ def article_versions(items: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Da
     in one task, unless they are more than that task's share; such an id is cut into chunks.
     """
     content = [F.sha2(name, 256).alias(name) if name == "summary" else name for name in TRACKED_FIELDS]
-    rows = items.select("id", "ingest_seq", F.col("fetched_at").alias("valid_from"), F.struct(*content).alias("content"))
+    valid_from = F.col("fetched_at").alias("valid_from")
+    rows = items.select("id", "ingest_seq", valid_from, F.struct(*content).alias("content"))
 
     # No more than _MAX_CHUNKS ids can exceed this share.
     share = max(rows_per_task, items.count() // _MAX_CHUNKS)

@@ -31,7 +31,7 @@ _SUMMARIES = [
     "Qux Bay Labs, Inc met Qux  Bay\nLabs near Qux Bay. Zed Qux Bay said so.",
     "flaw law outlawlaw LAW x-ray X - ray R&D C++ a+b sea ice extent sea ice",
     "It's 50% \\ ${spark.app.name} {braces} 'quoted' \"twice\"",
-    "Zed Qux and Zed Qux é \U0001f680\U0001f680 snake_case Valve valve VALVE",
+    "Zed\u00a0Qux and Zed Qux e\u0301 \U0001f680\U0001f680 snake_case Valve valve VALVE",
     " \t\r\n",
     "Qux",
     "Unknownia Farland met Unknownia Farland and Zed Qux",
@@ -67,7 +67,7 @@ def _articles():
 
 
 def _pages():
-    item = {"id": 1, "summary": "A comet and a \"lab\"", "type": "clash", "authors": [None, {}, {"name": "A"}]}
+    item = {"id": 1, "summary": "A comet\u2028and a \"lab\"", "type": "clash", "authors": [None, {}, {"name": "A"}]}
     responses = [
         ("articles", 0, 429, 0, "{}"),
         ("articles", 0, 200, 0, '{"count":9,"results":[{"id":7}]} trailing'),
@@ -108,7 +108,7 @@ def _lines():
         record.replace('"', "'"),
         '{"id":-6,\n"authors":[{}],"deep":[[{"a":{"b":[1.5,null,{}]}}]]}',
         '"text"',
-        " ",
+        "\u00a0",
     ]
     return [{"line_id": number - 100, "file_name": "edge.json", "line": line} for number, line in enumerate(lines)]
 

@@ -19,15 +19,17 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_responses_become_a_landing_and_reports(spark, run, tmp_path):
-    for name, table in zip(["responses", "gazetteer", "tags"], [small_feed.responses(spark), *small_feed.tables(spark)[1:]]):
+    _, gazetteer, tags = small_feed.tables(spark)
+    for name, table in {"responses": small_feed.responses(spark), "gazetteer": gazetteer, "tags": tags}.items():
         table.write.parquet(f"{tmp_path}/{name}")
     landing, tables = f"{tmp_path}/landing", f"--gazetteer {tmp_path}/gazetteer --word-tags {tmp_path}/tags"
 
-    assert "{'article': 9}" in run(f"ingest --responses {tmp_path}/responses --landing {landing} --lost-pages {tmp_path}/lost")
+    shown = run(f"ingest --responses {tmp_path}/responses --landing {landing} --lost-pages {tmp_path}/lost")
+    assert "{'article': 9}" in shown
     shown = run(f"analyse --landing {landing} --history {tmp_path}/history --database {unique_name('news')} {tables}")
     assert "influential_sources" in shown and "missions" in shown
     run(f"stream curate-history --input {landing} --output {tmp_path}/stream {tables}")
-    assert spark.read.parquet(f"{tmp_path}/stream/history").count() == spark.read.parquet(f"{tmp_path}/history").count() == 8
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("history", "stream/history")] == [8, 8]
 
 
 def test_a_query_is_shown_or_stored(spark, run, data_root, tmp_path):

@@ -37,26 +37,29 @@ def test_every_route_gives_the_worked_annotations(spark, route):
     long_text = "filler " * 20_000 + "Ken Ito saw a nebula"
     expected = {**small_feed.ANNOTATIONS, long_text: ("", "Ken Ito", "", "nebula", "astronomy")}
     annotated = enricher(spark, route).annotate(texts(spark, expected), "id")
-    assert {summary: tuple(rest) for summary, *rest in rows(annotated.select("summary", *ANNOTATION_COLUMNS))} == expected
+    assert {row[0]: row[1:] for row in rows(annotated.select("summary", *ANNOTATION_COLUMNS))} == expected
 
 
 @pytest.mark.parametrize("inline_limit", [0, 1_000])
 def test_scores_count_terms_inside_tokens(spark, inline_limit):
     terms = ["ab", "AB", "aba", "b", "a b", "a-b", "-", "]", "", " ", "é", "ς", "σ", "İ", "i", "aİb", "\U0001f680"]
     draw = random.Random(0)
-    summaries = ["".join(draw.choices(letters, k=12)) for letters in ("aAb -]É\U0001f680", "abİΣ'. i̇") for _ in range(150)]
+    alphabets = ["aAb -]É\U0001f680", "abİΣ'. i\N{COMBINING DOT ABOVE}"]
+    summaries = ["".join(draw.choices(letters, k=12)) for letters in alphabets for _ in range(150)]
     expected = [
         (id, f"{place:02d}", sum(bool(term) and term.lower() in token.lower() for token in TOKEN.findall(summary)))
         for id, summary in enumerate(summaries)
         for place, term in enumerate(terms)
     ]
-    lexicon = TopicLexicon(frame(spark, LEXICON, [(1, f"{place:02d}", term) for place, term in enumerate(terms)]), inline_limit)
+    entries = frame(spark, LEXICON, [(1, f"{place:02d}", term) for place, term in enumerate(terms)])
+    lexicon = TopicLexicon(entries, inline_limit)
     assert bag(lexicon.scores(texts(spark, summaries)).drop("summary")) == bag(expected)
 
 
 def test_ties_go_by_smallest_priority_then_name(spark):
-    entries = [(5, "c", "x"), (1, "c", "y z"), (2, "b", "x"), (2, "b", "w"), (2, "a", "w"), (3, "d", "v"), (3, "d", "v")]
-    lexicon, summaries = TopicLexicon(frame(spark, LEXICON, entries)), texts(spark, ["x", "w", "x v", "Y  z", "vv", None])
+    entries = [(5, "c", "x"), (1, "c", "y z"), (2, "b", "x"), (2, "b", "w"), (2, "a", "w"), *[(3, "d", "v")] * 2]
+    lexicon = TopicLexicon(frame(spark, LEXICON, entries))
+    summaries = texts(spark, ["x", "w", "x v", "Y  z", "vv", None])
     assert rows(lexicon.classify(summaries).drop("id", "summary")) == [
         ("c", 1, "tie"),
         ("a", 1, "tie"),
@@ -91,13 +94,15 @@ def test_mentions_drop_nested_but_not_overlapping_names(spark, broadcast_limit):
             for start in range(len(words))
             if words[start : start + len(term.split())] == term.split()
         ]
-        expected += [(id, s, n, *name) for s, n, *name in found if not any(t <= s and s + n <= t + m > t + n for t, m, *_ in found)]
+        spans = [set(range(start, start + length)) for start, length, *_ in found]
+        expected += [(id, *match) for match, span in zip(found, spans) if not any(span < other for other in spans)]
     entries = frame(spark, TABLES["gazetteer"], [*names, *names, (None, "X"), (" ", "X"), ("a", None)])
     assert bag(Gazetteer(entries, broadcast_limit).mentions(texts(spark, summaries))) == bag(expected)
 
 
 def test_curated_rows_repeat_the_article_for_each_entry(spark, dictionaries):
-    articles = small_feed.items(spark, [small_feed.item(1, None, names=["B", None, "B"], summary=6), small_feed.item(2, 2, names=[])])
+    written, anonymous = small_feed.item(1, None, names=["B", None, "B"], summary=6), small_feed.item(2, 2, names=[])
+    articles = small_feed.items(spark, [written, anonymous])
     article = (None, "Dust covers Mars.", "Alpha", "2025-01-01", "2025-01-01", "Item None", "article")
     expected = [(*article, name, "None", "None", "Mars", "Dust", "missions") for name in (None, "B", "B")]
     assert bag(curate(articles, dictionaries).select(CURATED_COLUMNS)) == bag(expected)

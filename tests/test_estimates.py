@@ -65,13 +65,15 @@ def test_delay_quantiles_have_the_right_rank(spark, folder, articles):
     delays = defaultdict(list)
     for article in articles:
         if article["published_ts"]:
-            delays[article["news_site"]].append((article["fetched_at"] - article["published_ts"]) // timedelta(seconds=1))
+            delay = article["fetched_at"] - article["published_ts"]
+            delays[article["news_site"]].append(delay // timedelta(seconds=1))
     result = rows(queries.approx_fetch_delay(spark, folder))
     assert bag([row[:4] for row in result]) == bag([(site, len(d), min(d), max(d)) for site, d in delays.items()])
     for site, n, _, _, *estimates in result:
         ordered = sorted(delays[site])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert bisect_right(ordered, estimate) / n >= share - 0.005 and bisect_left(ordered, estimate) / n <= share + 0.005
+            assert bisect_right(ordered, estimate) / n >= share - 0.005
+            assert bisect_left(ordered, estimate) / n <= share + 0.005
 
 
 def test_site_overlap_has_every_pair(spark, folder, articles):
@@ -80,7 +82,8 @@ def test_site_overlap_has_every_pair(spark, folder, articles):
         if article["news_site"] is not None and article["entities"]:
             covered[article["news_site"]] |= article["entities"]
     pairs = combinations(sorted(covered.items()), 2)
-    expected = [(a, b, pytest.approx(len(first & second) / len(first | second), abs=0.03)) for (a, first), (b, second) in pairs]
+    exact = [(a, b, len(first & second) / len(first | second)) for (a, first), (b, second) in pairs]
+    expected = [(a, b, pytest.approx(jaccard, abs=0.03)) for a, b, jaccard in exact]
     assert sorted(rows(queries.approx_source_overlap(spark, folder))) == expected
 
 
@@ -90,7 +93,8 @@ def test_site_overlap_beyond_the_size_of_a_sketch(spark):
     feed = frame(spark, "id bigint, news_site string, summary string", [(id, *text) for id, text in enumerate(texts)])
     gazetteer = Gazetteer(spark.range(30_000).selectExpr("'N' || id AS term", "'ORG' AS label"))
     third = pytest.approx(1 / 3, abs=0.03)
-    assert sorted(rows(site_overlap(feed, gazetteer, sites_per_block=1))) == [("a", "b", 1), ("a", "c", third), ("b", "c", third)]
+    result = site_overlap(feed, gazetteer, sites_per_block=1)
+    assert sorted(rows(result)) == [("a", "b", 1), ("a", "c", third), ("b", "c", third)]
 
 
 def test_sample_has_fifty_articles_of_each_topic(spark, folder, articles):
@@ -129,8 +133,10 @@ def test_communities_are_denser_than_chance(spark, folder, articles):
 def test_stored_index_answers_short_and_very_long_searches_alike(spark, tmp_path):
     WordIndex(spark, str(tmp_path)).build(small_feed.items(spark))
     padding = " ".join(f"absent{number}" for number in range(1_500))
-    short, long = (
-        sorted(rows(WordIndex(spark, str(tmp_path)).search(frame(spark, "search string, text string", [("sky", text)]))))
-        for text in ("Galaxy, telescope!", f"telescope galaxy galaxy {padding}")
-    )
+
+    def search(text):
+        searches = frame(spark, "search string, text string", [("sky", text)])
+        return sorted(rows(WordIndex(spark, str(tmp_path)).search(searches)))
+
+    short, long = search("Galaxy, telescope!"), search(f"telescope galaxy galaxy {padding}")
     assert [id for _, _, id, _ in short] == [2, 1] and short == long

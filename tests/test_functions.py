@@ -22,7 +22,7 @@ def evaluate(spark, expression, texts):
 
 
 @settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("aZ9é²新_-.' \t\n\x0b  ́\U0001f680"), min_size=20))
+@given(st.lists(st.text("aZ9é²新_-.' \t\n\x0b  \u0301\U0001f680"), min_size=20))
 def test_tokens_are_word_runs_and_single_marks(spark, texts):
     def split(text):
         runs = groupby(text, lambda char: unicodedata.category(char)[0] in "LN")
@@ -33,7 +33,7 @@ def test_tokens_are_word_runs_and_single_marks(spark, texts):
 
 
 def test_tokens_are_lowercased_one_by_one(spark):
-    assert evaluate(spark, lower_tokens("text"), ["ΟΔΟΣ'Α İz", " ", None]) == [["οδος", "'", "α", "i̇z"], [], None]
+    assert evaluate(spark, lower_tokens("text"), ["ΟΔΟΣ'Α İz", " ", None]) == [["οδος", "'", "α", "i\u0307z"], [], None]
 
 
 def test_blank_lists_and_name_keys(spark):
@@ -76,7 +76,8 @@ def test_months_are_utc_also_before_1970(spark):
 
 
 def test_only_one_well_formed_object_is_decoded(spark):
-    assert evaluate(spark, parse_object("text", "id bigint"), [' {"x":[{}],"id":1}\r', "{}"]) == [{"id": 1}, {"id": None}]
+    sound = [' {"x":[{}],"id":1}\r', "{}"]
+    assert evaluate(spark, parse_object("text", "id bigint"), sound) == [{"id": 1}, {"id": None}]
     malformed = [None, "", "null", "1", '""', "[]", "[{}]", "{", "{}{}", "{},{}", "{} x", "{}]}", '{"id":"1"}']
     malformed += ["{'id':1}", '{"id":1,}', '{"x":NaN}', '{"x":01}', '{"x":tru,"id":1}', '{"x":"\\q"}', '{"x":"\t"}']
     assert evaluate(spark, parse_object("text", "id bigint"), malformed) == [None] * len(malformed)
@@ -86,4 +87,5 @@ def test_overlay_writes_nulls_and_keeps_further_fields(spark):
     further = {"image": {"ratio": 1.5, "tags": [None, "é"]}, "featured": None, "Id": 2}
     originals = frame(spark, "text string, id bigint", [("{}", None), (json.dumps({"id": 1, **further}), 7)])
     lines = rows(originals.withColumn("type", F.lit("blog")).select(overlay_fields("text", ["id", "type"])))
-    assert [json.loads(line) for (line,) in lines] == [{"id": None, "type": "blog"}, {"id": 7, "type": "blog", **further}]
+    expected = [{"id": None, "type": "blog"}, {"id": 7, "type": "blog", **further}]
+    assert [json.loads(line) for (line,) in lines] == expected

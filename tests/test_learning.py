@@ -177,7 +177,8 @@ def test_forecast_follows_trend_and_ignores_the_future(spark):
         *articles("", [5] * 26),
         ("rising", "not a date"),
     ]
-    result = forecast.monthly_volume(frame(spark, "category string, published_at string", feed), date(2021, 1, 1), 24, 2)
+    classified = frame(spark, "category string, published_at string", feed)
+    result = forecast.monthly_volume(classified, date(2021, 1, 1), n_known=24, n_ahead=2)
     assert sorted(rows(result)) == [
         ("fading", datetime(2023, 1, 1), 0, 0, 0),
         ("fading", datetime(2023, 2, 1), 0, 0, 0),

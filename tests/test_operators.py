@@ -49,7 +49,8 @@ def test_co_occurrences_are_whole_across_tiles(spark):
     draw = random.Random(1)
     lists = [draw.choices(range(30), k=draw.randrange(25)) for _ in range(40)] + [[1, 2, 3]] * 50
     expected = Counter(pair for values in lists for pair in combinations(sorted(set(values)), 2))
-    result = co_occurrences(frame(spark, "values array<int>", [(each,) for each in [*lists, None]]), "values", tile_size=4)
+    table = frame(spark, "members array<int>", [(each,) for each in [*lists, None]])
+    result = co_occurrences(table, "members", tile_size=4)
     assert {(a, b): weight for a, b, weight in rows(result)} == expected
 
 
@@ -63,13 +64,15 @@ def test_pagerank_spreads_the_score_of_nodes_without_edges(spark, monkeypatch):
         spread = sum(score for node, score in scores.items() if node not in outgoing) / 12
         received = {node: sum(scores[s] * w / outgoing[s] for s, t, w in edges if t == node) for node in nodes}
         scores = {node: 0.15 / 12 + 0.85 * (received[node] + spread) for node in nodes}
-    result = pagerank(spark.range(0, 36, 3).toDF("node"), frame(spark, "source long, target long, weight long", edges), 4)
+    table = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    result = pagerank(spark.range(0, 36, 3).toDF("node"), table, iterations=4)
     assert dict(rows(result)) == pytest.approx(scores, rel=1e-12)
 
 
 def test_components_follow_long_chains_and_hubs(spark, many_partitions):
     chain, hub, pair = range(300), range(1_000, 1_200), range(2_000, 2_002)
-    links = [*zip(chain, chain[1:]), *((hub[-1], spoke) for spoke in hub), tuple(pair), tuple(pair)[::-1], (7_000, 7_000)]
+    loop = (7_000, 7_000)
+    links = [*zip(chain, chain[1:]), *((hub[-1], spoke) for spoke in hub), tuple(pair), tuple(pair)[::-1], loop]
     found = dict(rows(connected_components(frame(spark, "a bigint, b bigint", links))))
     assert set(found) == {*chain, *hub, *pair}
     for group in (chain, hub, pair):
@@ -90,7 +93,8 @@ def test_recent_neighbours_are_exact_in_crowds(spark, crowd_size):
     # Multiples of 32 make the members collide in the bit masks.
     members = [-64, 0, 1, 2, 32, 64, *range(100, 130)]
     weights = [30] * 6 + [1] * 30
-    sets = [(key, draw.randrange(-25, 25), set(draw.choices(members, weights, k=draw.randint(1, 6)))) for key in range(300)]
+    drawn = [set(draw.choices(members, weights, k=draw.randint(1, 6))) for _ in range(300)]
+    sets = [(key, draw.randrange(-25, 25), own) for key, own in enumerate(drawn)]
     sets += [(key, draw.choice([0, 0, 3, 10]), {0, 1, *range(200, 220)}) for key in range(300, 450)]
 
     expected = []

@@ -43,7 +43,7 @@ def test_ingest_replaces_only_the_types_that_arrived(spark, tmp_path):
     article = {"id": 1, "title": "first", "image": {"ratio": 1.5}}
     report = run(response(1, [article, {"id": 1}]), response(2, [{"id": 1}], feed="blogs"), response(3, feed="reports"))
     assert report == IngestReport({"article": 1, "blog": 1, "report": 0}, lost_pages=1)
-    origin = {"type": "article", "feed": "articles", "response_id": 1}
+    origin = {"type": "article", "_origin": {"feed": "articles", "response_id": 1}}
     assert landed(landing / "type=article") == [{**dict.fromkeys(ITEM_FIELDS), **article, **origin}]
 
     articles = data_files(landing / "type=article")
@@ -69,7 +69,8 @@ def test_validation_separates_clean_from_quarantined_lines(spark, tmp_path):
 def test_analysis_delivers_the_reports_in_order(spark, dictionaries, tmp_path):
     ingest(small_feed.responses(spark), f"{tmp_path}/landing", f"{tmp_path}/lost")
     (tmp_path / "landing" / "stray.json").write_text("made-up text that is no JSON\n")
-    reports = analyse(f"{tmp_path}/landing", f"{tmp_path}/history", new_star(spark), dictionaries, f"{tmp_path}/rejects")
+    star = new_star(spark)
+    reports = analyse(f"{tmp_path}/landing", f"{tmp_path}/history", star, dictionaries, f"{tmp_path}/rejects")
     assert {name: rows(report.drop("row_no")) for name, report in reports.items()} == {
         "trend_month_of_year": [(None, "", 1), (1, "science", 4), (2, "missions", 2), (2, "science", 1)],
         "trend_calendar_month": [
@@ -97,7 +98,8 @@ def test_refresh_is_repeatable_and_spares_outputs_when_the_feed_is_empty(spark,
 
 
 def test_a_resumed_refresh_runs_only_what_is_unfinished(spark, dictionaries, tmp_path):
-    refresh, articles = Refresh(spark, str(tmp_path), unique_name("news"), dictionaries), first_arrivals(small_feed.items(spark))
+    refresh = Refresh(spark, str(tmp_path), unique_name("news"), dictionaries)
+    articles = first_arrivals(small_feed.items(spark))
     assert refresh.from_articles(articles, "run", stop_after="dim_author") == ["landing", "history", "dim_author"]
     finished = data_files(tmp_path)
     refresh.star.insert("dim_site", frame(spark, "site_id int, news_site string", [(1, "half-written")]))

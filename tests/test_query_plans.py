@@ -58,4 +58,5 @@ def test_a_large_dictionary_is_not_broadcast(spark, plan):
 
 
 def test_fact_totals_need_no_window(spark, folder, plan):
-    assert operators(plan(facts.with_row_counts(spark.read.parquet(f"{folder}/stored_facts.parquet").drop(*facts.MEASURES[1:]))), "Window") == 0
+    stored = spark.read.parquet(f"{folder}/stored_facts.parquet").drop("category_count", "site_count")
+    assert operators(plan(facts.with_row_counts(stored)), "Window") == 0

@@ -76,7 +76,9 @@ def service(n_items):
     return RemoteFeed("https://feed.example/v1/", page_size=4, connections=2, wait_seconds=0, transport=transport)
 
 
-@pytest.mark.parametrize(("n_items", "options", "ids"), [(10, {}, range(10)), (10, {"offset": 1, "limit": 6}, range(1, 7)), (0, {}, [])])
+@pytest.mark.parametrize(
+    ("n_items", "options", "ids"), [(10, {}, range(10)), (10, {"offset": 1, "limit": 6}, range(1, 7)), (0, {}, [])]
+)
 def test_remote_feed_is_fetched_page_by_page(spark, tmp_path, n_items, options, ids):
     responses = service(n_items).extract(spark, "blogs", str(tmp_path), **options)
     feed = Feed.read(responses, "blogs")
@@ -94,8 +96,9 @@ def test_rate_limits_wait_a_minute_and_end(monkeypatch):
 
 
 def test_other_errors_fail_the_extraction(spark, tmp_path):
+    unavailable = RemoteFeed("https://feed.example", transport=lambda url: (503, ""))
     with pytest.raises(Exception, match="answered with status 503"):
-        RemoteFeed("https://feed.example", transport=lambda url: (503, "")).extract(spark, "articles", str(tmp_path), limit=1)
+        unavailable.extract(spark, "articles", str(tmp_path), limit=1)
 
 
 def test_http_errors_are_returned_as_a_status(monkeypatch):

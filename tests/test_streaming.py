@@ -7,7 +7,6 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from newsloom.schemas import TABLES
 from newsloom.streaming.coverage import CompanyMentions, CoverageWaves, SourceActivity, TopicTrend
 from newsloom.streaming.ingest import LandItems, RetryRecovery
 from newsloom.streaming.queries import stream_star_upsert
@@ -49,24 +48,31 @@ def lines(spark, *texts):
 
 
 def record(*names):
-    return json.dumps({"id": 1, "summary": "A star", "news_site": "Alpha", "authors": [{"name": name} for name in names]})
+    authors = [{"name": name} for name in names]
+    return json.dumps({"id": 1, "summary": "A star", "news_site": "Alpha", "authors": authors})
 
 
 def test_items_land_once_and_pages_accept_once(spark, tmp_path):
     first = [response(1, [{"id": 1}, {"title": "no id"}]), response(2, page_offset=4, body="<html>")]
     second = [response(3, [{"id": 2}]), response(4, [{"id": 1}, {}, {"id": 3}], page_offset=4)]
-    landed = run_with_crash(LandItems(spark, str(tmp_path)), *[small_feed.responses(spark, each) for each in (first, second)])
+    batches = [small_feed.responses(spark, each) for each in (first, second)]
+    landed = run_with_crash(LandItems(spark, str(tmp_path)), *batches)
     assert bag(landed.select("id", "response_id")) == bag([(1, 1), (None, 1), (3, 4)])
     assert rows(spark.read.parquet(f"{tmp_path}/quarantine").select("response_id", "body")) == [(2, "<html>")]
 
 
 def test_retries_are_found_in_later_batches(spark, tmp_path):
     def at(response_id, minutes, status_code, page_offset=0):
-        return response(response_id, None, status_code, page_offset=page_offset, fetched_at=START + timedelta(minutes=minutes))
+        moment = START + timedelta(minutes=minutes)
+        return response(response_id, None, status_code, page_offset=page_offset, fetched_at=moment)
 
-    batches = [[at(1, 0, 429), at(2, 0, 200), at(3, 0, 429, 4)], [at(9, 10, 200)], [at(5, 10, 200), at(6, 11, 200, 4), at(7, 11, 429)]]
-    matched = run_with_crash(RetryRecovery(spark, str(tmp_path)), *[frame(spark, TABLES["feed_pages"], each) for each in batches])
-    assert sorted(rows(matched.select("response_id", "retry_id", "wait_ms"))) == [(1, 5, 600_000), (3, None, None), (7, None, None)]
+    batches = [
+        small_feed.responses(spark, [at(1, 0, 429), at(2, 0, 200), at(3, 0, 429, 4)]),
+        small_feed.responses(spark, [at(9, 10, 200)]),
+        small_feed.responses(spark, [at(5, 10, 200), at(6, 11, 200, 4), at(7, 11, 429)]),
+    ]
+    matched = run_with_crash(RetryRecovery(spark, str(tmp_path)), *batches).select("response_id", "retry_id", "wait_ms")
+    assert sorted(rows(matched)) == [(1, 5, 600_000), (3, None, None), (7, None, None)]
 
 
 def test_history_gets_each_line_once(spark, dictionaries, tmp_path):
@@ -77,7 +83,8 @@ def test_history_gets_each_line_once(spark, dictionaries, tmp_path):
 
 
 def test_an_older_revision_never_wins(spark, tmp_path):
-    batches = arrivals(spark, [item(5, None, updated_at="2025-02-01")], [item(9, None, updated_at="junk"), item(1, None)])
+    newest, undated, older = item(5, None, updated_at="2025-02-01"), item(9, None, updated_at="junk"), item(1, None)
+    batches = arrivals(spark, [newest], [undated, older])
     latest = run_with_crash(LatestArticles(spark, str(tmp_path)), *batches)
     times = [START + timedelta(minutes=minutes) for minutes in (1, 9)]
     assert rows(latest.select("ingest_seq", "first_fetched", "last_fetched")) == [(5, *times)]
@@ -92,7 +99,8 @@ def test_keys_stay_and_counts_add_up(spark, dictionaries, tmp_path):
 def test_streamed_star_counts_all_landed_bylines(spark, folder, database):
     facts = records(stream_star_upsert(spark, folder))
     expected = Counter(names for names in rows(stated(database, "landed_bylines").select(NAMES)) if None not in names)
-    assert sorted((tuple(fact[name] for name in NAMES), fact["author_count"]) for fact in facts) == sorted(expected.items())
+    counted = [(tuple(fact[name] for name in NAMES), fact["author_count"]) for fact in facts]
+    assert sorted(counted) == sorted(expected.items())
     for dimension in DIMENSIONS:
         ids, names = zip(*{(fact[dimension.key], fact[dimension.column]) for fact in facts})
         assert len(set(ids)) == len(set(names)) == len(ids) and None not in ids
@@ -101,7 +109,8 @@ def test_streamed_star_counts_all_landed_bylines(spark, folder, database):
 def test_trend_counts_an_id_once_even_if_its_row_is_delivered_again(spark, dictionaries, tmp_path):
     first = [item(2, 1, summary=3), item(1, 1), item(3, None, names=[])]
     batches = arrivals(spark, first, [item(1, 1)], [item(4, None), item(5, 2, names=["Ana", None])])
-    assert rows(run_with_crash(TopicTrend(spark, str(tmp_path), dictionaries.lexicon), *batches)) == [(datetime(2025, 1, 1), "science", 3)]
+    trend = run_with_crash(TopicTrend(spark, str(tmp_path), dictionaries.lexicon), *batches)
+    assert rows(trend) == [(datetime(2025, 1, 1), "science", 3)]
 
 
 def test_late_and_undated_articles_are_diverted(spark, tmp_path):
@@ -114,14 +123,16 @@ def test_late_and_undated_articles_are_diverted(spark, tmp_path):
 
 def test_windows_add_up_over_batches(spark, dictionaries, tmp_path):
     batches = arrivals(spark, [item(1, 1), item(2, 2)], [item(3, 3, fetched_at=START + timedelta(days=6))])
-    assert rows(run_with_crash(CompanyMentions(spark, str(tmp_path), dictionaries.gazetteer), *batches)) == [(START, "NASA", 3)]
+    windows = run_with_crash(CompanyMentions(spark, str(tmp_path), dictionaries.gazetteer), *batches)
+    assert rows(windows) == [(START, "NASA", 3)]
 
 
 def test_a_late_article_joins_two_waves(spark, dictionaries, tmp_path):
     def on(*days):
         return [item(day, day, published_at=f"2025-01-{day:02d}") for day in days]
 
-    waves = run_with_crash(CoverageWaves(spark, str(tmp_path), dictionaries.gazetteer), *arrivals(spark, on(2, 4, 9), on(1, 3)))
+    batches = arrivals(spark, on(2, 4, 9), on(1, 3))
+    waves = run_with_crash(CoverageWaves(spark, str(tmp_path), dictionaries.gazetteer), *batches)
     assert sorted(rows(waves)) == [
         ("NASA", datetime(2025, 1, 1), datetime(2025, 1, 4), 4, 4),
         ("NASA", datetime(2025, 1, 9), datetime(2025, 1, 9), 1, 1),

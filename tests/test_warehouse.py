@@ -20,7 +20,8 @@ from tests.helpers import bag, data_files, frame, rows
 from tests.small_feed import item
 
 MEMBERS = "dimension_no int, member_id bigint, member_name string"
-OLD_MEMBERS = [(0, 7, "Ana"), (0, 5, "Ana"), (0, 9, "Old"), (0, 9, None), (0, None, "Ben"), (1, 1, "Alpha"), (2, 1, "science")]
+OLD_AUTHORS = [(0, 7, "Ana"), (0, 5, "Ana"), (0, 9, "Old"), (0, 9, None), (0, None, "Ben")]
+OLD_MEMBERS = [*OLD_AUTHORS, (1, 1, "Alpha"), (2, 1, "science")]
 OLD_FACTS = [(5, 1, 1, 10, 0, 0), (7, 1, 1, None, 0, 0), (9, 1, 1, 1, 0, 0), (None, 1, 1, 2, 0, 0)]
 
 
@@ -75,7 +76,7 @@ def test_batches_add_only_unseen_articles_and_only_once(spark, dictionaries, tmp
 
 def test_merging_moves_and_removes_rows_but_never_goes_back(spark, dictionaries, tmp_path):
     revised = RevisedHistory(spark, str(tmp_path), dictionaries)
-    originals = [item(1, 1, published_at="2020-01-01"), item(2, None, published_at=None), item(3, 3, published_at="2022-01-01")]
+    originals = [item(1, 1, "Alpha", "2020-01-01"), item(2, None, "Alpha", None), item(3, 3, "Alpha", "2022-01-01")]
     revised.merge(small_feed.items(spark, originals))
     untouched = data_files(tmp_path / "history" / "year=2022")
     revisions = [item(4, 1, names=["Ben"]), item(5, None, names=[]), item(6, 3, updated_at="2001-01-01")]
@@ -93,7 +94,8 @@ def test_reclassifying_changes_only_the_category(spark, curated, dictionaries, t
     history = History(spark, str(tmp_path))
     history.replace(curated)
     others, older = bag(history.read().drop("category")), data_files(tmp_path / "year=2024")
-    grown = dictionaries.lexicon.entries.union(frame(spark, "priority int, category string, term string", [(9, "sun", "solar")]))
+    added = frame(spark, "priority int, category string, term string", [(9, "sun", "solar")])
+    grown = dictionaries.lexicon.entries.union(added)
     assert rows(history.reclassify(TopicLexicon(grown))) == [(7, 2025, "science", "sun", 1)]
     assert rows(history.read().where("category = 'sun'").select("id")) == [(7,)]
     assert bag(history.read().drop("category")) == others and data_files(tmp_path / "year=2024") == older
@@ -101,10 +103,8 @@ def test_reclassifying_changes_only_the_category(spark, curated, dictionaries, t
 
 def test_versions_of_a_dominant_id_are_the_same_in_chunks(spark):
     draw = random.Random(0)
-    arrivals = [
-        item(seq, draw.choice([None, None, 1, 1, 1, seq]), summary=0 if 100 < seq < 300 else draw.choice([0, 0, 11, 12]))
-        for seq in range(400)
-    ]
+    summaries = [0 if 100 < seq < 300 else draw.choice([0, 0, 11, 12]) for seq in range(400)]
+    arrivals = [item(seq, draw.choice([None, None, 1, 1, 1, seq]), summary=text) for seq, text in enumerate(summaries)]
     items = small_feed.items(spark, arrivals + arrivals[:50])
     assert bag(article_versions(items, rows_per_task=20)) == bag(article_versions(items))
 
@@ -166,7 +166,8 @@ def test_appending_keeps_old_files_and_counts_what_it_left_out(old_star, curated
 
 def test_extending_dimensions_twice_adds_nothing(spark, curated):
     extended = dimensions.extend(frame(spark, MEMBERS, OLD_MEMBERS), curated)
-    assert sorted(rows(extended.where("is_new").drop("is_new"))) == [(0, 10, "Ben"), (1, 2, "Beta"), (2, 2, ""), (2, 3, "missions")]
+    added = sorted(rows(extended.where("is_new").drop("is_new")))
+    assert added == [(0, 10, "Ben"), (1, 2, "Beta"), (2, 2, ""), (2, 3, "missions")]
     assert dimensions.new_members(curated, extended).isEmpty()
 
 
