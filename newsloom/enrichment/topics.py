@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 from itertools import groupby
 
@@ -12,6 +13,7 @@ from newsloom.enrichment.phrases import IS_FIRST_ROW, PhraseIndex, token_rows
 from newsloom.functions.expressions import constant_sql, quoted
 from newsloom.functions.text import TOKEN, WORD, WORD_CHARACTER, lower_matches_sql, lower_tokens
 from newsloom.operators.joins import LookupTable
+from newsloom.workspace import write_and_read
 
 INLINE_LIMIT = 1_000
 MAX_CATEGORIES = 10_000
@@ -66,6 +68,11 @@ class TopicLexicon:
             raise ValueError(f"A topic lexicon can have at most {MAX_CATEGORIES} categories.")
         self._names = constant_sql(self.categories, "array<string>")
 
+    def before(self, day: date) -> TopicLexicon:
+        """The lexicon without the terms ``added_on`` that day or later. All categories keep their priority."""
+        term = F.when(F.col("added_on") < day, F.col("term")).otherwise("")
+        return TopicLexicon(self.entries.withColumn("term", term))
+
     def scores(self, texts: DataFrame) -> DataFrame:
         """One row per text and ``category`` with its ``score``, zeros included."""
         scored, scores = self._with_scores(texts)
@@ -138,7 +145,8 @@ class TopicLexicon:
         digest = "sha2(summary, 256) AS _digest"
         topics = self.entries.selectExpr("lower(term) AS needle", f"array_position({self._names}, category) AS _topic")
         hits = self.hosts(texts.select("summary").distinct().selectExpr(digest, "summary")).join(topics, "needle")
-        per_text = hits.groupBy("_digest").agg(F.collect_list("_topic").alias("_topics"))
+        # Stored, so that adaptive execution can split the join for a summary with very many copies.
+        per_text = write_and_read(hits.groupBy("_digest").agg(F.collect_list("_topic").alias("_topics")))
         joined = texts.selectExpr("*", digest).join(per_text, "_digest", "left")
         return joined.drop("_digest"), self._histogram("_topics")
 

@@ -71,7 +71,7 @@ def analyse(
     """
     history = History(star.spark, history_folder)
     build_history(landing_folder, history, enricher, rejects_folder)
-    history.read().createOrReplaceTempView(view)
-    rows = star.spark.table(view)
+    rows = history.read()
+    rows.createOrReplaceTempView(view)
     star.refresh(rows)
     return reports(rows, star)

@@ -85,6 +85,11 @@ def read_records(spark: SparkSession, folder: str, fields: str = RECORD) -> Data
     return records(decode_lines(read_lines(spark, folder), fields))
 
 
+def infer_fields(spark: SparkSession, folder: str) -> str:
+    """All fields that the records of a landing folder have, for ``read_records``. This takes a full scan."""
+    return spark.read.json(folder, mode="DROPMALFORMED", lineSep="\n", recursiveFileLookup=True).schema.toDDL()
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the ``id`` and the ``status`` that each line has when looked at alone."""
     record = F.col("record")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
-from newsloom.enrichment.curate import Dictionaries, curate
-from newsloom.enrichment.topics import TopicLexicon
+from newsloom.enrichment.curate import curate
 from newsloom.functions.times import instant
 from newsloom.sources.articles import with_publication_year
 from newsloom.warehouse import dimensions, facts, versions
@@ -159,13 +159,10 @@ def article_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.article_versions(Dataset(spark, folder).items)
 
 
-def history_reclassify(spark: SparkSession, folder: str, lexicon_date: str = "2025-01-01") -> DataFrame:
+def history_reclassify(spark: SparkSession, folder: str, lexicon_date: date = date(2025, 1, 1)) -> DataFrame:
     """Store the history under the lexicon as it was before a date, backfill it, and list the articles that moved."""
     data = Dataset(spark, folder)
-    # A blank term never scores, but keeps its category competing with the usual priority.
-    known_then = F.when(F.col("added_on") < F.lit(lexicon_date).cast("date"), F.col("term")).otherwise("")
-    old_lexicon = TopicLexicon(data.table("topic_lexicon").withColumn("term", known_then))
-    current = data.dictionaries
     history = History(spark, new_workspace(spark, "history"))
-    history.replace(curate(data.articles, Dictionaries(old_lexicon, current.gazetteer, current.word_tags)))
-    return history.reclassify(current.lexicon)
+    earlier = replace(data.dictionaries, lexicon=data.lexicon.before(lexicon_date))
+    history.replace(curate(data.articles, earlier))
+    return history.reclassify(data.lexicon)

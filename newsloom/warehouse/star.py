@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 from newsloom.functions.expressions import casts, quoted
 from newsloom.warehouse import dimensions, facts
 from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES, Dimension
-from newsloom.workspace import checkpoint, exists, new_workspace, run_together, save, touch, unique_name, write_and_read
+from newsloom.workspace import (
+    checkpoint,
+    exists,
+    make_folder,
+    new_workspace,
+    run_together,
+    save,
+    touch,
+    unique_name,
+    write_and_read,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +49,7 @@ class Star:
         self.database = database
 
         def place(subfolder: str) -> str:
-            return f"LOCATION {quoted(f'{location}/{subfolder}')}" if location else ""
+            return self._location_clause(f"{location}/{subfolder}") if location else ""
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place('')}")
         tables = {each.table: [f"{each.key} {key_type}", f"{each.column} string"] for each in DIMENSIONS}
@@ -122,10 +132,14 @@ class Star:
             if not exists(self.spark, f"{target}/{_MERGED_MARKER}"):
                 self._write_merged(curated, target, f"{folder}/{load_id}/null_keys")
                 touch(self.spark, f"{target}/{_MERGED_MARKER}")
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(target)}")
+            self.spark.sql(f"ALTER TABLE {table} SET {self._location_clause(target)}")
             self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({quoted(merged_flag)} = 'true')")
         return self.spark.read.schema(f"{self.table(FACT_TABLE).schema.toDDL()}, change string").parquet(target)
 
+    def _location_clause(self, folder: str) -> str:
+        # The catalog would take a relative path to lie inside its own warehouse folder.
+        return f"LOCATION {quoted(make_folder(self.spark, folder))}"
+
     def _write_merged(self, curated: DataFrame, target: str, rejects_folder: str) -> None:
         cells = write_and_read(facts.count_cells(curated))
         self.replace_dimensions(checkpoint(dimensions.extend(self.members(), cells)))

@@ -106,6 +106,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full URI."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    return files.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     files, location = _locate(spark, path)

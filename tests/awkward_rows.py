@@ -113,6 +113,20 @@ def _lines():
     return [{"line_id": number - 100, "file_name": "edge.json", "line": line} for number, line in enumerate(lines)]
 
 
+def _samples():
+    def span(start_pos, n_tokens, label):
+        return {"start_pos": start_pos, "n_tokens": n_tokens, "label": label}
+
+    spans = [span(0, 2, "LOC"), span(0, 2, "LOC"), span(0, 1, "EVENT"), span(50, 2, "GPE"), span(None, 1, "GPE"), None]
+    samples = [
+        {"summary": "Qux Bay", "category": "deep sky", "tags": ["PROPN"], "spans": spans},
+        {"summary": " ", "category": "deep sky", "tags": [], "spans": []},
+        {"summary": "\U0001f680", "tags": [None]},
+        {"category": "only on an empty sample", "tags": [], "spans": spans[2:]},
+    ]
+    return [{"sample_id": -1 - number, "holdout": number < 4, **sample} for number, sample in enumerate(samples * 2)]
+
+
 def _extra_rows():
     names = [
         ("Qux Bay", "LOC"),
@@ -130,6 +144,7 @@ def _extra_rows():
         "feed_articles": _articles(),
         "feed_pages": _pages(),
         "landing_lines": _lines(),
+        "annotated_summaries": _samples(),
         "gazetteer": [{"term": term, "label": label} for term, label in names * 2],
         "topic_lexicon": [
             {"priority": 20, "category": category, "term": term, "added_on": _FETCHED.date()}

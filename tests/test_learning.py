@@ -1,6 +1,7 @@
 """The learned models, judged on summaries that they were not trained on."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -9,8 +10,11 @@ import pytest
 
 from newsloom.learning import forecast, queries
 from newsloom.learning.classifier import TopicClassifier
+from newsloom.learning.discovery import TopicMixture
+from newsloom.learning.embeddings import similar_words
 from newsloom.learning.taggers import EntityTagger, KeywordTagger
 from newsloom.schemas import ENTITY_COLUMNS, TABLES
+from tests import small_feed
 from tests.helpers import TOKEN, frame, records, rows, stated
 
 
@@ -62,6 +66,23 @@ def test_classifier_predicts_held_out_topics(spark, folder, samples, summaries):
     assert share(result["sample", sample["sample_id"]]["category"] == sample["category"] for sample in judged) >= 0.7
 
 
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    def predictions(held_out_category):
+        folder = f"{tmp_path}/{held_out_category}"
+        labelled = [("a young star", "sky"), ("launch the rocket", "flight"), ("", "unused"), ("star", None)]
+        training = [(number, False, text, category, None, None) for number, (text, category) in enumerate(labelled)]
+        held_out = [(9, True, "Star!", held_out_category, None, None)]
+        samples = frame(spark, TABLES["annotated_summaries"], training + held_out)
+        samples.write.parquet(f"{folder}/annotated_summaries.parquet")
+        small_feed.items(spark).write.parquet(f"{folder}/feed_articles.parquet")
+        return by_item(queries.learn_topic_classifier(spark, folder))
+
+    first = predictions("flight")
+    assert first == predictions("novel")
+    expected = {("sample", 9): "sky", ("article", 3): "flight", ("article", 8): ""}
+    assert {item: first[item]["category"] for item in expected} == expected
+
+
 def test_classifier_needs_examples(spark):
     with pytest.raises(ValueError, match="no labelled summaries"):
         TopicClassifier.train(frame(spark, "summary string, category string", [("", "a"), ("text", None)]))
@@ -90,7 +111,7 @@ def test_entity_tagger_finds_names_it_has_never_seen(spark, folder, samples, sum
             (sample["sample_id"], *span.values()): " ".join(sample["tokens"][span["start_pos"] :][: span["n_tokens"]])
             for sample in samples
             for span in sample["spans"] or []
-            if sample["holdout"] == holdout and span["label"] in ENTITY_COLUMNS
+            if sample["holdout"] == holdout and span and span["label"] in ENTITY_COLUMNS
         }
 
     judged = {("sample", sample["sample_id"]) for sample in samples if sample["spans"] is not None}
@@ -165,6 +186,26 @@ def test_discovered_topics_resemble_the_editors(spark, folder, samples, summarie
     assert sum(max(counts.values()) for counts in labels.values()) / sum(map(Counter.total, labels.values())) >= 0.45
 
 
+def test_separate_vocabularies_become_separate_topics(spark):
+    draw, vocabularies = random.Random(0), [list("abcdef"), list("uvwxyz")]
+    pairs = [(text, word) for text in range(60) for word in draw.sample(vocabularies[text % 2], 4)]
+    model = TopicMixture.fit(frame(spark, "text int, word string", pairs), "text", n_topics=2, steps=4)
+    assert sorted(sorted(words.split(", ")) for words in model.describe(size=6)) == vocabularies
+    unseen = frame(spark, "text int, word string", [(1, "a"), (1, "new"), (2, "z"), (3, "new")])
+    topics = dict(rows(model.assign(unseen, "text").select("text", "topic_no")))
+    assert {topics[1], topics[2]} == {0, 1} and topics[3] == 0
+
+
+def test_similar_words_skip_the_term_itself_and_unknown_terms(spark):
+    compass = {"north": [0, 1], "northeast": [1, 1], "east": [1, 0], "southwest": [-2, -2]}
+    vectors = frame(spark, "word string, vector array<float>", list(compass.items()))
+    lexicon = frame(spark, "category string, term string", [("a", "North-East"), ("a", "up"), ("a", "")] * 2)
+    assert rows(similar_words(lexicon, vectors).drop("category", "term")) == [
+        (1, "northeast", pytest.approx(1)),
+        (2, "southwest", pytest.approx(-1)),
+    ]
+
+
 def test_forecast_follows_trend_and_ignores_the_future(spark):
     def articles(category, volumes):
         months = [f"{2021 + step // 12}-{step % 12 + 1:02d}-15" for step in range(len(volumes))]

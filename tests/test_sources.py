@@ -8,6 +8,7 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 
 from newsloom.sources.feed import Feed, read_slice
+from newsloom.sources.landing import infer_fields, read_records
 from newsloom.sources.profile import schema_profile
 from newsloom.sources.remote import FeedError, RemoteFeed, http_get
 from tests import small_feed
@@ -47,6 +48,13 @@ def test_pages_without_a_usable_response_are_reported(spark, tmp_path):
     assert sorted(rows(lost)) == [(4, "unreadable", 0), (8, "rate_limited", 60), (12, "failed", 0)]
 
 
+def test_further_fields_are_read_with_an_inferred_schema(spark, tmp_path):
+    # Made-up lines; the last is cut off on purpose.
+    (tmp_path / "items.json").write_text('{"id":1,"featured":true}\n{"id":2,"featured":0,"it\'s":[3]}\n{"id":')
+    landed = read_records(spark, str(tmp_path), infer_fields(spark, str(tmp_path)))
+    assert rows(landed.select("id", "featured", "it's")) == [(1, "true", None), (2, "0", [3])]
+
+
 def test_schema_profile_walks_any_depth_and_decodes_keys(spark):
     # Made-up lines, two of them deliberately malformed.
     lines = ['{"\\u00e9":[[1,2.5],{"":null}]}', '{"é":true}', '{"x":NaN}', "[1]"]

@@ -1,5 +1,6 @@
 """What the history and the star store, and that repeating a load changes nothing."""
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 
@@ -14,7 +15,7 @@ from newsloom.warehouse.history import GrowingHistory, History, RevisedHistory
 from newsloom.warehouse.keyed_table import DELETED, KeyedTable
 from newsloom.warehouse.star import FACT_TABLE, Star, new_star
 from newsloom.warehouse.versions import article_versions
-from newsloom.workspace import checkpoint
+from newsloom.workspace import checkpoint, unique_name
 from tests import small_feed
 from tests.helpers import bag, data_files, frame, rows
 from tests.small_feed import item
@@ -144,6 +145,11 @@ def test_star_refresh_is_repeatable_and_sound(spark, curated):
     )
 
 
+def test_a_star_is_found_again_at_its_location(spark, tmp_path):
+    Star(spark, unique_name("news"), os.path.relpath(tmp_path)).replace_dimensions(frame(spark, MEMBERS, OLD_MEMBERS))
+    assert bag(Star(spark, unique_name("news"), str(tmp_path)).members()) == bag(OLD_MEMBERS)
+
+
 def test_database_names_are_checked(spark):
     with pytest.raises(ValueError, match="Not a database name"):
         Star(spark, "news; SELECT 1")
