@@ -38,17 +38,20 @@ def most_influential(rows: DataFrame, dimension: DataFrame | None = None) -> Dat
 def yearly_ranks(articles: DataFrame) -> DataFrame:
     """Per year and site: articles, share, active days, rank, and the places gained since the year before."""
     days = dated(articles).where(F.col("news_site").isNotNull()).withColumn("day", utc_date("published_ts"))
-    counts = days.groupBy(F.year("day").alias("year"), "news_site").agg(
+    per_site = days.groupBy(F.year("day").alias("year"), "news_site").agg(
         F.count("*").alias("n_articles"), F.count_distinct("day").cast("int").alias("active_days")
     )
-    in_year = Window.partitionBy("year")
-    ranked = counts.select(
+    counts = checkpoint(per_site)
+    # Sites of equal output share a rank, so only a year's few distinct outputs are put in order.
+    tiers = counts.groupBy("year", "n_articles").agg(F.count("*").alias("n_sites"))
+    places = tiers.selectExpr(
         "year",
-        "news_site",
         "n_articles",
-        (F.col("n_articles") / F.sum("n_articles").over(in_year)).alias("share"),
-        "active_days",
-        F.rank().over(in_year.orderBy(F.desc("n_articles"))).alias("year_rank"),
+        "n_articles / sum(n_articles * n_sites) OVER (PARTITION BY year) AS share",
+        "int(sum(n_sites) OVER (PARTITION BY year ORDER BY n_articles DESC) - n_sites + 1) AS year_rank",
+    )
+    ranked = counts.join(places, ["year", "n_articles"]).select(
+        "year", "news_site", "n_articles", "share", "active_days", "year_rank"
     )
     year_before = Window.partitionBy("news_site").orderBy("year").rangeBetween(-1, -1)
     return ranked.withColumn("rank_gain", F.max("year_rank").over(year_before) - F.col("year_rank"))

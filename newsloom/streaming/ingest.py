@@ -38,9 +38,10 @@ class LandItems(StreamJob):
         usable = F.col("envelope").isNotNull()
         served = decode_responses(spread(batch).where(F.col("status_code") == STATUS_OK), fields=None)
         with cached(served.withColumn("body", F.when(~usable, F.col("body")))) as decoded:
-            feed = Feed.from_decoded(decoded.where(usable).join(self._pages.read(batch_id), PAGE_KEY, "left_anti"))
+            pages = Feed.from_decoded(decoded.where(usable)).pages
+            feed = Feed(pages.join(self._pages.read(batch_id), PAGE_KEY, "left_anti"))
             entries = landing.with_ids(feed.entries())
-            repeats = self._ids.lookup(entries.select("feed", "id"), batch_id)
+            repeats = self._ids.lookup(entries.select("feed", "id").distinct(), batch_id)
             with cached(first_of_unseen(entries, repeats, "response_id, feed_pos")) as new:
                 new.count()
                 lines, unusable = landing.landing_lines(new), decoded.where(~usable).drop("envelope")
