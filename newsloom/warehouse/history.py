@@ -125,8 +125,10 @@ class GrowingHistory:
         The ids are recorded last, so an interrupted batch is redone into its own folders, and a
         finished one is skipped. Articles without authors are remembered although they add no row.
         """
-        if (last := self._seen.last_load()) is not None and batch_no <= last:
+        if self._seen.has_load(batch_no):
             return
+        if batch_no < (last := self._seen.last_load() or 0):
+            raise ValueError(f"Batch {batch_no} cannot be loaded after batch {last}.")
         new = first_of_unseen(items, self._seen.read(), "ingest_seq")
         self.history.replace_partitions(curate(new, self._enricher).withColumn("batch_no", F.lit(batch_no)))
         self._seen.upsert(new.select("id"), batch_no)
@@ -150,6 +152,7 @@ class RevisedHistory:
         """Upsert the revisions among ``items`` that are newer than the stored ones, and return the merge's number.
 
         Only those revisions are enriched, and only the years they enter or leave are rewritten.
+        After a failure, merge the same items again before any others.
         """
         merge_no = (self._revisions.last_load() or 0) + 1
         winners = write_and_read(self._newer_than_stored(items).withColumn("merge_no", F.lit(merge_no)))

@@ -42,6 +42,10 @@ class KeyedTable:
         """The number of the latest finished load."""
         return next((number for number, _ in self._newest_first()), None)
 
+    def has_load(self, load: int) -> bool:
+        """Whether this load has finished."""
+        return any(number == load for number, _ in self._newest_first())
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the load ``before`` starts from."""
         return self._latest(self._scan(before))

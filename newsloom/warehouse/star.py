@@ -14,6 +14,7 @@ from newsloom.functions.expressions import casts, quoted
 from newsloom.warehouse import dimensions, facts
 from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES, Dimension
 from newsloom.workspace import (
+    check_replaceable,
     checkpoint,
     exists,
     make_folder,
@@ -47,15 +48,15 @@ class Star:
             raise ValueError(f"Not a database name: {database!r}")
         self.spark = spark
         self.database = database
-
-        def place(subfolder: str) -> str:
-            return self._location_clause(f"{location}/{subfolder}") if location else ""
-
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place('')}")
+        place = self._location_clause(location) if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
         tables = {each.table: [f"{each.key} {key_type}", f"{each.column} string"] for each in DIMENSIONS}
         tables[FACT_TABLE] = [f"{key} {key_type}" for key in KEYS] + [f"{name} bigint" for name in facts.MEASURES]
         for name, columns in tables.items():
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({','.join(columns)}) USING parquet {place(name)}")
+            if location:
+                check_replaceable(spark, f"{location}/{name}")
+                place = self._location_clause(f"{location}/{name}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(columns)}) USING parquet {place}")
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables."""
@@ -153,7 +154,7 @@ class Star:
         )
 
     def adopt(self, old_members: DataFrame, old_facts: DataFrame, curated: DataFrame, folder: str) -> DataFrame:
-        """Renumber an older star's dimensions into this one, and return its facts on the new keys.
+        """Fill this star from another under renumbered keys, and return the facts with their ``n_old_rows``.
 
         The new dimensions hold the old names and those of ``curated``. The map from old to new keys
         goes to ``<folder>/key_map``, and fact rows with a null, unknown or ambiguous key to
@@ -169,10 +170,11 @@ class Star:
         mapped = facts.with_new_keys(old_facts, key_map)
         unclear = F.col("new_keys").isNull()
         save(mapped.where(unclear).drop("new_keys"), f"{folder}/quarantine")
-        moved = mapped.where(~unclear).select("new_keys.*", "author_count").groupBy(*KEYS)
-        return moved.agg(
-            F.count("*").alias("n_old_rows"), F.coalesce(F.sum("author_count"), F.lit(0)).alias("author_count")
-        )
+        per_keys = mapped.where(~unclear).select("new_keys.*", "author_count").groupBy(*KEYS)
+        sums = [F.expr("count(*) AS n_old_rows"), F.expr("coalesce(sum(author_count), 0) AS author_count")]
+        moved = checkpoint(per_keys.agg(*sums))
+        self.insert(FACT_TABLE, facts.with_row_counts(moved), overwrite=True)
+        return moved
 
 
 def new_star(spark: SparkSession, key_type: str = "int") -> Star:

@@ -1,6 +1,6 @@
-"""Intermediate results and bookkeeping files in storage that every executor can reach.
+"""Outputs, intermediate results and marker files, in storage that every executor can reach.
 
-Everything lives under ``spark.checkpoint.dir``, so a job outlives the loss of any executor.
+Intermediate results lie under ``spark.checkpoint.dir``, so a job outlives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -50,13 +50,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but the output of an earlier job."""
+    if len(_statuses(spark, f"{folder}/*")) > len(_statuses(spark, f"{folder}/{_SPARK_OUTPUT}")):
+        raise FileExistsError(f"{folder} holds files that are not the output of a job, so it is not replaced.")
+
+
 def save(
     frame: DataFrame, folder: str, format: str = "parquet", partition_by: Sequence[str] = (), **options: str | bool
 ) -> None:
-    """Write ``frame`` in place of an earlier output. A folder that holds anything else is refused."""
-    spark = frame.sparkSession
-    if len(_statuses(spark, f"{folder}/*")) > len(_statuses(spark, f"{folder}/{_SPARK_OUTPUT}")):
-        raise FileExistsError(f"{folder} holds files that are not the output of a job, so it is not replaced.")
+    """Write ``frame`` to a new folder, or in place of an earlier output."""
+    check_replaceable(frame.sparkSession, folder)
     frame.write.save(folder, format, "overwrite", list(partition_by) or None, **options)
 
 
@@ -69,7 +73,8 @@ def write_and_read(frame: DataFrame, folder: str | None = None) -> DataFrame:
     if folder:
         save(frame, folder)
     else:
-        frame.write.parquet(folder := new_workspace(spark, "table"))
+        folder = new_workspace(spark, "table")
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -1,8 +1,11 @@
 """The command line, from stored responses to reports."""
 
+import json
+
 import pytest
 
 from newsloom.cli import main
+from newsloom.sources.remote import RemoteFeed
 from newsloom.workspace import unique_name
 from tests import small_feed
 
@@ -18,6 +21,19 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
+def test_extraction_runs_are_kept_apart_and_landed_together(run, monkeypatch, tmp_path):
+    class MadeUpFeed(RemoteFeed):
+        def request(self, kind, offset, limit):
+            return [(0, 200, json.dumps({"count": 5, "results": [{"id": id} for id in range(5)[offset:][:limit]]}))]
+
+    monkeypatch.setattr("newsloom.cli.RemoteFeed", MadeUpFeed)
+    extract = f"extract --url https://feed.example --responses {tmp_path}/responses --kinds blogs --page-size 2"
+    assert run(f"{extract} --run-id 1 --limit 2").startswith("1 responses")
+    assert run(f"{extract} --run-id 2 --offset 1").startswith("2 responses")
+    folders = f"--responses {tmp_path}/responses --landing {tmp_path}/landing --lost-pages {tmp_path}/lost"
+    assert "{'blog': 5}" in run(f"ingest {folders} --kinds blogs")
+
+
 def test_responses_become_a_landing_and_reports(spark, run, tmp_path):
     _, gazetteer, tags = small_feed.tables(spark)
     for name, table in {"responses": small_feed.responses(spark), "gazetteer": gazetteer, "tags": tags}.items():

@@ -69,6 +69,8 @@ def test_batches_add_only_unseen_articles_and_only_once(spark, dictionaries, tmp
     first_files = data_files(tmp_path)
     second = small_feed.items(spark, [item(1, 1), item(8, None), item(9, 2), item(10, 3), item(11, 3, names=["Cy"])])
     growing.load(second, 2)
+    with pytest.raises(ValueError, match="after batch 2"):
+        growing.load(second, 0)
     growing.load(second, 2)
     stored = growing.history.read().select("id", "author_name", "batch_no")
     assert bag(stored) == bag([(1, "Ana", 1), (None, "Ana", 1), (3, "Ana", 2)])
@@ -189,6 +191,7 @@ def test_a_load_is_merged_once(spark, old_star, dictionaries, tmp_path):
 def test_rekeying_quarantines_unclear_keys(spark, curated, tmp_path):
     star, old = new_star(spark), (frame(spark, MEMBERS, OLD_MEMBERS), frame(spark, TABLES["stored_facts"], OLD_FACTS))
     assert rows(star.adopt(*old, curated, str(tmp_path))) == [(2, 2, 3, 2, 10)]
+    assert rows(star.named_facts()) == [(2, 2, 3, "Ana", "Alpha", "science", 10, 1, 1)]
     assert sorted(rows(star.table("dim_author"))) == [(1, None), (2, "Ana"), (3, "Ben"), (4, "Old")]
     assert sorted(rows(spark.read.parquet(f"{tmp_path}/key_map"))) == [(0, 5, 2), (0, 7, 2), (1, 1, 2), (2, 1, 3)]
     assert bag(spark.read.parquet(f"{tmp_path}/quarantine")) == bag(OLD_FACTS[2:])
