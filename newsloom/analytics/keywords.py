@@ -18,7 +18,7 @@ from newsloom.workspace import cached, write_and_read
 
 def most_telling(articles: DataFrame, word_tags: WordTags, size: int = 5) -> DataFrame:
     """Each article's keywords of highest TF-IDF ``score``."""
-    counts = word_tags.counts(articles.select("id", "summary"))
+    counts = write_and_read(word_tags.counts(articles.select("id", "summary")))
     holders = word_tags.table.join_side(counts.groupBy("word").agg(F.count("*").alias("df")))
     score = F.col("tf") * (1 + F.ln((articles.count() + 1) / (F.col("df") + 1)))
     top = top_per_group(counts.join(holders, "word").withColumn("score", score), ["id"], "score DESC, word", size)

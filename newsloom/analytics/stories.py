@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.functions.times import floor_div, micros
 from newsloom.operators.graph import connected_components
-from newsloom.operators.neighbours import CROWD_SIZE, recent_neighbours
+from newsloom.operators.neighbours import recent_neighbours
 from newsloom.operators.partitioning import fan_out
 from newsloom.sources.articles import dated
 from newsloom.workspace import write_and_read
@@ -25,13 +25,12 @@ def related_articles(
     gazetteer: Gazetteer,
     look_back: timedelta = timedelta(hours=72),
     size: int = 3,
-    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Each article's most similar recent predecessors, by the companies, people and places they share."""
     per_article = gazetteer.entities(_timed_texts(articles)).groupBy("id", F.col("ingest_seq").alias("key"), "clock")
     sets = per_article.agg(F.collect_list(F.xxhash64("term", "label")).alias("members"))
     sets = write_and_read(sets.where(F.size("members") > 1))
-    best = recent_neighbours(sets, look_back, size, crowd_size)
+    best = recent_neighbours(sets, look_back, size)
     ids = sets.select("key", "id")
     linked = best.join(ids, "key").join(ids.toDF("neighbour", "related_id"), "neighbour")
     return linked.select("id", "rank_no", "related_id", "n_shared", "jaccard")

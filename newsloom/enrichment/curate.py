@@ -8,7 +8,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.gazetteer import Gazetteer
+from newsloom.enrichment.gazetteer import Gazetteer, mark_entities
+from newsloom.enrichment.phrases import with_findings
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.text import LIST_SEPARATOR, fill_blank
@@ -46,7 +47,12 @@ class Dictionaries:
 
     def annotate(self, records: DataFrame, key: str = "id") -> DataFrame:
         """Add the entity lists, ``key_words`` and ``category`` to records that ``key`` identifies."""
-        matched = self.word_tags.with_keywords(self.gazetteer.with_entities(records, key), key)
+
+        def find(tokens: DataFrame) -> DataFrame:
+            looked_up = self.word_tags.mark_keywords(self.gazetteer.index.match(tokens, "left"))
+            return mark_entities(looked_up, key, also_keep="keywords IS NOT NULL")
+
+        matched = with_findings(records, key, find, "entities", "keywords")
         listed = matched.withColumns({**entity_lists(), "key_words": keyword_list()}).drop("entities", "keywords")
         return self.lexicon.classify(listed).drop("score", "decided_by")
 

@@ -19,6 +19,12 @@ def _is_outermost(key: str) -> str:
     return f"{end_then_length} = max({end_then_length}) OVER (PARTITION BY {key} ORDER BY pos)"
 
 
+def mark_entities(matches: DataFrame, key: str, also_keep: str = "false") -> DataFrame:
+    """Set ``entities`` on the outermost matches. Of the tokens without a match, first ones and ``also_keep`` stay."""
+    wanted = matches.where(f"term IS NOT NULL OR {IS_FIRST_ROW} OR {also_keep}")
+    return wanted.withColumn("entities", F.expr(f"if({_is_outermost(key)}, struct(term, label), NULL)"))
+
+
 class Gazetteer:
     """Known names, as rows of (``term``, ``label``).
 
@@ -46,9 +52,4 @@ class Gazetteer:
 
     def with_entities(self, texts: DataFrame, key: str = "id") -> DataFrame:
         """Add ``entities``: the sorted array of the distinct (``term``, ``label``) in each ``summary``."""
-
-        def find(rows: DataFrame) -> DataFrame:
-            matches = self.index.match(rows, "left").where(f"term IS NOT NULL OR {IS_FIRST_ROW}")
-            return matches.withColumn("finding", F.expr(f"if({_is_outermost(key)}, struct(term, label), NULL)"))
-
-        return with_findings(texts, key, "entities", find)
+        return with_findings(texts, key, lambda rows: mark_entities(self.index.match(rows, "left"), key), "entities")

@@ -123,15 +123,15 @@ class DictionaryModel:
 
 def dictionary_model(
     lexicon: DataFrame, gazetteer: DataFrame, word_tags: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> Callable[[], DictionaryModel] | None:
-    """A loader of the ``DictionaryModel`` for three tables, or None if one is too large to broadcast."""
+) -> Callable[[], DictionaryModel]:
+    """A loader of the ``DictionaryModel`` for three tables, each of which must be small enough to broadcast."""
     tables = [
         lexicon.select("priority", "category", "term"),
         gazetteer.select("term", "label"),
         word_tags.where(F.col("tag").isin(*KEYWORD_TAGS)).select("word"),
     ]
     if not all(LookupTable(table, broadcast_limit).is_small for table in tables):
-        return None
+        raise ValueError("A dictionary is too large to be held by every worker. Join it with Dictionaries instead.")
     rows = [list(map(tuple, table.dropna().collect())) for table in tables]
     shared = lexicon.sparkSession.sparkContext.broadcast(rows)
     return lambda: DictionaryModel(*shared.value)

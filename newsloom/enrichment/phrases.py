@@ -25,8 +25,8 @@ def token_rows(texts: DataFrame, split: Splitter = tokens) -> DataFrame:
     return tokenised.selectExpr("*", "posexplode_outer(tokens) AS (pos, token)")
 
 
-def with_findings(texts: DataFrame, key: str, name: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the array ``name``: the sorted, distinct values that ``find`` gives a text's ``token_rows`` as ``finding``.
+def with_findings(texts: DataFrame, key: str, find: Callable[[DataFrame], DataFrame], *names: str) -> DataFrame:
+    """For each of ``names``, add the sorted array of the distinct values that ``find`` gives a text's ``token_rows``.
 
     ``key`` identifies a text, and ``find`` must keep each text's first row. The text's columns ride
     on that row, so nothing is joined back, and texts already partitioned by ``key`` are not shuffled.
@@ -34,8 +34,8 @@ def with_findings(texts: DataFrame, key: str, name: str, find: Callable[[DataFra
     others = ", ".join(f"`{column}`" for column in texts.columns if column != key)
     rows = token_rows(texts.repartition(key).selectExpr(key, "summary", f"struct({others}) AS _text"))
     found = find(rows.withColumn("_text", F.expr(f"if({IS_FIRST_ROW}, _text, NULL)")))
-    folded = found.groupBy(key).agg(F.expr("first(_text, true) AS _text"), F.expr("collect_set(finding) AS _findings"))
-    return folded.selectExpr(key, "_text.*", f"sort_array(_findings) AS {name}")
+    lists = [F.expr(f"sort_array(collect_set({name})) AS {name}") for name in names]
+    return found.groupBy(key).agg(F.expr("first(_text, true) AS _text"), *lists).selectExpr(key, "_text.*", *names)
 
 
 class PhraseIndex:

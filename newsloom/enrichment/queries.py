@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
 from newsloom.enrichment.curate import curate, entity_lists, keyword_list, preview
-from newsloom.enrichment.models import ModelEnricher, dictionary_model
+from newsloom.enrichment.models import TextModel, apply_model, dictionary_model
 from newsloom.functions.text import tokens
 from newsloom.schemas import ANNOTATION_COLUMNS
 
@@ -57,15 +59,11 @@ def topic_classify_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return data.lexicon.classify_by_phrases(by_substring).select("id", "category", "score", differs.alias("differs"))
 
 
-def batch_annotate(spark: SparkSession, folder: str) -> DataFrame:
-    """The five annotations of each article from a Python model, here one made of the dictionaries.
-
-    Dictionaries too large to be held in every Python worker are joined instead, with the same result.
-    """
+def batch_annotate(spark: SparkSession, folder: str, load_model: Callable[[], TextModel] | None = None) -> DataFrame:
+    """The five annotations of each article from a Python model, by default one made of the dictionaries."""
     data = Dataset(spark, folder)
-    load_model = dictionary_model(data.table("topic_lexicon"), data.table("gazetteer"), data.table("word_tags"))
-    enricher = ModelEnricher(load_model) if load_model else data.dictionaries
-    return enricher.annotate(data.summaries, "id").select("id", *ANNOTATION_COLUMNS)
+    load_model = load_model or dictionary_model(*map(data.table, ["topic_lexicon", "gazetteer", "word_tags"]))
+    return apply_model(data.summaries, load_model).select("id", *ANNOTATION_COLUMNS)
 
 
 def curated_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,67 +1,22 @@
-"""The topic lexicon that is used when none is supplied."""
+"""The topic lexicon that is used when none is supplied.
+
+``space_topics.csv`` lists the terms of eleven topics of space news. The lowest priority wins ties.
+"""
 
 from __future__ import annotations
 
+import csv
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import constant
 
-# The terms of eleven topics of space news. Earlier topics win ties.
-SPACE_TOPICS = {
-    "science": (
-        "NASA, astronomy, telescope, research, space exploration, planets, galaxy, physicists, theory, study, "
-        "astrophysicist, space laboratory"
-    ),
-    "missions": (
-        "launch, rocket, mission, crew, space station, rovers, moon, mars, jupiter, satellites, orbiter, "
-        "lunar exploration, space travel"
-    ),
-    "technology": (
-        "technology, innovation, reusable rockets, artificial intelligence, automation, sensors, navigation, "
-        "space systems, advanced materials"
-    ),
-    "politics": (
-        "government, regulation, space policy, funding, legislation, congress, alliances, "
-        "international agreements, space competition, space industry, corporations"
-    ),
-    "commercial": (
-        "company, SpaceX, Blue Origin, private, commercial launches, private industry, private rocket, investors, "
-        "business development, space market"
-    ),
-    "security": (
-        "defense, military satellites, national security, cybersecurity, military technology, space warfare, "
-        "orbital surveillance, space systems, weapon systems"
-    ),
-    "astronomy": (
-        "star, galaxy, telescope, observation, exoplanets, stellar clusters, black holes, nebula, radio telescope, "
-        "spectroscopy, search for life"
-    ),
-    "climate and environment": (
-        "climate change, space weather, weather satellites, earth observation, thermal waters, global temperature, "
-        "solar cycle, space climate, solar energy"
-    ),
-    "mars exploration": (
-        "Mars, rovers, landing, explorer, martian surface, water on Mars, Martian atmosphere, mission to Mars, "
-        "Curiosity, Perseverance"
-    ),
-    "astronautics": (
-        "astronaut, International Space Station, spacelab, crewed mission, life support system, space module, "
-        "microgravity experiments"
-    ),
-    "space future": (
-        "colonization, terraforming, space life, lunar station, nuclear rockets, interplanetary exploration, "
-        "space transportation, advanced propulsion systems"
-    ),
-}
-
 
 def space_topics(spark: SparkSession) -> DataFrame:
     """The default lexicon as rows of (``priority``, ``category``, ``term``)."""
-    rows = [
-        {"priority": priority, "category": category, "term": term}
-        for priority, (category, terms) in enumerate(SPACE_TOPICS.items(), 1)
-        for term in terms.split(", ")
-    ]
+    lines = files(__package__).joinpath("space_topics.csv").read_text("utf-8").splitlines()
+    rows = [{**row, "priority": int(row["priority"])} for row in csv.DictReader(lines)]
     table = constant(rows, "array<struct<priority: int, category: string, term: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -37,11 +37,14 @@ class WordTags:
         """Add ``keywords``: the sorted array of each ``summary``'s distinct keywords, as they are spelled there."""
 
         def find(rows: DataFrame) -> DataFrame:
-            tagged = rows.drop("tokens").join(self._keywords, F.expr("lower(token) = word"), "left")
-            wanted = tagged.where(f"word IS NOT NULL OR {IS_FIRST_ROW}")
-            return wanted.withColumn("finding", F.expr("nvl2(word, token, NULL)"))
+            return self.mark_keywords(rows.drop("tokens")).where(f"keywords IS NOT NULL OR {IS_FIRST_ROW}")
 
-        return with_findings(texts, key, "keywords", find)
+        return with_findings(texts, key, find, "keywords")
+
+    def mark_keywords(self, rows: DataFrame) -> DataFrame:
+        """Add ``keywords`` to token rows: the token where it is a keyword, and otherwise null."""
+        tagged = rows.join(self._keywords, F.expr("lower(token) = word"), "left")
+        return tagged.withColumn("keywords", F.expr("nvl2(word, token, NULL)"))
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per keyword occurrence, as the lower-case ``word``."""

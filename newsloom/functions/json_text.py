@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -9,19 +10,27 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import quoted
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# A key that no input can hold, since it is drawn when the job starts. It never shows in a result.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
 
 def parse_object(text: str, fields: str) -> Column:
     """Decode the declared ``fields`` of a text that is exactly one well-formed JSON object.
 
     Any other text gives null, and so does a declared field of the wrong type. ``from_json`` alone
-    ignores whatever follows the first value, so the text is parsed as the first of two list
-    elements: the second is only reached when nothing stands in between.
+    ignores whatever follows the first value, so the text is parsed as the first of two list elements.
+    The list and its second element carry a secret key: the text can neither supply that element
+    itself, nor reach it with anything in between.
     """
-    schema = quoted(f"pair array<struct<{fields}>>, error string")
-    parsed = f"""from_json('{{"pair":[' || {text} || ',null]}}', {schema}, {_STRICT})"""
-    return F.expr(f"transform(array({parsed}), p -> if(p.error IS NULL AND size(p.pair) = 2, get(p.pair, 0), NULL))[0]")
+    wrapped = F.expr(f"""'{{"{_SEAL}":[' || {text} || ',{{"{_SEAL}":true}}]}}'""")
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, error string", _STRICT)
+
+    def first_if_sealed(result: Column) -> Column:
+        sealed = result["error"].isNull() & F.get(result[_SEAL], 1)[_SEAL]
+        return F.when(sealed, F.get(result[_SEAL], 0).dropFields(_SEAL))
+
+    return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
 def overlay_fields(original: str, columns: Sequence[str]) -> Column:

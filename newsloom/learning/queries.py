@@ -79,26 +79,6 @@ def learn_keyword_tagger(spark: SparkSession, folder: str) -> DataFrame:
     return tagger.keywords(_items(data.articles, held_out))
 
 
-def pretrained_annotate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each article's companies, people, places and keywords, as a language model reads them in context.
-
-    That is spaCy's pretrained English pipeline where it is installed. Elsewhere the library's own
-    taggers are first trained on the labelled summaries. The column ``model`` says which was used.
-    """
-    data = Dataset(spark, folder)
-    if find_spec(SPACY_PIPELINE):
-        annotated = apply_model(data.summaries, SpacyModel, LIST_COLUMNS)
-        return annotated.drop("summary").withColumn("model", F.lit(SPACY_PIPELINE))
-    log.warning("The spaCy pipeline %s is not installed; learning taggers from the labelled summaries", SPACY_PIPELINE)
-    training, _ = _training_and_held_out(data)
-    taggers = run_together(
-        spark,
-        lambda: EntityTagger.train(training, new_workspace(spark, "entity_tagger")),
-        lambda: KeywordTagger.train(training, new_workspace(spark, "keyword_tagger")),
-    )
-    return word_lists(data.summaries, *taggers).withColumn("model", F.lit("learned_taggers"))
-
-
 def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Discover eleven topics in the articles' keywords, and assign every article and sample to one."""
     data = Dataset(spark, folder)

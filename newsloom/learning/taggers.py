@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.enrichment.curate import entity_lists, keyword_list
 from newsloom.enrichment.word_tags import KEYWORD_TAGS
 from newsloom.functions.expressions import constant_sql, pinned
 from newsloom.functions.text import tokens
@@ -79,15 +78,3 @@ class EntityTagger:
             F.substr(F.max(F.struct("confidence", "tag"))["tag"], F.lit(len(_BEGINS) + 1)).alias("label"),
         )
         return names.drop("name_no")
-
-
-def word_lists(texts: DataFrame, entity_tagger: EntityTagger, keyword_tagger: KeywordTagger) -> DataFrame:
-    """Replace ``summary`` by its three entity lists and ``key_words``. The other columns must identify the text."""
-    everyone = texts.drop("summary")
-    names = entity_tagger.names(texts).selectExpr(*everyone.columns, "struct(name AS term, label) AS entity")
-    keywords = keyword_tagger.keywords(texts).select(*everyone.columns, "token")
-    found = everyone.unionByName(names, allowMissingColumns=True).unionByName(keywords, allowMissingColumns=True)
-    collected = found.groupBy(*everyone.columns).agg(
-        F.sort_array(F.collect_set("entity")).alias("entities"), F.sort_array(F.collect_set("token")).alias("keywords")
-    )
-    return collected.withColumns({**entity_lists(), "key_words": keyword_list()}).drop("entities", "keywords")

@@ -1,16 +1,16 @@
 """The most similar recent sets of each set, exactly, without comparing all sets that share a member.
 
-Time is cut into frames as long as the look-back, and the sets are grouped by frame and member.
-Small groups are compared directly. A crowded group is not: among sets that share the same members
-with a given one, the smallest are the most similar, and one ordered pass finds those. The group is
-then divided by its sets' further members, which are treated in the same way. Every true neighbour
-is thus reached either in a small group or in the group of exactly the shared members.
+Members are ordered from rare to common. If the rarest member that two sets share is m, their
+similarity depends only on their sizes and their *tails* from m on. So within a frame of time, all
+sets with the same size and tail form one *class*, and a set is compared with classes. A rare member
+has few classes because few sets hold it, and a common one because few tails can follow it. A set of
+n members is in n - 1 classes, and of each of its best classes only the lowest timely keys are fetched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,18 +20,11 @@ from newsloom.functions.times import floor_div, micros
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import write_and_read
 
-CROWD_SIZE = 256
+_SLOTS_PER_FRAME = 4_096
+_CLASS = ["frame", "class"]
 
-# A group holds the sets of a frame that have all the members on its path.
-_GROUP = ["frame", "path"]
-# A set stands in its own frame, where it asks for neighbours, and in the next, where it only offers itself.
-_SET = ["key", "clock", "size", "bits", "asks"]
-_MEMBER_BIT = "shiftleft(1L, int(pmod(member, 64)))"
 
-
-def recent_neighbours(
-    sets: DataFrame, look_back: timedelta, n_neighbours: int, crowd_size: int = CROWD_SIZE
-) -> DataFrame:
+def recent_neighbours(sets: DataFrame, look_back: timedelta, n_neighbours: int) -> DataFrame:
     """Each set's best ``neighbour`` keys by Jaccard similarity, then by key, as ``rank_no`` 1, 2 and so on.
 
     ``sets`` is a stored frame of a unique ``key``, a time ``clock`` in microseconds and an array of
@@ -39,92 +32,97 @@ def recent_neighbours(
     shares at least two members.
     """
     span = micros(look_back)
-    groups = (
-        sets.withColumn("own_frame", floor_div("clock", span))
-        .selectExpr("*", "stack(2, own_frame, true, own_frame + 1, false) AS (frame, asks)")
-        .selectExpr(
-            "frame",
-            "cast(array() AS array<bigint>) AS path",
-            "key",
-            "clock",
-            "size(members) AS size",
-            f"aggregate(members, 0L, (bits, member) -> bits | {_MEMBER_BIT}) AS bits",
-            "asks",
-            "members AS rest",
-        )
-    )
+    tails = write_and_read(_tails(sets.where("size(members) > 1"), span))
+    # Equal sets of equal time ask as one.
+    wholes = tails.where("size(tail) = size")
+    askers = write_and_read(wholes.groupBy(*_CLASS, "clock").agg(F.min("key").alias("key")))
+    # A set that has enough earlier copies cannot do better than those, and looks no further.
+    searching = top_per_group(askers, _CLASS, "clock", n_neighbours)
+    wanted = _best_classes(tails.join(searching, "key", "left_semi"), tails, span, n_neighbours)
+    questions = write_and_read(wanted.union(_in_both_frames(askers).select(wanted.columns)))
 
-    found = []
-    while True:
-        rows = groups.withColumn("member", F.explode("rest")).drop("rest")
-        crowded = write_and_read(_crowded_members(rows, crowd_size))
-        found.append(_direct_candidates(rows.join(crowded, [*_GROUP, "member"], "left_anti"), span))
-        if crowded.isEmpty():
-            break
-        groups = write_and_read(_divide(rows.join(crowded.where("divides"), [*_GROUP, "member"], "left_semi")))
-        found.append(_smallest_candidates(groups, span, n_neighbours))
-
-    candidates = reduce(DataFrame.union, found).distinct()
     own, others = sets.select("key", "members"), sets.selectExpr("key AS neighbour", "members AS others")
     scored = (
-        candidates.join(own, "key")
+        _lowest_timely_keys(questions, tails, span, n_neighbours)
+        .join(own, "key")
         .join(others, "neighbour")
         .withColumn("n_shared", pinned(F.size(F.array_intersect("members", "others"))))
         .selectExpr("key", "neighbour", "n_shared", "n_shared / (size(members) + size(others) - n_shared) AS jaccard")
     )
-    return top_per_group(scored.where("n_shared >= 2"), ["key"], "jaccard DESC, neighbour", n_neighbours)
+    best = top_per_group(scored, ["key"], "jaccard DESC, neighbour", n_neighbours)
+    return askers.join(best, "key").drop("key").join(wholes, [*_CLASS, "clock"]).select(best.columns)
 
 
-def _crowded_members(rows: DataFrame, crowd_size: int) -> DataFrame:
-    """The members that many sets of a group hold. Of those held by the very same sets, one ``divides`` it."""
-    counts = rows.groupBy(*_GROUP, "member").agg(F.expr("count(*) AS n"), F.expr("bit_xor(xxhash64(key)) AS holders"))
-    divides = "member = min(member) OVER (PARTITION BY frame, path, n, holders) AS divides"
-    return counts.where(f"n > {crowd_size}").selectExpr(*_GROUP, "member", divides)
+def _tails(sets: DataFrame, span: int) -> DataFrame:
+    """One row for each set and each of its tails of two or more members, with the tail's ``class``."""
+    rows = sets.selectExpr("key", "clock", "explode(members) AS member")
+    counted = rows.join(write_and_read(rows.groupBy("member").count()), "member")
+    ordered = counted.groupBy("key", "clock").agg(F.expr("sort_array(collect_list(struct(count, member))).member AS members"))
+    starts = ordered.selectExpr("*", "size(members) AS size", "explode(sequence(1, size(members) - 1)) AS start")
+    tails = starts.select("key", "clock", "size", F.expr("slice(members, start, size) AS tail"))
+    digest = F.expr("unhex(sha2(size || string(tail), 224))")
+    return tails.withColumns({"frame": floor_div("clock", span), "member": F.col("tail")[0], "class": digest})
 
 
-def _divide(rows: DataFrame) -> DataFrame:
-    """One new group per crowded member. A set takes along its later crowded members as its ``rest``."""
-    per_set = rows.groupBy(*_GROUP, *_SET).agg(F.expr("sort_array(collect_list(member)) AS crowded"))
-    return per_set.selectExpr("*", "posexplode(crowded) AS (pos, member)").selectExpr(
-        "frame", "array_append(path, member) AS path", *_SET, "slice(crowded, pos + 2, size(crowded)) AS rest"
-    )
+def _in_both_frames(askers: DataFrame) -> DataFrame:
+    """Frames are as long as the look-back, so a neighbour lies in the asker's own frame or in the one before."""
+    others = askers.drop("frame").columns
+    return askers.selectExpr(*others, "stack(2, frame, true, frame - 1, false) AS (frame, same_frame)")
+
 
+def _best_classes(probes: DataFrame, tails: DataFrame, span: int, n_neighbours: int) -> DataFrame:
+    """For each tail of an asker: the classes that start with the same member and can hold its best neighbours.
 
-def _direct_candidates(rows: DataFrame, span: int) -> DataFrame:
-    """The timely pairs within small groups, less those whose bit masks rule out a second shared member."""
-    other_bits = f"if(bit_count(bits) = size, bits ^ {_MEMBER_BIT}, bits) AS bits"
-    rows = rows.selectExpr(*_GROUP, "member", "asks", "key", "clock", other_bits)
-    earlier = rows.selectExpr(*_GROUP, "member", "key AS neighbour", "clock AS its_clock", "bits AS its_bits")
-    pairs = rows.where("asks").join(earlier.hint("merge"), [*_GROUP, "member"])
-    return pairs.where(f"clock - its_clock BETWEEN 1 AND {span} AND bits & its_bits != 0").select("key", "neighbour")
+    Classes that are timely as a whole are ranked down to their lowest key. Where only some of a class's
+    sets are timely that key is not yet known, so those classes are ranked apart and all ties stay.
+    """
+    summary = ["first(size) AS its_size", "first(tail) AS its_tail", "min(key) AS lowest_key"]
+    summary += ["min(clock) AS earliest", "max(clock) AS latest"]
+    classes = write_and_read(tails.groupBy(*_CLASS, "member").agg(*map(F.expr, summary)))
+    order = "n_shared / (size + its_size - n_shared) DESC, if(all_timely, lowest_key, 0)"
+    return (
+        _in_both_frames(probes.drop("class"))
+        .join(classes, ["frame", "member"])
+        .where(f"earliest < clock AND latest >= clock - {span}")
+        .withColumn("all_timely", F.expr(f"latest < clock AND earliest >= clock - {span}"))
+        .withColumn("n_shared", pinned(F.size(F.array_intersect("tail", "its_tail"))))
+        .where("n_shared >= 2")
+        .withColumn("place", F.expr(f"rank() OVER (PARTITION BY key, member, all_timely ORDER BY {order})"))
+        .where(f"place <= {n_neighbours}")
+        .select("key", "clock", *_CLASS, "same_frame")
+    )
 
 
-def _smallest_candidates(groups: DataFrame, span: int, n_neighbours: int) -> DataFrame:
-    """For each asking set of a crowded group: the smallest timely sets of that group.
+def _lowest_timely_keys(questions: DataFrame, tails: DataFrame, span: int, n_neighbours: int) -> DataFrame:
+    """For each asking ``key`` and class: at least the lowest keys of its timely sets, as ``neighbour``.
 
     Those lie either earlier in the asker's own frame or late enough in the frame before. With time
-    reversed on that second side, both become 'everything before this tick', a running minimum.
-    Sets of equal time are combined first, so a burst of copies does not end up in one task.
+    reversed on that second side, both become 'everything before this tick'. That is answered within a
+    short slot and over the slots' winners, so no task sorts all the sets of a class.
     """
-    side = [*_GROUP, "same_frame"]
-    moment = [*side, "tick"]
-    offers = groups.selectExpr(
-        *_GROUP, "asks AS same_frame", "if(asks, clock, -clock) AS tick", "struct(size, key) AS offer"
-    )
-    questions = groups.where("asks").selectExpr(
-        *_GROUP, "key", f"stack(2, true, clock, false, {span + 1} - clock) AS (same_frame, tick)"
-    )
-    best_offers = top_per_group(offers, moment, "offer", n_neighbours).drop("rank_no")
+    side = [*_CLASS, "same_frame"]
+    slot = floor_div("tick", span // _SLOTS_PER_FRAME + 1)
+    asked = tails.join(questions.select(side).distinct(), _CLASS)
+    offers = asked.selectExpr(*side, "if(same_frame, clock, -clock) AS tick", "key AS offer").withColumn("slot", slot)
+    questions = questions.withColumn("tick", F.expr(f"if(same_frame, clock, {span + 1} - clock)")).withColumn("slot", slot)
+    in_own_slot = _lowest_before(offers, questions, [*side, "slot"], "tick", n_neighbours)
+    return in_own_slot.union(_lowest_before(offers, questions, side, "slot", n_neighbours)).distinct()
+
+
+def _lowest_before(offers: DataFrame, questions: DataFrame, group: Sequence[str], time: str, size: int) -> DataFrame:
+    """For each question, the ``size`` lowest offers of its group with a lower ``time``."""
+    moment = [*group, time]
+    best_offers = top_per_group(offers, moment, "offer", size).select(*moment, "offer")
     events = best_offers.unionByName(questions.select(moment).distinct(), allowMissingColumns=True)
 
     # An offer that loses to the running minimum, or the minimum it displaces, competes for the next place.
-    before = Window.partitionBy(*side).orderBy("tick", "offer").rowsBetween(Window.unboundedPreceding, -1)
-    places = [f"place_{number}" for number in range(n_neighbours)]
+    before = Window.partitionBy(*group).orderBy(time, "offer").rowsBetween(Window.unboundedPreceding, -1)
+    places = [f"place_{number}" for number in range(size)]
     events = events.withColumn("contender", F.col("offer"))
     for place in places:
         loser = f"if(contender IS NULL OR {place} IS NULL, NULL, greatest(contender, {place}))"
         events = events.withColumn(place, F.min("contender").over(before)).withColumn("contender", F.expr(loser))
 
-    keys = f"array_compact(array({', '.join(places)})).key AS keys"
+    keys = f"array_compact(array({', '.join(places)})) AS keys"
     answers = write_and_read(events.where("offer IS NULL").selectExpr(*moment, keys))
     return questions.join(answers, moment).selectExpr("key", "explode(keys) AS neighbour")

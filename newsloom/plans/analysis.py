@@ -33,12 +33,16 @@ def build_history(landing_folder: str, history: History, enricher: Enricher, rej
     Given a ``rejects_folder``, the lines that are no JSON object are set aside there, and their
     number is returned.
     """
-    decoded = landing.decode_lines(landing.read_lines(history.spark, landing_folder))
-    _, n_rejected = run_together(
-        history.spark,
-        lambda: history.replace(curate(landing.records(decoded), enricher, key="line_id")),
-        lambda: write_and_read(landing.rejects(decoded), rejects_folder).count() if rejects_folder else 0,
-    )
+    lines = landing.read_lines(history.spark, landing_folder)
+    if not rejects_folder:
+        history.replace(curate(landing.records(landing.decode_lines(lines)), enricher, key="line_id"))
+        return 0
+    with landing.records_and_rejects(lines) as (records, rejects):
+        _, n_rejected = run_together(
+            history.spark,
+            lambda: history.replace(curate(records, enricher, key="line_id")),
+            lambda: write_and_read(rejects, rejects_folder).count(),
+        )
     if n_rejected:
         log.warning("%d landed lines are no JSON object; they are kept in %s", n_rejected, rejects_folder)
     return n_rejected

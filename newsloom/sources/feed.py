@@ -12,7 +12,7 @@ from newsloom.functions.expressions import pinned
 from newsloom.functions.json_text import parse_object
 from newsloom.operators.ranking import first_per_key
 from newsloom.schemas import ITEM
-from newsloom.workspace import checkpoint, write_and_read
+from newsloom.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -64,8 +64,8 @@ class Feed:
         return cls(per_page.agg(*map(F.expr, aggregates)))
 
     def stored(self) -> Feed:
-        """The same feed, decoded once for several uses."""
-        return Feed(checkpoint(self.pages))
+        """The same feed, decoded once for several uses, each of which reads only the columns that it needs."""
+        return Feed(write_and_read(self.pages))
 
     def entries(self) -> DataFrame:
         """One row per non-null entry of each accepted response, as ``item``, with its ``feed_pos``."""

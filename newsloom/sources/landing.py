@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -10,7 +13,7 @@ from newsloom.functions.expressions import constant, pinned
 from newsloom.functions.json_text import overlay_fields, parse_object
 from newsloom.functions.times import parse_time
 from newsloom.schemas import FEED_TYPES, ITEM, ITEM_FIELDS, RECORD
-from newsloom.workspace import empty_frame, exists, save, write_and_read
+from newsloom.workspace import cached, empty_frame, exists, save, write_and_read
 
 
 def record_type() -> Column:
@@ -73,9 +76,13 @@ def records(decoded: DataFrame) -> DataFrame:
     return decoded.where("record IS NOT NULL").select("line_id", "record.*")
 
 
-def rejects(decoded: DataFrame) -> DataFrame:
-    """The lines of ``decode_lines`` that hold no record."""
-    return decoded.where("record IS NULL").drop("record")
+@contextmanager
+def records_and_rejects(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the length of the block: the ``records`` of the lines and the lines that hold none, from one decoding."""
+    only_rejected = F.expr("if(record IS NULL, line, NULL)")
+    decoded = decode_lines(lines).withColumn("line", only_rejected).selectExpr("*", "record IS NULL AS _rejected")
+    with cached(decoded.select("*", "record.*").drop("record")) as both:
+        yield both.where("NOT _rejected").select("line_id", *ITEM_FIELDS, "type"), both.where("_rejected")[lines.columns]
 
 
 def read_records(spark: SparkSession, folder: str, fields: str = RECORD) -> DataFrame:

@@ -3,48 +3,66 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.workspace import checkpoint
 
-_JSON_TYPES = {type(None): "null", bool: "boolean", float: "number", str: "string", list: "array", dict: "object"}
+_INSIDE_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_KEY = rf'"{_INSIDE_STRING}"[ \t\r\n]*+:'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SHAPE_TOKEN = re.compile(rf'{_KEY}|""|true|false|null|[^ \t\r\n]')
+_TYPES = {"null": "null", "true": "boolean", "false": "boolean", "0": "number", '""': "string", "[": "array", "{": "object"}
+_CLOSERS = {"{": "}", "[": "]"}
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _shape(line: str) -> Column:
+    """The line with every string value emptied and every number 0. It is well-formed exactly if the line is."""
+    emptied = F.regexp_replace(line, rf'({_KEY})|("){_INSIDE_STRING}"', "$1$2$2")
+    return F.regexp_replace(emptied, rf'\G((?:"{_INSIDE_STRING}"|[^"\d-]++)*+){_NUMBER}', "$1 0 ")
 
 
-def _typed_paths(record: dict) -> list[tuple[str | None, str]]:
-    """The path and JSON type of every value in a record. The record's own path is None."""
-    found, pending = [(None, "object")], list(record.items())
-    while pending:
-        path, value = pending.pop()
-        found.append((path, _JSON_TYPES[type(value)]))
-        if isinstance(value, dict):
-            pending += [(f"{path}.{key}", child) for key, child in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", child) for child in value]
-    return found
+def _typed_paths(shape: str) -> list[tuple[str | None, str]]:
+    """The path and type of every value, the record's own path being None; nothing unless it is one JSON object.
+
+    The standard decoder recurses, and would give up on deep nesting.
+    """
+    tokens, found, enclosing, path = iter(_SHAPE_TOKEN.findall(shape)), [], [], None
+    token = next(tokens, "")
+    while token in _TYPES and (found or token == "{"):
+        found.append((path, _TYPES[token]))
+        closer, token = _CLOSERS.get(token), next(tokens, "")
+        if closer:
+            enclosing.append((closer, path))
+        if not closer or token == closer:
+            while enclosing and token == enclosing[-1][0]:
+                _, token = enclosing.pop(), next(tokens, "")
+            if not enclosing or token != ",":
+                return [] if enclosing or token else found
+            token = next(tokens, "")
+        closer, parent = enclosing[-1]
+        if closer == "]":
+            path = f"{parent}[]"
+        elif token.startswith('"') and token.endswith(":"):
+            key, token = json.loads(token[:-1]), next(tokens, "")
+            path = key if parent is None else f"{parent}.{key}"
+        else:
+            break
+    return []
 
 
 def _count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse).decode
     for batch in batches:
         values, lines = Counter(), Counter()
-        for line in batch["line"]:
-            try:
-                record = decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(record, dict):
-                found = _typed_paths(record)
-                values.update(found)
-                lines.update(set(found))
+        for shape, n_lines in batch.itertuples(index=False):
+            for typed_path, n_values in Counter(_typed_paths(shape)).items():
+                values[typed_path] += n_values * n_lines
+                lines[typed_path] += n_lines
         if values:
             yield pd.DataFrame([(*key, n, lines[key]) for key, n in values.items()])
 
@@ -52,11 +70,11 @@ def _count_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Per field path and JSON type: how many values and lines have it, and that share of all records.
 
-    No fields are known beforehand and nesting has no limit, which built-in functions could only
-    handle with one pass per level. So each Arrow batch is walked in Python and leaves its task as a
-    handful of counts.
+    The lines are first counted by their shape, in the JVM. Only the distinct shapes are walked in
+    Python, to any depth.
     """
-    partial = lines.select("line").mapInPandas(_count_paths, "path string, json_type string, values long, lines long")
+    shapes = lines.where(F.col("line").contains("{")).groupBy(_shape("line").alias("shape")).count()
+    partial = shapes.mapInPandas(_count_paths, "path string, json_type string, values long, lines long")
     counts = checkpoint(
         partial.groupBy("path", "json_type").agg(F.sum("values").alias("n_values"), F.sum("lines").alias("n_lines"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -11,12 +12,14 @@ from time import sleep, time_ns
 from urllib.parse import urlencode
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.sources.feed import RATE_LIMIT_WAIT_SECONDS, STATUS_OK, STATUS_RATE_LIMITED
 from newsloom.workspace import write_and_read
 
+log = logging.getLogger(__name__)
+
 Transport = Callable[[str], tuple[int, str]]
 
 # Each run owns this many response ids, so that ids keep growing from run to run.
@@ -24,7 +27,17 @@ _IDS_PER_RUN = 10**12
 
 
 class FeedError(RuntimeError):
-    """The feed refused a request, or kept limiting the rate."""
+    """The feed refused a request, kept limiting the rate, or gave an answer that cannot be used."""
+
+
+def _field(body: str, name: str, kind: type) -> int | list:
+    try:
+        value = json.loads(body)[name]
+    except (ValueError, KeyError, TypeError):
+        value = None
+    if type(value) is not kind:
+        raise FeedError(f"The feed's answer has no usable {name!r}: {body[:200]!r}")
+    return value
 
 
 def http_get(url: str) -> tuple[int, str]:
@@ -68,9 +81,20 @@ class RemoteFeed:
         raise FeedError(f"{url} was still rate-limited after {self.max_attempts} attempts")
 
     def count(self, kind: str) -> int:
-        """The number of items that the feed announces."""
+        """The number of items that the feed announces. A feed that announces none cannot be read in full."""
         *_, (_, _, body) = self.request(kind, 0, 1)
-        return json.loads(body).get("count") or 0
+        return _field(body, "count", int)
+
+    def read_range(self, kind: str, start: int, end: int) -> Iterator[tuple[int, int, list[tuple[int, int, str]]]]:
+        """The offset, number of items and responses of each page from ``start`` until ``end`` or the feed's end.
+
+        A service may serve fewer items than were asked for, so each request starts where the last one stopped.
+        """
+        while start < end:
+            responses = self.request(kind, start, end - start)
+            n_items = len(_field(responses[-1][2], "results", list))
+            yield start, n_items, responses
+            start = start + n_items if n_items else end
 
     def extract(
         self,
@@ -84,21 +108,32 @@ class RemoteFeed:
         """Fetch the whole feed, or ``limit`` items from ``offset``, and store the responses in ``folder``.
 
         A live feed moves while it is read, so it is fetched once and the stored copy is returned, in
-        the layout that ``Feed.read`` takes. Number the runs 1, 2, 3 and so on.
+        the layout that ``Feed.read`` takes. Number the runs 1, 2, 3 and so on. A feed that ends before
+        the expected number of items is reported with a warning.
         """
-        end = self.count(kind) if limit is None else offset + limit
+        end = max(self.count(kind), offset) if limit is None else offset + limit
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for start in batch["id"].tolist():
-                    size = min(self.page_size, end - start)
-                    first_id = run_id * _IDS_PER_RUN + (start - offset) // self.page_size * self.max_attempts
-                    responses = enumerate(self.request(kind, start, size), first_id)
-                    yield pd.DataFrame([(number, run_id, kind, start, size, *answer) for number, answer in responses])
+            for first in (first for batch in batches for first in batch["id"].tolist()):
+                stop = min(first + self.page_size, end)
+                for start, n_items, responses in self.read_range(kind, first, stop):
+                    numbered = enumerate(responses, run_id * _IDS_PER_RUN + (start - offset) * self.max_attempts)
+                    page = (run_id, kind, start, stop - start)
+                    yield pd.DataFrame([(number, *page, *answer, n_items) for number, answer in numbered])
 
         schema = (
             "response_id bigint, run_id bigint, feed string, page_offset bigint, page_limit int, "
-            "fetched_at bigint, status_code int, body string"
+            "fetched_at bigint, status_code int, body string, n_items int"
+        )
+        tally = Observation()
+        responses = (
+            spark.range(offset, end, self.page_size, self.connections)
+            .mapInPandas(fetch, schema)
+            .observe(tally, F.expr(f"sum(if(status_code = {STATUS_OK}, n_items, 0)) AS received"))
+            .withColumn("fetched_at", F.timestamp_micros("fetched_at"))
         )
-        responses = spark.range(offset, max(end, offset), self.page_size, self.connections).mapInPandas(fetch, schema)
-        return write_and_read(responses.withColumn("fetched_at", F.timestamp_micros("fetched_at")), folder)
+        stored = write_and_read(responses.drop("n_items"), folder)
+        received = tally.get["received"] or 0
+        level = logging.WARNING if received < end - offset else logging.INFO
+        log.log(level, "Received %d of %d expected %s", received, end - offset, kind)
+        return stored

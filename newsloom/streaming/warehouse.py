@@ -35,13 +35,13 @@ class CurateHistory(StreamJob):
         self._enricher = enricher
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = landing.decode_lines(landing.with_line_ids(batch))
-        curated = curate(landing.records(decoded), self._enricher, key="line_id", keep=("line_id",))
-        run_together(
-            self.spark,
-            lambda: self.history.replace_partitions(curated.withColumn("batch_id", F.lit(batch_id))),
-            lambda: save(landing.rejects(decoded), f"{self.folder}/quarantine/batch_id={batch_id}"),
-        )
+        with landing.records_and_rejects(landing.with_line_ids(batch)) as (records, rejects):
+            curated = curate(records, self._enricher, key="line_id", keep=("line_id",))
+            run_together(
+                self.spark,
+                lambda: self.history.replace_partitions(curated.withColumn("batch_id", F.lit(batch_id))),
+                lambda: save(rejects, f"{self.folder}/quarantine/batch_id={batch_id}"),
+            )
 
     def read(self) -> DataFrame:
         return self.history.read()

@@ -9,7 +9,8 @@ import pytest
 from newsloom.enrichment.curate import Dictionaries, curate, preview
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.models import ModelEnricher, SpacyModel, apply_model, dictionary_model
-from newsloom.enrichment.space_topics import SPACE_TOPICS, space_topics
+from newsloom.enrichment.queries import batch_annotate
+from newsloom.enrichment.space_topics import space_topics
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.schemas import ANNOTATION_COLUMNS, CURATED_COLUMNS, TABLES
@@ -75,7 +76,7 @@ def test_ties_go_by_smallest_priority_then_name(spark):
 
 def test_default_lexicon_covers_space_news(spark):
     lexicon = TopicLexicon(space_topics(spark))
-    assert lexicon.categories == list(SPACE_TOPICS) and lexicon.entries.count() == 109
+    assert lexicon.categories[::5] == ["science", "security", "space future"] and lexicon.entries.count() == 109
     classified = lexicon.classify(texts(spark, ["SpaceX courts investors", "Astronauts rest", "Climate change"]))
     assert rows(classified.select("category")) == [("commercial",), ("astronautics",), ("science",)]
 
@@ -118,7 +119,14 @@ def test_any_model_can_annotate_and_never_sees_empty_text(spark, dictionaries):
 
 
 def test_large_dictionaries_are_not_made_into_a_model(spark):
-    assert dictionary_model(*small_feed.tables(spark), broadcast_limit=100) is None
+    with pytest.raises(ValueError, match="too large"):
+        dictionary_model(*small_feed.tables(spark), broadcast_limit=100)
+
+
+def test_batch_annotation_runs_the_model_that_it_is_given(spark, tmp_path):
+    small_feed.items(spark).write.parquet(f"{tmp_path}/feed_articles.parquet")
+    annotated = batch_annotate(spark, str(tmp_path), lambda: lambda text: text.split()[:5])
+    assert rows(annotated.where("id IN (1, 8)").orderBy("id")) == [(1, "NASA", "funds", "new", "research", "on"), (8, *[""] * 5)]
 
 
 def test_spacy_documents_become_the_four_lists(monkeypatch):

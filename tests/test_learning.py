@@ -155,18 +155,6 @@ def test_taggers_use_context_and_pass_over_odd_rows(spark, tmp_path):
     assert rows(EntityTagger.train(training, f"{tmp_path}/names").names(texts)) == [(None, 0, 1, "Zenith", "ORG")]
 
 
-def test_model_annotations_broadly_agree_with_the_dictionaries(spark, folder, database):
-    result = {row["id"]: row for row in records(queries.pretrained_annotate(spark, folder))}
-    listed = {row["id"]: row for row in records(stated(database, "batch_annotate"))}
-    assert set(result) == set(listed)
-
-    def words(annotations, column):
-        return {(id, word) for id, row in annotations.items() for word in TOKEN.findall(row[column]) if word != ","}
-
-    for column in [*ENTITY_COLUMNS.values(), "key_words"]:
-        assert f1(words(result, column), words(listed, column)) >= 0.7
-
-
 def test_discovered_topics_resemble_the_editors(spark, folder, samples, summaries):
     result = by_item(queries.discover_topics(spark, folder))
     tagged = records(pq.read_table(f"{folder}/word_tags.parquet"))

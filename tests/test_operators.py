@@ -1,6 +1,7 @@
 """The general operators against brute force, on random rows with dominant keys."""
 
 import random
+import time
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
@@ -87,23 +88,30 @@ def test_communities_split_cliques_at_their_bridges(spark):
     assert len(set(found.values())) == 3
 
 
-@pytest.mark.parametrize("crowd_size", [6, 1_000])
-def test_recent_neighbours_are_exact_in_crowds(spark, crowd_size):
-    draw = random.Random(3)
-    # Multiples of 32 make the members collide in the bit masks.
-    members = [-64, 0, 1, 2, 32, 64, *range(100, 130)]
-    weights = [30] * 6 + [1] * 30
-    drawn = [set(draw.choices(members, weights, k=draw.randint(1, 6))) for _ in range(300)]
-    sets = [(key, draw.randrange(-25, 25), own) for key, own in enumerate(drawn)]
-    sets += [(key, draw.choice([0, 0, 3, 10]), {0, 1, *range(200, 220)}) for key in range(300, 450)]
-
+def assert_neighbours_are_exact(spark, sets, span):
     expected = []
     for key, clock, own in sets:
         candidates = [
             (-len(own & others) / len(own | others), other, len(own & others))
             for other, earlier, others in sets
-            if 0 < clock - earlier <= 10 and len(own & others) >= 2
+            if 0 < clock - earlier <= span and len(own & others) >= 2
         ]
         expected += [(key, other, n, -score, rank) for rank, (score, other, n) in enumerate(sorted(candidates)[:3], 1)]
     table = frame(spark, "key bigint, clock bigint, members array<bigint>", [(k, c, list(own)) for k, c, own in sets])
-    assert bag(recent_neighbours(table, timedelta(microseconds=10), 3, crowd_size)) == bag(expected)
+    assert bag(recent_neighbours(table, timedelta(microseconds=span), 3)) == bag(expected)
+
+
+def test_recent_neighbours_are_exact_in_crowds(spark):
+    draw = random.Random(3)
+    members, weights = [-64, 0, 1, 2, 32, 64, *range(100, 130)], [30] * 6 + [1] * 30
+    drawn = [set(draw.choices(members, weights, k=draw.randint(1, 6))) for _ in range(300)]
+    sets = [(key, draw.randrange(-25, 25), own) for key, own in enumerate(drawn)]
+    sets += [(key, draw.choice([0, 0, 3, 10]), {0, 1, *range(200, 220)}) for key in range(300, 450)]
+    assert_neighbours_are_exact(spark, sets, 10)
+
+
+def test_near_copies_of_one_long_story_are_no_harder(spark):
+    draw, started = random.Random(4), time.monotonic()
+    sets = [(key, draw.randrange(-5_000, 50_000), set(draw.sample(range(30), 29))) for key in range(1_000)]
+    assert_neighbours_are_exact(spark, sets, 50_000)
+    assert time.monotonic() - started < 60

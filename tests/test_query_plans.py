@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.analytics import queries as analytics
 from newsloom.enrichment import queries as enrichment
 from newsloom.enrichment.gazetteer import Gazetteer
+from newsloom.sources import landing
 from newsloom.sources import queries as sources
 from newsloom.warehouse import facts
 from tests import small_feed
+from tests.helpers import rows
 
 
 @pytest.fixture
@@ -31,6 +34,18 @@ def test_enrichment_reads_and_shuffles_the_feed_once_and_stays_in_the_jvm(spark,
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", text)
 
 
+def test_both_dictionaries_share_one_pass_over_the_tokens(spark, folder, plan):
+    assert plan(enrichment.curated_articles(spark, folder)).count("posexplode(tokens") == 1
+
+
+def test_records_and_rejects_come_from_one_pass_over_the_lines(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    made_up_line = F.udf(lambda number: n_read.add(1) or ("{}" if number else "cut off"))
+    lines = spark.range(4).select(F.col("id").alias("line_id"), made_up_line("id").alias("line"))
+    with landing.records_and_rejects(lines) as (records, rejects):
+        assert (records.count(), rows(rejects), n_read.value) == (3, [(0, "cut off")], 4)
+
+
 def test_repeats_of_an_id_are_dropped_before_the_shuffle(spark, folder, plan):
     assert "row_number(), 1, Partial" in plan(sources.explode_authors(spark, folder))
 

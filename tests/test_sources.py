@@ -8,7 +8,7 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 
 from newsloom.sources.feed import Feed, read_slice
-from newsloom.sources.landing import infer_fields, read_records
+from newsloom.sources.landing import check_lines, infer_fields, read_records
 from newsloom.sources.profile import schema_profile
 from newsloom.sources.remote import FeedError, RemoteFeed, http_get
 from tests import small_feed
@@ -70,7 +70,16 @@ def test_schema_profile_walks_any_depth_and_decodes_keys(spark):
     )
 
 
-def service(n_items):
+def test_schema_profile_counts_very_deep_lines_and_no_malformed_one(spark):
+    # Made-up lines; all but the first two are deliberately malformed.
+    sound = ['{"a":' + "[" * 12_000 + "]" * 12_000 + "}", ' {"k:12,\\"" : -1.5e3 , "s":"x\\":\\n"}\r']
+    malformed = ['{"a":01}', '{"a":1,}', '{"a":[1,]}', '{"a":"\\x"}', '{"a":"\t"}', '{"a":1}{}', '{"a"}', '{"a":[}}', "{1}", '{"a":1']
+    profile = schema_profile(frame(spark, "line string", [(line,) for line in [*sound, *malformed, "", None]]))
+    assert profile.where("json_type = 'array' AND share = 0.5").count() == 12_000
+    assert bag(profile.where("json_type != 'array'")) == bag([('k:12,"', "number", 1, 1, 0.5), ("s", "string", 1, 1, 0.5)])
+
+
+def service(n_items, most_per_page=4, page_size=4):
     """A made-up feed that rate-limits the first request for each URL."""
     asked = set()
 
@@ -79,9 +88,10 @@ def service(n_items):
             asked.add(url)
             return 429, ""
         offset, limit = (int(parse_qs(urlparse(url).query)[name][0]) for name in ("offset", "limit"))
-        return 200, json.dumps({"count": n_items, "results": [{"id": id} for id in range(n_items)[offset:][:limit]]})
+        served = range(n_items)[offset:][: min(limit, most_per_page)]
+        return 200, json.dumps({"count": n_items, "results": [{"id": id} for id in served]})
 
-    return RemoteFeed("https://feed.example/v1/", page_size=4, connections=2, wait_seconds=0, transport=transport)
+    return RemoteFeed("https://feed.example/v1/", page_size, connections=2, wait_seconds=0, transport=transport)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +105,31 @@ def test_remote_feed_is_fetched_page_by_page(spark, tmp_path, n_items, options,
     assert responses.select("response_id").distinct().count() == responses.count()
 
 
+def test_short_pages_are_completed(spark, tmp_path):
+    responses = service(2_553, most_per_page=100, page_size=500).extract(spark, "articles", str(tmp_path))
+    assert positions(Feed.read(responses).items()) == [(id, id) for id in range(2_553)]
+    assert responses.select("response_id").distinct().count() == responses.count()
+
+
+def test_a_feed_that_ends_early_is_reported(spark, tmp_path, caplog):
+    service(5).extract(spark, "blogs", str(tmp_path), limit=9)
+    assert "Received 5 of 9 expected blogs" in caplog.text
+
+
+@pytest.mark.parametrize("body", ['{"results": [{"id": 1}]}', '{"count": null}', "<html>", "[]"])
+def test_a_feed_without_a_count_is_no_empty_success(spark, tmp_path, body):
+    with pytest.raises(FeedError, match="no usable 'count'"):
+        RemoteFeed("https://feed.example", transport=lambda url: (200, body)).extract(spark, "blogs", str(tmp_path))
+
+
+@pytest.mark.parametrize("tail", [",{}]}", ",null]} junk", ',{}],"other":[1', '],"pair":[{"id":7,"results":[{}]}'])
+def test_text_after_the_object_makes_a_line_or_body_malformed(spark, tail):
+    # Deliberately corrupted for the test.
+    text = '{"id":7,"results":[{"id":7}]}' + tail
+    assert rows(check_lines(frame(spark, "line string", [(text,)])).select("id", "status")) == [(None, "malformed")]
+    assert Feed.read(small_feed.responses(spark, [response(1, body=text)])).items().isEmpty()
+
+
 def test_rate_limits_wait_a_minute_and_end(monkeypatch):
     waits = []
     monkeypatch.setattr("newsloom.sources.remote.sleep", waits.append)
