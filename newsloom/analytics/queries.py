@@ -213,3 +213,9 @@ def approx_source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How far every two sources cover the same companies, people and places."""
     data = Dataset(spark, folder)
     return sketches.site_overlap(data.articles, data.gazetteer)
+
+
+def similar_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, the five that cover the most similar companies, people and places."""
+    data = Dataset(spark, folder)
+    return sketches.similar_sites(data.articles, data.gazetteer)

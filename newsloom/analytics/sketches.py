@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.functions.times import floor_div, month_label
+from newsloom.operators.pairs import both_directions
 from newsloom.operators.partitioning import fan_out
+from newsloom.operators.ranking import number_rows, top_per_group
 from newsloom.schemas import ENTITY_COLUMNS
 from newsloom.sources.articles import author_names, dated
-from newsloom.workspace import checkpoint
+from newsloom.workspace import checkpoint, write_and_read
 
 # 2**14 buckets: at most 16 kB per sketch, and a standard error of 0.8%.
 _HLL_LOG_BUCKETS = 14
@@ -80,16 +82,58 @@ def fetch_delays(articles: DataFrame) -> DataFrame:
     )
 
 
+def _site_entities(articles: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    mentions = gazetteer.mentions(articles.where(F.col("news_site").isNotNull()).select("id", "summary", "news_site"))
+    named = mentions.where(F.col("label").isin(*ENTITY_COLUMNS))
+    return named.select("news_site", F.xxhash64("term", "label").alias("entity"))
+
+
+def _entity_sketch() -> Column:
+    return F.theta_sketch_agg("entity", _THETA_LOG_ENTRIES).alias("sketch")
+
+
+def _jaccard(a: str, b: str) -> Column:
+    union = F.theta_union(a, b, _THETA_LOG_ENTRIES)
+    # Cutting the intersection down to the union's sample makes the two estimates err together.
+    shared = F.theta_intersection(F.theta_intersection(a, b), union)
+    return (F.theta_sketch_estimate(shared) / F.theta_sketch_estimate(union)).alias("approx_jaccard")
+
+
+def similar_sites(
+    articles: DataFrame, gazetteer: Gazetteer, size: int = 5, n_orders: int = 64, reach: int = 2
+) -> DataFrame:
+    """For each site, the ``size`` sites that cover the most similar entities, without comparing all pairs.
+
+    The sites are sorted ``n_orders`` times, each time by three MinHash values, which tends to put
+    similar ones side by side. A site is compared only with those within ``reach`` places of it, so the
+    work grows in step with the sites. A weak likeness can be missed.
+    """
+    signature = F.array(*(F.min(F.xxhash64("entity", F.lit(seed))) for seed in range(n_orders + 2))).alias("signature")
+    sites = write_and_read(_site_entities(articles, gazetteer).distinct().groupBy("news_site").agg(_entity_sketch(), signature))
+    orders = sites.selectExpr("news_site", "signature", f"explode(sequence(1, {n_orders})) AS order_no")
+    keyed = orders.selectExpr("news_site", "order_no", "slice(signature, order_no, 3) AS hashes")
+    placed = number_rows(keyed, ["order_no", "hashes", F.xxhash64("news_site", "order_no")], "place")
+    ahead = placed.selectExpr("news_site AS similar_site", "order_no", f"explode(sequence(place + 1, place + {reach})) AS place")
+    pairs = placed.join(ahead, ["order_no", "place"]).selectExpr("news_site AS a", "similar_site AS b")
+    scored = (
+        both_directions(pairs)
+        .toDF("news_site", "similar_site")
+        .distinct()
+        .join(sites.select("news_site", "sketch"), "news_site")
+        .join(sites.selectExpr("news_site AS similar_site", "sketch AS other"), "similar_site")
+        .select("news_site", "similar_site", _jaccard("sketch", "other"))
+    )
+    best = top_per_group(scored, ["news_site"], "approx_jaccard DESC, similar_site", size)
+    return best.where("approx_jaccard > 0").select("news_site", "rank_no", "similar_site", "approx_jaccard")
+
+
 def site_overlap(articles: DataFrame, gazetteer: Gazetteer, sites_per_block: int = _SITES_PER_BLOCK) -> DataFrame:
     """For every two sites: the estimated Jaccard similarity of the sets of entities that they mention.
 
     Each site is first reduced to one theta sketch, so only the result grows with the square of the
-    sites. Its matrix is filled block by block, each block in a task that gets just its sketches.
+    sites. Its matrix is filled block by block. For more than a few thousand sites, use ``similar_sites``.
     """
-    mentions = gazetteer.mentions(articles.where(F.col("news_site").isNotNull()).select("id", "summary", "news_site"))
-    sketch = F.theta_sketch_agg(F.xxhash64("term", "label"), _THETA_LOG_ENTRIES)
-    per_site = mentions.where(F.col("label").isin(*ENTITY_COLUMNS)).groupBy("news_site")
-    sketches = checkpoint(per_site.agg(sketch.alias("sketch")))
+    sketches = checkpoint(_site_entities(articles, gazetteer).groupBy("news_site").agg(_entity_sketch()))
     n_blocks = sketches.count() // sites_per_block + 1
 
     def side(own: str, other: str) -> DataFrame:
@@ -102,8 +146,4 @@ def site_overlap(articles: DataFrame, gazetteer: Gazetteer, sites_per_block: int
         return fan_out(copies, "block_a", "block_b")
 
     pairs = side("a", "b").join(side("b", "a").hint("shuffle_hash"), ["block_a", "block_b"])
-    union = F.theta_union("a", "b", _THETA_LOG_ENTRIES)
-    # Cutting the intersection down to the union's sample makes the two estimates err together.
-    shared = F.theta_intersection(F.theta_intersection("a", "b"), union)
-    jaccard = F.theta_sketch_estimate(shared) / F.theta_sketch_estimate(union)
-    return pairs.where(F.col("site_a") < F.col("site_b")).select("site_a", "site_b", jaccard.alias("approx_jaccard"))
+    return pairs.where(F.col("site_a") < F.col("site_b")).select("site_a", "site_b", _jaccard("a", "b"))

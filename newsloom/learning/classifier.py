@@ -68,7 +68,7 @@ class TopicClassifier:
             F.when(~is_empty("summary"), F.array_max(vector_to_array("probability"))).alias("confidence"),
         )
 
-    def accuracy(self, examples: DataFrame) -> float | None:
-        """The share of labelled, non-empty examples whose ``category`` is predicted; None if there are none."""
+    def accuracy(self, examples: DataFrame) -> DataFrame:
+        """One row: the share of labelled, non-empty examples whose ``category`` is predicted, if there are any."""
         labelled = examples.where(~is_empty("summary")).select("summary", F.col("category").alias("expected"))
-        return self.classify(labelled).agg(F.avg((F.col("category") == F.col("expected")).cast("int"))).first()[0]
+        return self.classify(labelled).selectExpr("avg(int(category = expected)) AS accuracy")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from newsloom.functions.text import LIST_SEPARATOR
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import write_and_read
 
-_SMOOTHING = 0.1
-# A longer text is read whole but weighs only as much as one of this many words.
-_FULL_WEIGHT_WORDS = 20
+_SMOOTHING = 0.01
+# The first topics barely differ, so in the first steps their differences are sharpened to get going.
+_OPENING_SHARPNESS = (50, 50)
 
 
 @dataclass(frozen=True)
@@ -31,27 +32,33 @@ class TopicMixture:
     totals: list[float]
 
     @classmethod
-    def fit(cls, words: DataFrame, key: str, n_topics: int = 11, steps: int = 6, seed: int = 0) -> TopicMixture:
-        """Learn from one row per text ``key`` and distinct ``word``.
+    def fit(cls, words: DataFrame, key: str, n_topics: int = 11, tolerance: float = 0.03, seed: int = 0) -> TopicMixture:
+        """Learn from one row per text ``key`` and distinct ``word``. All texts weigh the same.
 
+        It stops when a step moves at most the share ``tolerance`` of all weight to another topic.
         ``words`` should be cached and partitioned by ``key``. A step then shuffles only sums per word.
         """
         drawn = _array(f"double(pmod(xxhash64({key}, {seed}), {n_topics}) = {topic})" for topic in range(n_topics))
         texts = words.groupBy(key).agg(F.expr("count(*) AS n_words")).withColumn("odds", F.expr(drawn))
         model = cls._maximise(words, key, texts, n_topics)
-        for step in range(1, steps):
-            # The first topics barely differ, so their differences are sharpened to get going.
-            sharpness = 50 if step <= 2 else 1
+        for sharpness in chain(_OPENING_SHARPNESS, repeat(1)):
             odds = _array(f"exp({sharpness} * (fits[{topic}] - best))" for topic in range(n_topics))
             texts = model._fits(words, key).withColumn("best", F.array_max("fits")).withColumn("odds", F.expr(odds))
-            model = cls._maximise(words, key, texts, n_topics)
-        return model
+            before, model = model, cls._maximise(words, key, texts, n_topics)
+            if sharpness == 1 and model.share_moved_since(before) <= tolerance:
+                return model
+
+    def share_moved_since(self, other: TopicMixture) -> float:
+        """The share of all weight that lies in another topic than it does in a model of the same words."""
+        both = self.counts.join(other.counts.withColumnRenamed("weights", "others"), "word")
+        change = " + ".join(f"abs(weights[{topic}] - others[{topic}])" for topic in range(len(self.totals)))
+        return both.selectExpr(f"coalesce(sum({change}), 0)").first()[0] / 2 / sum(self.totals)
 
     @classmethod
     def _maximise(cls, words: DataFrame, key: str, texts: DataFrame, n_topics: int) -> TopicMixture:
         """The model in which each text's words are shared out between the topics by its ``odds``."""
         topics = range(n_topics)
-        weight = f"least(1, {_FULL_WEIGHT_WORDS} / n_words) / ({' + '.join(f'odds[{topic}]' for topic in topics)})"
+        weight = f"1 / n_words / ({' + '.join(f'odds[{topic}]' for topic in topics)})"
         shares = words.join(texts.selectExpr(key, "odds", f"{weight} AS weight").hint("shuffle_hash"), key)
         sums = _array(f"sum(odds[{topic}] * weight) + {_SMOOTHING}" for topic in topics)
         counts = write_and_read(shares.groupBy("word").agg(F.expr(f"{sums} AS weights")))

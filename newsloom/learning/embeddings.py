@@ -1,82 +1,52 @@
-"""Word meanings learned from the summaries, to suggest new lexicon terms."""
+"""Word meanings learned from the summaries, to suggest new lexicon terms.
 
-from __future__ import annotations
+A word's vector has one component for each distinct summary, so words are alike by subject and not by
+grammar. The vectors are sparse rows of a table, and a term meets only the words that it shares a
+summary with. No size of vocabulary is too large for that, and nothing passes through one machine.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.text import lower_words
-from newsloom.workspace import cached, empty_frame
-
-MAX_VOCABULARY = 200_000
-
-_SUGGESTIONS = "category string, term string, rank_no int, word string, similarity double"
-_TEXTS_PER_PARTITION = 5_000
-# A small collection is read several times over, until about this many texts have been seen.
-_MIN_TEXTS_SEEN = 30_000
-
+from newsloom.operators.ranking import top_per_group
+from newsloom.workspace import write_and_read
 
-def word_vectors(articles: DataFrame, size: int = 32, min_count: int = 3, seed: int = 0) -> DataFrame:
-    """A Word2Vec ``vector`` for each lower-case ``word``, for at most the ``MAX_VOCABULARY`` most frequent.
 
-    Copies of a summary count once. The context is wide, so that words are alike by subject more than by grammar.
-    """
-    spark = articles.sparkSession
-    with cached(articles.select("summary").dropna().distinct().select(lower_words("summary").alias("words"))) as texts:
-        counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-        commonest = counts.where(F.col("count") >= min_count).orderBy(F.desc("count")).limit(MAX_VOCABULARY + 1)
-        n_words, rarest = commonest.agg(F.count("*"), F.min("count")).first()
-        if not n_words:
-            return empty_frame(spark, "word string, vector array<float>")
-        n_texts = texts.count()
-        learner = Word2Vec(
-            inputCol="words",
-            vectorSize=size,
-            windowSize=8,
-            minCount=rarest + 1 if n_words > MAX_VOCABULARY else min_count,
-            numPartitions=min(n_texts // _TEXTS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism),
-            maxIter=min(max(_MIN_TEXTS_SEEN // n_texts, 1), 3),
-            seed=seed,
-        )
-        return learner.fit(texts).getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+def word_vectors(articles: DataFrame) -> DataFrame:
+    """One stored row for each lower-case ``word`` and each ``context`` that holds it. Copies of a summary count once."""
+    texts = articles.select("summary").dropna().distinct()
+    words = F.explode(F.array_distinct(lower_words("summary")))
+    return write_and_read(texts.select(F.xxhash64("summary").alias("context"), words.alias("word")))
 
 
-def similar_words(lexicon: DataFrame, vectors: DataFrame, size: int = 10) -> DataFrame:
-    """For each lexicon term, the other words of ``word_vectors`` with the highest cosine ``similarity``.
+def similar_words(lexicon: DataFrame, vectors: DataFrame, size: int = 10, min_shared: int = 2) -> DataFrame:
+    """For each lexicon term, the other words of ``word_vectors`` with the highest ``similarity``.
 
-    A phrase stands for the mean of its words. A term none of whose words has a vector gets no rows.
+    That is the cosine of the centred vectors, since the direction that all share reflects frequency
+    and not meaning. A phrase stands for the sum of its words' unit vectors. Words that share fewer
+    than ``min_shared`` contexts with the term may do so by chance, and come last. A term for which
+    there is nothing to suggest keeps one row, with a null word.
     """
-    table = vectors.toArrow().sort_by("word")
-    if not table.num_rows:
-        return empty_frame(lexicon.sparkSession, _SUGGESTIONS)
-    matrix = table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-    # The direction that all vectors share reflects frequency, not meaning.
-    centred = _unit(matrix - matrix.mean(axis=0))
-    shared = lexicon.sparkSession.sparkContext.broadcast((table["word"].to_pylist(), centred))
-
-    def suggest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, units = shared.value
-        numbers = {word: number for number, word in enumerate(words)}
-        for batch in batches:
-            rows = []
-            for category, term, parts in batch.itertuples(index=False):
-                if own := [numbers[part] for part in parts if part in numbers]:
-                    similarity = units @ _unit(units[own].mean(axis=0))
-                    nearest = [n for n in np.argsort(-similarity, kind="stable")[: size + len(own)] if n not in own]
-                    for rank, number in enumerate(nearest[:size], 1):
-                        rows.append((category, term, rank, words[number], float(similarity[number])))
-            if rows:
-                yield pd.DataFrame(rows)
-
-    terms = lexicon.select("category", "term", lower_words("term").alias("parts")).distinct()
-    return terms.mapInPandas(suggest, _SUGGESTIONS)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
+    n_contexts = float(vectors.select("context").distinct().count())
+    frequencies = write_and_read(vectors.groupBy("word").agg(F.count("*").cast("double").alias("frequency")))
+    terms = lexicon.select("category", "term").distinct()
+    parts = terms.select("term", F.explode(lower_words("term")).alias("word")).distinct()
+
+    weighted = vectors.join(parts.join(frequencies, "word"), "word").groupBy("term", "context")
+    # Sums of decimals do not depend on their order, so ties fall alike in every run.
+    components = write_and_read(weighted.agg(F.expr("sum(cast(1 / sqrt(frequency) AS decimal(8, 7))) AS weight")))
+    moments = components.groupBy("term").agg(F.expr("sum(weight) AS total"), F.expr("sum(weight * weight) AS squares"))
+    products = (
+        components.join(vectors, "context")
+        .groupBy("term", "word")
+        .agg(F.expr("sum(weight) AS product"), F.expr("count(*) AS n_shared"))
+        .join(parts, ["term", "word"], "left_anti")
+    )
+    spreads = f"({n_contexts}D * squares - total * total) * ({n_contexts}D - frequency) * frequency"
+    similarity = F.expr(f"try_divide({n_contexts}D * product - total * frequency, sqrt(greatest({spreads}, 0)))")
+    scored = products.join(frequencies, "word").join(moments, "term").withColumn("similarity", similarity)
+    best = top_per_group(scored, ["term"], f"n_shared < {min_shared}, similarity DESC, word", size)
+    return terms.join(best, "term", "left").select("category", "term", "rank_no", "word", "similarity")

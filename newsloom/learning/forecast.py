@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import day_start, month_index
@@ -52,10 +52,10 @@ def monthly_volume(classified: DataFrame, first_month: date, n_known: int, n_ahe
     return forecasts.where(~known).select("category", "month", "actual", "year_ago", "forecast")
 
 
-def relative_errors(forecasts: DataFrame) -> Row:
+def relative_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error of ``forecast``, and of ``year_ago`` as a forecast, over the sum of ``actual``."""
     errors = [
         F.try_divide(F.sum(F.abs(F.col(name) - F.col("actual"))), F.sum("actual")).alias(name)
         for name in ("forecast", "year_ago")
     ]
-    return forecasts.agg(*errors).first()
+    return forecasts.agg(*errors)

@@ -1,30 +1,27 @@
 """Ready-made learning jobs. Each takes a session and a ``Dataset`` folder.
 
 Articles and labelled samples are returned together, told apart by ``origin`` and numbered by
-``item_id``. Held-out samples never take part in training.
+``item_id``. Held-out samples never take part in training. A job with an ``output`` folder, by default
+a new workspace, keeps its ``model`` there, and a ``report`` of how well that did.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import date
-from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.analytics.audits import span_accuracy
 from newsloom.dataset import Dataset
-from newsloom.enrichment.models import SPACY_PIPELINE, SpacyModel, apply_model
 from newsloom.learning import embeddings, forecast
 from newsloom.learning.classifier import TopicClassifier
 from newsloom.learning.discovery import TopicMixture
-from newsloom.learning.taggers import EntityTagger, KeywordTagger, word_lists
+from newsloom.learning.taggers import EntityTagger, KeywordTagger
+from newsloom.learning.token_model import SHARDS
 from newsloom.operators.partitioning import fan_out
-from newsloom.schemas import ENTITY_COLUMNS, LIST_COLUMNS
-from newsloom.workspace import cached, checkpoint, new_workspace, run_together, write_and_read
-
-log = logging.getLogger(__name__)
+from newsloom.schemas import ENTITY_COLUMNS
+from newsloom.workspace import cached, checkpoint, new_workspace, save, write_and_read
 
 _ARTICLE, _SAMPLE = "article", "sample"
 
@@ -40,13 +37,13 @@ def _training_and_held_out(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return data.samples.where(~F.col("holdout")), data.samples.where("holdout")
 
 
-def learn_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def learn_topic_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn topics from the editors' labels, and classify every article and held-out sample with the stored model."""
-    data, model_folder = Dataset(spark, folder), new_workspace(spark, "topic_classifier")
+    data, output = Dataset(spark, folder), output or new_workspace(spark, "topic_classifier")
     training, held_out = _training_and_held_out(data)
-    TopicClassifier.train(training).save(spark, model_folder)
-    classifier = TopicClassifier.load(spark, model_folder)
-    log.info("Held-out accuracy of the topic classifier in %s: %s", model_folder, classifier.accuracy(held_out))
+    TopicClassifier.train(training).save(spark, output)
+    classifier = TopicClassifier.load(spark, output)
+    save(classifier.accuracy(held_out), f"{output}/report")
     return classifier.classify(_items(data.articles, held_out)).drop("summary")
 
 
@@ -59,23 +56,22 @@ def learn_unmatched_topics(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.classify(undecided).select("origin", "item_id", "decided_by", "rule_category", "category")
 
 
-def learn_entity_tagger(spark: SparkSession, folder: str) -> DataFrame:
+def learn_entity_tagger(spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS) -> DataFrame:
     """Learn to recognise companies, people and places from context, and tag every article and held-out sample."""
-    data = Dataset(spark, folder)
+    data, output = Dataset(spark, folder), output or new_workspace(spark, "entity_tagger")
     training, held_out = _training_and_held_out(data)
-    tagger = EntityTagger.train(training, new_workspace(spark, "entity_tagger"))
+    tagger = EntityTagger.train(training, f"{output}/model", n_shards)
     marked = held_out.where(F.col("spans").isNotNull())
     accuracy = span_accuracy(marked, tagger.names(marked.select("sample_id", "summary")))
-    for row in accuracy.where(F.col("label").isin(*ENTITY_COLUMNS)).collect():
-        log.info("Held-out %s names: precision %s, recall %s", row.label, row.precision, row.recall)
+    save(accuracy.where(F.col("label").isin(*ENTITY_COLUMNS)), f"{output}/report")
     return tagger.names(_items(data.articles, held_out))
 
 
-def learn_keyword_tagger(spark: SparkSession, folder: str) -> DataFrame:
+def learn_keyword_tagger(spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS) -> DataFrame:
     """Learn to pick nouns and adjectives in context, and tag every article and held-out sample."""
     data = Dataset(spark, folder)
     training, held_out = _training_and_held_out(data)
-    tagger = KeywordTagger.train(training, new_workspace(spark, "keyword_tagger"))
+    tagger = KeywordTagger.train(training, f"{output or new_workspace(spark, 'keyword_tagger')}/model", n_shards)
     return tagger.keywords(_items(data.articles, held_out))
 
 
@@ -92,12 +88,12 @@ def discover_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_topic_volume(
-    spark: SparkSession, folder: str, first_month: date = date(2021, 1, 1), n_known: int = 54
+    spark: SparkSession, folder: str, output: str | None = None, first_month: date = date(2021, 1, 1), n_known: int = 54
 ) -> DataFrame:
     """Forecast each topic's monthly article volume half a year ahead, next to what came and to the year before."""
     data = Dataset(spark, folder)
     forecasts = checkpoint(forecast.monthly_volume(data.lexicon.classify(data.articles), first_month, n_known))
-    log.info("Relative error of the forecast: %s; of the year before: %s", *forecast.relative_errors(forecasts))
+    save(forecast.relative_errors(forecasts), f"{output or new_workspace(spark, 'forecast')}/report")
     return forecasts
 
 

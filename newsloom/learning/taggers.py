@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.enrichment.word_tags import KEYWORD_TAGS
 from newsloom.functions.expressions import constant_sql, pinned
 from newsloom.functions.text import tokens
-from newsloom.learning.token_model import TokenModel
+from newsloom.learning.token_model import SHARDS, TokenModel
 from newsloom.schemas import ENTITY_COLUMNS
 
 _BACKGROUND = "OTHER"
@@ -31,13 +31,13 @@ class KeywordTagger:
     model: TokenModel
 
     @classmethod
-    def train(cls, samples: DataFrame, folder: str) -> KeywordTagger:
+    def train(cls, samples: DataFrame, folder: str, n_shards: int = SHARDS) -> KeywordTagger:
         """Learn from the samples whose ``tags`` has exactly one entry per token, and store the model in ``folder``."""
         split = samples.withColumn("tokens", pinned(tokens("summary")))
         labelled = split.where("array_size(tags) = array_size(tokens) AND forall(tags, tag -> tag IS NOT NULL)")
         labels = f"transform(tags, tag -> {_class_number('tag', KEYWORD_TAGS)}) AS labels"
         examples = labelled.selectExpr("sample_id", "tokens", labels)
-        return cls(TokenModel.train(examples, [_BACKGROUND, *KEYWORD_TAGS], folder))
+        return cls(TokenModel.train(examples, [_BACKGROUND, *KEYWORD_TAGS], folder, n_shards))
 
     def keywords(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per noun or adjective: its ``pos``, ``token`` and ``tag``."""
@@ -51,7 +51,7 @@ class EntityTagger:
     model: TokenModel
 
     @classmethod
-    def train(cls, samples: DataFrame, folder: str) -> EntityTagger:
+    def train(cls, samples: DataFrame, folder: str, n_shards: int = SHARDS) -> EntityTagger:
         """Learn from the samples that have ``spans``, and store the model in ``folder``."""
         covering = "filter(spans, span -> pos - span.start_pos BETWEEN 0 AND span.n_tokens - 1)"
         prefix = f"if(span.start_pos = pos, '{_BEGINS}', '{_CONTINUES}')"
@@ -59,7 +59,7 @@ class EntityTagger:
         labels = f"transform(tokens, (token, pos) -> {_class_number(tag, _NAME_TAGS)}) AS labels"
         labelled = samples.where("spans IS NOT NULL").withColumn("tokens", pinned(tokens("summary")))
         examples = labelled.selectExpr("sample_id", "tokens", labels)
-        return cls(TokenModel.train(examples, [_BACKGROUND, *_NAME_TAGS], folder))
+        return cls(TokenModel.train(examples, [_BACKGROUND, *_NAME_TAGS], folder, n_shards))
 
     def names(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per name: ``start_pos``, ``n_tokens``, ``name`` and ``label``.

@@ -24,6 +24,7 @@ from newsloom.functions.text import tokens
 from newsloom.workspace import cached, save
 
 FEATURE_BITS = 18
+SHARDS = 4
 
 _WORD, _SHAPE, _END2, _END3, _END4 = range(5)
 # A feature combines attributes of tokens at these distances from the one to classify.
@@ -40,7 +41,6 @@ _TEMPLATES = [
     [(_SHAPE, 0)],
 ]
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_TEXTS_PER_SHARD = 1_000
 _TOKENS_PER_STEP = 512
 _LEARNING_RATE = 0.3
 _DROPOUT = 0.3
@@ -116,10 +116,14 @@ class TokenModel:
     weights: np.ndarray
 
     @classmethod
-    def train(cls, examples: DataFrame, classes: Sequence[str], folder: str, passes: int = 2) -> TokenModel:
+    def train(
+        cls, examples: DataFrame, classes: Sequence[str], folder: str, n_shards: int = SHARDS, passes: int = 4
+    ) -> TokenModel:
         """Learn from rows of ``sample_id``, ``tokens`` and as many class numbers ``labels``.
 
-        The model is stored in ``folder``, and the copy read back from there is returned.
+        The model is stored in ``folder``, and the copy read back from there is returned. It depends on
+        ``n_shards``, the number of tasks that train side by side, and not on the cluster. Raise that
+        to about one for every 50,000 examples.
         """
         spark = examples.sparkSession
         names = [f"w{number}" for number in range(len(classes))]
@@ -128,9 +132,8 @@ class TokenModel:
         means = [F.expr(f"float(sum(uses * {name}) / sum(uses)) AS `{tag}`") for name, tag in zip(names, classes)]
 
         weights = np.zeros((2**FEATURE_BITS, len(classes)), np.float32)
-        with cached(examples.where(F.size("tokens") > 0)) as usable:
-            n_shards = min(usable.count() // _TEXTS_PER_SHARD + 1, spark.sparkContext.defaultParallelism)
-            shards = usable.repartition(n_shards, "sample_id").sortWithinPartitions("sample_id")
+        usable = examples.where(F.size("tokens") > 0)
+        with cached(usable.repartition(n_shards, "sample_id").sortWithinPartitions("sample_id")) as shards:
             for number in range(passes):
                 start = spark.sparkContext.broadcast(weights)
                 trained = shards.mapInArrow(partial(_train_shard, start=start, seed=number), schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched, count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -100,30 +101,42 @@ def _lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "leader": nodes.take(root), "draw": draws[by_draw][root]})
 
 
-def communities(links: DataFrame, n_levels: int = 3, n_sweeps: int = 2) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The ``community`` of every ``node`` of a stored frame of links (``a``, ``b``, ``weight``).
 
     This is a parallel form of the Louvain method (Blondel et al., 2008). In a sweep, all nodes at
-    once move to the neighbouring community that raises modularity most. After a few sweeps each
-    community becomes one node of the next level.
+    once move to the neighbouring community that raises modularity most. When a sweep gains no more
+    than ``tolerance``, each community becomes one node of the next level, until a whole level gains
+    no more than that.
     """
-    levels = []
-    for level in range(n_levels):
-        if level:
-            links = write_and_read(_relink(links, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        edges = both_directions(links)
-        strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-        members = write_and_read(strengths.withColumn("community", F.col("node")))
-        if not level:
-            (total,) = members.agg(F.sum("strength").cast("double")).first()
-        for _ in range(n_sweeps):
-            members = write_and_read(_sweep(edges, members, total or 1.0))
-        levels.append(members.drop("strength"))
-    return _follow(levels).toDF("node", "community")
+    total, levels = 2.0 * (links.agg(F.sum("weight")).first()[0] or 1), []
+    while True:
+        members, gain = _settle_level(both_directions(links), total, tolerance)
+        levels.append(members.select("node", "community"))
+        if gain <= tolerance:
+            return _follow(levels).toDF("node", "community")
+        links = write_and_read(_relink(links, levels[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+
+
+def _settle_level(edges: DataFrame, total: float, tolerance: float) -> tuple[DataFrame, float]:
+    """The best communities that sweeps reach from one per node, and the modularity that this gains."""
+    strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
+    members, tried = write_and_read(strengths.withColumn("community", F.col("node"))), []
+    while True:
+        moved = write_and_read(_sweep(edges, members, total))
+        modularity, n_moved = moved.selectExpr(f"coalesce(sum(home_gain), 0) / {total}D", "count_if(moves)").first()
+        tried.append((modularity, members))
+        if not n_moved or len(tried) > 1 and modularity - tried[-2][0] <= tolerance:
+            best_modularity, best = max(tried, key=itemgetter(0))
+            return best, best_modularity - tried[0][0]
+        members = moved.select(members.columns)
 
 
 def _sweep(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
-    """Move each node to its best community, but only to a larger one: two nodes must not swap places."""
+    """Move each node to its best community, but only to a larger one: two nodes must not swap places.
+
+    ``home_gain`` is what the node added to the modularity before the move, apart from its own loop.
+    """
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     neighbours = edges.where("source != target").join(members.withColumnRenamed("node", "target"), "target")
     staying = members.selectExpr("node", "community", "0 AS weight")
@@ -132,9 +145,15 @@ def _sweep(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     choices = ties.join(volumes, "community").join(members.withColumnRenamed("community", "home"), "node")
 
     gain = f"weight - strength / {total}D * (volume - if(community = home, strength, 0))"
-    best = f"max_by(struct(volume, community), struct({gain}, community = home, community))"
-    home = "max(if(community = home, struct(volume, community), NULL))"
-    return choices.groupBy("node", "strength").agg(F.expr(f"greatest({best}, {home}).community AS community"))
+    # Ties go by hash. By number, all the nodes of a chain would step the same way and none would meet.
+    standing = "struct(volume, xxhash64(community) AS draw, community)"
+    best = f"max_by({standing}, struct({gain}, community = home, {standing}))"
+    home = f"max(if(community = home, {standing}, NULL))"
+    return choices.groupBy("node", "strength").agg(
+        F.expr(f"greatest({best}, {home}).community AS community"),
+        F.expr(f"{best} > {home} AS moves"),
+        F.expr(f"max(if(community = home, weight - strength / {total}D * volume, NULL)) AS home_gain"),
+    )
 
 
 def _relink(links: DataFrame, leaders: DataFrame) -> DataFrame:

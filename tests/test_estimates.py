@@ -76,12 +76,26 @@ def test_delay_quantiles_have_the_right_rank(spark, folder, articles):
             assert bisect_left(ordered, estimate) / n <= share + 0.005
 
 
-def test_site_overlap_has_every_pair(spark, folder, articles):
+def entities_by_site(articles):
     covered = defaultdict(set)
     for article in articles:
         if article["news_site"] is not None and article["entities"]:
             covered[article["news_site"]] |= article["entities"]
-    pairs = combinations(sorted(covered.items()), 2)
+    return covered
+
+
+def test_similar_sources_are_nine_tenths_of_the_true_ones(spark, folder, articles):
+    covered, found, n_true, n_found = entities_by_site(articles), rows(queries.similar_sources(spark, folder)), 0, 0
+    for site, own in covered.items():
+        exact = {other: len(own & its) / len(own | its) for other, its in covered.items() if other != site and own & its}
+        best = sorted(exact.values())[-5:]
+        n_true += len(best)
+        n_found += sum(exact[other] >= best[0] for asked, _, other, _ in found if asked == site)
+    assert n_found >= 0.9 * n_true
+
+
+def test_site_overlap_has_every_pair(spark, folder, articles):
+    pairs = combinations(sorted(entities_by_site(articles).items()), 2)
     exact = [(a, b, len(first & second) / len(first | second)) for (a, first), (b, second) in pairs]
     expected = [(a, b, pytest.approx(jaccard, abs=0.03)) for a, b, jaccard in exact]
     assert sorted(rows(queries.approx_source_overlap(spark, folder))) == expected

@@ -11,7 +11,7 @@ import pytest
 from newsloom.learning import forecast, queries
 from newsloom.learning.classifier import TopicClassifier
 from newsloom.learning.discovery import TopicMixture
-from newsloom.learning.embeddings import similar_words
+from newsloom.learning.embeddings import similar_words, word_vectors
 from newsloom.learning.taggers import EntityTagger, KeywordTagger
 from newsloom.schemas import ENTITY_COLUMNS, TABLES
 from tests import small_feed
@@ -54,8 +54,8 @@ def assert_equal_summaries_agree(result, summaries, column):
     assert max(map(len, values.values())) == 1
 
 
-def test_classifier_predicts_held_out_topics(spark, folder, samples, summaries):
-    result = by_item(queries.learn_topic_classifier(spark, folder))
+def test_classifier_predicts_held_out_topics(spark, folder, samples, summaries, tmp_path):
+    result = by_item(queries.learn_topic_classifier(spark, folder, str(tmp_path)))
     held_out = [sample for sample in samples if sample["holdout"]]
     trained_on = {("sample", sample["sample_id"]) for sample in samples if not sample["holdout"]}
     assert set(result) == set(summaries) - trained_on
@@ -63,7 +63,8 @@ def test_classifier_predicts_held_out_topics(spark, folder, samples, summaries):
         assert 0 <= row["confidence"] <= 1 if summaries[item] else (row["category"], row["confidence"]) == ("", None)
     assert_equal_summaries_agree(result, summaries, "confidence")
     judged = [sample for sample in held_out if sample["category"] and sample["summary"]]
-    assert share(result["sample", sample["sample_id"]]["category"] == sample["category"] for sample in judged) >= 0.7
+    accuracy = share(result["sample", sample["sample_id"]]["category"] == sample["category"] for sample in judged)
+    assert accuracy >= 0.7 and rows(spark.read.parquet(f"{tmp_path}/report")) == [(pytest.approx(accuracy),)]
 
 
 def test_held_out_labels_change_no_prediction(spark, tmp_path):
@@ -97,8 +98,8 @@ def test_undecided_texts_get_the_editors_topic(spark, folder, database, samples,
     assert share(row["category"] == expected[item] for item, row in result.items() if item in expected) >= 0.5
 
 
-def test_entity_tagger_finds_names_it_has_never_seen(spark, folder, samples, summaries):
-    names = rows(queries.learn_entity_tagger(spark, folder))
+def test_entity_tagger_finds_names_it_has_never_seen(spark, folder, samples, summaries, tmp_path):
+    names = rows(queries.learn_entity_tagger(spark, folder, str(tmp_path)))
     tokens = {item: TOKEN.findall(text or "") for item, text in summaries.items()}
     covered = Counter()
     for origin, item_id, start, length, name, label in names:
@@ -120,6 +121,20 @@ def test_entity_tagger_finds_names_it_has_never_seen(spark, folder, samples, sum
     assert f1(found, set(expected)) >= 0.87
     assert share(span in found for span, name in expected.items() if name not in known) >= 0.75
 
+    report = records(spark.read.parquet(f"{tmp_path}/report"))
+    assert {row["label"] for row in report} == set(ENTITY_COLUMNS)
+    for row in report:
+        assert row["precision"] == pytest.approx(share(span in expected for span in found if span[-1] == row["label"]))
+        assert row["recall"] == pytest.approx(share(span in found for span in expected if span[-1] == row["label"]))
+
+
+def test_a_tagger_does_not_depend_on_the_cluster(spark, folder, tmp_path, monkeypatch):
+    training, weights = spark.read.parquet(f"{folder}/annotated_summaries.parquet").where("sample_id % 4 = 0"), []
+    for cores in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        weights.append(KeywordTagger.train(training.repartition(cores), f"{tmp_path}/{cores}").model.weights)
+    assert abs(weights[0] - weights[1]).max() < 1e-4
+
 
 def test_keyword_tagger_handles_words_it_has_never_seen(spark, folder, samples):
     labelled = [s for s in samples if s["tags"] is not None and len(s["tags"]) == len(s["tokens"]) and all(s["tags"])]
@@ -177,23 +192,38 @@ def test_discovered_topics_resemble_the_editors(spark, folder, samples, summarie
 def test_separate_vocabularies_become_separate_topics(spark):
     draw, vocabularies = random.Random(0), [list("abcdef"), list("uvwxyz")]
     pairs = [(text, word) for text in range(60) for word in draw.sample(vocabularies[text % 2], 4)]
-    model = TopicMixture.fit(frame(spark, "text int, word string", pairs), "text", n_topics=2, steps=4)
+    model = TopicMixture.fit(frame(spark, "text int, word string", pairs), "text", n_topics=2)
     assert sorted(sorted(words.split(", ")) for words in model.describe(size=6)) == vocabularies
     unseen = frame(spark, "text int, word string", [(1, "a"), (1, "new"), (2, "z"), (3, "new")])
     topics = dict(rows(model.assign(unseen, "text").select("text", "topic_no")))
     assert {topics[1], topics[2]} == {0, 1} and topics[3] == 0
 
 
-def test_similar_words_skip_the_term_itself_and_unknown_terms(spark):
-    compass = {"north": [0, 1], "northeast": [1, 1], "east": [1, 0], "southwest": [-2, -2]}
-    vectors = frame(spark, "word string, vector array<float>", list(compass.items()))
-    lexicon = frame(spark, "category string, term string", [("a", "North-East"), ("a", "up"), ("a", "")] * 2)
-    assert rows(similar_words(lexicon, vectors).drop("category", "term")) == [
-        (1, "northeast", pytest.approx(1)),
-        (2, "southwest", pytest.approx(-1)),
+def test_topic_discovery_runs_until_it_settles(spark, monkeypatch):
+    draw, moves, measure = random.Random(0), [], TopicMixture.share_moved_since
+    monkeypatch.setattr(TopicMixture, "share_moved_since", lambda *models: moves.append(measure(*models)) or moves[-1])
+    pairs = [(text, str(word)) for text in range(80) for word in draw.sample(range(text % 2 * 5, text % 2 * 5 + 9), 3)]
+    TopicMixture.fit(frame(spark, "text int, word string", pairs), "text", n_topics=2, tolerance=0.01)
+    assert len(moves) > 1 and min(moves[:-1]) > 0.01 >= moves[-1]
+
+
+def test_similar_words_skip_the_term_itself_and_report_unknown_terms(spark):
+    summaries = ["Red dust storm", "red dust storm!", "red dust storm!", "blue storm", "green", None]
+    vectors = word_vectors(frame(spark, "summary string", zip(summaries)))
+    lexicon = frame(spark, "category string, term string", [("a", "Red-Dust"), ("a", "up"), ("a", "")] * 2)
+    assert rows(similar_words(lexicon, vectors).drop("category").orderBy("term")) == [
+        ("", None, None, None),
+        ("Red-Dust", 1, "storm", pytest.approx(1 / math.sqrt(3))),
+        ("up", None, None, None),
     ]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_still_known(spark):
+    vectors = word_vectors(spark.range(150_000).selectExpr("'a' || id || ' b' || id AS summary"))
+    lexicon = frame(spark, "category string, term string", [("x", "a149999")])
+    assert rows(similar_words(lexicon, vectors)) == [("x", "a149999", 1, "b149999", pytest.approx(1))]
+
+
 def test_forecast_follows_trend_and_ignores_the_future(spark):
     def articles(category, volumes):
         months = [f"{2021 + step // 12}-{step % 12 + 1:02d}-15" for step in range(len(volumes))]
@@ -216,14 +246,18 @@ def test_forecast_follows_trend_and_ignores_the_future(spark):
     ]
 
 
-def test_forecast_is_close_to_what_came(spark, data_root):
-    result = records(queries.forecast_topic_volume(spark, data_root / "sf0.1"))
+def test_forecast_is_close_to_what_came(spark, data_root, tmp_path):
+    result = records(queries.forecast_topic_volume(spark, data_root / "sf0.1", str(tmp_path)))
     assert all(math.isfinite(row["forecast"]) and row["forecast"] >= 0 for row in result)
-    assert sum(abs(row["forecast"] - row["actual"]) for row in result) <= 0.4 * sum(row["actual"] for row in result)
+    error = sum(abs(row["forecast"] - row["actual"]) for row in result) / sum(row["actual"] for row in result)
+    assert error <= 0.4 and rows(spark.read.parquet(f"{tmp_path}/report").select("forecast")) == [(pytest.approx(error),)]
 
 
 def test_suggested_words_keep_to_the_terms_topic(spark, folder, samples):
-    result = records(queries.suggest_lexicon_terms(spark, folder))
+    everything = records(queries.suggest_lexicon_terms(spark, folder))
+    lexicon = records(pq.read_table(f"{folder}/topic_lexicon.parquet"))
+    assert {row["term"] for row in everything} == {row["term"] for row in lexicon}
+    result = [row for row in everything if row["word"]]
     assert set(Counter((row["category"], row["term"]) for row in result).values()) == {10}
     assert all(row["word"] not in TOKEN.findall(row["term"].lower()) for row in result)
     topics = defaultdict(Counter)

@@ -83,11 +83,19 @@ def test_components_follow_long_chains_and_hubs(spark, many_partitions):
 def test_communities_split_cliques_at_their_bridges(spark):
     cliques = [range(start, start + 6) for start in (0, 10, 20)]
     links = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 10, 1), (11, 20, 1)]
-    found = dict(rows(communities(frame(spark, "a bigint, b bigint, weight bigint", links), n_levels=2)))
+    found = dict(rows(communities(frame(spark, "a bigint, b bigint, weight bigint", links))))
     assert [len({found[node] for node in clique}) for clique in cliques] == [1, 1, 1]
     assert len(set(found.values())) == 3
 
 
+def test_communities_keep_merging_while_that_pays(spark):
+    links = [(node, (node + 1) % 64, 1) for node in range(64)]
+    found = dict(rows(communities(frame(spark, "a bigint, b bigint, weight bigint", links))))
+    inside = sum(found[a] == found[b] for a, b, _ in links) / 64
+    # The best split of this ring, into eight arcs, has a modularity of 0.75.
+    assert inside - sum((size / 64) ** 2 for size in Counter(found.values()).values()) > 0.7
+
+
 def assert_neighbours_are_exact(spark, sets, span):
     expected = []
     for key, clock, own in sets:
