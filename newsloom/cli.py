@@ -17,18 +17,21 @@ from newsloom.enrichment.models import SPACY_PIPELINE, ModelEnricher, SpacyModel
 from newsloom.enrichment.space_topics import space_topics
 from newsloom.enrichment.topics import TopicLexicon
 from newsloom.enrichment.word_tags import WordTags
+from newsloom.functions.text import is_one_of
 from newsloom.plans.analysis import analyse
 from newsloom.plans.ingest import ingest
-from newsloom.plans.refresh import Refresh
+from newsloom.plans.refresh import EmptyFeedError, Refresh
 from newsloom.schemas import FEED_TYPES, TABLES
 from newsloom.session import build_session
 from newsloom.sources.landing import stream_lines
 from newsloom.sources.remote import RemoteFeed
 from newsloom.streaming.coverage import CompanyMentions, CoverageWaves, SourceActivity, TopicTrend
 from newsloom.streaming.ingest import LandItems, RetryRecovery
-from newsloom.streaming.warehouse import CurateHistory, LatestArticles, StarUpsert
+from newsloom.streaming.warehouse import CurateHistory, LatestArticles, StarUpsert, streamed_history
+from newsloom.warehouse.history import History
 from newsloom.warehouse.star import Star
-from newsloom.workspace import save
+from newsloom.warehouse.views import Warehouse
+from newsloom.workspace import save, unique_name
 
 _QUERY_PACKAGES = ["sources", "enrichment", "warehouse", "plans", "analytics", "streaming", "learning"]
 
@@ -104,13 +107,38 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take stored responses to the landing, history, star schema and stored reports."""
+    """Take a remote feed or stored responses to the landing, history, star schema and stored reports."""
     refresh = Refresh(spark, args.output, args.database, _enricher(spark, args))
-    if not refresh.from_responses(_responses(spark, args.responses)):
-        raise SystemExit("The feed gave no item, so nothing was replaced.")
+    run_id = args.run_id or unique_name("run")
+    print(f"If this run stops, resume it with --run-id {run_id}")
+    try:
+        if args.url:
+            remote = RemoteFeed(args.url, args.page_size, args.connections)
+            refresh.from_feed(partial(remote.extract, spark, "articles"), run_id)
+        else:
+            refresh.from_responses(_responses(spark, args.responses), run_id)
+    except EmptyFeedError as error:
+        raise SystemExit(str(error)) from error
     refresh.inventory().show(truncate=False)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer SQL over curated_articles, dim_author, dim_site, dim_category and fact_news."""
+    _deliver(Warehouse(spark, args.warehouse).sql(args.statement), args)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete authors from a history and its star schema. After a failure, run it again."""
+    unwanted = is_one_of("author_name", args.names)
+    History(spark, f"{args.warehouse}/history").erase(unwanted)
+    Star(spark, args.database, f"{args.warehouse}/star").erase_authors(unwanted)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the small files that a stopped curate-history stream has left."""
+    print(f"{len(streamed_history(spark, args.output).compact())} years compacted")
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job over the files that appear in a folder."""
     job, layout, needs = _STREAMS[args.job]
@@ -125,7 +153,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or store its result."""
-    result = ready_made_queries()[args.name](spark, args.tables)
+    _deliver(ready_made_queries()[args.name](spark, args.tables), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         save(result, args.output)
     else:
@@ -138,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
 
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--kinds", nargs="+", choices=FEED_TYPES, default=["articles"], help="the feeds to read")
+    remote = argparse.ArgumentParser(add_help=False)
+    remote.add_argument("--page-size", type=int, default=RemoteFeed.page_size, help="items per request")
+    remote.add_argument("--connections", type=int, default=RemoteFeed.connections, help="requests under way at once")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
     enriched = argparse.ArgumentParser(add_help=False)
@@ -154,18 +188,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     responses, landing, database = "folder of feed responses", "JSON Lines folder", "database of the star schema"
-    extract = command(_extract, feeds, url="base URL of the service", responses=responses)
+    extract = command(_extract, feeds, remote, url="base URL of the service", responses=responses)
     extract.add_argument("--run-id", type=int, required=True, help="a number that grows with each extraction")
     extract.add_argument("--offset", type=int, default=0, help="position of the first item")
     extract.add_argument("--limit", type=int, help="number of items; by default all")
-    extract.add_argument("--page-size", type=int, default=RemoteFeed.page_size, help="items per request")
-    extract.add_argument("--connections", type=int, default=RemoteFeed.connections, help="requests under way at once")
 
     command(_ingest, feeds, responses=responses, landing=landing, lost_pages="folder for the list of lost pages")
     analysis = command(_analyse, enriched, shown, landing=landing, history="folder of the history", database=database)
     analysis.add_argument("--star", help="folder of the star's tables; needed unless the catalog is persistent")
     analysis.add_argument("--rejects", help="folder for the lines that are no JSON object")
-    command(_refresh, enriched, responses=responses, output="folder for all outputs", database=database)
+    refresh = command(_refresh, enriched, remote, output="folder for all outputs", database=database)
+    source = refresh.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="base URL of the service to fetch the articles from")
+    source.add_argument("--responses", help=responses)
+    refresh.add_argument("--run-id", help="name of the run; given again, it resumes after the last finished stage")
+
+    warehouse, stored = "output folder of a refresh", "folder to store the result in, as Parquet"
+    sql = command(_sql, shown, warehouse=warehouse)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=stored)
+    command(_erase, warehouse=warehouse, database=database).add_argument("names", nargs="+")
+    command(_compact, output="output folder of the stream")
 
     stream = command(_stream, enriched, input="folder to watch", output="folder for the checkpoint and outputs")
     stream.add_argument("job", choices=_STREAMS)
@@ -174,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, shown, tables="folder of <table>.parquet inputs")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="folder to store the result in, as Parquet")
+    query.add_argument("--output", help=stored)
     return parser
 
 

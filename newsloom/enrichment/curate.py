@@ -45,14 +45,18 @@ class Dictionaries:
     gazetteer: Gazetteer
     word_tags: WordTags
 
-    def annotate(self, records: DataFrame, key: str = "id") -> DataFrame:
-        """Add the entity lists, ``key_words`` and ``category`` to records that ``key`` identifies."""
+    def with_matches(self, records: DataFrame, key: str = "id") -> DataFrame:
+        """Add the arrays ``entities`` and ``keywords``, from one pass over each summary's tokens."""
 
         def find(tokens: DataFrame) -> DataFrame:
             looked_up = self.word_tags.mark_keywords(self.gazetteer.index.match(tokens, "left"))
             return mark_entities(looked_up, key, also_keep="keywords IS NOT NULL")
 
-        matched = with_findings(records, key, find, "entities", "keywords")
+        return with_findings(records, key, find, "entities", "keywords")
+
+    def annotate(self, records: DataFrame, key: str = "id") -> DataFrame:
+        """Add the entity lists, ``key_words`` and ``category`` to records that ``key`` identifies."""
+        matched = self.with_matches(records, key)
         listed = matched.withColumns({**entity_lists(), "key_words": keyword_list()}).drop("entities", "keywords")
         return self.lexicon.classify(listed).drop("score", "decided_by")
 

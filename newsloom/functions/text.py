@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,8 @@ def fill_blank(text: str) -> Column:
 def name_key(name: str) -> Column:
     """A name without its differences of case and spacing."""
     return F.expr(rf"lower(trim(regexp_replace({name}, r'\s+', ' ')))")
+
+
+def is_one_of(name: str, names: Iterable[str]) -> Column:
+    """Whether a name is among ``names``, whatever its case and spacing. It is null for a null name."""
+    return name_key(name).isin(*(name_key(quoted(other)) for other in names))

@@ -44,12 +44,13 @@ def with_group_totals(frame: DataFrame, amount: str, **keys: str) -> DataFrame:
 
     A window would move each group to one task. Here all totals are combined map-side in one pass
     and stored, so that the joins broadcast them if they are few and split a dominant key if not.
-    ``frame`` is read twice. Its keys must be of one type and not null.
+    ``frame`` is read twice. Its keys must be of one type. A null key gets a null total.
     """
     groups = ", ".join(f"{number}, {key}" for number, key in enumerate(keys.values()))
     amounts = frame.selectExpr(f"stack({len(keys)}, {groups}) AS (key_no, key)", f"{amount} AS amount")
     totals = write_and_read(amounts.groupBy("key_no", "key").agg(F.expr("sum(amount) AS total")))
     result = frame
     for number, (name, key) in enumerate(keys.items()):
-        result = result.join(totals.where(f"key_no = {number}").selectExpr(f"key AS {key}", f"total AS {name}"), key)
+        own = totals.where(f"key_no = {number}").selectExpr(f"key AS {key}", f"total AS {name}")
+        result = result.join(own, key, "left")
     return result.selectExpr(*frame.columns, *keys)

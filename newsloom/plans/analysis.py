@@ -12,12 +12,11 @@ from newsloom.sources import landing
 from newsloom.warehouse.dimensions import CATEGORY, SITE
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import Star
+from newsloom.warehouse.views import CURATED_VIEW
 from newsloom.workspace import run_together, write_and_read
 
 log = logging.getLogger(__name__)
 
-CURATED_VIEW = "curated_articles"
-
 # Each report, and its column that counts curated rows.
 REPORT_COUNTS = {
     "trend_month_of_year": "count",

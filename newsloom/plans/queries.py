@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
+from newsloom.functions.expressions import constant
 from newsloom.functions.times import month_label
 from newsloom.plans.analysis import REPORT_COUNTS, analyse, build_history
 from newsloom.plans.ingest import ingest, validate
-from newsloom.plans.refresh import Refresh
+from newsloom.plans.refresh import STAGE_OF, EmptyFeedError, Refresh
 from newsloom.schemas import FEED_TYPES, RECORD_WITH_ORIGIN
 from newsloom.sources import landing
 from newsloom.sources.articles import author_names
+from newsloom.sources.feed import Feed, completed_runs
 from newsloom.warehouse.dimensions import AUTHOR
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import new_star
-from newsloom.workspace import new_workspace, unique_name
+from newsloom.workspace import new_workspace, save, unique_name
 
 _TEXTS = ["title", "summary", "news_site", "published_at", "updated_at"]
 
@@ -85,7 +88,8 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run everything from feed responses to the reports, and account for each stored output."""
     data = Dataset(spark, folder)
     refresh = Refresh(spark, new_workspace(spark, "refresh"), unique_name("news"), data.dictionaries)
-    refresh.from_responses(data.responses)
+    with suppress(EmptyFeedError):
+        refresh.from_responses(data.responses)
     return refresh.inventory()
 
 
@@ -96,3 +100,26 @@ def refresh_restart(spark: SparkSession, folder: str, stop_after: str = AUTHOR.t
     resumed = Refresh(spark, work, database, data.dictionaries)
     resumed.from_articles(data.articles, "first")
     return resumed.reconcile()
+
+
+def fetch_to_reports(spark: SparkSession, folder: str, stop_after: str = "history") -> DataFrame:
+    """Run from the fetch to the reports, with one stop and a second start, and tell which start made each output.
+
+    The fetch takes the recorded extractions of the article feed that got through with at most one retry.
+    """
+    data, work, database = Dataset(spark, folder), new_workspace(spark, "refresh"), unique_name("news")
+
+    def fetch(target: str) -> None:
+        save(completed_runs(data.responses.where("feed = 'articles'"), f"{work}/failed_runs"), target)
+
+    refresh = Refresh(spark, work, database, data.dictionaries)
+    first_start = ["fetch", "landing", "history"]
+    with suppress(EmptyFeedError):
+        first_start = refresh.from_feed(fetch, "daily", stop_after)
+        refresh = Refresh(spark, work, database, data.dictionaries)
+        refresh.from_feed(fetch, "daily")
+
+    pages = Feed.read(refresh.fetched("daily"), fields="id bigint").pages
+    fetched = pages.selectExpr("'fetch'", "count(DISTINCT run_id)", "coalesce(sum(n_items), 0)")
+    stage = F.coalesce(F.try_element_at(constant(STAGE_OF, "map<string, string>"), "dataset"), "dataset")
+    return refresh.inventory().union(fetched).withColumn("start_no", F.when(stage.isin(first_start), 1).otherwise(2))

@@ -7,26 +7,32 @@ from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsloom.enrichment.curate import Enricher
-from newsloom.plans.analysis import REPORT_COUNTS, analyse, build_history
+from newsloom.plans.analysis import REPORT_COUNTS, build_history, reports
 from newsloom.plans.ingest import ingest
-from newsloom.schemas import ITEM_FIELDS
+from newsloom.schemas import ITEM_FIELDS, TABLES
 from newsloom.sources import landing
 from newsloom.warehouse import facts
 from newsloom.warehouse.dimensions import DIMENSIONS, NAMES
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import FACT_TABLE, Star
-from newsloom.workspace import empty_frame, exists, run_together, save, touch, write_and_read
+from newsloom.workspace import empty_frame, exists, run_together, save, touch, unique_name, write_and_read
 
 log = logging.getLogger(__name__)
 
+# The stage that writes each output whose name is not that of a stage.
+STAGE_OF = dict.fromkeys(REPORT_COUNTS, "reports") | {dimension.table: "dimensions" for dimension in DIMENSIONS}
+
 
 class BrokenKeysError(RuntimeError):
     """A refreshed star has null, repeated or dangling keys."""
 
 
+class EmptyFeedError(RuntimeError):
+    """The feed gave no item. Trying the stage again would not change that."""
+
+
 def run_stages(
     spark: SparkSession, stages: Mapping[str, Callable[[], object]], progress_folder: str, stop_after: str | None = None
 ) -> list[str]:
@@ -41,6 +47,8 @@ def run_stages(
         if not exists(spark, marker):
             try:
                 stage()
+            except EmptyFeedError:
+                raise
             except Exception:
                 log.exception("Stage %s failed and is tried once more", name)
                 stage()
@@ -62,17 +70,39 @@ class Refresh:
         self.star = Star(spark, database, f"{folder}/star")
         self._enricher = enricher
 
-    def from_responses(self, responses: DataFrame) -> bool:
-        """Refresh everything from the article feed. If it gave no item, replace nothing and return False."""
-        if not any(ingest(responses, self.landing_folder, f"{self.folder}/lost_pages").records.values()):
-            log.warning("The feed gave no item, so the outputs in %s stay as they are", self.folder)
-            return False
-        reports = analyse(self.landing_folder, self.history.folder, self.star, self._enricher)
-        writes = [partial(save, rows, self._report_folder(name)) for name, rows in reports.items()]
-        violations, *_ = run_together(self.spark, partial(self.star.key_violations().take, 5), *writes)
-        if violations:
-            raise BrokenKeysError(f"{self.star.database} has broken keys, such as {violations}")
-        return True
+    def from_feed(self, fetch: Callable[[str], object], run_id: str, stop_after: str | None = None) -> list[str]:
+        """The whole chain: a first stage in which ``fetch`` stores responses in a given folder, then ``from_responses``."""
+        ran = self._run({"fetch": partial(fetch, self._responses_folder(run_id))}, run_id)
+        return ran if stop_after == "fetch" else ran + self.from_responses(self.fetched(run_id), run_id, stop_after)
+
+    def fetched(self, run_id: str) -> DataFrame:
+        """The responses that a run of ``from_feed`` has stored."""
+        return self.spark.read.schema(TABLES["feed_pages"]).parquet(self._responses_folder(run_id))
+
+    def from_responses(self, responses: DataFrame, run_id: str | None = None, stop_after: str | None = None) -> list[str]:
+        """Refresh landing, history, dimensions, facts and reports in stages, and return the stages that were run.
+
+        Calling this again with the same ``run_id`` carries on after the last finished stage. If the
+        article feed gave no item, ``EmptyFeedError`` is raised before anything is replaced.
+        """
+        run_id = run_id or unique_name("run")
+        cells_folder = f"{self.folder}/cells"
+
+        def land() -> None:
+            if not any(ingest(responses, self.landing_folder, f"{self.folder}/lost_pages").records.values()):
+                raise EmptyFeedError(f"The feed gave no item, so the outputs in {self.folder} stay as they are.")
+
+        def rebuild_dimensions() -> None:
+            self.star.rebuild_dimensions(write_and_read(facts.count_cells(self.history.read()), cells_folder))
+
+        stages = {
+            "landing": land,
+            "history": lambda: build_history(self.landing_folder, self.history, self._enricher),
+            "dimensions": rebuild_dimensions,
+            FACT_TABLE: lambda: self.star.rebuild_facts(self.spark.read.parquet(cells_folder)),
+            "reports": self._check_and_report,
+        }
+        return self._run(stages, run_id, stop_after)
 
     def from_articles(self, articles: DataFrame, run_id: str, stop_after: str | None = None) -> list[str]:
         """Refresh landing, history, dimensions and facts in stages, and return the stages that were run.
@@ -89,7 +119,7 @@ class Refresh:
             },
             FACT_TABLE: lambda: self.star.rebuild_facts(write_and_read(facts.count_cells(self.history.read()))),
         }
-        return run_stages(self.spark, stages, f"{self.folder}/progress/{run_id}", stop_after)
+        return self._run(stages, run_id, stop_after)
 
     def inventory(self) -> DataFrame:
         """Each stored output's ``row_count``, and the ``total`` of curated rows or records that it stands for."""
@@ -116,11 +146,22 @@ class Refresh:
 
     def reconcile(self) -> DataFrame:
         """Per author, site and category: the ``history_rows`` next to the fact table's ``author_count``."""
-        in_history = self.history.read().select(*NAMES, F.lit(1).alias("history_rows"))
-        both = in_history.unionByName(self.star.named_facts().select(*NAMES, "author_count"), allowMissingColumns=True)
-        return both.groupBy(*NAMES).agg(
-            F.count("history_rows").alias("history_rows"), F.sum("author_count").alias("author_count")
-        )
+        return self.star.reconcile(self.history.read()).select(*NAMES, "history_rows", "author_count")
+
+    def _run(self, stages: Mapping[str, Callable[[], object]], run_id: str, stop_after: str | None = None) -> list[str]:
+        return run_stages(self.spark, stages, f"{self.folder}/progress/{run_id}", stop_after)
+
+    def _check_and_report(self) -> None:
+        def store_reports() -> None:
+            built = reports(self.history.read(), self.star)
+            run_together(self.spark, *(partial(save, rows, self._report_folder(name)) for name, rows in built.items()))
+
+        violations, _ = run_together(self.spark, lambda: self.star.key_violations().take(5), store_reports)
+        if violations:
+            raise BrokenKeysError(f"{self.star.database} has broken keys, such as {violations}")
+
+    def _responses_folder(self, run_id: str) -> str:
+        return f"{self.folder}/responses/{run_id}"
 
     def _report_folder(self, name: str) -> str:
         return f"{self.folder}/reports/{name}"

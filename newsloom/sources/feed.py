@@ -134,3 +134,22 @@ def read_slice(responses: DataFrame, *kinds: str, offset: int = 1, limit: int =
 def first_items(items: DataFrame) -> DataFrame:
     """The first item of each feed and id over all runs, in order of arrival."""
     return first_per_key(items, ["feed", "id"], "response_id, feed_pos")
+
+
+def completed_runs(responses: DataFrame, failed_folder: str, retries: int = 1) -> DataFrame:
+    """The responses of the extraction runs that got all their pages with at most ``retries`` failures.
+
+    Before a page's accepted response, each one that is not merely rate-limited is a failure. The other
+    runs deliver nothing, and are listed in ``failed_folder``.
+    """
+    run, decoded = ["run_id", "feed"], decode_responses(responses, "id bigint")
+    attempts = write_and_read(decoded.selectExpr(*PAGE_KEY, "response_id", "status_code", "envelope IS NOT NULL AS usable"))
+    accepted = write_and_read(attempts.groupBy(PAGE_KEY).agg(F.expr("min(if(usable, response_id, NULL)) AS accepted_id")))
+    outcomes = attempts.join(accepted, PAGE_KEY).groupBy(run).agg(
+        F.expr(f"count_if(status_code != {STATUS_RATE_LIMITED} AND coalesce(response_id < accepted_id, true)) AS n_failures"),
+        F.expr("some(accepted_id IS NULL) AS lost_a_page"),
+    )
+    failed = write_and_read(outcomes.where(f"n_failures > {retries} OR lost_a_page"), failed_folder)
+    if n_failed := failed.count():
+        log.warning("%d extractions failed for good; they are listed in %s", n_failed, failed_folder)
+    return responses.join(failed, run, "left_anti").select(responses.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.times import floor_div, micros
@@ -18,6 +18,7 @@ from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.workspace import cached, run_together, save
 
 _PAGE = "run_id bigint, feed string, page_offset bigint"
+_MOMENTS_PER_SLOT = 4_096
 
 
 class LandItems(StreamJob):
@@ -39,7 +40,8 @@ class LandItems(StreamJob):
         served = decode_responses(spread(batch).where(F.col("status_code") == STATUS_OK), fields=None)
         with cached(served.withColumn("body", F.when(~usable, F.col("body")))) as decoded:
             pages = Feed.from_decoded(decoded.where(usable)).pages
-            feed = Feed(pages.join(self._pages.read(batch_id), PAGE_KEY, "left_anti"))
+            accepted = self._pages.lookup(decoded.select(PAGE_KEY).distinct(), batch_id)
+            feed = Feed(pages.join(accepted, PAGE_KEY, "left_anti"))
             entries = landing.with_ids(feed.entries())
             repeats = self._ids.lookup(entries.select("feed", "id").distinct(), batch_id)
             with cached(first_of_unseen(entries, repeats, "response_id, feed_pos")) as new:
@@ -91,15 +93,32 @@ class RetryRecovery(StreamJob):
             )
 
     def _matched(self, responses: DataFrame) -> DataFrame:
-        """An as-of join by running minimum, per page and time slot. A success also serves the slot before its own."""
+        """An as-of join by running minimum, in two steps so that a storm of retries is spread over the tasks.
+
+        A request first looks within its own moment, a small part of the patience. Each moment's first
+        success is then passed back to the earlier moments of its slot and of the slot before.
+        """
         served, clock = F.col("status_code") == STATUS_OK, F.col("clock")
-        slot = floor_div("clock", self._patience)
-        slots = F.when(served, F.array(slot - 1, slot)).otherwise(F.array(slot))
-        slotted = responses.withColumn("slot", F.explode(slots))
-        later = Window.partitionBy(*PAGE_KEY, "slot").orderBy(clock.desc()).rangeBetween(Window.unboundedPreceding, -1)
-        matched = slotted.withColumn("retry", F.min(F.when(served, F.struct(clock, "response_id"))).over(later))
+        moment = [*PAGE_KEY, "moment"]
+        timed = responses.withColumns(
+            {
+                "moment": floor_div("clock", self._patience // _MOMENTS_PER_SLOT + 1),
+                "success": F.when(served, F.struct(clock, "response_id")),
+            }
+        )
+
+        def next_success(group: list[str], time: str) -> Column:
+            later = Window.partitionBy(*group).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
+            return F.min("success").over(later)
+
+        own_slot = floor_div("moment", _MOMENTS_PER_SLOT)
+        firsts = timed.groupBy(moment).agg(F.min("success").alias("success"))
+        slotted = firsts.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        passed_back = slotted.withColumn("later", next_success([*PAGE_KEY, "slot"], "moment")).where(F.col("slot") == own_slot)
+        matched = timed.withColumn("at_once", next_success(moment, "clock")).join(passed_back.select(*moment, "later"), moment)
         in_time = F.col("retry.clock") - clock <= self._patience
-        return matched.where(~served).withColumns(
+        requests = matched.where(~served).withColumn("retry", F.coalesce("at_once", "later"))
+        return requests.withColumns(
             {
                 "retry_id": F.when(in_time, F.col("retry.response_id")),
                 "wait_ms": F.when(in_time, floor_div("retry.clock - clock", 1_000)),

@@ -3,30 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.partitioning import SHUFFLE_PARTITIONS, range_bucket, task_count
-from newsloom.workspace import cached, exists, move, new_workspace
+from newsloom.workspace import cached, exists, move, new_workspace, setting
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamJob(ABC):
@@ -53,17 +40,21 @@ class StreamJob(ABC):
         """The job's result as it is stored now."""
 
     def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        """Start or resume the job. Without a ``trigger`` it takes what has arrived and stops."""
+        """Start or resume the job. Without a ``trigger`` it takes what has arrived and stops.
+
+        State outgrows the heap, so it is kept in RocksDB unless the session has chosen a store itself.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._process_adaptively)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         # The first start fixes the number of state partitions for good, and they are never merged.
-        with _setting(self.spark, SHUFFLE_PARTITIONS, task_count(self.spark)):
+        partitions, store = task_count(self.spark), self.spark.conf.get(_STATE_STORE, _ROCKS_DB)
+        with setting(self.spark, SHUFFLE_PARTITIONS, partitions), setting(self.spark, _STATE_STORE, store):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its own copy of the session. The batch
         # work has no state and needs it, to split skewed joins and to size its files.
-        with _setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+        with setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
             self.process(batch, batch_id)
 
 

@@ -21,6 +21,11 @@ from newsloom.warehouse.star import FACT_TABLE
 from newsloom.workspace import cached, run_together, save
 
 
+def streamed_history(spark: SparkSession, folder: str) -> History:
+    """The history that ``CurateHistory`` keeps under ``folder``."""
+    return History(spark, f"{folder}/history", "line_id bigint, author_pos int, batch_id bigint", ("year", "batch_id"))
+
+
 class CurateHistory(StreamJob):
     """Appends the curated rows of landed lines to a year-partitioned history.
 
@@ -30,8 +35,7 @@ class CurateHistory(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, enricher: Enricher):
         super().__init__(spark, folder)
-        origin = "line_id bigint, author_pos int, batch_id bigint"
-        self.history = History(spark, f"{folder}/history", origin, ("year", "batch_id"))
+        self.history = streamed_history(spark, folder)
         self._enricher = enricher
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +54,7 @@ class CurateHistory(StreamJob):
 class LatestArticles(StreamJob):
     """Keeps each id's newest revision, and when the id was first and last fetched, from items in any order.
 
-    A streaming aggregation holds the current winners and emits only the ids that a batch touched.
+    The stream has no state: each batch compares its items with the stored rows of their ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,16 +65,21 @@ class LatestArticles(StreamJob):
         )
         self._articles = KeyedTable(spark, f"{folder}/articles", schema, ["id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        per_id = stream.groupBy("id").agg(
-            F.max(F.struct(revision().alias("revision"), "title", "summary", "news_site")).alias("newest"),
-            F.min("fetched_at").alias("first_fetched"),
-            F.max("fetched_at").alias("last_fetched"),
-        )
-        return per_id.select("*", "newest.*", "newest.revision.*").drop("newest", "revision")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._articles.upsert(batch, batch_id)
+        times = ["fetched_at AS first_fetched", "fetched_at AS last_fetched"]
+        items = batch.withColumn("revision", revision()).selectExpr("id", "revision.*", "title", "summary", "news_site", *times)
+        with cached(self._newest(items)) as arrived:
+            stored = self._articles.lookup(arrived.select("id"), batch_id)
+            self._articles.upsert(self._newest(arrived.unionByName(stored)), batch_id)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        per_id = rows.groupBy("id").agg(
+            F.max(F.struct("updated_ts", "ingest_seq", "title", "summary", "news_site")).alias("newest"),
+            F.min("first_fetched").alias("first_fetched"),
+            F.max("last_fetched").alias("last_fetched"),
+        )
+        return per_id.select("*", "newest.*").drop("newest")
 
     def read(self) -> DataFrame:
         return self._articles.read()

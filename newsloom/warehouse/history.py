@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from newsloom.enrichment.curate import Enricher, curate
 from newsloom.enrichment.topics import TopicLexicon
+from newsloom.functions.expressions import constant
 from newsloom.functions.times import as_utc, instant, parse_time, utc_year
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_of_unseen
 from newsloom.schemas import HISTORY
 from newsloom.sources.articles import revision, with_publication_year
 from newsloom.warehouse.keyed_table import KeyedTable
-from newsloom.workspace import empty_frame, exists, save, write_and_read
+from newsloom.workspace import empty_frame, exists, move, run_together, save, touch, unique_name, write_and_read
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,12 +43,17 @@ def _distinct_years(rows: DataFrame) -> set[int | None]:
 
 @dataclass(frozen=True)
 class History:
-    """A history folder. ``extra_columns`` declares further columns, such as the load that wrote a row."""
+    """A history folder. ``extra_columns`` declares further columns, such as the load that wrote a row.
+
+    Years that are made from their own old rows are staged in full before any of those are touched.
+    Until they have been copied back, readers get them from there, and the next change finishes the copy.
+    """
 
     spark: SparkSession
     folder: str
     extra_columns: str = ""
     partitions: tuple[str, ...] = ("year",)
+    rows_per_file: int = 250_000
 
     @property
     def schema(self) -> str:
@@ -59,9 +67,10 @@ class History:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not exists(self.spark, self.folder):
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder).selectExpr(*self.columns)
+        rows = self._read(self.folder)
+        if staged := self._staged_years():
+            return rows.where(~F.coalesce(_in_years(staged), F.lit(False))).union(self._read(f"{self._staging}/rows"))
+        return rows
 
     def read_period(self, start: datetime, end: datetime) -> DataFrame:
         """The rows published from ``start`` until before ``end``. Only those years' folders are read."""
@@ -75,14 +84,61 @@ class History:
 
     def replace_partitions(self, curated: DataFrame) -> None:
         """Replace the partitions that these curated rows fall into, and touch no other file."""
+        self.finish_rewrite()
         self._write(as_history(curated), "dynamic")
 
-    def rewrite_years(self, rows: DataFrame, emptied: Collection[int | None] = ()) -> None:
-        """Replace years by ``rows``, which may be read from the history itself, and clear the ``emptied`` ones."""
-        self._write(rows, "dynamic")
-        nothing = empty_frame(self.spark, self.schema).drop("year")
-        for year in emptied:
-            save(nothing, f"{self.folder}/year={_NULL_PARTITION if year is None else year}")
+    def rewrite_years(self, years: Collection[int | None], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``years`` by what ``change`` makes of their rows, which must stay within those years."""
+        self.finish_rewrite()
+        rows = change(self.read().where(_in_years(years))).selectExpr(*self.columns)
+        listed = self.spark.range(1, numPartitions=1).select(F.explode(constant(list(years), "array<int>")).alias("year"))
+        run_together(
+            self.spark,
+            lambda: save(rows, f"{self._staging}/rows", partition_by=["year"]),
+            lambda: save(listed, f"{self._staging}/years"),
+        )
+        touch(self.spark, f"{self._staging}/ready")
+        self.finish_rewrite()
+        # The staged copy that was made above has served its purpose.
+        save(empty_frame(self.spark, self.schema), f"{self._staging}/rows", partition_by=["year"])
+
+    def finish_rewrite(self) -> None:
+        """Copy any staged years into the history, in files of about ``rows_per_file`` rows."""
+        if not (years := self._staged_years()):
+            return
+        staged = self._read(f"{self._staging}/rows")
+        sizes = dict(staged.groupBy("year").count().collect())
+
+        def copy_back(year: int | None) -> None:
+            rows = staged.where(_in_years([year])).drop("year").repartition(ceil(sizes.get(year, 1) / self.rows_per_file))
+            folder = f"{self.folder}/year={_NULL_PARTITION if year is None else year}"
+            save(rows.sortWithinPartitions(*self.partitions[1:], "published_at"), folder, partition_by=self.partitions[1:])
+
+        run_together(self.spark, *(partial(copy_back, year) for year in years))
+        move(self.spark, f"{self._staging}/ready", f"{self._staging}/{unique_name('finished')}")
+
+    def files_per_year(self) -> DataFrame:
+        """Each ``year`` with its ``n_files``, its ``n_rows`` and the rows of its ``largest`` file."""
+        files = self.read().groupBy("year", F.input_file_name()).count().groupBy("year")
+        return files.agg(F.count("*").alias("n_files"), F.sum("count").alias("n_rows"), F.max("count").alias("largest"))
+
+    def compact(self) -> set[int | None]:
+        """Rewrite the years that have too many or too large files, and return those years.
+
+        Their batch folders become one, numbered -1. A stream could then no longer repeat one of those
+        batches in its place, so compact only while it is stopped after a finished batch.
+        """
+        self.finish_rewrite()
+        untidy = f"n_files > 1 + ceil(n_rows / {self.rows_per_file}) OR largest > {2 * self.rows_per_file}"
+        if years := _distinct_years(self.files_per_year().where(untidy)):
+            self.rewrite_years(years, lambda rows: rows.withColumns(self._single_batch(rows)))
+        return years
+
+    def erase(self, unwanted: Column) -> None:
+        """Delete the rows that meet a condition, rewriting only the years that hold any."""
+        self.finish_rewrite()
+        if years := _distinct_years(self.read().where(unwanted)):
+            self.rewrite_years(years, lambda rows: rows.where(~unwanted.eqNullSafe(True)))
 
     def reclassify(self, lexicon: TopicLexicon) -> DataFrame:
         """Classify the stored summaries again, and return the articles that moved to another topic.
@@ -93,13 +149,31 @@ class History:
         def classified(rows: DataFrame) -> DataFrame:
             return lexicon.classify(rows.withColumnRenamed("category", "old_category"))
 
+        self.finish_rewrite()
         changed = classified(self.read()).where(F.col("category") != F.col("old_category"))
         per_article = changed.groupBy("id", "year", "old_category", F.col("category").alias("new_category"))
         moved = write_and_read(per_article.agg(F.count("*").alias("n_rows")))
         if years := _distinct_years(moved):
-            self.rewrite_years(classified(self.read().where(_in_years(years))))
+            self.rewrite_years(years, classified)
         return moved
 
+    def _single_batch(self, rows: DataFrame) -> dict[str, Column]:
+        return {name: F.lit(-1).cast(rows.schema[name].dataType) for name in self.partitions[1:]}
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.folder}/_staging"
+
+    def _staged_years(self) -> set[int | None]:
+        if not exists(self.spark, f"{self._staging}/ready"):
+            return set()
+        return _distinct_years(self.spark.read.schema("year int").parquet(f"{self._staging}/years"))
+
+    def _read(self, folder: str) -> DataFrame:
+        if not exists(self.spark, folder):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder).selectExpr(*self.columns)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing splits a large year over many files and gathers a small one into few. Time order
         # within a file lets period scans skip row groups.
@@ -129,7 +203,7 @@ class GrowingHistory:
             return
         if batch_no < (last := self._seen.last_load() or 0):
             raise ValueError(f"Batch {batch_no} cannot be loaded after batch {last}.")
-        new = first_of_unseen(items, self._seen.read(), "ingest_seq")
+        new = write_and_read(first_of_unseen(items, self._seen.lookup(items.select("id").distinct()), "ingest_seq"))
         self.history.replace_partitions(curate(new, self._enricher).withColumn("batch_no", F.lit(batch_no)))
         self._seen.upsert(new.select("id"), batch_no)
 
@@ -156,15 +230,14 @@ class RevisedHistory:
         """
         merge_no = (self._revisions.last_load() or 0) + 1
         winners = write_and_read(self._newer_than_stored(items).withColumn("merge_no", F.lit(merge_no)))
-        entered, left = self._years_entered_and_left(winners)
-        if entered or left:
-            touched = self.history.read().where(_in_years(entered | left))
-            kept = join_with_nulls(touched, winners.select("id"), ["id"], "left_anti")
-            emptied = left - entered
-            if emptied:
-                emptied -= _distinct_years(kept.where(_in_years(emptied)))
+
+        def revised(rows: DataFrame) -> DataFrame:
             added = as_history(curate(winners, self._enricher, keep=("ingest_seq", "merge_no", "change")))
-            self.history.rewrite_years(kept.unionByName(added.select(kept.columns)), emptied)
+            return join_with_nulls(rows, winners.select("id"), ["id"], "left_anti").union(added.select(rows.columns))
+
+        entered, left = winners.where("size(authors) > 0"), winners.where("stored IS NOT NULL")
+        if years := _distinct_years(entered.select("year").union(left.select("stored.year"))):
+            self.history.rewrite_years(years, revised)
         self._revisions.upsert(winners, merge_no)
         return merge_no
 
@@ -177,9 +250,3 @@ class RevisedHistory:
         newer = compared.where("stored IS NULL OR item.revision > stored.revision")
         change = "nvl2(stored, 'updated', 'inserted') AS change"
         return with_publication_year(newer.selectExpr("item.*", "stored", change))
-
-    @staticmethod
-    def _years_entered_and_left(winners: DataFrame) -> list[set[int | None]]:
-        entered = "collect_set(if(size(authors) > 0, struct(year), NULL)) AS entered"
-        left = "collect_set(nvl2(stored, struct(stored.year), NULL)) AS left"
-        return [{row.year for row in years} for years in winners.selectExpr(entered, left).first()]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from newsloom.functions.expressions import casts
 from newsloom.operators.joins import join_with_nulls
@@ -19,16 +20,29 @@ DELETED = "_deleted"
 _MARKER = "_COMMITTED"
 
 
+class _Run(NamedTuple):
+    """A folder with the rows of the loads ``first`` to ``last``, which have been merged ``level`` times."""
+
+    last: int
+    first: int
+    level: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}-{self.first}-{self.level}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of one row per key, of which each load writes only the rows that it changes.
 
     Loads are numbered in rising order and each has a folder of its own, which counts once it holds
     a marker. A failed load is therefore invisible, and a repeated one replaces its own folder,
-    provided that it reads the table ``before`` itself. Reading keeps each key's latest row. After
-    ``snapshot_after`` loads the whole table is written out; older folders are then no longer read
-    and may be expired. A table whose keys are written only once can be declared ``insert_only``,
-    which saves the shuffle on reading.
+    provided that it reads the table ``before`` itself. Reading keeps each key's latest row. A table
+    whose keys are written only once can be declared ``insert_only``, which saves that shuffle.
+
+    A load absorbs the latest folders once ``merge_after`` of them have been merged equally often, so
+    a row is rewritten only a logarithmic number of times. Absorbed folders may be expired.
     """
 
     spark: SparkSession
@@ -36,31 +50,38 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     insert_only: bool = False
-    snapshot_after: int = 32
+    merge_after: int = 15
 
     def last_load(self) -> int | None:
         """The number of the latest finished load."""
-        return next((number for number, _ in self._newest_first()), None)
+        return next((run.last for run in self._newest_first()), None)
 
     def has_load(self, load: int) -> bool:
         """Whether this load has finished."""
-        return any(number == load for number, _ in self._newest_first())
+        return any(run.last == load for run in self._newest_first())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the load ``before`` starts from."""
-        return self._latest(self._scan(before))
+        return self._current(self._scan(self._live_runs(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
-        return self._latest(join_with_nulls(self._scan(before), wanted, wanted.columns, "left_semi"))
+        """The rows that agree with a row of ``wanted``, whose columns are some or all of the keys.
+
+        Files are sorted by key, and their parts outside the range of the wanted keys are not read.
+        """
+        rows = self._scan(runs := self._live_runs(before))
+        if runs:
+            rows = join_with_nulls(rows.where(_within_range_of(wanted)), wanted, wanted.columns, "left_semi")
+        return self._current(rows)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
         """Insert or replace ``rows``, one per key. A row whose ``DELETED`` column is true removes its key."""
-        changes = self._stamped(rows, load)
-        if len(self._live_folders(load)) < self.snapshot_after:
-            self._write(changes, load, "changes")
-        else:
-            self.replace(self._latest(self._scan(load).unionByName(changes)), load)
+        rows, live, level = self._stamped(rows, load), self._live_runs(load), 0
+        while sum(run.level == level for run in live) >= self.merge_after:
+            level += 1
+        if absorbed := [run for run in live if run.level < level]:
+            rows = self._latest(self._scan(absorbed).unionByName(rows)).repartitionByRange(*self.keys)
+        self._write(rows, _Run(load, absorbed[-1].first if absorbed else load, level))
 
     def add(self, increments: DataFrame, load: int) -> None:
         """Add the numbers in the non-key columns to the stored ones."""
@@ -71,36 +92,45 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, load: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._stamped(rows, load), load, "snapshot")
+        self._write(self._stamped(rows, load), _Run(load, 0, 0))
 
     def _stamped(self, rows: DataFrame, load: int) -> DataFrame:
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         return rows.selectExpr(*casts(StructType.fromDDL(self.schema)), deleted, f"{load}L AS _load")
 
-    def _write(self, rows: DataFrame, load: int, kind: str) -> None:
-        target = f"{self.folder}/{load:012d}-{kind}"
-        save(rows, target)
-        touch(self.spark, f"{target}/{_MARKER}")
-
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        for marker in glob_descending(self.spark, f"{self.folder}/*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            yield int(name.split("-")[0]), f"{self.folder}/{name}"
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        paths = []
-        for number, path in self._newest_first():
-            if before is None or number < before:
-                paths.append(path)
-                if path.endswith("snapshot"):
-                    break
-        return paths
-
-    def _scan(self, before: int | None) -> DataFrame:
-        schema, paths = f"{self.schema}, {DELETED} boolean, _load bigint", self._live_folders(before)
+    def _write(self, rows: DataFrame, run: _Run) -> None:
+        save(rows.sortWithinPartitions(*self.keys), f"{self.folder}/{run.name}")
+        touch(self.spark, f"{self.folder}/{run.name}/{_MARKER}")
+
+    def _newest_first(self) -> Iterator[_Run]:
+        markers = glob_descending(self.spark, f"{self.folder}/*/{_MARKER}")
+        return (_Run(*map(int, marker.split("/")[-2].split("-"))) for marker in markers)
+
+    def _live_runs(self, before: int | None) -> list[_Run]:
+        live = []
+        for run in self._newest_first():
+            if before is None or run.last < before:
+                live.append(run)
+                before = run.first
+        return live
+
+    def _scan(self, runs: list[_Run]) -> DataFrame:
+        schema, paths = f"{self.schema}, {DELETED} boolean, _load bigint", [f"{self.folder}/{run.name}" for run in runs]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        if not self.insert_only:
-            rows = first_per_key(rows, self.keys, "_load DESC").where(f"NOT {DELETED}")
-        return rows.drop(DELETED, "_load")
+        return rows if self.insert_only else first_per_key(rows, self.keys, "_load DESC")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self._latest(rows).where(f"NOT {DELETED}").drop(DELETED, "_load")
+
+
+def _within_range_of(wanted: DataFrame) -> Column:
+    """A condition that all ``wanted`` keys meet, and that Parquet can check against its statistics."""
+    condition = F.lit(True)
+    # Spark's default encoding of times has no statistics.
+    if names := [field.name for field in wanted.schema if field.dataType != TimestampType()]:
+        ranges = wanted.selectExpr(*(f"struct(min({name}), max({name}), some({name} IS NULL))" for name in names))
+        for name, (least, greatest, has_null) in zip(names, ranges.first()):
+            condition &= F.col(name).between(least, greatest) | (F.isnull(name) & bool(has_null))
+    return condition

@@ -2,25 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.dataset import Dataset
 from newsloom.enrichment.curate import curate
+from newsloom.functions.text import is_one_of
 from newsloom.functions.times import instant
+from newsloom.operators.joins import join_with_nulls
+from newsloom.operators.ranking import number_rows
+from newsloom.sources import landing
 from newsloom.sources.articles import with_publication_year
 from newsloom.warehouse import dimensions, facts, versions
+from newsloom.warehouse.dimensions import AUTHOR, CATEGORY, NAMES
 from newsloom.warehouse.history import GrowingHistory, History, RevisedHistory
-from newsloom.warehouse.star import FACT_TABLE, new_star
-from newsloom.workspace import checkpoint, new_workspace, run_together
+from newsloom.warehouse.star import FACT_TABLE, Star, new_star
+from newsloom.warehouse.terms import rebuild_terms
+from newsloom.warehouse.views import Warehouse
+from newsloom.workspace import checkpoint, new_workspace, run_together, unique_name
 
 STORED_DIMENSIONS = ["stored_authors", "stored_sites", "stored_categories"]
 STORED_STAR = [*STORED_DIMENSIONS, "stored_facts"]
 
+# Three everyday questions to the warehouse, each answered by a month, a member's key and name, and a count.
+STANDARD_STATEMENTS = {
+    "trend": """SELECT date_trunc('month', published_at), category_id, category, count(*)
+                FROM curated_articles JOIN dim_category USING (category) GROUP BY ALL""",
+    "sources": """SELECT NULL, site_id, news_site, count(*)
+                  FROM curated_articles JOIN dim_site USING (news_site) GROUP BY site_id, news_site""",
+    "authors": """SELECT NULL, author_id, author_name, sum(author_count)
+                  FROM fact_news JOIN dim_author USING (author_id) GROUP BY author_id, author_name""",
+}
+
 
 def _stored_members(data: Dataset) -> DataFrame:
     return dimensions.stack([data.table(name) for name in STORED_DIMENSIONS])
@@ -79,7 +97,7 @@ def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     data, star = Dataset(spark, folder), new_star(spark, "bigint")
     copies = [partial(star.insert, table, data.table(name)) for table, name in zip(star.tables(), STORED_STAR)]
     run_together(spark, *copies)
-    return star.merge(data.classified_bylines, "feed", new_workspace(spark, "merges"))
+    return star.merge(data.classified_bylines, "feed")
 
 
 def fact_rekey(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,3 +184,55 @@ def history_reclassify(spark: SparkSession, folder: str, lexicon_date: date = da
     earlier = replace(data.dictionaries, lexicon=data.lexicon.before(lexicon_date))
     history.replace(curate(data.articles, earlier))
     return history.reclassify(data.lexicon)
+
+
+def history_compaction(spark: SparkSession, folder: str, rows_per_file: int = 250_000) -> DataFrame:
+    """Store each landing file as a batch of its own, as a stream does, compact the years, and read them back."""
+    data, origin = Dataset(spark, folder), "line_id bigint, author_pos int, batch_id bigint"
+    history = History(spark, new_workspace(spark, "history"), origin, ("year", "batch_id"), rows_per_file)
+    batch_id = "shiftrightunsigned(xxhash64(file_name), 1) AS batch_id"
+    records = landing.decode_lines(data.lines).where("record IS NOT NULL").selectExpr("line_id", batch_id, "record.*")
+    history.replace(curate(records, data.dictionaries, key="line_id", keep=("line_id", "batch_id")))
+    batches = checkpoint(history.read().groupBy("year").agg(F.count_distinct("batch_id").alias("n_batches")))
+    history.compact()
+    years = join_with_nulls(batches, checkpoint(history.files_per_year()).select("year", "n_files"), ["year"])
+    rows = join_with_nulls(history.read(), years, ["year"])
+    return rows.select("line_id", "author_pos", *rows.drop("line_id", "author_pos", "batch_id").columns)
+
+
+def star_term_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the articles' companies, people, places and keywords to the star, as a dimension and a bridge table."""
+    data = Dataset(spark, folder)
+    return rebuild_terms(new_star(spark), data.articles, data.dictionaries)
+
+
+def _fill_warehouse(data: Dataset, folder: str, **partitions: Sequence[str]) -> tuple[History, Star]:
+    history = History(data.spark, f"{folder}/history")
+    history.replace(curate(data.articles, data.dictionaries))
+    star = Star(data.spark, unique_name("news"), f"{folder}/star", partitions=partitions)
+    star.refresh(history.read())
+    return history, star
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history and the star, open them in a fresh session, and stack the answers to three SQL statements."""
+    work = new_workspace(spark, "warehouse")
+    _fill_warehouse(Dataset(spark, folder), work, fact_news=[CATEGORY.key])
+    warehouse, columns = Warehouse(spark, work), ["month", "member_id", "member_name", "n"]
+    answers = [
+        warehouse.sql(statement).toDF(*columns).withColumns({"statement": F.lit(name), "answer_no": F.lit(number)})
+        for number, (name, statement) in enumerate(STANDARD_STATEMENTS.items())
+    ]
+    numbered = number_rows(reduce(DataFrame.union, answers), ["month", F.desc("n"), "member_name"], series="answer_no")
+    return numbered.selectExpr("statement", "int(row_no)", "month", "int(member_id)", "member_name", "n")
+
+
+def author_erasure(
+    spark: SparkSession, folder: str, names: Sequence[str] = ("Guest Contributor", "Wire Desk")
+) -> DataFrame:
+    """Store the history and the star, erase some authors from both, and set what remains of each side by side."""
+    history, star = _fill_warehouse(Dataset(spark, folder), new_workspace(spark, "warehouse"))
+    unwanted = is_one_of(AUTHOR.column, names)
+    run_together(spark, partial(history.erase, unwanted), partial(star.erase_authors, unwanted))
+    keyed = join_with_nulls(star.reconcile(history.read()), star.table(AUTHOR.table), [AUTHOR.column], "left")
+    return keyed.select(*NAMES, "history_rows", AUTHOR.key, *facts.MEASURES)

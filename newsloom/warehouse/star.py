@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import casts, quoted
 from newsloom.warehouse import dimensions, facts
-from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES, Dimension
+from newsloom.warehouse.dimensions import AUTHOR, DIMENSIONS, KEYS, NAMES, Dimension
 from newsloom.workspace import (
     check_replaceable,
     checkpoint,
-    exists,
+    glob_descending,
     make_folder,
     new_workspace,
     run_together,
@@ -30,37 +30,72 @@ log = logging.getLogger(__name__)
 
 FACT_TABLE = "fact_news"
 
-_MERGED_PROPERTY = "newsloom.merged"
-_MERGED_MARKER = "_MERGED"
+
+def stored_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The four current tables of the star at ``location``, read without a catalog."""
+    return _read_tables(spark, _table_folders(spark, location)[0])
+
+
+def _columns(key_type: str) -> dict[str, dict[str, str]]:
+    tables = {each.table: {each.key: key_type, each.column: "string"} for each in DIMENSIONS}
+    return tables | {FACT_TABLE: dict.fromkeys(KEYS, key_type) | dict.fromkeys(facts.MEASURES, "bigint")}
+
+
+def _declaration(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
+
+
+def _read_tables(spark: SparkSession, folder: str, key_type: str = "bigint") -> dict[str, DataFrame]:
+    schemas = {name: _declaration(columns) for name, columns in _columns(key_type).items()}
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
+
+
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    """The names of the committed versions, newest first."""
+    return [marker.rpartition(".")[2] for marker in glob_descending(spark, f"{location}/commits/*")]
+
+
+def _table_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folder of the current tables, and then those that it has superseded."""
+    return [*(f"{location}/versions/{name}" for name in _versions(spark, location)), location]
 
 
 class Star:
     """The tables ``dim_author``, ``dim_site``, ``dim_category`` and ``fact_news`` of one database.
 
-    The database and the tables are created if they are missing. Given a ``location``, the tables lie
-    there and are found again even by a session whose catalog is not persistent. They are not
-    partitioned: a folder per key would hold a single row. The catalog cannot enforce keys, so
+    The database and the tables are created if they are missing. They lie under ``location``, by
+    default the database's own folder. All that there is to know about them is kept there, so they are
+    found again even by a session whose catalog is not persistent. The catalog cannot enforce keys, so
     ``key_violations`` checks them.
+
+    ``partitions`` may name partition columns for new tables, such as ``category_id`` for the facts.
+    By default there are none: a folder per key of a dimension would hold a single row.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None, key_type: str = "int"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        key_type: str = "int",
+        partitions: Mapping[str, Sequence[str]] | None = None,
+    ):
         if not re.fullmatch(r"\w+(\.\w+)?", database):
             raise ValueError(f"Not a database name: {database!r}")
         self.spark = spark
         self.database = database
-        place = self._location_clause(location) if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
-        tables = {each.table: [f"{each.key} {key_type}", f"{each.column} string"] for each in DIMENSIONS}
-        tables[FACT_TABLE] = [f"{key} {key_type}" for key in KEYS] + [f"{name} bigint" for name in facts.MEASURES]
-        for name, columns in tables.items():
-            if location:
-                check_replaceable(spark, f"{location}/{name}")
-                place = self._location_clause(f"{location}/{name}")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({', '.join(columns)}) USING parquet {place}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {self._location_clause(location) if location else ''}")
+        self.location = location or spark.catalog.getDatabase(database).locationUri
+        self._key_type, self._columns = key_type, _columns(key_type)
+        current = _table_folders(spark, self.location)[0]
+        self._partitions = {
+            name: self._stored_partitions(f"{current}/{name}") or (partitions or {}).get(name, ()) for name in self._columns
+        }
+        self._register()
 
     def table(self, name: str) -> DataFrame:
         """One of the four tables."""
-        return self.spark.table(f"{self.database}.{name}")
+        return self.spark.table(f"{self.database}.{name}").selectExpr(*self._columns[name])
 
     def tables(self) -> dict[str, DataFrame]:
         """The three dimensions and the fact table, by name."""
@@ -77,13 +112,26 @@ class Star:
             rows = rows.join(self.table(dimension.table), dimension.key)
         return rows.select(*KEYS, *NAMES, *facts.MEASURES)
 
+    def reconcile(self, history: DataFrame) -> DataFrame:
+        """Per author, site and category name on either side: the ``history_rows`` next to the fact table's measures."""
+        in_history = history.select(*NAMES, F.lit(1).alias("history_rows"))
+        both = in_history.unionByName(self.named_facts(), allowMissingColumns=True).groupBy(*NAMES)
+        return both.agg(F.count("history_rows").alias("history_rows"), *(F.sum(name).alias(name) for name in facts.MEASURES))
+
     def key_violations(self) -> DataFrame:
         """The broken primary and foreign keys; no rows for a sound star."""
         return facts.key_violations(self.tables())
 
     def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Append ``rows`` to a table by column name, or replace its content."""
-        rows.selectExpr(*casts(self.table(table).schema)).write.insertInto(f"{self.database}.{table}", overwrite)
+        name = f"{self.database}.{table}"
+        rows.selectExpr(*casts(self.spark.table(name).schema)).write.insertInto(name, overwrite)
+
+    def store(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a further table of the star's database, and read it back by name."""
+        check_replaceable(self.spark, folder := make_folder(self.spark, f"{self.location}/{table}"))
+        rows.write.saveAsTable(f"{self.database}.{table}", "parquet", "overwrite", path=folder)
+        return self.spark.table(f"{self.database}.{table}")
 
     def replace_dimensions(self, members: DataFrame, which: Sequence[Dimension] = DIMENSIONS) -> None:
         """Replace dimension tables by the stored frame ``members``."""
@@ -119,39 +167,91 @@ class Star:
             log.warning("%d curated rows have a null or unknown name and were left out of the facts", left_out)
         return left_out or 0
 
-    def merge(self, curated: DataFrame, load_id: str, folder: str) -> DataFrame:
+    def merge(self, curated: DataFrame, load_id: str) -> DataFrame:
         """Add a load to the dimensions and facts, leaving one fact row per keys; return them with their ``change``.
 
-        The merged facts are written to ``<folder>/<load_id>/facts`` and the table is then pointed
-        there, so readers never see half a merge. Stored rows with a null key are set aside next to
-        them. A ``load_id`` is merged once, however often it is given; after a failure, give it again
-        before any other. The catalog remembers all this, so it must be a persistent one.
+        The result is a new version of all four tables in ``<location>/versions/<load_id>``, and stored
+        rows with a null key are set aside there as ``null_keys``. A ``load_id`` is merged once, however
+        often and through whichever session it is given.
         """
-        table, target = f"{self.database}.{FACT_TABLE}", f"{folder}/{load_id}/facts"
-        merged_flag = f"{_MERGED_PROPERTY}.{load_id}"
-        if merged_flag not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()):
-            if not exists(self.spark, f"{target}/{_MERGED_MARKER}"):
-                self._write_merged(curated, target, f"{folder}/{load_id}/null_keys")
-                touch(self.spark, f"{target}/{_MERGED_MARKER}")
-            self.spark.sql(f"ALTER TABLE {table} SET {self._location_clause(target)}")
-            self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({quoted(merged_flag)} = 'true')")
-        return self.spark.read.schema(f"{self.table(FACT_TABLE).schema.toDDL()}, change string").parquet(target)
+        self._register()
+        if load_id not in _versions(self.spark, self.location):
+            self._commit(load_id, partial(self._write_merged, curated))
+        schema = f"{self.table(FACT_TABLE).schema.toDDL()}, change string"
+        stored = self.spark.read.schema(schema).parquet(f"{self.location}/versions/{load_id}/{FACT_TABLE}")
+        return stored.select(*self._columns[FACT_TABLE], "change")
 
-    def _location_clause(self, folder: str) -> str:
-        # The catalog would take a relative path to lie inside its own warehouse folder.
-        return f"LOCATION {quoted(make_folder(self.spark, folder))}"
+    def erase_authors(self, unwanted: Column) -> None:
+        """Delete the authors whose ``author_name`` meets a condition, with their facts. No other key changes.
+
+        What remains is first committed as a new version. Only then are the authors taken out of the
+        superseded versions too, so a stop at any point loses nothing and a rerun finishes.
+        """
+
+        def without_them(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            """The changed tables, if any. The facts come first, as they are found through the authors."""
+            erased = tables[AUTHOR.table].where(unwanted)
+            remaining_facts = tables[FACT_TABLE].join(erased, AUTHOR.key, "left_anti")
+            remaining_authors = tables[AUTHOR.table].where(~unwanted.eqNullSafe(True))
+            return {} if erased.isEmpty() else {FACT_TABLE: remaining_facts, AUTHOR.table: remaining_authors}
 
-    def _write_merged(self, curated: DataFrame, target: str, rejects_folder: str) -> None:
+        self._register()
+        if changed := without_them(self.tables()):
+            members = dimensions.stack([changed.get(each.table, self.table(each.table)) for each in DIMENSIONS])
+            counted = checkpoint(changed[FACT_TABLE].select(*KEYS, "author_count"))
+            self._commit(unique_name("erasure"), partial(self._write_tables, members, counted))
+        for folder in _table_folders(self.spark, self.location)[1:]:
+            for name, rows in without_them(_read_tables(self.spark, folder, self._key_type)).items():
+                save(checkpoint(rows), f"{folder}/{name}", partition_by=self._partitions[name])
+
+    def _write_merged(self, curated: DataFrame, folder: str) -> None:
         cells = write_and_read(facts.count_cells(curated))
-        self.replace_dimensions(checkpoint(dimensions.extend(self.members(), cells)))
+        members = checkpoint(dimensions.extend(self.members(), cells))
         stored = self.table(FACT_TABLE)
-        new = facts.resolve(cells, dimensions.smallest_ids(self.members()))
-        merged = facts.with_row_counts(checkpoint(facts.merge(stored.where(facts.has_all_keys()), new)))
-        run_together(
-            self.spark,
-            lambda: save(merged, target),
-            lambda: save(stored.where(~facts.has_all_keys()), rejects_folder),
-        )
+        new = facts.resolve(cells, dimensions.smallest_ids(members))
+        self._write_tables(members, checkpoint(facts.merge(stored.where(facts.has_all_keys()), new)), folder)
+        save(stored.where(~facts.has_all_keys()), f"{folder}/null_keys")
+
+    def _write_tables(self, members: DataFrame, counted_facts: DataFrame, folder: str) -> None:
+        def write(name: str, rows: DataFrame) -> None:
+            typed = rows.withColumns({column: F.col(column).cast(kind) for column, kind in self._columns[name].items()})
+            save(typed, f"{folder}/{name}", partition_by=self._partitions[name])
+
+        run_together(self.spark, *(partial(write, each.table, each.rows(members)) for each in DIMENSIONS))
+        write(FACT_TABLE, facts.with_row_counts(counted_facts))
+
+    def _commit(self, version: str, write: Callable[[str], None]) -> None:
+        """Have the tables written to a folder of their own, which one marker file then makes the current one."""
+        if not re.fullmatch(r"[^\W_][\w-]*", version):
+            raise ValueError(f"Not a load id: {version!r}")
+        write(f"{self.location}/versions/{version}")
+        touch(self.spark, f"{self.location}/commits/{len(_versions(self.spark, self.location)):012d}.{version}")
+        self._register()
+
+    def _register(self) -> None:
+        """Point the catalog at the current tables."""
+        current, *superseded = _table_folders(self.spark, self.location)
+        for name, columns in self._columns.items():
+            table, folder = f"{self.database}.{name}", f"{current}/{name}"
+            check_replaceable(self.spark, folder)
+            partitions, place = ", ".join(self._partitions[name]), self._location_clause(folder)
+            layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+            if superseded and partitions:
+                # The catalog remembers a location for each partition. The table is external, so its files stay.
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_declaration(columns)}) USING parquet {layout} {place}")
+            if partitions:
+                self.spark.catalog.recoverPartitions(table)
+            elif superseded:
+                self.spark.sql(f"ALTER TABLE {table} SET {place}")
+
+    def _stored_partitions(self, folder: str) -> list[str]:
+        inner = next(glob_descending(self.spark, f"{folder}/*=*"), None)
+        return [inner.rpartition("/")[2].partition("=")[0], *self._stored_partitions(inner)] if inner else []
+
+    def _location_clause(self, folder: str) -> str:
+        # The catalog would take a relative path to lie inside its own warehouse folder.
+        return f"LOCATION {quoted(make_folder(self.spark, folder))}"
 
     def adopt(self, old_members: DataFrame, old_facts: DataFrame, curated: DataFrame, folder: str) -> DataFrame:
         """Fill this star from another under renumbered keys, and return the facts with their ``n_old_rows``.

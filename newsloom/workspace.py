@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Data files, markers, hidden files and partition folders.
 _SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
+_ACTIONS_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,9 +89,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

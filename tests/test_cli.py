@@ -1,6 +1,8 @@
 """The command line, from stored responses to reports."""
 
 import json
+import shlex
+from functools import partial
 
 import pytest
 
@@ -15,7 +17,7 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr("newsloom.cli.build_session", lambda: spark)
 
     def command(line):
-        main(line.split())
+        main(shlex.split(line))
         return capsys.readouterr().out
 
     return command
@@ -46,6 +48,22 @@ def test_responses_become_a_landing_and_reports(spark, run, tmp_path):
     assert "influential_sources" in shown and "missions" in shown
     run(f"stream curate-history --input {landing} --output {tmp_path}/stream {tables}")
     assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("history", "stream/history")] == [8, 8]
+    assert run(f"compact --output {tmp_path}/stream").startswith("0 years")
+
+
+def test_one_command_fetches_and_refreshes_and_others_use_the_result(spark, run, monkeypatch, tmp_path):
+    items = [{"id": id, "news_site": "Alpha", "authors": [{"name": name}]} for id, name in enumerate(["Ana", "Ben"])]
+    made_up_feed = partial(RemoteFeed, transport=lambda url: (200, json.dumps({"count": 2, "results": items})))
+    made_up_feed.page_size, made_up_feed.connections = 10, 1
+    monkeypatch.setattr("newsloom.cli.RemoteFeed", made_up_feed)
+    for name, table in zip(["gazetteer", "tags"], small_feed.tables(spark)[1:]):
+        table.write.parquet(f"{tmp_path}/{name}")
+    tables, database = f"--gazetteer {tmp_path}/gazetteer --word-tags {tmp_path}/tags", f"--database {unique_name('news')}"
+    assert "influential_sources" in run(f"refresh --url https://feed.example --output {tmp_path}/news {database} {tables}")
+    run(f"erase --warehouse {tmp_path}/news {database} ana")
+    statement = "SELECT * FROM curated_articles FULL JOIN dim_author USING (author_name)"
+    shown = run(f"sql --warehouse {tmp_path}/news '{statement}'")
+    assert "Ben" in shown and "Ana" not in shown
 
 
 def test_a_query_is_shown_or_stored(spark, run, data_root, tmp_path):

@@ -7,13 +7,16 @@ import pytest
 
 from newsloom.plans.analysis import analyse
 from newsloom.plans.ingest import IngestReport, ingest, validate
-from newsloom.plans.refresh import Refresh, run_stages
+from newsloom.plans.refresh import EmptyFeedError, Refresh, run_stages
 from newsloom.schemas import FEED_TYPES, ITEM_FIELDS, TABLES
 from newsloom.sources.articles import first_arrivals
+from newsloom.sources.feed import completed_runs
+from newsloom.warehouse.queries import STANDARD_STATEMENTS
 from newsloom.warehouse.star import new_star
+from newsloom.warehouse.views import Warehouse
 from newsloom.workspace import unique_name
 from tests import small_feed
-from tests.helpers import data_files, frame, rows
+from tests.helpers import bag, data_files, frame, rows
 from tests.small_feed import response
 
 INVENTORY = [
@@ -90,11 +93,45 @@ def test_analysis_delivers_the_reports_in_order(spark, dictionaries, tmp_path):
 def test_refresh_is_repeatable_and_spares_outputs_when_the_feed_is_empty(spark, dictionaries, tmp_path):
     refresh = Refresh(spark, str(tmp_path), unique_name("news"), dictionaries)
     nothing = small_feed.responses(spark, [response(1, [])])
-    assert not refresh.from_responses(nothing)
-    assert rows(refresh.inventory()) == [(name, 0, 0) for name, _, _ in INVENTORY]
-    for responses, replaced in [(small_feed.responses(spark), True)] * 2 + [(nothing, False)]:
-        assert refresh.from_responses(responses) == replaced
-        assert rows(refresh.inventory()) == INVENTORY
+    for expected in ([(name, 0, 0) for name, _, _ in INVENTORY], INVENTORY):
+        with pytest.raises(EmptyFeedError):
+            refresh.from_responses(nothing)
+        assert rows(refresh.inventory()) == expected
+        refresh.from_responses(small_feed.responses(spark))
+    assert rows(refresh.inventory()) == INVENTORY
+
+
+def test_a_run_that_stops_after_every_stage_ends_the_same_and_answers_sql(spark, dictionaries, tmp_path):
+    fetches = []
+
+    def fetch(folder):
+        fetches.append(folder)
+        if len(fetches) == 1:
+            raise OSError("made-up outage")
+        small_feed.responses(spark).write.parquet(folder)
+
+    for stage in ["fetch", "landing", "history", "dimensions", "fact_news", "reports"]:
+        refresh = Refresh(spark, str(tmp_path), unique_name("news"), dictionaries)
+        assert refresh.from_feed(fetch, "monday", stop_after=stage) == [stage]
+    assert len(fetches) == 2 and rows(refresh.inventory()) == INVENTORY
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert bag(warehouse.sql(STANDARD_STATEMENTS["sources"])) == bag([(None, 2, "Alpha", 5), (None, 3, "Beta", 2)])
+    assert rows(warehouse.sql(STANDARD_STATEMENTS["trend"] + " ORDER BY 1, 4 DESC")) == [
+        (None, 1, "", 1),
+        (datetime(2024, 1, 1), 3, "science", 2),
+        (datetime(2025, 1, 1), 3, "science", 2),
+        (datetime(2025, 2, 1), 2, "missions", 2),
+        (datetime(2025, 2, 1), 3, "science", 1),
+    ]
+
+
+def test_an_extraction_gets_one_retry(spark, tmp_path):
+    pages_by_run = [[[429, 429, 200], [500, 200, 500]], [[500, 200], [404, 200]], [[200], [429]]]
+    answers = [(run, page, code) for run, pages in enumerate(pages_by_run) for page, own in enumerate(pages) for code in own]
+    recorded = [response(n, [], code, page_offset=page, run_id=run) for n, (run, page, code) in enumerate(answers)]
+    assert set(rows(completed_runs(small_feed.responses(spark, recorded), str(tmp_path)).select("run_id"))) == {(0,)}
+    assert sorted(rows(spark.read.parquet(str(tmp_path)))) == [(1, "articles", 2, False), (2, "articles", 0, True)]
 
 
 def test_a_resumed_refresh_runs_only_what_is_unfinished(spark, dictionaries, tmp_path):

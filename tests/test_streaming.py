@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +14,7 @@ from newsloom.streaming.queries import stream_star_upsert
 from newsloom.streaming.warehouse import CurateHistory, LatestArticles, StarUpsert
 from newsloom.warehouse.dimensions import DIMENSIONS, NAMES
 from tests import small_feed
-from tests.helpers import bag, frame, records, rows, stated
+from tests.helpers import bag, data_files, frame, records, rows, stated
 from tests.small_feed import START, item, response
 
 
@@ -75,6 +76,15 @@ def test_retries_are_found_in_later_batches(spark, tmp_path):
     assert sorted(rows(matched)) == [(1, 5, 600_000), (3, None, None), (7, None, None)]
 
 
+def test_a_storm_of_retries_on_one_page_is_matched_by_several_tasks(spark, many_partitions, tmp_path):
+    answers = [(number, 200 if number % 7 == 6 else 429, timedelta(milliseconds=50 * number)) for number in range(2_100)]
+    storm = [response(number, None, status, fetched_at=START + delay) for number, status, delay in answers]
+    matched = run_with_crash(RetryRecovery(spark, str(tmp_path)), small_feed.responses(spark, storm))
+    expected = [(number, number + 6 - number % 7, 50 * (6 - number % 7)) for number, status, _ in answers if status == 429]
+    assert sorted(rows(matched.select("response_id", "retry_id", "wait_ms"))) == expected
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "requests")) < len(expected) / 2
+
+
 def test_history_gets_each_line_once(spark, dictionaries, tmp_path):
     job = CurateHistory(spark, str(tmp_path), dictionaries)
     history = run_with_crash(job, lines(spark, record("Ana")), lines(spark, record("Ana"), record("Ben"), "null"))
@@ -88,6 +98,7 @@ def test_an_older_revision_never_wins(spark, tmp_path):
     latest = run_with_crash(LatestArticles(spark, str(tmp_path)), *batches)
     times = [START + timedelta(minutes=minutes) for minutes in (1, 9)]
     assert rows(latest.select("ingest_seq", "first_fetched", "last_fetched")) == [(5, *times)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
 
 
 def test_keys_stay_and_counts_add_up(spark, dictionaries, tmp_path):
@@ -111,6 +122,7 @@ def test_trend_counts_an_id_once_even_if_its_row_is_delivered_again(spark, dicti
     batches = arrivals(spark, first, [item(1, 1)], [item(4, None), item(5, 2, names=["Ana", None])])
     trend = run_with_crash(TopicTrend(spark, str(tmp_path), dictionaries.lexicon), *batches)
     assert rows(trend) == [(datetime(2025, 1, 1), "science", 3)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_late_and_undated_articles_are_diverted(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 
 from newsloom.enrichment.curate import classified_bylines, curate
 from newsloom.enrichment.topics import TopicLexicon
+from newsloom.functions.text import is_one_of
 from newsloom.schemas import TABLES
 from newsloom.sources.articles import first_arrivals
 from newsloom.warehouse import dimensions
@@ -15,7 +16,7 @@ from newsloom.warehouse.history import GrowingHistory, History, RevisedHistory
 from newsloom.warehouse.keyed_table import DELETED, KeyedTable
 from newsloom.warehouse.star import FACT_TABLE, Star, new_star
 from newsloom.warehouse.versions import article_versions
-from newsloom.workspace import checkpoint, unique_name
+from newsloom.workspace import checkpoint, save, unique_name
 from tests import small_feed
 from tests.helpers import bag, data_files, frame, rows
 from tests.small_feed import item
@@ -104,6 +105,61 @@ def test_reclassifying_changes_only_the_category(spark, curated, dictionaries, t
     assert bag(history.read().drop("category")) == others and data_files(tmp_path / "year=2024") == older
 
 
+def fail_after_emptying(monkeypatch, module, ending):
+    """Make the write of one folder stop at the worst moment: its old files are gone and no new one is there."""
+
+    def broken_save(rows, folder, *options, **named):
+        save(rows.limit(0) if folder.endswith(ending) else rows, folder, *options, **named)
+        if folder.endswith(ending):
+            raise OSError("made-up outage")
+
+    monkeypatch.setattr(f"newsloom.warehouse.{module}.save", broken_save)
+
+
+@pytest.mark.parametrize("failing", ["_staging/rows", "year=2025"])
+def test_a_failure_while_a_year_is_rewritten_loses_no_row(spark, dictionaries, tmp_path, monkeypatch, failing):
+    revised = RevisedHistory(spark, str(tmp_path), dictionaries)
+    revised.merge(small_feed.items(spark, [item(1, 1), item(2, 2), item(3, 3, "Alpha", None)]))
+    revision = small_feed.items(spark, [item(4, 1, names=["Ben"])])
+    fail_after_emptying(monkeypatch, "history", failing)
+    with pytest.raises(OSError, match="made-up outage"):
+        revised.merge(revision)
+    assert sorted(rows(revised.history.read().select("id"))) == [(1,), (2,), (3,)]
+    monkeypatch.undo()
+    revised.merge(revision)
+    stored = spark.read.parquet(f"{tmp_path}/history").select("id", "author_name")
+    assert sorted(rows(stored)) == [(1, "Ben"), (2, "Ana"), (3, "Ana")] and not data_files(tmp_path / "history/_staging/rows")
+
+
+def test_compaction_survives_a_stop_and_leaves_compact_years_alone(spark, curated, tmp_path, monkeypatch):
+    history = History(spark, str(tmp_path), "batch_id bigint", ("year", "batch_id"), rows_per_file=3)
+    history.replace(curated.withColumn("batch_id", curated["id"]))
+    before, older = bag(history.read().drop("batch_id")), data_files(tmp_path / "year=2024")
+    fail_after_emptying(monkeypatch, "history", "year=2025")
+    with pytest.raises(OSError, match="made-up outage"):
+        history.compact()
+    monkeypatch.undo()
+    history.compact()
+    assert bag(history.read().drop("batch_id")) == before and len(data_files(tmp_path / "year=2025")) == 2
+    files = data_files(tmp_path)
+    assert not history.compact() and data_files(tmp_path) == files and older.items() <= files.items()
+
+
+def test_erasure_reaches_every_version_and_keeps_all_other_rows(spark, old_star, monkeypatch):
+    unwanted = is_one_of("author_name", ["  ANA ", "it's nobody"])
+    fail_after_emptying(monkeypatch, "star", "dim_site")
+    with pytest.raises(OSError, match="made-up outage"):
+        old_star.erase_authors(unwanted)
+    monkeypatch.undo()
+    old_star.erase_authors(unwanted)
+    assert bag(old_star.members()) == bag(OLD_MEMBERS[2:])
+    assert bag(old_star.table(FACT_TABLE)) == bag([(9, 1, 1, 1, 2, 2), (None, 1, 1, 2, 2, 2)])
+    files = data_files(old_star.location.removeprefix("file:"))
+    assert spark.read.schema("author_id bigint").parquet(*map(str, files)).where("author_id IN (5, 7)").isEmpty()
+    old_star.erase_authors(unwanted)
+    assert data_files(old_star.location.removeprefix("file:")) == files
+
+
 def test_versions_of_a_dominant_id_are_the_same_in_chunks(spark):
     draw = random.Random(0)
     summaries = [0 if 100 < seq < 300 else draw.choice([0, 0, 11, 12]) for seq in range(400)]
@@ -112,18 +168,38 @@ def test_versions_of_a_dominant_id_are_the_same_in_chunks(spark):
     assert bag(article_versions(items, rows_per_task=20)) == bag(article_versions(items))
 
 
-def test_keyed_table_survives_repeats_failures_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], snapshot_after=2)
+def test_keyed_table_survives_repeats_failures_and_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], merge_after=2)
     assert table.read().isEmpty() and table.last_load() is None
     for load in (0, 1, 1, 2, 2):
         table.add(frame(spark, table.schema, [(None, 1), (str(load), 1)]), load)
     table.upsert(frame(spark, f"{table.schema}, {DELETED} boolean", [("0", 0, True), ("1", 9, False)]), 3)
-    frame(spark, table.schema, [("unfinished", 1)]).write.parquet(f"{tmp_path}/{4:012d}-changes")
+    frame(spark, table.schema, [("unfinished", 1)]).write.parquet(f"{tmp_path}/{4:012d}-4-0")
     assert dict(rows(table.read())) == {None: 3, "1": 9, "2": 1} and table.last_load() == 3
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {f"{2:012d}-snapshot", f"{3:012d}-changes"}
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {f"{2:012d}-0-1", f"{3:012d}-3-0"}
     assert rows(table.lookup(frame(spark, "key string", [(None,)]), before=2)) == [(None, 2)]
 
 
+def test_merging_recent_loads_leaves_older_ones_alone_and_keeps_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key int", ["key"], merge_after=2)
+    for load, row in enumerate([(0, False), (1, False), (2, False), (1, True), (4, False), (5, False)]):
+        table.upsert(frame(spark, f"key int, {DELETED} boolean", [row]), load)
+    assert sorted(rows(table.read())) == [(0,), (2,), (4,), (5,)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {f"{2:012d}-0-1", f"{5:012d}-3-1"}
+
+
+def test_a_small_batch_reads_only_its_part_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(0, 4_000, numPartitions=4), 0)
+    for path in sorted(data_files(tmp_path))[:3]:
+        # Deliberately corrupted for the test: the rows are gone and only the statistics remain.
+        path.write_bytes(b"PAR1" + bytes(2_000) + path.read_bytes()[2_004:])
+        path.with_name(f".{path.name}.crc").unlink()
+    assert rows(table.lookup(spark.range(3_999, 4_010))) == [(3_999,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
 def test_star_refresh_is_repeatable_and_sound(spark, curated):
     star = new_star(spark)
     star.refresh(curated.withColumn("author_name", curated["title"]))
@@ -179,13 +255,30 @@ def test_extending_dimensions_twice_adds_nothing(spark, curated):
     assert dimensions.new_members(curated, extended).isEmpty()
 
 
-def test_a_load_is_merged_once(spark, old_star, dictionaries, tmp_path):
+def test_a_load_is_merged_once(spark, old_star, dictionaries):
     load = classified_bylines(small_feed.items(spark, [item(1, 1, names=["Ana", "Ben"])]), dictionaries.lexicon)
     for load_id in ("monday", "tuesday", "monday", "tuesday"):
-        old_star.merge(load, load_id, str(tmp_path))
+        old_star.merge(load, load_id)
     counts = [(5, 12), (7, 0), (9, 1), (10, 2)]
     assert sorted(rows(old_star.table(FACT_TABLE))) == [(author, 1, 1, n, 4, 4) for author, n in counts]
-    assert rows(spark.read.parquet(f"{tmp_path}/monday/null_keys")) == OLD_FACTS[3:]
+    assert rows(spark.read.parquet(f"{old_star.location}/versions/monday/null_keys")) == OLD_FACTS[3:]
+
+
+@pytest.mark.parametrize("partitions", [{}, {FACT_TABLE: ["category_id"]}])
+def test_merges_add_up_across_reopenings_and_failures(spark, dictionaries, tmp_path, monkeypatch, partitions):
+    def reopened():
+        return Star(spark, unique_name("news"), str(tmp_path))
+
+    load = checkpoint(classified_bylines(small_feed.items(spark, [item(1, 1)]), dictionaries.lexicon))
+    Star(spark, unique_name("news"), str(tmp_path), partitions=partitions).merge(load, "monday")
+    fail_after_emptying(monkeypatch, "star", "dim_site")
+    with pytest.raises(OSError, match="made-up outage"):
+        reopened().merge(load, "tuesday")
+    monkeypatch.undo()
+    for load_id in ("tuesday", "monday"):
+        reopened().merge(load, load_id)
+    assert rows(reopened().named_facts()) == [(1, 1, 1, "Ana", "Alpha", "science", 2, 1, 1)]
+    assert (tmp_path / "versions" / "tuesday" / FACT_TABLE / "category_id=1").exists() == bool(partitions)
 
 
 def test_rekeying_quarantines_unclear_keys(spark, curated, tmp_path):
