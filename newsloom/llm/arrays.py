@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def flatten(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The contents of a string or binary array, read as ``dtype``, and their bounds. Nothing is copied."""
@@ -70,6 +72,19 @@ def codes(values: np.ndarray | pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """At each position up to the end itself, the next eight bytes as one number; the first is the lowest."""
+    return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit numbers, to make hashes of them."""
+    for _ in range(2):
+        values = values * ODD_MULTIPLIER
+        values ^= values >> np.uint64(32)
+    return values
+
+
 def portions(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive values with at most ``size`` elements together. A larger value comes alone."""
     first = 0

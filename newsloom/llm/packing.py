@@ -39,7 +39,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int, end_id: int
 
     def pieces(texts: pa.Array) -> list[pa.Array]:
         ids, bounds = encoder.get().encode(texts)
-        ids, bounds = np.insert(ids, bounds[1:], end_id).astype("<i4"), bounds + np.arange(len(bounds))
+        ids, bounds = np.insert(ids.astype("<i4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
         numbers = ranges(np.zeros_like(counts), counts)
         cuts = np.append(np.repeat(bounds[:-1], counts) + numbers * capacity, len(ids))

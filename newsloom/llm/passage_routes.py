@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import as_binaries, codes, flatten, ranges, run_bounds
+from newsloom.llm.arrays import ODD_MULTIPLIER, as_binaries, codes, eight_bytes, flatten, mixed, ranges, run_bounds
 from newsloom.llm.frames import bucket_count, per_bucket
-from newsloom.llm.run_length_index import eight_bytes
 
 # There is a context for about every 15 bytes of text, so they travel packed, many to a row.
 _CONTEXT = np.dtype([("anchor", "u4"), ("content", "u8"), ("n_windows", "u1"), ("start", "i4"), ("doc", "i8")])
@@ -34,7 +33,6 @@ _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _HOME_BYTES = 2**14
 _CROWD = 8
 _MAX_CROWDED_ANCHORS = 2**16
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -59,25 +57,18 @@ def plan_routes(texts: DataFrame, window: int) -> DataFrame:
     return per_bucket(by_document, _unpack_routes, "home bigint, end int, start int, doc_id bigint, is_query boolean")
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        values = values * _ODD_MULTIPLIER
-        values ^= values >> np.uint64(32)
-    return values
-
-
 def _hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int, longest: int) -> np.ndarray:
     """A hash of each range of 8 to ``longest`` bytes."""
-    hashes, last = _mix(np.broadcast_to(sizes, len(starts)).astype(np.uint64)), starts + sizes - 8
+    hashes, last = mixed(np.broadcast_to(sizes, len(starts)).astype(np.uint64)), starts + sizes - 8
     for offset in range(0, longest, 8):
-        hashes = _mix(hashes ^ words[np.minimum(starts + offset, last)])
+        hashes = mixed(hashes ^ words[np.minimum(starts + offset, last)])
     return hashes
 
 
 def _anchor_places(words: np.ndarray, window: int, choices: int) -> np.ndarray:
     """Where each window's anchor starts: at the offset of its lowest-hashing eight bytes, modulo ``choices``."""
     n_windows, span, reach = len(words) - window, min(2 * choices, window - 7), 1
-    lowest = (words * _ODD_MULTIPLIER) & ~_LOW_HALF | np.arange(len(words), dtype=np.uint64)
+    lowest = (words * ODD_MULTIPLIER) & ~_LOW_HALF | np.arange(len(words), dtype=np.uint64)
     while reach < span:
         step = min(reach, span - reach)
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
@@ -171,7 +162,7 @@ def _routes(contexts: np.ndarray, groups: np.ndarray, window: int) -> np.ndarray
     contexts, groups, first, last = (part.take(shared) for part in (contexts, groups, first, last))
     doc, start = contexts["doc"].copy(), contexts["start"]
     region = _least(np.where(doc == first, start, np.iinfo(np.int32).max), groups) // _HOME_BYTES
-    home = _mix(_mix(first.view(np.uint64)) + region.astype(np.uint64))
+    home = mixed(mixed(first.view(np.uint64)) + region.astype(np.uint64))
     routes = _records(_ROUTE, home, start + contexts["n_windows"] + (window - 1), start, doc, False)
     sources = routes.compress((doc < last) & (doc == _least(doc, codes(contexts["content"]))))
     routes["is_query"] = True
@@ -216,7 +207,7 @@ def _concatenate(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _by_document(routes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]:
-    return _parcels(routes, _mix(routes["doc"].astype(np.uint64)), n_buckets)
+    return _parcels(routes, mixed(routes["doc"].astype(np.uint64)), n_buckets)
 
 
 def _parcels(records: np.ndarray, hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]:

@@ -19,10 +19,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import as_binaries, codes, count_true, flatten, owners, ranges, run_bounds
+from newsloom.llm.arrays import as_binaries, codes, count_true, owners, ranges, run_bounds
 from newsloom.llm.frames import PerWorker, annotate, annotate_texts, keep_where, named
 from newsloom.llm.vocabularies import LibraryEncoder, read_vocabulary
-from newsloom.llm.words import is_ascii_letter, spaced_words
+from newsloom.llm.words import CACHE_BYTES, is_ascii_letter, spaced_words
 from newsloom.workspace import unique_name, write_and_read
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,7 +32,6 @@ SCRIPTS = ("Latin", "Greek", "Cyrillic", "Hebrew", "Arabic", "Devanagari", "Beng
 
 _COUNT_FIELDS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 _FERTILITY_FIELDS = "n_tokens double, chars_per_token double, fallback_share double, token_entropy double"
-_REMEMBERED_WORDS = 680_000
 # Entropy grows with a text's length and levels off. Dividing by a curve of that shape lets one band serve all lengths.
 _BANDED = {
     "chars": "chars_per_token",
@@ -129,7 +128,7 @@ def _base_failed(rules: Rules) -> Column:
 
 class _Gauge:
     def __init__(self, files: list[tuple[str, bytes]]):
-        self._encoders = [LibraryEncoder(*file, _REMEMBERED_WORDS // len(files)) for file in files]
+        self._encoders = [LibraryEncoder(*file, CACHE_BYTES // len(files)) for file in files]
         every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         self._script_of = np.zeros(len(every_character), np.uint8)
         for number, name in enumerate(("Letter", *SCRIPTS), 1):

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.expressions import pinned
-from newsloom.llm.arrays import as_binaries, as_lists, bounds_of, flatten, owners, portions, ranges
+from newsloom.llm.arrays import as_binaries, as_lists, bounds_of, eight_bytes, flatten, owners, portions, ranges
 from newsloom.llm.frames import annotate, bucket_count, computed, per_bucket, row_key, settle
 from newsloom.llm.passage_routes import join_ranges, plan_routes
-from newsloom.llm.run_length_index import RunLengthIndex, common_lengths, eight_bytes, suffix_array
+from newsloom.llm.run_length_index import RunLengthIndex, common_lengths, suffix_array
 from newsloom.workspace import unique_name
 
 _SHARD_BYTES = 2 * 2**20

@@ -10,16 +10,11 @@ from math import isqrt
 
 import numpy as np
 
-from newsloom.llm.arrays import bounds_of, run_bounds
+from newsloom.llm.arrays import bounds_of, eight_bytes, run_bounds
 
 _SEED_BYTES = 5
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """At each position up to the end itself, the next eight bytes as one number; the first is the lowest."""
-    return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
-
-
 def common_lengths(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For pairs of positions in two ``eight_bytes`` arrays: how many bytes agree from there, up to each limit."""
     lengths, going, done = np.zeros(len(limits), np.int64), np.flatnonzero(limits > 0), 0

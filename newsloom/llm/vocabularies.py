@@ -17,7 +17,7 @@ import tiktoken
 import tokenizers
 
 from newsloom.llm.arrays import flatten
-from newsloom.llm.words import WordCache, token_breaks
+from newsloom.llm.words import CACHE_BYTES, WordCache, token_breaks
 
 # How byte-level vocabularies split a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,15 +111,16 @@ class LibraryEncoder:
     a probe text differently word by word, gets whole texts instead.
     """
 
-    def __init__(self, file: str, contents: bytes, remembered_words: int = 600_000):
+    def __init__(self, file: str, contents: bytes, cache_bytes: int = CACHE_BYTES):
         encode_whole, encode_part, self._lead, spellings = _OPENERS[Path(file).suffix](contents)
         self.is_byte_fallback = np.array([_PART_OF_A_CHARACTER in spelling for spelling in spellings])
-        self._cache = WordCache(_packed(encode_part), np.int32, capacity=remembered_words)
+        kind = "H" if len(spellings) <= 2**16 else "i"
+        self._cache = WordCache(_packed(encode_part, kind), kind, capacity=cache_bytes)
         data, bounds = flatten(pa.array(spellings))
         spans_words = not np.isin(token_breaks(data, bounds), bounds).all()
         self.by_word = not spans_words and [self.encode(pa.array([_PROBE]))[0].tolist()] == [*encode_whole([_PROBE])]
         if not self.by_word:
-            self._cache, self._lead = WordCache(_packed(encode_whole), np.int32, False, remembered_words), ""
+            self._cache, self._lead = WordCache(_packed(encode_whole, kind), kind, False, cache_bytes), ""
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
@@ -128,5 +129,5 @@ class LibraryEncoder:
         return self._cache.apply(texts)
 
 
-def _packed(encode: Encode) -> Callable[[list[str]], list[bytes]]:
-    return lambda texts: [array("i", ids).tobytes() for ids in encode(texts)]
+def _packed(encode: Encode, kind: str) -> Callable[[list[str]], list[bytes]]:
+    return lambda texts: [array(kind, ids).tobytes() for ids in encode(texts)]

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from newsloom.llm.arrays import as_binaries, as_python, flatten
+from newsloom.llm.arrays import as_binaries, as_python, eight_bytes, flatten, mixed
 
 # The last byte but one of every white-space character beyond ASCII is among these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-_LONGEST_REMEMBERED_WORD = 48
+CACHE_BYTES = 48 * 2**20
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -57,9 +58,10 @@ def token_breaks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordCache:
     """Turns texts into numbers stretch by stretch between their ``token_breaks``, and remembers the stretches.
 
-    ``compute`` gives the numbers of each new stretch as bytes of ``dtype``. At most ``capacity``
-    are kept, at about 200 bytes each. When it is full the later half goes, since frequent words come
-    early. Without ``by_word``, ``compute`` gets whole texts.
+    ``compute`` gives the numbers of each new stretch as bytes of ``dtype``. Without ``by_word``, it gets
+    whole texts. Stretches and results lie in two flat arrays of at most ``capacity`` bytes together;
+    when those are full the later half goes, since frequent words come early. A hash names two slots
+    where a word's place may be noted, and the word found there is compared in full.
     """
 
     def __init__(
@@ -67,28 +69,51 @@ class WordCache:
         compute: Callable[[list[str]], Iterable[bytes]],
         dtype: np.typing.DTypeLike,
         by_word: bool = True,
-        capacity: int = 600_000,
+        capacity: int = CACHE_BYTES,
     ):
         self._compute, self._dtype, self._by_word, self._capacity = compute, dtype, by_word, capacity
-        self._known: dict[bytes, bytes] = {}
+        # Free slots point at a first entry that no word equals.
+        self._words = self._results = pa.array([b""])
+        self._slots = np.zeros(1 << (capacity // 16).bit_length(), np.int32)
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts, and their bounds."""
         data, bounds = flatten(texts)
         breaks = token_breaks(data, bounds) if self._by_word else np.unique(bounds)
         words = as_binaries(data, breaks).dictionary_encode()
-        results = pa.array(self._look_up(as_python(words.dictionary)), pa.large_binary())
+        results = self._look_up(words.dictionary.cast(pa.binary()))
         numbers, word_bounds = flatten(results.take(words.indices), self._dtype)
         return numbers, word_bounds[np.searchsorted(breaks, bounds)]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([words[place].decode() for place in missing]), strict=True):
-            results[place] = result
-            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[place]] = result
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        return results
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        first, second = (half & (len(self._slots) - 1) for half in _hashes(words).view(np.int32).reshape(-1, 2).T)
+        places, missing = np.empty(len(words), np.int32), np.arange(len(words))
+        for slots in (first, second):
+            places[missing] = self._slots[slots[missing]]
+            differs = pc.not_equal(self._words.take(places[missing]), words.take(missing))
+            missing = missing[differs.to_numpy(zero_copy_only=False)]
+
+        new = words.take(missing)
+        new_results = pa.array(list(self._compute(as_python(new.cast(pa.string())))), pa.binary())
+        places[missing] = np.arange(len(self._words), len(self._words) + len(new))
+        unnoted = missing[::-1]
+        for slots in (first, second):
+            free = unnoted[self._slots[slots[unnoted]] == 0]
+            self._slots[slots[free]] = places[free]
+            unnoted = unnoted[self._slots[slots[unnoted]] != places[unnoted]]
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = results = pa.concat_arrays([self._results, new_results])
+        while self._words.nbytes + self._results.nbytes > self._capacity and len(self._words) > 1:
+            half = (len(self._words) + 1) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+            self._slots[self._slots >= half] = 0
+        return results.take(places)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and its first and last eight bytes."""
+    data, bounds = flatten(words)
+    ahead, sizes = eight_bytes(data), np.diff(bounds)
+    surplus_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    head, tail = (ahead[starts] << surplus_bits for starts in (bounds[:-1], np.maximum(bounds[1:] - 8, bounds[:-1])))
+    return mixed(mixed(head + sizes.astype(np.uint64)) ^ tail)

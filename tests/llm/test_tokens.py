@@ -70,7 +70,7 @@ def test_a_vocabulary_that_depends_on_context_gets_whole_texts():
 
 def test_a_full_word_cache_keeps_its_early_words():
     asked = []
-    cache = WordCache(lambda words: [asked.append(word) or word.encode() for word in words], np.uint8, capacity=4)
+    cache = WordCache(lambda words: [asked.append(word) or word.encode() for word in words], np.uint8, capacity=64)
     for text in ["a b c d e f", "a b f"]:
         assert cache.apply(pa.array([text]))[0].tobytes() == text.encode()
     assert asked == ["a", " b", " c", " d", " e", " f", " f"]
