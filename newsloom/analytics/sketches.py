@@ -109,11 +109,15 @@ def similar_sites(
     work grows in step with the sites. A weak likeness can be missed.
     """
     signature = F.array(*(F.min(F.xxhash64("entity", F.lit(seed))) for seed in range(n_orders + 2))).alias("signature")
-    sites = write_and_read(_site_entities(articles, gazetteer).distinct().groupBy("news_site").agg(_entity_sketch(), signature))
+    sites = write_and_read(
+        _site_entities(articles, gazetteer).distinct().groupBy("news_site").agg(_entity_sketch(), signature)
+    )
     orders = sites.selectExpr("news_site", "signature", f"explode(sequence(1, {n_orders})) AS order_no")
     keyed = orders.selectExpr("news_site", "order_no", "slice(signature, order_no, 3) AS hashes")
     placed = number_rows(keyed, ["order_no", "hashes", F.xxhash64("news_site", "order_no")], "place")
-    ahead = placed.selectExpr("news_site AS similar_site", "order_no", f"explode(sequence(place + 1, place + {reach})) AS place")
+    ahead = placed.selectExpr(
+        "news_site AS similar_site", "order_no", f"explode(sequence(place + 1, place + {reach})) AS place"
+    )
     pairs = placed.join(ahead, ["order_no", "place"]).selectExpr("news_site AS a", "similar_site AS b")
     scored = (
         both_directions(pairs)

@@ -31,7 +31,7 @@ from newsloom.streaming.warehouse import CurateHistory, LatestArticles, StarUpse
 from newsloom.warehouse.history import History
 from newsloom.warehouse.star import Star
 from newsloom.warehouse.views import Warehouse
-from newsloom.workspace import save, unique_name
+from newsloom.workspace import releasing_intermediates, save, unique_name
 
 _QUERY_PACKAGES = ["sources", "enrichment", "warehouse", "plans", "analytics", "streaming", "learning"]
 
@@ -226,4 +226,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsloom").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    with releasing_intermediates(spark := build_session()):
+        args.run(spark, args)

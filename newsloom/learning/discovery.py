@@ -32,7 +32,9 @@ class TopicMixture:
     totals: list[float]
 
     @classmethod
-    def fit(cls, words: DataFrame, key: str, n_topics: int = 11, tolerance: float = 0.03, seed: int = 0) -> TopicMixture:
+    def fit(
+        cls, words: DataFrame, key: str, n_topics: int = 11, tolerance: float = 0.03, seed: int = 0
+    ) -> TopicMixture:
         """Learn from one row per text ``key`` and distinct ``word``. All texts weigh the same.
 
         It stops when a step moves at most the share ``tolerance`` of all weight to another topic.

@@ -16,7 +16,7 @@ from newsloom.workspace import write_and_read
 
 
 def word_vectors(articles: DataFrame) -> DataFrame:
-    """One stored row for each lower-case ``word`` and each ``context`` that holds it. Copies of a summary count once."""
+    """One stored row per lower-case ``word`` and ``context`` that holds it. Copies of a summary count once."""
     texts = articles.select("summary").dropna().distinct()
     words = F.explode(F.array_distinct(lower_words("summary")))
     return write_and_read(texts.select(F.xxhash64("summary").alias("context"), words.alias("word")))

@@ -56,7 +56,9 @@ def learn_unmatched_topics(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.classify(undecided).select("origin", "item_id", "decided_by", "rule_category", "category")
 
 
-def learn_entity_tagger(spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS) -> DataFrame:
+def learn_entity_tagger(
+    spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS
+) -> DataFrame:
     """Learn to recognise companies, people and places from context, and tag every article and held-out sample."""
     data, output = Dataset(spark, folder), output or new_workspace(spark, "entity_tagger")
     training, held_out = _training_and_held_out(data)
@@ -67,7 +69,9 @@ def learn_entity_tagger(spark: SparkSession, folder: str, output: str | None = N
     return tagger.names(_items(data.articles, held_out))
 
 
-def learn_keyword_tagger(spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS) -> DataFrame:
+def learn_keyword_tagger(
+    spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS
+) -> DataFrame:
     """Learn to pick nouns and adjectives in context, and tag every article and held-out sample."""
     data = Dataset(spark, folder)
     training, held_out = _training_and_held_out(data)

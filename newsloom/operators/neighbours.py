@@ -57,7 +57,9 @@ def _tails(sets: DataFrame, span: int) -> DataFrame:
     """One row for each set and each of its tails of two or more members, with the tail's ``class``."""
     rows = sets.selectExpr("key", "clock", "explode(members) AS member")
     counted = rows.join(write_and_read(rows.groupBy("member").count()), "member")
-    ordered = counted.groupBy("key", "clock").agg(F.expr("sort_array(collect_list(struct(count, member))).member AS members"))
+    ordered = counted.groupBy("key", "clock").agg(
+        F.expr("sort_array(collect_list(struct(count, member))).member AS members")
+    )
     starts = ordered.selectExpr("*", "size(members) AS size", "explode(sequence(1, size(members) - 1)) AS start")
     tails = starts.select("key", "clock", "size", F.expr("slice(members, start, size) AS tail"))
     digest = F.expr("unhex(sha2(size || string(tail), 224))")
@@ -104,7 +106,8 @@ def _lowest_timely_keys(questions: DataFrame, tails: DataFrame, span: int, n_nei
     slot = floor_div("tick", span // _SLOTS_PER_FRAME + 1)
     asked = tails.join(questions.select(side).distinct(), _CLASS)
     offers = asked.selectExpr(*side, "if(same_frame, clock, -clock) AS tick", "key AS offer").withColumn("slot", slot)
-    questions = questions.withColumn("tick", F.expr(f"if(same_frame, clock, {span + 1} - clock)")).withColumn("slot", slot)
+    tick = F.expr(f"if(same_frame, clock, {span + 1} - clock)")
+    questions = questions.withColumn("tick", tick).withColumn("slot", slot)
     in_own_slot = _lowest_before(offers, questions, [*side, "slot"], "tick", n_neighbours)
     return in_own_slot.union(_lowest_before(offers, questions, side, "slot", n_neighbours)).distinct()
 

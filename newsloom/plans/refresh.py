@@ -71,7 +71,7 @@ class Refresh:
         self._enricher = enricher
 
     def from_feed(self, fetch: Callable[[str], object], run_id: str, stop_after: str | None = None) -> list[str]:
-        """The whole chain: a first stage in which ``fetch`` stores responses in a given folder, then ``from_responses``."""
+        """A first stage in which ``fetch`` stores responses in a given folder, and then ``from_responses``."""
         ran = self._run({"fetch": partial(fetch, self._responses_folder(run_id))}, run_id)
         return ran if stop_after == "fetch" else ran + self.from_responses(self.fetched(run_id), run_id, stop_after)
 
@@ -79,7 +79,9 @@ class Refresh:
         """The responses that a run of ``from_feed`` has stored."""
         return self.spark.read.schema(TABLES["feed_pages"]).parquet(self._responses_folder(run_id))
 
-    def from_responses(self, responses: DataFrame, run_id: str | None = None, stop_after: str | None = None) -> list[str]:
+    def from_responses(
+        self, responses: DataFrame, run_id: str | None = None, stop_after: str | None = None
+    ) -> list[str]:
         """Refresh landing, history, dimensions, facts and reports in stages, and return the stages that were run.
 
         Calling this again with the same ``run_id`` carries on after the last finished stage. If the

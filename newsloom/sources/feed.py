@@ -143,11 +143,15 @@ def completed_runs(responses: DataFrame, failed_folder: str, retries: int = 1) -
     runs deliver nothing, and are listed in ``failed_folder``.
     """
     run, decoded = ["run_id", "feed"], decode_responses(responses, "id bigint")
-    attempts = write_and_read(decoded.selectExpr(*PAGE_KEY, "response_id", "status_code", "envelope IS NOT NULL AS usable"))
-    accepted = write_and_read(attempts.groupBy(PAGE_KEY).agg(F.expr("min(if(usable, response_id, NULL)) AS accepted_id")))
+    attempts = write_and_read(
+        decoded.selectExpr(*PAGE_KEY, "response_id", "status_code", "envelope IS NOT NULL AS usable")
+    )
+    accepted = write_and_read(
+        attempts.groupBy(PAGE_KEY).agg(F.expr("min(if(usable, response_id, NULL)) AS accepted_id"))
+    )
+    fails = F.expr(f"status_code != {STATUS_RATE_LIMITED} AND coalesce(response_id < accepted_id, true)")
     outcomes = attempts.join(accepted, PAGE_KEY).groupBy(run).agg(
-        F.expr(f"count_if(status_code != {STATUS_RATE_LIMITED} AND coalesce(response_id < accepted_id, true)) AS n_failures"),
-        F.expr("some(accepted_id IS NULL) AS lost_a_page"),
+        F.count_if(fails).alias("n_failures"), F.some(F.isnull("accepted_id")).alias("lost_a_page")
     )
     failed = write_and_read(outcomes.where(f"n_failures > {retries} OR lost_a_page"), failed_folder)
     if n_failed := failed.count():

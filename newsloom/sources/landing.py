@@ -82,7 +82,8 @@ def records_and_rejects(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame
     only_rejected = F.expr("if(record IS NULL, line, NULL)")
     decoded = decode_lines(lines).withColumn("line", only_rejected).selectExpr("*", "record IS NULL AS _rejected")
     with cached(decoded.select("*", "record.*").drop("record")) as both:
-        yield both.where("NOT _rejected").select("line_id", *ITEM_FIELDS, "type"), both.where("_rejected")[lines.columns]
+        sound = both.where("NOT _rejected").select("line_id", *ITEM_FIELDS, "type")
+        yield sound, both.where("_rejected").select(lines.columns)
 
 
 def read_records(spark: SparkSession, folder: str, fields: str = RECORD) -> DataFrame:

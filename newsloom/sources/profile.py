@@ -17,7 +17,15 @@ _INSIDE_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _KEY = rf'"{_INSIDE_STRING}"[ \t\r\n]*+:'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _SHAPE_TOKEN = re.compile(rf'{_KEY}|""|true|false|null|[^ \t\r\n]')
-_TYPES = {"null": "null", "true": "boolean", "false": "boolean", "0": "number", '""': "string", "[": "array", "{": "object"}
+_TYPES = {
+    "null": "null",
+    "true": "boolean",
+    "false": "boolean",
+    "0": "number",
+    '""': "string",
+    "[": "array",
+    "{": "object",
+}
 _CLOSERS = {"{": "}", "[": "]"}
 
 

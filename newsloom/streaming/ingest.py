@@ -114,8 +114,9 @@ class RetryRecovery(StreamJob):
         own_slot = floor_div("moment", _MOMENTS_PER_SLOT)
         firsts = timed.groupBy(moment).agg(F.min("success").alias("success"))
         slotted = firsts.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
-        passed_back = slotted.withColumn("later", next_success([*PAGE_KEY, "slot"], "moment")).where(F.col("slot") == own_slot)
-        matched = timed.withColumn("at_once", next_success(moment, "clock")).join(passed_back.select(*moment, "later"), moment)
+        passed_back = slotted.withColumn("later", next_success([*PAGE_KEY, "slot"], "moment"))
+        per_moment = passed_back.where(F.col("slot") == own_slot).select(*moment, "later")
+        matched = timed.withColumn("at_once", next_success(moment, "clock")).join(per_moment, moment)
         in_time = F.col("retry.clock") - clock <= self._patience
         requests = matched.where(~served).withColumn("retry", F.coalesce("at_once", "later"))
         return requests.withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.operators.partitioning import SHUFFLE_PARTITIONS, range_bucket, task_count
-from newsloom.workspace import cached, exists, move, new_workspace, setting
+from newsloom.workspace import cached, exists, move, new_workspace, releasing_intermediates, setting
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -54,7 +54,8 @@ class StreamJob(ABC):
     def _process_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off in its own copy of the session. The batch
         # work has no state and needs it, to split skewed joins and to size its files.
-        with setting(batch.sparkSession, _ADAPTIVE, self.spark.conf.get(_ADAPTIVE)):
+        adaptive = self.spark.conf.get(_ADAPTIVE)
+        with setting(batch.sparkSession, _ADAPTIVE, adaptive), releasing_intermediates(self.spark):
             self.process(batch, batch_id)
 
 

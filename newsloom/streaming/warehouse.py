@@ -67,7 +67,9 @@ class LatestArticles(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         times = ["fetched_at AS first_fetched", "fetched_at AS last_fetched"]
-        items = batch.withColumn("revision", revision()).selectExpr("id", "revision.*", "title", "summary", "news_site", *times)
+        items = batch.withColumn("revision", revision()).selectExpr(
+            "id", "revision.*", "title", "summary", "news_site", *times
+        )
         with cached(self._newest(items)) as arrived:
             stored = self._articles.lookup(arrived.select("id"), batch_id)
             self._articles.upsert(self._newest(arrived.unionByName(stored)), batch_id)

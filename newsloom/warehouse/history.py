@@ -91,7 +91,9 @@ class History:
         """Replace ``years`` by what ``change`` makes of their rows, which must stay within those years."""
         self.finish_rewrite()
         rows = change(self.read().where(_in_years(years))).selectExpr(*self.columns)
-        listed = self.spark.range(1, numPartitions=1).select(F.explode(constant(list(years), "array<int>")).alias("year"))
+        listed = self.spark.range(1, numPartitions=1).select(
+            F.explode(constant(list(years), "array<int>")).alias("year")
+        )
         run_together(
             self.spark,
             lambda: save(rows, f"{self._staging}/rows", partition_by=["year"]),
@@ -110,9 +112,10 @@ class History:
         sizes = dict(staged.groupBy("year").count().collect())
 
         def copy_back(year: int | None) -> None:
-            rows = staged.where(_in_years([year])).drop("year").repartition(ceil(sizes.get(year, 1) / self.rows_per_file))
+            n_files, batches = ceil(sizes.get(year, 1) / self.rows_per_file), self.partitions[1:]
+            rows = staged.where(_in_years([year])).drop("year").repartition(n_files)
             folder = f"{self.folder}/year={_NULL_PARTITION if year is None else year}"
-            save(rows.sortWithinPartitions(*self.partitions[1:], "published_at"), folder, partition_by=self.partitions[1:])
+            save(rows.sortWithinPartitions(*batches, "published_at"), folder, partition_by=batches)
 
         run_together(self.spark, *(partial(copy_back, year) for year in years))
         move(self.spark, f"{self._staging}/ready", f"{self._staging}/{unique_name('finished')}")
@@ -129,7 +132,7 @@ class History:
         batches in its place, so compact only while it is stopped after a finished batch.
         """
         self.finish_rewrite()
-        untidy = f"n_files > 1 + ceil(n_rows / {self.rows_per_file}) OR largest > {2 * self.rows_per_file}"
+        untidy = f"n_files > ceil(n_rows / {self.rows_per_file}) OR largest > {2 * self.rows_per_file}"
         if years := _distinct_years(self.files_per_year().where(untidy)):
             self.rewrite_years(years, lambda rows: rows.withColumns(self._single_batch(rows)))
         return years

@@ -129,8 +129,9 @@ def _within_range_of(wanted: DataFrame) -> Column:
     """A condition that all ``wanted`` keys meet, and that Parquet can check against its statistics."""
     condition = F.lit(True)
     # Spark's default encoding of times has no statistics.
-    if names := [field.name for field in wanted.schema if field.dataType != TimestampType()]:
-        ranges = wanted.selectExpr(*(f"struct(min({name}), max({name}), some({name} IS NULL))" for name in names))
-        for name, (least, greatest, has_null) in zip(names, ranges.first()):
+    if types := {field.name: field.dataType for field in wanted.schema if field.dataType != TimestampType()}:
+        ranges = (f"struct(string(min({name})), string(max({name})), some({name} IS NULL))" for name in types)
+        for (name, kind), (*ends, has_null) in zip(types.items(), wanted.selectExpr(*ranges).first()):
+            least, greatest = (F.lit(end).cast(kind) for end in ends)
             condition &= F.col(name).between(least, greatest) | (F.isnull(name) & bool(has_null))
     return condition

@@ -89,7 +89,8 @@ class Star:
         self._key_type, self._columns = key_type, _columns(key_type)
         current = _table_folders(spark, self.location)[0]
         self._partitions = {
-            name: self._stored_partitions(f"{current}/{name}") or (partitions or {}).get(name, ()) for name in self._columns
+            name: self._stored_partitions(f"{current}/{name}") or (partitions or {}).get(name, ())
+            for name in self._columns
         }
         self._register()
 
@@ -116,7 +117,9 @@ class Star:
         """Per author, site and category name on either side: the ``history_rows`` next to the fact table's measures."""
         in_history = history.select(*NAMES, F.lit(1).alias("history_rows"))
         both = in_history.unionByName(self.named_facts(), allowMissingColumns=True).groupBy(*NAMES)
-        return both.agg(F.count("history_rows").alias("history_rows"), *(F.sum(name).alias(name) for name in facts.MEASURES))
+        return both.agg(
+            F.count("history_rows").alias("history_rows"), *(F.sum(name).alias(name) for name in facts.MEASURES)
+        )
 
     def key_violations(self) -> DataFrame:
         """The broken primary and foreign keys; no rows for a sound star."""
@@ -239,7 +242,9 @@ class Star:
             if superseded and partitions:
                 # The catalog remembers a location for each partition. The table is external, so its files stay.
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_declaration(columns)}) USING parquet {layout} {place}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({_declaration(columns)}) USING parquet {layout} {place}"
+            )
             if partitions:
                 self.spark.catalog.recoverPartitions(table)
             elif superseded:

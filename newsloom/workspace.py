@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Data files, markers, hidden files and partition folders.
 _SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
 _ACTIONS_AT_ONCE = 8
+_made_in_block: ContextVar[list[str]] = ContextVar("intermediate tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,9 +78,26 @@ def write_and_read(frame: DataFrame, folder: str | None = None) -> DataFrame:
     else:
         folder = new_workspace(spark, "table")
         frame.write.parquet(folder)
+        _made_in_block.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block has succeeded, delete the unnamed tables that ``write_and_read`` created within it.
+
+    Nothing else is ever deleted. Store the block's results by name, as its frames cannot be used afterwards.
+    """
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+    for folder in made:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor memory or on disk for the length of the block."""
@@ -106,7 +125,7 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

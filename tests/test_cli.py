@@ -58,8 +58,11 @@ def test_one_command_fetches_and_refreshes_and_others_use_the_result(spark, run,
     monkeypatch.setattr("newsloom.cli.RemoteFeed", made_up_feed)
     for name, table in zip(["gazetteer", "tags"], small_feed.tables(spark)[1:]):
         table.write.parquet(f"{tmp_path}/{name}")
-    tables, database = f"--gazetteer {tmp_path}/gazetteer --word-tags {tmp_path}/tags", f"--database {unique_name('news')}"
-    assert "influential_sources" in run(f"refresh --url https://feed.example --output {tmp_path}/news {database} {tables}")
+    tables = f"--gazetteer {tmp_path}/gazetteer --word-tags {tmp_path}/tags"
+    database = f"--database {unique_name('news')}"
+    assert "influential_sources" in run(
+        f"refresh --url https://feed.example --output {tmp_path}/news {database} {tables}"
+    )
     run(f"erase --warehouse {tmp_path}/news {database} ana")
     statement = "SELECT * FROM curated_articles FULL JOIN dim_author USING (author_name)"
     shown = run(f"sql --warehouse {tmp_path}/news '{statement}'")

@@ -126,7 +126,10 @@ def test_large_dictionaries_are_not_made_into_a_model(spark):
 def test_batch_annotation_runs_the_model_that_it_is_given(spark, tmp_path):
     small_feed.items(spark).write.parquet(f"{tmp_path}/feed_articles.parquet")
     annotated = batch_annotate(spark, str(tmp_path), lambda: lambda text: text.split()[:5])
-    assert rows(annotated.where("id IN (1, 8)").orderBy("id")) == [(1, "NASA", "funds", "new", "research", "on"), (8, *[""] * 5)]
+    assert rows(annotated.where("id IN (1, 8)").orderBy("id")) == [
+        (1, "NASA", "funds", "new", "research", "on"),
+        (8, *[""] * 5),
+    ]
 
 
 def test_spacy_documents_become_the_four_lists(monkeypatch):

@@ -87,7 +87,9 @@ def entities_by_site(articles):
 def test_similar_sources_are_nine_tenths_of_the_true_ones(spark, folder, articles):
     covered, found, n_true, n_found = entities_by_site(articles), rows(queries.similar_sources(spark, folder)), 0, 0
     for site, own in covered.items():
-        exact = {other: len(own & its) / len(own | its) for other, its in covered.items() if other != site and own & its}
+        exact = {
+            other: len(own & its) / len(own | its) for other, its in covered.items() if other != site and own & its
+        }
         best = sorted(exact.values())[-5:]
         n_true += len(best)
         n_found += sum(exact[other] >= best[0] for asked, _, other, _ in found if asked == site)

@@ -250,7 +250,8 @@ def test_forecast_is_close_to_what_came(spark, data_root, tmp_path):
     result = records(queries.forecast_topic_volume(spark, data_root / "sf0.1", str(tmp_path)))
     assert all(math.isfinite(row["forecast"]) and row["forecast"] >= 0 for row in result)
     error = sum(abs(row["forecast"] - row["actual"]) for row in result) / sum(row["actual"] for row in result)
-    assert error <= 0.4 and rows(spark.read.parquet(f"{tmp_path}/report").select("forecast")) == [(pytest.approx(error),)]
+    assert error <= 0.4
+    assert rows(spark.read.parquet(f"{tmp_path}/report").select("forecast")) == [(pytest.approx(error),)]
 
 
 def test_suggested_words_keep_to_the_terms_topic(spark, folder, samples):

@@ -128,7 +128,9 @@ def test_a_run_that_stops_after_every_stage_ends_the_same_and_answers_sql(spark,
 
 def test_an_extraction_gets_one_retry(spark, tmp_path):
     pages_by_run = [[[429, 429, 200], [500, 200, 500]], [[500, 200], [404, 200]], [[200], [429]]]
-    answers = [(run, page, code) for run, pages in enumerate(pages_by_run) for page, own in enumerate(pages) for code in own]
+    answers = [
+        (run, page, code) for run, pages in enumerate(pages_by_run) for page, own in enumerate(pages) for code in own
+    ]
     recorded = [response(n, [], code, page_offset=page, run_id=run) for n, (run, page, code) in enumerate(answers)]
     assert set(rows(completed_runs(small_feed.responses(spark, recorded), str(tmp_path)).select("run_id"))) == {(0,)}
     assert sorted(rows(spark.read.parquet(str(tmp_path)))) == [(1, "articles", 2, False), (2, "articles", 0, True)]

@@ -73,10 +73,23 @@ def test_schema_profile_walks_any_depth_and_decodes_keys(spark):
 def test_schema_profile_counts_very_deep_lines_and_no_malformed_one(spark):
     # Made-up lines; all but the first two are deliberately malformed.
     sound = ['{"a":' + "[" * 12_000 + "]" * 12_000 + "}", ' {"k:12,\\"" : -1.5e3 , "s":"x\\":\\n"}\r']
-    malformed = ['{"a":01}', '{"a":1,}', '{"a":[1,]}', '{"a":"\\x"}', '{"a":"\t"}', '{"a":1}{}', '{"a"}', '{"a":[}}', "{1}", '{"a":1']
+    malformed = [
+        '{"a":01}',
+        '{"a":1,}',
+        '{"a":[1,]}',
+        '{"a":"\\x"}',
+        '{"a":"\t"}',
+        '{"a":1}{}',
+        '{"a"}',
+        '{"a":[}}',
+        "{1}",
+        '{"a":1',
+    ]
     profile = schema_profile(frame(spark, "line string", [(line,) for line in [*sound, *malformed, "", None]]))
     assert profile.where("json_type = 'array' AND share = 0.5").count() == 12_000
-    assert bag(profile.where("json_type != 'array'")) == bag([('k:12,"', "number", 1, 1, 0.5), ("s", "string", 1, 1, 0.5)])
+    assert bag(profile.where("json_type != 'array'")) == bag(
+        [('k:12,"', "number", 1, 1, 0.5), ("s", "string", 1, 1, 0.5)]
+    )
 
 
 def service(n_items, most_per_page=4, page_size=4):

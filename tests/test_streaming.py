@@ -77,10 +77,14 @@ def test_retries_are_found_in_later_batches(spark, tmp_path):
 
 
 def test_a_storm_of_retries_on_one_page_is_matched_by_several_tasks(spark, many_partitions, tmp_path):
-    answers = [(number, 200 if number % 7 == 6 else 429, timedelta(milliseconds=50 * number)) for number in range(2_100)]
+    answers = [
+        (number, 200 if number % 7 == 6 else 429, timedelta(milliseconds=50 * number)) for number in range(2_100)
+    ]
     storm = [response(number, None, status, fetched_at=START + delay) for number, status, delay in answers]
     matched = run_with_crash(RetryRecovery(spark, str(tmp_path)), small_feed.responses(spark, storm))
-    expected = [(number, number + 6 - number % 7, 50 * (6 - number % 7)) for number, status, _ in answers if status == 429]
+    expected = [
+        (number, number + 6 - number % 7, 50 * (6 - number % 7)) for number, status, _ in answers if status == 429
+    ]
     assert sorted(rows(matched.select("response_id", "retry_id", "wait_ms"))) == expected
     assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path / "requests")) < len(expected) / 2
 

@@ -128,7 +128,8 @@ def test_a_failure_while_a_year_is_rewritten_loses_no_row(spark, dictionaries, t
     monkeypatch.undo()
     revised.merge(revision)
     stored = spark.read.parquet(f"{tmp_path}/history").select("id", "author_name")
-    assert sorted(rows(stored)) == [(1, "Ben"), (2, "Ana"), (3, "Ana")] and not data_files(tmp_path / "history/_staging/rows")
+    assert sorted(rows(stored)) == [(1, "Ben"), (2, "Ana"), (3, "Ana")]
+    assert not data_files(tmp_path / "history/_staging/rows")
 
 
 def test_compaction_survives_a_stop_and_leaves_compact_years_alone(spark, curated, tmp_path, monkeypatch):

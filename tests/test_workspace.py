@@ -4,7 +4,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from newsloom.workspace import SHARED_FOLDER_SETTING, new_workspace, save, shared_folder
+from newsloom.workspace import (
+    SHARED_FOLDER_SETTING,
+    exists,
+    new_workspace,
+    releasing_intermediates,
+    run_together,
+    save,
+    shared_folder,
+    write_and_read,
+)
 
 
 def cluster_session(settings):
@@ -31,3 +40,11 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         save(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_block_releases_only_the_unnamed_tables_that_it_made(spark, tmp_path):
+    earlier = write_and_read(spark.range(2))
+    with releasing_intermediates(spark):
+        (unnamed,) = run_together(spark, lambda: write_and_read(earlier))
+        named = write_and_read(unnamed, str(tmp_path))
+    assert not exists(spark, unnamed.inputFiles()[0]) and earlier.count() == named.count() == 2
