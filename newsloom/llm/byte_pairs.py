@@ -151,7 +151,8 @@ class BytePairCodec:
             pairs = tokens[positions] << 32 | tokens[after[positions]]
             found = np.searchsorted(self._pairs, pairs)
             tree, leaf = 2 * (positions & -width), width | positions & (width - 1)
-            nodes[tree + leaf] = np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_RANK) << 32 | positions
+            ranks = np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_RANK)
+            nodes[tree + leaf] = ranks << 32 | positions
             return tree, leaf
 
         filled = ranges(rows[:-1] + 1, np.diff(bounds))

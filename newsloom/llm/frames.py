@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from newsloom.llm.arrays import flatten, portions, run_bounds
 from newsloom.operators.partitioning import task_count
-from newsloom.workspace import write_and_read
+from newsloom.workspace import setting, write_and_read
 
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -121,10 +121,5 @@ def per_bucket(
 
 def settle(frame: DataFrame) -> DataFrame:
     """Store ``frame`` in the shared folder, and have Spark free its shuffle files before the next step starts."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with setting(frame.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return write_and_read(frame)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)

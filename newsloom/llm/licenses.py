@@ -76,7 +76,9 @@ def standard_templates() -> list[Template]:
     return [Template(**row) for row in rows]
 
 
-def train(documents: DataFrame, templates: Sequence[Template] | None = None, max_background: int = 2000) -> LicenseModel:
+def train(
+    documents: DataFrame, templates: Sequence[Template] | None = None, max_background: int = 2000
+) -> LicenseModel:
     """Fit and calibrate the classifier, with at most ``max_background`` paragraphs of ``documents`` as unknowns.
 
     The model's size depends on the templates alone, and an empty corpus leaves just those to learn from.
@@ -104,11 +106,14 @@ def scan(documents: DataFrame, model: LicenseModel, min_similarity: float = 0.7)
     paragraph holds) and ``confirmed``. Of equally likely classes the first in the model wins. Null and
     empty texts give no row, and repeated rows give theirs again.
     """
-    paragraphs = documents.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph"))
+    paragraphs = documents.select(
+        "doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
+    )
     scored = _with_grams(paragraphs, model.templates).select("*", pinned(_logits(model)).alias("logits"))
+    best = F.expr("array_position(logits, array_max(logits)) - 1")
     likely = scored.where("array_max(logits) > logits[0]").withColumns(
         {
-            "family": constant(model.families, "array<string>")[F.expr("array_position(logits, array_max(logits)) - 1")],
+            "family": constant(model.families, "array<string>")[best],
             "probability": _probability("array_max(logits)"),
             "unknown_probability": _probability("logits[0]"),
         }
@@ -157,9 +162,11 @@ def _with_grams(paragraphs: DataFrame, templates: Sequence[Template]) -> DataFra
     known = f"IN ({', '.join(map(quoted, _vocabulary(templates)))})"
     words = F.expr(f"regexp_extract_all(replace(lower(paragraph), 'licence', 'license'), '{_WORD}', 0)")
     places = f"filter(transform(words, (word, place) -> if(word {known}, place, NULL)), place -> place IS NOT NULL)"
-    around = "array(get(words, place - 1) || ' ' || words[place], words[place], words[place] || ' ' || get(words, place + 1))"
+    before, after = "get(words, place - 1) || ' ' || words[place]", "words[place] || ' ' || get(words, place + 1)"
+    around = f"array({before}, words[place], {after})"
     grams = F.expr(f"filter(array_distinct(flatten(transform({places}, place -> {around}))), gram -> gram {known})")
-    return paragraphs.select("*", pinned(words).alias("words")).select(*paragraphs.columns, pinned(grams).alias("grams"))
+    split = paragraphs.select("*", pinned(words).alias("words"))
+    return split.select(*paragraphs.columns, pinned(grams).alias("grams"))
 
 
 def _logits(model: LicenseModel) -> Column:
@@ -177,7 +184,8 @@ def _similarity(templates: Sequence[Template], condition: str) -> Column:
     """The largest share of its n-grams that ``grams`` holds of a template ``own`` which meets ``condition``."""
     rows = [{"family": template.family, "grams": _template_grams(template.text)} for template in templates]
     chosen = f"filter({constant_sql(rows, 'array<struct<family string, grams array<string>>>')}, own -> {condition})"
-    return F.expr(f"array_max(transform({chosen}, own -> try_divide(size(array_intersect(own.grams, grams)), size(own.grams))))")
+    share = "try_divide(size(array_intersect(own.grams, grams)), size(own.grams))"
+    return F.expr(f"array_max(transform({chosen}, own -> {share}))")
 
 
 def _variants(documents: DataFrame, templates: Sequence[Template], families: list[str]) -> DataFrame:

@@ -81,7 +81,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     parts = placed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
-    return parts.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    return parts.selectExpr(
+        "sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets"
+    )
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:

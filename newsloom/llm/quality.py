@@ -23,6 +23,7 @@ from newsloom.llm.arrays import as_binaries, codes, count_true, owners, ranges,
 from newsloom.llm.frames import PerWorker, annotate, annotate_texts, keep_where, named
 from newsloom.llm.vocabularies import LibraryEncoder, read_vocabulary
 from newsloom.llm.words import CACHE_BYTES, is_ascii_letter, spaced_words
+from newsloom.operators.joins import LookupTable
 from newsloom.workspace import unique_name, write_and_read
 
 SYMBOLS = b"#*$%&|<>"
@@ -95,6 +96,7 @@ def judge(measured: DataFrame, rules: Rules = Rules(), typical: DataFrame | None
     if typical is None:
         measured = write_and_read(measured)
         typical = write_and_read(typical_figures(measured, rules))
+    typical = typical.hint("broadcast" if LookupTable(typical.select("script", "lang")).is_small else "merge")
     own, general = unique_name("language"), unique_name("script")
     of_language = typical.select("script", "lang", F.col("typical").alias(own))
     of_script = typical.where(F.col("lang").isNull()).select("script", F.col("typical").alias(general))
@@ -112,14 +114,19 @@ def judge(measured: DataFrame, rules: Rules = Rules(), typical: DataFrame | None
     )
     band = F.when(F.col(own).isNotNull(), "language").when(F.col(general).isNotNull(), "script")
     verdict = F.struct(
-        _base_failed(rules).alias("base_failed"), band.alias("band"), reason.alias("reason"), reason.isNull().alias("kept")
+        _base_failed(rules).alias("base_failed"),
+        band.alias("band"),
+        reason.alias("reason"),
+        reason.isNull().alias("kept"),
     )
     return annotate(joined.select(*map(named, measured.columns), own, general), verdict).drop(own, general)
 
 
 def keep_good(documents: DataFrame, vocabularies: Sequence[str], rules: Rules = Rules()) -> DataFrame:
     """The rows that ``judge`` keeps, by their ``text`` and ``lang``. Repeated rows share their fate."""
-    return keep_where(documents, ["text", "lang"], lambda rows: judge(measure(rows, vocabularies), rules), F.col("kept"))
+    return keep_where(
+        documents, ["text", "lang"], lambda rows: judge(measure(rows, vocabularies), rules), F.col("kept")
+    )
 
 
 def _base_failed(rules: Rules) -> Column:

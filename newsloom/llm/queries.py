@@ -62,7 +62,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_families(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that each document states."""
-    documents = _table(spark, folder, "documents", "doc_id", "text")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
     return licenses.document_licenses(documents, licenses.train(documents))
 
 

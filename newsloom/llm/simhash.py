@@ -63,7 +63,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id, and of several such, any."""
+    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id. A hash breaks ties."""
     key, copy_no = unique_name("key"), unique_name("copy_no")
     keyed = documents.withColumn(key, row_key())
     prints = with_fingerprints(keyed.select("doc_id", "text", key), shingle_words).drop("text")

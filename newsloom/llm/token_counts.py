@@ -45,7 +45,7 @@ def with_prefix_counts(documents: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def tokens_in_prefix(n_characters: Column | int) -> Column:
-    """From stored ``prefix_counts``: the tokens of the first ``n_characters``, or of the whole text if it is shorter."""
+    """From stored ``prefix_counts``: the tokens of the first ``n_characters``, or of all of a shorter text."""
     return F.get("prefix_counts", F.least(F.lit(n_characters), F.size("prefix_counts") - 1).cast("int"))
 
 

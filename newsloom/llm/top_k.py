@@ -26,8 +26,7 @@ from newsloom.workspace import write_and_read
 
 _SCORES_AT_ONCE = 2**20
 _LONGEST_SEGMENT = 512
-# Below this squared length, the product of any two vectors fits 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+_MAX_SCORE = 2**63 - 1
 
 
 def quantised(vector: Column | str, scale: int) -> Column:
@@ -47,8 +46,8 @@ def search(
 
     Both inputs have a ``vec_id`` and whole-number ``weights`` of any sign. A query never finds its
     own id, and ties go to the smaller id. A shorter vector continues with zeros. A row takes no part
-    if its id, its vector or a component is null, or if the vector's product with itself is beyond 64
-    bits. Repeated candidates are ranked each; a repeated query is answered once, and different
+    if its id, its vector or a component is null. A score beyond 64 bits is held at the nearest that
+    fits. Repeated candidates are ranked each; a repeated query is answered once, and different
     vectors under one query id get a list each.
 
     A task holds about ``block_size`` queries, and streams about ``shard_size`` candidates past them.
@@ -73,9 +72,8 @@ def search(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     weights = pinned(F.col("weights").cast("array<bigint>")).alias("weights")
-    squared_length = F.expr("aggregate(weights, 0D, (total, weight) -> total + double(weight) * weight)")
     typed = vectors.select(F.col("vec_id").cast("bigint"), weights)
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+    return typed.where("vec_id IS NOT NULL AND forall(weights, weight -> weight IS NOT NULL)")
 
 
 def _search_shard(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -113,16 +111,19 @@ class MaxScore:
 
     def __init__(self, query_ids: np.ndarray, weights: np.ndarray, k: int):
         self._query_ids, self._weights, self._k = query_ids, weights, k
-        self._largest_sum = int(np.abs(weights).sum(axis=1).max())
-        self._thresholds = np.full(len(weights), np.iinfo(np.int64).min)
+        self._largest_sum = np.abs(weights.astype(object)).sum(axis=1).max()
+        self._thresholds, self._is_full = np.zeros(len(weights), np.int64), np.zeros(len(weights), bool)
         self.queries = self.ids = self.scores = np.empty(0, np.int64)
         self.postings_used = 0
 
     def offer(self, ids: np.ndarray, postings: np.ndarray) -> None:
-        """Take in a segment with one row of ``postings`` per term. Its ids are not below earlier ones, so they lose ties."""
-        # Floats multiply fastest, and are exact up to 2^53. Python's own integers serve beyond that.
-        exact = np.float64 if self._largest_sum * int(np.abs(postings).max()) < 2**52 else object
+        """Take in a segment with one row of ``postings`` per term. Ids rise, so a newcomer loses ties."""
+        # The fastest kind of number that is exact for every possible sum.
+        extreme = self._largest_sum * max(int(postings.max()), -int(postings.min()))
+        largest = extreme + int(np.abs(self._thresholds).max())
+        exact = np.float64 if largest < 2**51 else np.int64 if largest < 2**61 else object
         weights, postings, thresholds = (part.astype(exact) for part in (self._weights, postings, self._thresholds))
+        thresholds[~self._is_full] = -extreme - 1
 
         bounds = np.maximum(np.maximum(weights * postings.max(axis=1), weights * postings.min(axis=1)), 0)
         weakest_first = np.argsort(bounds, axis=1)
@@ -144,7 +145,7 @@ class MaxScore:
             competitive = scores + reach[query, unread] > thresholds[query]
             query, row, scores, unread = (part[competitive] for part in (query, row, scores, unread))
         if len(query):
-            self._admit(query, ids[row], scores.astype(np.int64))
+            self._admit(query, ids[row], scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64))
 
     def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Rank the newcomers with the lists that they enter, and raise those queries' thresholds."""
@@ -153,7 +154,7 @@ class MaxScore:
         order = np.lexsort((ids, -scores, queries))
         place = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
         kept, last = order[place < self._k], order[place == self._k - 1]
-        self._thresholds[queries[last]] = scores[last]
+        self._thresholds[queries[last]], self._is_full[queries[last]] = scores[last], True
         self.queries, self.ids, self.scores = (
             np.append(old[~touched], new[kept]) for old, new in zip(held, (queries, ids, scores))
         )

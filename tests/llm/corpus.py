@@ -76,4 +76,6 @@ def library_ids(file, text):
 @cache
 def tiktoken_encoding(file, pattern=SPLIT_PATTERN):
     """The tiktoken library's encoder for a rank file."""
-    return tiktoken.Encoding(file, pat_str=pattern, mergeable_ranks=parse_ranks(read_vocabulary(file)), special_tokens={})
+    return tiktoken.Encoding(
+        file, pat_str=pattern, mergeable_ranks=parse_ranks(read_vocabulary(file)), special_tokens={}
+    )

@@ -8,9 +8,9 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 STATEMENTS = [
     ("MIT", "Our toolkit is open source and offered to everyone under the MIT licence."),
-    ("MIT", "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and its files"),
+    ("MIT", "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software"),
     ("MIT", "Copyright 2020 Nobody. All rights reserved. See the MIT License for details."),
-    ("Apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance.'),
+    ("Apache", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use it otherwise.'),
     ("BSD", "The code comes with a BSD 3-Clause License, see the top folder."),
     ("ISC", "The package uses the ISC license."),
     ("GPL", "This plugin is covered by the GNU General Public License v3 or later."),
@@ -32,7 +32,10 @@ STATEMENTS = [
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    texts = [f"{prose(number, 50)}\n{statement}\nThen {prose(-number, 50)}" for number, (_, statement) in enumerate(STATEMENTS)]
+    texts = [
+        f"{prose(number, 50)}\n{statement}\nThen {prose(-number, 50)}"
+        for number, (_, statement) in enumerate(STATEMENTS)
+    ]
     return documents(spark, list(enumerate(texts, 100)))
 
 
@@ -60,7 +63,9 @@ def test_odd_rows_and_documents_with_several_statements(spark, model):
 
 
 def test_a_prediction_needs_a_template_to_be_confirmed(spark, model):
-    (found,) = records(licenses.scan(documents(spark, [(1, "First.\nPermission is hereby granted, free of charge")]), model))
+    (found,) = records(
+        licenses.scan(documents(spark, [(1, "First.\nPermission is hereby granted, free of charge")]), model)
+    )
     assert (found["paragraph_no"], found["family"], found["confirmed"]) == (1, "MIT", False)
     assert found["probability"] > found["unknown_probability"] > 0
 

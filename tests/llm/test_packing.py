@@ -53,15 +53,17 @@ def test_billions_of_pieces_take_a_short_plan_that_wastes_almost_nothing():
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
-    pieces = packing.cut_pieces(with_clashing_columns(documents(spark, odd_rows()), "pieces", "length"), VOCABULARY, 64, 1)
+    pieces = packing.cut_pieces(
+        with_clashing_columns(documents(spark, odd_rows()), "pieces", "length"), VOCABULARY, 64, 1
+    )
     placed = packing.pack(with_clashing_columns(pieces, "offset", "number", "tie"), 64)
     found = records(placed)
     sequences = {row["sequence_id"]: row["ids"] for row in records(packing.assemble(placed))}
     assert max(sequence_sizes(found)) == 64
-    read_back = [
-        (row["doc_id"], row["piece"], row["start"], row["ids_crc32"], *sequences[row["sequence_id"]][row["offset"] :][: row["length"]])
-        for row in found
-    ]
+    read_back = []
+    for row in found:
+        ids = sequences[row["sequence_id"]][row["offset"] :][: row["length"]]
+        read_back.append((row["doc_id"], row["piece"], row["start"], row["ids_crc32"], *ids))
     assert bag(read_back) == Counter(
         (doc_id, number, 64 * number, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), *ids)
         for doc_id, text in odd_rows()

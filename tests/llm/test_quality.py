@@ -24,7 +24,13 @@ def counts_of(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     uses = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(8)}
-    return [len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)]
+    return [
+        len(words),
+        len("".join(words)),
+        len(re.findall("[#*$%&|<>]", text)),
+        len(lines) - len(set(lines)),
+        len(repeated),
+    ]
 
 
 def fertility_of(text, model):
@@ -32,7 +38,12 @@ def fertility_of(text, model):
     pieces = model.encode(spaced, out_type=str)
     size = max(len(pieces), 1)
     entropy = -sum(count / size * math.log2(count / size) for count in Counter(pieces).values())
-    return [len(pieces), len(spaced) / size, sum(bool(re.match("<0x[89A-F].>", piece)) for piece in pieces) / size, entropy]
+    return [
+        len(pieces),
+        len(spaced) / size,
+        sum(bool(re.match("<0x[89A-F].>", piece)) for piece in pieces) / size,
+        entropy,
+    ]
 
 
 def test_figures_equal_brute_force(spark, data_root):
@@ -51,7 +62,9 @@ def test_figures_equal_brute_force(spark, data_root):
 def test_the_script_is_that_of_most_letters(spark):
     texts = ["plain é", "a привет", "漢字", "ሰላም", "12 !", None]
     measured = quality.measure(documents(spark, list(enumerate(texts))), [PIECES]).orderBy("doc_id")
-    assert [script for (script,) in rows(measured.select("script"))] == ["Latin", "Cyrillic", "Han", "Other", "None", "None"]
+    assert [
+        script for (script,) in rows(measured.select("script"))
+    ] == ["Latin", "Cyrillic", "Han", "Other", "None", "None"]
 
 
 def test_each_language_is_held_to_its_own_bands(spark):

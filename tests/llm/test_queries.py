@@ -51,7 +51,9 @@ def test_held_out_languages_are_recognised(spark, samples):
 
 def test_quality_agrees_with_the_editors_where_the_base_rules_pass(spark, samples):
     labels = spark.read.parquet(f"{samples}/labels.parquet")
-    found = bag(queries.fertility_quality(spark, samples).where("NOT base_failed").join(labels, "doc_id")["quality", "kept"])
+    found = bag(
+        queries.fertility_quality(spark, samples).where("NOT base_failed").join(labels, "doc_id")["quality", "kept"]
+    )
     assert found[1, True] > 100 * found[1, False] and found[0, False] > 4 * found[0, True]
 
 

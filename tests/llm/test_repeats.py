@@ -69,7 +69,9 @@ def test_odd_rows_and_the_sample_corpus(spark, data_root):
         (51, prose("split", 30)[40:80]),
         (52, prose("split", 30)),
     ]
-    assert_like_brute_force(with_clashing_columns(documents(spark, pairs), "spans", "kept", "start", "row_key"), pairs, 50)
+    assert_like_brute_force(
+        with_clashing_columns(documents(spark, pairs), "spans", "kept", "start", "row_key"), pairs, 50
+    )
 
 
 @pytest.mark.parametrize("window", [8, 21, 50])
@@ -95,7 +97,9 @@ def test_a_line_that_every_document_holds_is_spread_over_many_homes(spark):
 def test_rewriting_cuts_whole_characters_and_keeps_the_columns(spark):
     # The letters before the passage share their last byte, and those after it their first.
     passage = prose("shared", 20)
-    table = with_clashing_columns(documents(spark, [(1, f"é{passage}ä"), (2, f"<ѩ{passage}ö>"), (3, None), (4, "")]), "kept")
+    table = with_clashing_columns(
+        documents(spark, [(1, f"é{passage}ä"), (2, f"<ѩ{passage}ö>"), (3, None), (4, "")]), "kept"
+    )
     result = remove_repeats(table)
     assert result.columns == table.columns
     expected = [(f"é{passage}ä", "mine"), ("<>", "mine"), (None, "mine"), ("", "mine")]

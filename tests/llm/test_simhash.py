@@ -69,8 +69,9 @@ def test_groups_of_odd_rows_and_the_sample_corpus(spark, data_root):
     prints = [(doc_id, fingerprint_of(text)) for doc_id, text in pairs]
     values = sorted({value for _, value in prints})
     groups = components(values, close_pairs(values, 4))
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     expected = [
-        (doc_id, value, min((other for other, its in prints if its in groups[value] and other is not None), default=None))
+        (doc_id, value, min((other for other, its in named if its in groups[value]), default=None))
         for doc_id, value in prints
     ]
     table = with_clashing_columns(documents(spark, pairs), "fingerprint", "component_id")
@@ -80,7 +81,17 @@ def test_groups_of_odd_rows_and_the_sample_corpus(spark, data_root):
 def test_exactly_one_row_of_each_group_stays(spark):
     story, other, third = prose(1, 3000), prose(2, 100), prose(3, 100)
     copies = [(number, f"{story} {number}") for number in range(10, 60)]
-    pairs = [*copies, (7, story), (7, story), (7, other), (None, other), (None, third), (None, third), (8, None), (9, "")]
+    pairs = [
+        *copies,
+        (7, story),
+        (7, story),
+        (7, other),
+        (None, other),
+        (None, third),
+        (None, third),
+        (8, None),
+        (9, ""),
+    ]
     table = with_clashing_columns(documents(spark, pairs), "fingerprint", "component", "_place")
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns

@@ -95,7 +95,9 @@ def test_truncation_takes_the_longest_prefix_even_where_a_shorter_one_costs_more
     texts = ["The international community", "short", "", None]
     table = documents(spark, list(enumerate(texts)))
     assert max(counts_by_encoding_every_prefix("The international")) > 2
-    stored = token_counts.count_tokens(token_counts.with_prefix_counts(table, MERGES), MERGES, limit=2).orderBy("doc_id")
+    stored = token_counts.count_tokens(
+        token_counts.with_prefix_counts(table, MERGES), MERGES, limit=2
+    ).orderBy("doc_id")
     answers = stored.select(token_counts.truncated(2), "chars_within_limit", token_counts.tokens_in_prefix(100))
     assert rows(answers) == [("The international", 17, 3), ("short", 5, 1), ("", 0, 0), (None, 0, 0)]
 

@@ -23,22 +23,34 @@ def by_brute_force(queries, candidates, k):
 @pytest.mark.parametrize("values", [(-1, 0, 1), (0, 0, 0, 0, 3, 9), range(-500, 500), range(-(10**9), 10**9)], ids=str)
 def test_search_equals_brute_force_over_blocks_and_shards(spark, values):
     draw = random.Random(0)
-    vectors = [(vec_id, draw.choices(values, k=draw.choice([8, 8, 8, 5, 0]))) for vec_id in draw.sample(range(9000), 900)]
+    vectors = [
+        (vec_id, draw.choices(values, k=draw.choice([8, 8, 8, 5, 0]))) for vec_id in draw.sample(range(9000), 900)
+    ]
     vectors += [(vec_id, vectors[0][1]) for vec_id in range(-300, 0)]
     queries = vectors[::25]
-    found = top_k.search(frame(spark, VECTORS, queries), frame(spark, VECTORS, vectors), 7, block_size=20, shard_size=400)
+    found = top_k.search(
+        frame(spark, VECTORS, queries), frame(spark, VECTORS, vectors), 7, block_size=20, shard_size=400
+    )
     assert bag(found) == by_brute_force(queries, vectors, 7)
 
 
 def test_negative_scores_repeats_and_unusable_rows(spark):
     usable = [(1, [5, 5]), (2, [-1, -2]), (2, [-1, -2]), (3, [-3, 0]), (1, [0, 1])]
-    unusable = [(None, [9, 9]), (4, None), (5, [9, None]), (6, [2**62, 0])]
+    unusable = [(None, [9, 9]), (4, None), (5, [9, None])]
     table = with_clashing_columns(frame(spark, VECTORS, usable + unusable), "score", "row_no", "rank")
     distinct = [usable[0], *usable[2:]]
     assert bag(top_k.search(table, table, 10)) == by_brute_force(distinct, usable, 10)
     assert top_k.search(table, table.limit(0), 10).count() == top_k.search(table.limit(0), table, 10).count() == 0
 
 
+def test_large_scores_are_exact_and_those_beyond_64_bits_are_held_at_the_limit(spark):
+    queries = frame(spark, VECTORS, [(0, [2**28, 1])])
+    large = [(1, [2**28, 0]), (2, [2**28, 1])]
+    for others, ends in [([], []), ([(3, [2**62, 0]), (4, [-(2**63), 0])], [(3, 2**63 - 1), (4, 1 - 2**63)])]:
+        found = top_k.search(queries, frame(spark, VECTORS, large + others), 10)
+        assert sorted(rows(found.select("vec_id", "score"))) == [(1, 2**56), (2, 2**56 + 1), *ends]
+
+
 def test_quantising_rounds_down_and_voids_what_is_no_number(spark):
     table = frame(spark, "x array<float>", [([0.5, -0.0001, None, float("nan"), float("inf"), 1e30],), (None,)])
     assert rows(table.select(top_k.quantised("x", 1024))) == [([512, -1, None, None, None, None],), (None,)]
