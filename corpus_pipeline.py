@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import language, packing, quality, repeats, simhash
 from newsloom.llm.queries import END_ID, PACKING_VOCABULARY, QUALITY_VOCABULARIES, SEQUENCE_TOKENS
 from newsloom.operators.partitioning import spread
-from newsloom.workspace import new_workspace, write_and_read
+from newsloom.workspace import new_workspace, releasing_intermediates, write_and_read
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A corpus without any label has nothing to compare with, and loses only its texts without a letter.
     """
     references = language.learn_references(docs)
-    return language.keep_identified(spread(docs), references) if references else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(spread(docs), references)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{workspace}/{name}")
+        with releasing_intermediates(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{workspace}/{name}")
     return docs
