@@ -52,7 +52,9 @@ def plan_routes(texts: DataFrame, window: int) -> DataFrame:
     largest = crowds.orderBy(F.desc("sum(size)"), "anchor").limit(_MAX_CROWDED_ANCHORS).collect()
     crowded = np.array([row["anchor"] for row in largest], np.int64).view(np.uint64)
 
-    by_anchor = texts.mapInArrow(partial(_settle_nearby, window, crowded, n_buckets), _PARCELS)
+    # What a task passes on depends on the order of its rows, and a repeated task must pass on the same.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    by_anchor = in_order.mapInArrow(partial(_settle_nearby, window, crowded, n_buckets), _PARCELS)
     by_document = per_bucket(by_anchor, partial(_settle_anchors, window, n_buckets), "bucket bigint, routes binary")
     return per_bucket(by_document, _unpack_routes, "home bigint, end int, start int, doc_id bigint, is_query boolean")
 
