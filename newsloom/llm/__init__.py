@@ -2,5 +2,6 @@
 
 The text operators read the columns ``doc_id`` and ``text``. One that annotates keeps every row and
 adds its results, in place of any input columns with the same names. One that filters or rewrites
-returns the input's own columns, whatever they are called. An empty table gives an empty result.
+returns the input's own columns, whatever they are called. An empty table gives an empty result,
+and a text is read whole, however long it is.
 """

@@ -48,6 +48,7 @@ _CARRIERS = {
 }
 _VARIANTS_PER_CARRIER = 4
 _DROPPED_WORD_ODDS = 12
+_SHORTEST_HALF = 7
 _TEMPERATURES = (0.3, 0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 _UNKNOWN_SHIFTS = (-3.0, -2.0, -1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
@@ -188,14 +189,22 @@ def _similarity(templates: Sequence[Template], condition: str) -> Column:
     return F.expr(f"array_max(transform({chosen}, own -> {share}))")
 
 
+def _whole_and_halves(text: str) -> list[str]:
+    """A long notice is often broken across paragraphs, so its halves are examples too."""
+    words = text.split()
+    middle = len(words) // 2
+    return [text, " ".join(words[:middle]), " ".join(words[middle:])] if middle >= _SHORTEST_HALF else [text]
+
+
 def _variants(documents: DataFrame, templates: Sequence[Template], families: list[str]) -> DataFrame:
     """Each template in each carrier: once as it is, and then with a few words lost. The last variant is held out.
 
     As many unknowns without any known word stand for plain prose, however little of it the corpus offers.
     """
     rows = [
-        {"label": families.index(template.family), "text": carrier.format(template.text)}
+        {"label": families.index(template.family), "text": carrier.format(wording)}
         for template in templates
+        for wording in _whole_and_halves(template.text)
         for carrier in _CARRIERS[template.kind]
     ]
     rows += [{"label": families.index(UNKNOWN), "text": ""}] * len(rows)

@@ -24,7 +24,7 @@ from newsloom.llm.frames import per_bucket
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import write_and_read
 
-_SCORES_AT_ONCE = 2**20
+_SCORES_AT_ONCE = 2**19
 _LONGEST_SEGMENT = 512
 _MAX_SCORE = 2**63 - 1
 
@@ -132,7 +132,10 @@ class MaxScore:
         essential = np.empty(bounds.shape, bool)
         np.put_along_axis(essential, weakest_first, np.arange(len(postings)) >= n_weak[:, None], axis=1)
 
-        traversed = (weights * essential) @ postings
+        traversed = np.zeros((len(weights), len(ids)), exact)
+        for term, own_postings in enumerate(np.ascontiguousarray(postings)):
+            askers = np.flatnonzero(essential[:, term] & (weights[:, term] != 0))
+            traversed[askers] += weights[askers, term, None] * own_postings
         needed = thresholds - reach[np.arange(len(weights)), n_weak]
         query, row = np.nonzero((traversed > needed[:, None]) & (ids != self._query_ids[:, None]))
         scores, unread = traversed[query, row], n_weak[query]

@@ -1,16 +1,18 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import inspect
+from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 import corpus_pipeline
 from newsloom.definitions import sql_for
 from newsloom.llm import queries
 from newsloom.workspace import write_and_read
-from tests.helpers import bag, frame, records
+from tests.helpers import bag, frame, records, rows
 from tests.llm.corpus import library_ids, odd_rows, prose, with_clashing_columns
 
 QUERIES = [
@@ -43,6 +45,26 @@ def test_empty_tables_give_empty_results(spark, samples, tmp_path, query):
     assert records(query(spark, str(tmp_path))) == []
 
 
+def test_the_columns_that_the_queries_derive(spark, tmp_path):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    long_word = "é" * 25
+    texts = [(1, long_word, None, None, None), (2, f"A{long_word} b", None, None, None), (3, None, None, None, None)]
+    frame(spark, DOCUMENTS, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    passages, groups, budgets, codes = (
+        sorted(rows(query(spark, str(tmp_path))))
+        for query in (
+            queries.repeated_passages, queries.simhash_groups, queries.token_budgets, queries.byte_pair_round_trip
+        )
+    )
+    ids, nothing = library_ids(queries.COUNTING_VOCABULARY, long_word), digest("")
+    assert passages == [(1, 50, 0, 0, digest(long_word)), (2, 53, 50, 1, digest("A b")), (3, 0, 0, 0, nothing)]
+    assert groups[::2] == [(1, xxhash.xxh64_hexdigest(long_word.encode(), 42), 1), (3, "0" * 16, 3)]
+    assert budgets[::2] == [(1, 50, len(ids), False, 25), (3, 0, 0, False, 0)]
+    assert codes[::2] == [(1, len(ids), digest(" ".join(map(str, ids))), digest(long_word)), (3, 0, nothing, nothing)]
+
+
 def test_held_out_languages_are_recognised(spark, samples):
     labels = spark.read.parquet(f"{samples}/documents.parquet")
     found = records(queries.document_languages(spark, samples).where("held_out").join(labels, "doc_id"))
