@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import as_python
+from newsloom.llm.arrays import as_python, bounds_of, portions
 from newsloom.llm.frames import PerWorker, annotate, computed, keep_where
+from newsloom.workspace import write_and_read
 
 VERDICTS = ("allow", "block")
-MAX_RULE_BYTES = 32 * 2**20
+# A trie takes about thirty times the size of its rules.
+MAX_RULE_BYTES = 8 * 2**20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_FIELDS = "host string, path string, rule string, verdict string"
 _TO_LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -32,22 +36,20 @@ def judge_urls(
     path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Where no
     rule fits, ``rule`` is null and the verdict is ``default``. Repeated rows are judged each.
 
-    Nothing is shuffled. Lists of more than ``max_rule_bytes`` are refused, as every worker holds the trie.
+    Nothing is shuffled. Every worker holds the trie, so a list of more than ``max_rule_bytes`` is
+    applied part by part, with one pass over the pages for each.
     """
     rules = [(verdict, entry) for verdict, entry in rules]
     if not {default, *(verdict for verdict, _ in rules)} <= set(VERDICTS):
         raise ValueError(f"A verdict is one of {VERDICTS}.")
-    if sum(len(entry.encode()) + 1 for _, entry in rules) > max_rule_bytes:
-        raise ValueError(f"The rules hold more than {max_rule_bytes} bytes.")
-    trie = PerWorker(pages.sparkSession, RuleTrie, rules)
-
-    def judged(paths: pa.Array, hosts: pa.Array) -> list:
-        found = map(trie.get().longest, as_python(hosts), as_python(paths))
-        return [hosts, paths, *zip(*(match or (None, default) for match in found))]
-
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    return annotate(pages, computed(judged, "host string, path string, rule string, verdict string", path, host))
+    unjudged = F.struct(F.translate(host, ascii_uppercase, ascii_lowercase), path, F.lit(None), F.lit(default))
+    judged = annotate(pages, unjudged.cast(f"struct<{_FIELDS}>"))
+    for part in portions(bounds_of([len(entry.encode()) + 1 for _, entry in rules]), max_rule_bytes):
+        improve = partial(_improve, PerWorker(pages.sparkSession, RuleTrie, rules[part]))
+        improved = computed(improve, "rule string, verdict string", *map(F.col, ("path", "host", "rule", "verdict")))
+        judged = annotate(write_and_read(judged) if part.start else judged, improved)
+    return judged
 
 
 def allowed_pages(pages: DataFrame, rules: Iterable[tuple[str, str]], default: str = "allow") -> DataFrame:
@@ -55,6 +57,18 @@ def allowed_pages(pages: DataFrame, rules: Iterable[tuple[str, str]], default: s
     return keep_where(pages, ["url"], lambda rows: judge_urls(rows, rules, default), F.col("verdict") == "allow")
 
 
+def _improve(trie: PerWorker, *columns: pa.Array) -> list[tuple]:
+    """The rules and verdicts, with those of the trie wherever they take precedence."""
+    paths, hosts, *so_far = map(as_python, columns)
+    found = map(trie.get().longest, hosts, paths)
+    return list(zip(*(max(old, new, key=_precedence) if new else old for old, new in zip(zip(*so_far), found))))
+
+
+def _precedence(rule: tuple[str | None, str]) -> tuple:
+    entry, verdict = rule
+    return () if entry is None else (len(entry), len(entry.partition("/")[0]), verdict == "block")
+
+
 class RuleTrie:
     """Rules along their host's labels from right to left, and then along their path's segments.
 
@@ -79,12 +93,8 @@ class RuleTrie:
 
     def longest(self, host: str, path: str) -> tuple[str, str] | None:
         """The entry and verdict of the longest rule that fits."""
-        best = None
-        for node in self._host_nodes(host):
-            for rule in self._fitting(node, path):
-                if best is None or len(rule[0]) >= len(best[0]):
-                    best = rule
-        return best
+        fitting = (rule for node in self._host_nodes(host) for rule in self._fitting(node, path))
+        return max(fitting, key=_precedence, default=None)
 
     def _host_nodes(self, host: str) -> Iterator[int]:
         yield (node := 0)

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from newsloom.llm.queries import URL_RULES
 from newsloom.llm.url_filter import VERDICTS, RuleTrie, allowed_pages, judge_urls
-from tests.helpers import frame, rows
+from tests.helpers import bag, frame, rows
 from tests.llm.corpus import with_clashing_columns
 
 hosts = st.text("ab.", max_size=4)
@@ -49,9 +49,13 @@ def test_hosts_paths_and_verdicts_of_odd_urls(spark):
     assert rows(listed.select("url", "Verdict")) == [(row[0], "mine") for row in JUDGED if row[3] == "org/"]
 
 
-def test_unusable_lists_are_refused(spark):
-    pages = frame(spark, "url string", [])
-    with pytest.raises(ValueError, match="more than 10 bytes"):
-        judge_urls(pages, URL_RULES, max_rule_bytes=10)
+def test_a_list_too_large_for_one_trie_gives_the_same_verdicts(spark):
+    pages = frame(spark, "url string", [row[:1] for row in JUDGED])
+    assert bag(judge_urls(pages, [*URL_RULES[::-1], ("allow", "com/de/")], max_rule_bytes=20)) == bag(JUDGED)
+
+
+def test_an_empty_list_gives_the_default_and_an_unknown_verdict_is_refused(spark):
+    pages = frame(spark, "url string", [("http://a.example/",)])
+    assert rows(judge_urls(pages, [], default="block").drop("url")) == [("a.example", "/", None, "block")]
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages, [("deny", "org/")])
