@@ -18,7 +18,7 @@ from newsloom.warehouse.dimensions import DIMENSIONS, KEYS, NAMES
 from newsloom.warehouse.history import History
 from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.warehouse.star import FACT_TABLE
-from newsloom.workspace import cached, run_together, save
+from newsloom.workspace import cached, run_together, save, write_and_read
 
 
 def streamed_history(spark: SparkSession, folder: str) -> History:
@@ -98,25 +98,32 @@ class StarUpsert(StreamJob):
                 spark,
                 f"{folder}/{each.table}",
                 f"{each.key} bigint, {each.column} string",
-                [each.key],
+                [each.column],
                 insert_only=True,
             )
             for each in DIMENSIONS
         }
         schema = ", ".join(f"{column} bigint" for column in [*KEYS, "author_count"])
         self.facts = KeyedTable(spark, f"{folder}/{FACT_TABLE}", schema, KEYS)
+        last_keys = "dimension_no int, member_id bigint"
+        self._last_keys = KeyedTable(spark, f"{folder}/last_keys", last_keys, ["dimension_no"], insert_only=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = landing.decode_lines(spread(landing.with_line_ids(batch)))
         bylines = classified_bylines(landing.records(decoded), self._lexicon)
         with cached(facts.attributed(facts.count_cells(bylines))) as cells:
-            new = dimensions.new_members(cells, self._members(before=batch_id))
-            inserts = [partial(table.upsert, each.rows(new), batch_id) for each, table in self.dimensions.items()]
-            run_together(self.spark, *inserts)
-            self.facts.add(facts.resolve(cells, self._members(before=batch_id + 1)), batch_id)
-
-    def _members(self, before: int) -> DataFrame:
-        return dimensions.stack([table.read(before) for table in self.dimensions.values()])
+            found = [table.lookup(cells.select(*table.keys).distinct(), batch_id) for table in self.dimensions.values()]
+            known = dimensions.stack(found).unionByName(self._last_keys.read(batch_id), allowMissingColumns=True)
+            known = write_and_read(known)
+            new = dimensions.new_members(cells, known)
+            members = known.unionByName(new)
+            last_keys = members.groupBy("dimension_no").agg(F.max("member_id").alias("member_id"))
+            run_together(
+                self.spark,
+                *(partial(table.upsert, each.rows(new), batch_id) for each, table in self.dimensions.items()),
+                partial(self._last_keys.replace, last_keys, batch_id),
+            )
+            self.facts.add(facts.resolve(cells, members), batch_id)
 
     def read(self) -> DataFrame:
         rows = self.facts.read()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from newsloom.functions.expressions import casts
+from newsloom.functions.expressions import casts, quoted
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_per_key
 from newsloom.workspace import cached, empty_frame, glob_descending, save, touch
@@ -18,6 +18,7 @@ from newsloom.workspace import cached, empty_frame, glob_descending, save, touch
 DELETED = "_deleted"
 
 _MARKER = "_COMMITTED"
+_MANY_KEYS = 200
 
 
 class _Run(NamedTuple):
@@ -67,11 +68,11 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``wanted``, whose columns are some or all of the keys.
 
-        Files are sorted by key, and their parts outside the range of the wanted keys are not read.
+        Files are sorted by key, and their parts that cannot hold a wanted key are not read.
         """
         rows = self._scan(runs := self._live_runs(before))
         if runs:
-            rows = join_with_nulls(rows.where(_within_range_of(wanted)), wanted, wanted.columns, "left_semi")
+            rows = join_with_nulls(rows.where(_might_be(wanted)), wanted, wanted.columns, "left_semi")
         return self._current(rows)
 
     def upsert(self, rows: DataFrame, load: int) -> None:
@@ -125,13 +126,25 @@ class KeyedTable:
         return self._latest(rows).where(f"NOT {DELETED}").drop(DELETED, "_load")
 
 
-def _within_range_of(wanted: DataFrame) -> Column:
-    """A condition that all ``wanted`` keys meet, and that Parquet can check against its statistics."""
-    condition = F.lit(True)
+def _might_be(wanted: DataFrame) -> Column:
+    """A condition that all ``wanted`` keys meet, and that Parquet can check against its statistics.
+
+    It lists the values of a few keys, and gives the range of many.
+    """
     # Spark's default encoding of times has no statistics.
-    if types := {field.name: field.dataType for field in wanted.schema if field.dataType != TimestampType()}:
+    types = {field.name: field.dataType.simpleString() for field in wanted.schema if field.dataType != TimestampType()}
+
+    def literal(name: str, value: str | None) -> str:
+        return "NULL" if value is None else f"cast({quoted(value)} AS {types[name]})"
+
+    tests = {}
+    if len(few := wanted.selectExpr(*(f"string({name})" for name in types)).take(_MANY_KEYS)) < _MANY_KEYS:
+        for name, values in zip(types, map(set, zip(*few))):
+            # Parquet would judge a long IN list by its least and greatest value alone.
+            tests[name] = " OR ".join(f"{name} = {literal(name, value)}" for value in values), None in values
+    else:
         ranges = (f"struct(string(min({name})), string(max({name})), some({name} IS NULL))" for name in types)
-        for (name, kind), (*ends, has_null) in zip(types.items(), wanted.selectExpr(*ranges).first()):
-            least, greatest = (F.lit(end).cast(kind) for end in ends)
-            condition &= F.col(name).between(least, greatest) | (F.isnull(name) & bool(has_null))
-    return condition
+        for name, (least, greatest, has_null) in zip(types, wanted.selectExpr(*ranges).first()):
+            tests[name] = f"{name} >= {literal(name, least)} AND {name} <= {literal(name, greatest)}", has_null
+    conditions = (f"({test} OR {name} IS NULL AND {has_null})" for name, (test, has_null) in tests.items())
+    return F.expr(" AND ".join(["true", *conditions]))

@@ -21,7 +21,20 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Data files, markers, hidden files and partition folders.
 _SPARK_OUTPUT = "{part-*,_*,.*,*=*}"
 _ACTIONS_AT_ONCE = 8
-_made_in_block: ContextVar[list[str]] = ContextVar("intermediate tables")
+
+
+class _Intermediates:
+    """The tables made in the innermost ``releasing_intermediates`` block of the calling thread."""
+
+    def __init__(self):
+        self.made: ContextVar[list[str]] = ContextVar("made")
+
+    def __reduce__(self) -> tuple:
+        # Classes travel to the workers with all that their methods refer to, and a context cannot travel.
+        return _Intermediates, ()
+
+
+_intermediates = _Intermediates()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,7 +91,7 @@ def write_and_read(frame: DataFrame, folder: str | None = None) -> DataFrame:
     else:
         folder = new_workspace(spark, "table")
         frame.write.parquet(folder)
-        _made_in_block.get([]).append(folder)
+        _intermediates.made.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -88,11 +101,11 @@ def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
 
     Nothing else is ever deleted. Store the block's results by name, as its frames cannot be used afterwards.
     """
-    token = _made_in_block.set(made := [])
+    token = _intermediates.made.set(made := [])
     try:
         yield
     finally:
-        _made_in_block.reset(token)
+        _intermediates.made.reset(token)
     for folder in made:
         files, location = _locate(spark, folder)
         files.delete(location, True)

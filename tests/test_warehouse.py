@@ -192,11 +192,13 @@ def test_merging_recent_loads_leaves_older_ones_alone_and_keeps_deletions(spark,
 def test_a_small_batch_reads_only_its_part_of_a_keyed_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(0, 4_000, numPartitions=4), 0)
-    for path in sorted(data_files(tmp_path))[:3]:
+    for path in sorted(data_files(tmp_path))[1:3]:
         # Deliberately corrupted for the test: the rows are gone and only the statistics remain.
         path.write_bytes(b"PAR1" + bytes(2_000) + path.read_bytes()[2_004:])
         path.with_name(f".{path.name}.crc").unlink()
-    assert rows(table.lookup(spark.range(3_999, 4_010))) == [(3_999,)]
+    assert rows(table.lookup(spark.range(3_999, 9_000))) == [(3_999,)]
+    scattered = spark.range(20).union(spark.range(3_980, 4_000))
+    assert bag(table.lookup(scattered)) == bag(scattered)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
 
