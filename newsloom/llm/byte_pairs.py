@@ -16,13 +16,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm.arrays import as_binaries, as_lists, as_python, bounds_of, count_true, flatten, ranges
 from newsloom.llm.frames import PerWorker, annotate, annotate_texts
-from newsloom.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary
+from newsloom.llm.vocabularies import SPLIT_PATTERN, parse_ranks, read_vocabulary, splitter
 from newsloom.llm.words import WordCache
 
 _NO_RANK = 2**31 - 1
@@ -73,7 +72,7 @@ class BytePairCodec:
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
         pairs = sorted((ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
         self._pairs, self._pair_ranks = np.array([*pairs, (_NO_PAIR | _NO_RANK, _NO_RANK)]).T.copy()
-        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+        self._split = splitter(pattern)
         self._words = WordCache(self._encode_words, np.int32, by_word=pattern == SPLIT_PATTERN)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -91,7 +90,7 @@ class BytePairCodec:
         return pc.if_else(pc.and_(ids.is_valid(), readable), as_binaries(data, token_bounds[bounds]), None)
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        split = [[piece.encode() for piece, _ in self._splitter.pre_tokenize_str(word)] for word in words]
+        split = [[piece.encode() for piece, _ in self._split(word)] for word in words]
         ids, by_width = {}, defaultdict(list)
         for piece in set(chain.from_iterable(split)):
             if piece in self._ranks:

@@ -6,6 +6,7 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import batched
 from pathlib import Path
 
@@ -23,6 +24,8 @@ from newsloom.llm.words import CACHE_BYTES, WordCache, token_breaks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_FILE_BYTES = 64 * 2**20
+# The library's own splitting overflows its stack on a million white-space characters in a row.
+_LONGEST_TIKTOKEN_TEXT = 100_000
 _PART_OF_A_CHARACTER = "�"
 # Every kind of place at which a text is taken apart.
 _PROBE = "It's one, two.  Three,4 e.g. 5.\nSix \n\n é  (seven)...\n"
@@ -56,6 +59,11 @@ def parse_tokenizer(contents: bytes) -> tokenizers.Tokenizer:
     return tokenizer
 
 
+def splitter(pattern: str) -> Callable[[str], list[tuple[str, tuple[int, int]]]]:
+    """A function that gives the matches of ``pattern`` and their places, by the tokenizers' own Unicode tables."""
+    return tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True).pre_tokenize_str
+
+
 def _open_json(contents: bytes) -> tuple[Encode, Encode, str, list[str]]:
     tokenizer = parse_tokenizer(contents)
 
@@ -70,9 +78,15 @@ def _open_json(contents: bytes) -> tuple[Encode, Encode, str, list[str]]:
 def _open_ranks(contents: bytes) -> tuple[Encode, Encode, str, list[str]]:
     ranks = parse_ranks(contents)
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    unsplit = cache(lambda: tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}))
+    split = splitter(SPLIT_PATTERN)
 
     def encode(texts: list[str]) -> Iterator[list[int]]:
-        return map(encoding.encode_ordinary, texts)
+        for text in texts:
+            if len(text) <= _LONGEST_TIKTOKEN_TEXT:
+                yield encoding.encode_ordinary(text)
+            else:
+                yield [number for piece, _ in split(text) for number in unsplit().encode_ordinary(piece)]
 
     spellings = {rank: token.decode(errors="replace") for token, rank in ranks.items()}
     return encode, encode, "", [spellings.get(rank, "") for rank in range(encoding.n_vocab)]

@@ -68,6 +68,12 @@ def test_a_vocabulary_that_depends_on_context_gets_whole_texts():
     assert not encoder.by_word and encoder.encode(pa.array(["One, two.\nThree"]))[0].tolist() == expected
 
 
+def test_a_million_spaces_in_a_row_are_encoded():
+    ids, _ = LibraryEncoder(RANKS, read_vocabulary(RANKS)).encode(pa.array([" " * 1_100_000 + "x"]))
+    space, last = tiktoken_encoding(RANKS).encode_ordinary("  x")
+    assert ids.tolist() == [space] * 1_099_999 + [last]
+
+
 def test_a_full_word_cache_keeps_its_early_words():
     asked = []
     cache = WordCache(lambda words: [asked.append(word) or word.encode() for word in words], np.uint8, capacity=64)
