@@ -31,6 +31,7 @@ _SCAN_BYTES = 2**17
 _CONTEXTS_AT_ONCE = 2**18
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _HOME_BYTES = 2**14
+_NO_START = 2**31 - 1
 _CROWD = 8
 _MAX_CROWDED_ANCHORS = 2**16
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -163,10 +164,12 @@ def _routes(contexts: np.ndarray, groups: np.ndarray, window: int) -> np.ndarray
     shared = np.flatnonzero(first < last)
     contexts, groups, first, last = (part.take(shared) for part in (contexts, groups, first, last))
     doc, start = contexts["doc"].copy(), contexts["start"]
-    region = _least(np.where(doc == first, start, np.iinfo(np.int32).max), groups) // _HOME_BYTES
+    region = _least(np.where(doc == first, start, _NO_START), groups) // _HOME_BYTES
     home = mixed(mixed(first.view(np.uint64)) + region.astype(np.uint64))
     routes = _records(_ROUTE, home, start + contexts["n_windows"] + (window - 1), start, doc, False)
-    sources = routes.compress((doc < last) & (doc == _least(doc, codes(contexts["content"]))))
+    kinds = codes(contexts["content"])
+    earliest = doc == _least(doc, kinds)
+    sources = routes.compress((doc < last) & earliest & (start == _least(np.where(earliest, start, _NO_START), kinds)))
     routes["is_query"] = True
     return _concatenate([sources, routes.compress(doc > first)])
 

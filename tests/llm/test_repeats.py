@@ -94,6 +94,13 @@ def test_a_line_that_every_document_holds_is_spread_over_many_homes(spark):
     assert max(loads.values()) < loads.total() / 6
 
 
+def test_a_text_that_repeats_itself_is_indexed_only_once(spark):
+    table = documents(spark, [(1, "ha ho " * 100_000), (2, "ha ho " * 50_000)])
+    routes = records(plan_routes(table.selectExpr("doc_id", "binary(text) AS text"), 50))
+    assert 50 <= sum(route["end"] - route["start"] for route in routes if not route["is_query"]) < 2_000
+    assert dict(rows(remove_repeats(table).selectExpr("doc_id", "length(text)"))) == {1: 600_000, 2: 0}
+
+
 def test_rewriting_cuts_whole_characters_and_keeps_the_columns(spark):
     # The letters before the passage share their last byte, and those after it their first.
     passage = prose("shared", 20)
