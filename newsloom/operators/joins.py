@@ -1,4 +1,4 @@
-"""Joins with null keys, checked broadcasts and group totals."""
+"""Joins with null or dominant keys, checked broadcasts and group totals."""
 
 from __future__ import annotations
 
@@ -39,6 +39,18 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, key: str, count: str, n_keys: int = 10_000) -> DataFrame:
+    """The inner join of ``rows`` with a ``table`` that has one short row per ``key``, with its ``count`` of rows.
+
+    The keys that hold over one in ``n_keys`` of the rows cannot be more than ``n_keys``. They are
+    broadcast, so their rows are not shuffled. Both inputs are read several times and should be stored.
+    The ``count`` column is not returned.
+    """
+    dominant = table.where(F.col(count) > table.select(F.sum(count) / n_keys).scalar()).hint("broadcast")
+    others = rows.join(dominant, key, "left_anti").join(table, key)
+    return rows.join(dominant, key).union(others).drop(count)
+
+
 def with_group_totals(frame: DataFrame, amount: str, **keys: str) -> DataFrame:
     """For each ``name=key``, add the column ``name``: the sum of ``amount`` over the rows with the same key.
 

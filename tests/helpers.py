@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +52,20 @@ def stated(database, name):
     return database.sql(sql_named(name)).to_arrow_table()
 
 
+def lose_shuffle_output(spark):
+    """Forget the first task's output of every shuffle, as if its executor were gone. Returns how many were hit."""
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = [int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()]
+    n_hit = 0
+    for shuffle in shuffles:
+        # Spark may clean up the shuffles of earlier tests at any moment.
+        with suppress(Py4JJavaError, CapturedException):
+            tracker.unregisterMapOutput(shuffle, 0, executor)
+            n_hit += tracker.findMissingPartitions(shuffle).get().contains(0)
+    return n_hit
+
+
 def data_files(folder):
     """The data files below a folder, with the time that each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

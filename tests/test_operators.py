@@ -9,11 +9,12 @@ from itertools import combinations
 import pytest
 
 from newsloom.operators.graph import communities, connected_components, pagerank
-from newsloom.operators.joins import LookupTable, join_with_nulls
+from newsloom.operators.joins import LookupTable, join_skewed, join_with_nulls
 from newsloom.operators.neighbours import recent_neighbours
 from newsloom.operators.pairs import co_occurrences
 from newsloom.operators.partitioning import range_bucket
 from newsloom.operators.ranking import first_of_unseen, number_rows
+from newsloom.workspace import setting
 from tests.helpers import bag, frame, rows
 
 
@@ -123,3 +124,12 @@ def test_near_copies_of_one_long_story_are_no_harder(spark):
     sets = [(key, draw.randrange(-5_000, 50_000), set(draw.sample(range(30), 29))) for key in range(1_000)]
     assert_neighbours_are_exact(spark, sets, 50_000)
     assert time.monotonic() - started < 60
+
+
+def test_a_dominant_key_is_joined_without_meeting_in_one_task(spark, many_partitions):
+    skewed = spark.range(3000, numPartitions=6).selectExpr("if(id % 3 = 0, 7, nullif(id % 100, 1)) AS key", "id")
+    table = skewed.where("key != 2").groupBy("key").count().selectExpr("*", "-key AS label")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        found = rows(join_skewed(skewed, table, "key", "count", n_keys=3).selectExpr("*", "spark_partition_id()"))
+    assert bag([row[:3] for row in found]) == bag(skewed.join(table.drop("count"), "key"))
+    assert len({task for key, _, _, task in found if key == 7}) == 6
