@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,9 @@ from newsloom.llm.words import is_ascii_letter, spaced_words
 from newsloom.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
-# Every text is parsed in full, in stretches of this many bytes that advance together. Each starts a new phrase.
-STRETCH_BYTES = 512
 
+# Texts are read in stretches that advance together. The bytes before a stretch tell the state that it starts in.
+_STRETCH_BYTES, _LEAD_BYTES = 512, 64
 _OVERSAMPLING = 8
 # A text that no reference helps to describe is spelled out byte by byte.
 _BITS_PER_FOREIGN_BYTE = 8
@@ -126,14 +127,36 @@ class PhraseCounter:
         cells = [state * width + symbol for state, own in enumerate(states) for symbol in own]
         self._table[cells] = [(width + target) * width for own in states for target in own.values()]
 
-    def count(self, stretches: np.ndarray, filled: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes, as far as it is ``filled``."""
-        state, begins = np.zeros(stretches.shape[1], np.int32), np.empty(stretches.shape, bool)
-        for step, symbols in enumerate(self._symbols.take(stretches)):
-            state = self._table.take(state + symbols)
-            np.less(state, self._width**2, out=begins[step])
+    def count(self, stretches: np.ndarray, filled: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of bytes, after its lead and as far as it is ``filled``.
+
+        Two parses of the same bytes agree from their first common phrase on, so the lead nearly always
+        ends in the state that the column before ends in. Where it does not, and the column
+        ``continues`` that one's text, it is read again from the true state.
+        """
+        leads, symbols = np.split(self._symbols.take(stretches), [_LEAD_BYTES])
+        entries = self._read(np.zeros(len(continues), np.int32), leads)[0] * continues
+        exits, begins = self._read(entries, symbols)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while column < len(continues) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                exits[column], begins[:, column] = self._read_one(int(entries[column]), symbols[:, column].tolist())
+                column += 1
         return (begins & filled).sum(axis=0, dtype=np.int16)
 
+    def _read(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each column of symbols, and which of the symbols begin a phrase."""
+        begins = np.empty(symbols.shape, bool)
+        for step, row in enumerate(symbols):
+            states = self._table.take(states + row)
+            np.less(states, self._width**2, out=begins[step])
+        return states, begins
+
+    def _read_one(self, state: int, symbols: list[int]) -> tuple[int, np.ndarray]:
+        table = memoryview(self._table)
+        _, *states = accumulate(symbols, lambda before, symbol: table[before + symbol], initial=state)
+        return states[-1], np.less(states, self._width**2)
+
 
 class CrossParser:
     """The automata of all languages."""
@@ -146,12 +169,14 @@ class CrossParser:
 
     def phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How many phrases each normalised text (row) needs in each language (column)."""
-        counts = -(-np.diff(bounds) // STRETCH_BYTES)
-        starts = np.repeat(bounds[:-1], counts) + ranges(np.zeros_like(counts), counts) * STRETCH_BYTES
-        windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, STRETCH_BYTES)), STRETCH_BYTES)
+        counts = -(-np.diff(bounds) // _STRETCH_BYTES)
+        numbers = ranges(np.zeros_like(counts), counts)
+        starts = np.repeat(bounds[:-1], counts) + numbers * _STRETCH_BYTES
+        padded = np.pad(data, (_LEAD_BYTES, _STRETCH_BYTES))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, _LEAD_BYTES + _STRETCH_BYTES)
         stretches = np.ascontiguousarray(windows[starts].T)
-        filled = np.arange(STRETCH_BYTES)[:, None] < np.repeat(bounds[1:], counts) - starts
-        running = [bounds_of(counter.count(stretches, filled)) for counter in self._counters]
+        filled = np.arange(_STRETCH_BYTES)[:, None] < np.repeat(bounds[1:], counts) - starts
+        running = [bounds_of(counter.count(stretches, filled, numbers > 0)) for counter in self._counters]
         return np.diff(np.transpose(running)[bounds_of(counts)], axis=0)
 
     def predict(self, texts: pa.Array) -> tuple:

@@ -1,7 +1,5 @@
 """Cross-parsing against a plain search, and the languages of held-out texts."""
 
-from itertools import batched
-
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -16,11 +14,12 @@ LABELLED = "doc_id bigint, text string, lang string"
 
 
 def phrases_by_search(text, reference):
-    count = 0
-    for stretch in map(bytes, batched(text, language.STRETCH_BYTES)):
-        while stretch:
-            size = max(size for size in range(len(stretch) + 1) if stretch[:size] in reference)
-            stretch, count = stretch[max(size, 1) :], count + 1
+    count = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        start, count = end, count + 1
     return count
 
 
@@ -35,6 +34,7 @@ def references(spark):
 @settings(deadline=None)
 @given(reference=st.text("ab ", max_size=40), texts=st.lists(st.text("abc ", max_size=40), min_size=1, max_size=4))
 @example(reference=prose(1, 500), texts=[prose(2, 300), "", prose(1, 200)])
+@example(reference="a" * 7, texts=["a" * 5000, "a" * 512, "b" + "a" * 1024, "a" * 2000 + "b" * 700 + "a" * 2000])
 def test_the_automaton_finds_the_longest_phrases(reference, texts):
     found = language.CrossParser({"aa": reference.encode()}).phrases(*flatten(pa.array(texts)))
     assert found[:, 0].tolist() == [phrases_by_search(text.encode(), reference.encode()) for text in texts]
