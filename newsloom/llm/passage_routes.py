@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.arrays import ODD_MULTIPLIER, as_binaries, codes, eight_bytes, flatten, mixed, ranges, run_bounds
+from newsloom.llm.arrays import (
+    ODD_MULTIPLIER,
+    as_binaries,
+    codes,
+    eight_bytes,
+    flatten,
+    mixed,
+    portions,
+    ranges,
+    run_bounds,
+)
 from newsloom.llm.frames import bucket_count, per_bucket
 
 # There is a context for about every 15 bytes of text, so they travel packed, many to a row.
@@ -28,7 +38,7 @@ _ROUTE = np.dtype([("home", "u4"), ("end", "i4"), ("start", "i4"), ("doc", "i8")
 _PARCELS = "bucket bigint, contexts binary, routes binary"
 
 _SCAN_BYTES = 2**17
-_CONTEXTS_AT_ONCE = 2**18
+_PORTIONS_HELD = 4
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _HOME_BYTES = 2**14
 _NO_START = 2**31 - 1
@@ -37,26 +47,28 @@ _MAX_CROWDED_ANCHORS = 2**16
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
-def plan_routes(texts: DataFrame, window: int) -> DataFrame:
+def plan_routes(texts: DataFrame, window: int, portion: int = 2**18) -> DataFrame:
     """The byte ranges (``doc_id``, ``start``, ``end``) to index, or if ``is_query`` to match, at each ``home``.
 
     ``texts`` has a ``doc_id`` and a binary ``text``, neither null. Every ``window`` bytes that also occur
     under a smaller id lie in a query whose home indexes such an occurrence.
 
-    Two things keep frequent text from filling one task. Equal contexts are first settled among the
-    rows that a task reads together, so only one document's are passed on. And an anchor with many
-    different contexts is given up: each of its windows is routed by its own hash.
+    Two things keep frequent text from filling one task. Equal contexts are settled within each
+    ``portion`` of them that a task reads, so only one document's are passed on, and again whenever they
+    pile up at their anchor. And an anchor with many different contexts is given up: each of its
+    windows is routed by its own hash.
     """
     (n_bytes,) = texts.agg(F.sum(F.length("text"))).first()
     n_buckets = bucket_count(texts.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET)
-    crowds = texts.mapInArrow(partial(_crowds, window), "anchor bigint, size bigint").groupBy("anchor").sum("size")
-    largest = crowds.orderBy(F.desc("sum(size)"), "anchor").limit(_MAX_CROWDED_ANCHORS).collect()
+    crowds = texts.mapInArrow(partial(_crowds, window, portion), "anchor bigint, size bigint")
+    largest = crowds.groupBy("anchor").sum("size").orderBy(F.desc("sum(size)"), "anchor").take(_MAX_CROWDED_ANCHORS)
     crowded = np.array([row["anchor"] for row in largest], np.int64).view(np.uint64)
 
     # What a task passes on depends on the order of its rows, and a repeated task must pass on the same.
     in_order = texts.sortWithinPartitions("doc_id", "text")
-    by_anchor = in_order.mapInArrow(partial(_settle_nearby, window, crowded, n_buckets), _PARCELS)
-    by_document = per_bucket(by_anchor, partial(_settle_anchors, window, n_buckets), "bucket bigint, routes binary")
+    by_anchor = in_order.mapInArrow(partial(_settle_nearby, window, portion, crowded, n_buckets), _PARCELS)
+    settle_anchors = partial(_settle_anchors, window, portion, n_buckets)
+    by_document = per_bucket(by_anchor, settle_anchors, "bucket bigint, routes binary", "contexts", "routes")
     return per_bucket(by_document, _unpack_routes, "home bigint, end int, start int, doc_id bigint, is_query boolean")
 
 
@@ -106,22 +118,24 @@ def _scan(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> Iterator[t
         yield _records(_CONTEXT, anchors, contents, counts, starts + offset - bounds[rows], doc_ids[rows]), anchors
 
 
-def _contexts(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """What ``_scan`` finds, in portions of a bounded size."""
+def _contexts(
+    batches: Iterator[pa.RecordBatch], window: int, portion: int, crowded: np.ndarray
+) -> Iterator[list[np.ndarray]]:
+    """What ``_scan`` finds, about ``portion`` contexts at a time."""
     held, size, crowded = [], 0, np.sort(crowded)
     for batch in batches:
         for contexts, anchors in _scan(batch, window, crowded):
             held.append((contexts, anchors))
-            if (size := size + len(contexts)) >= _CONTEXTS_AT_ONCE:
+            if (size := size + len(contexts)) >= portion:
                 yield [_concatenate(parts) for parts in zip(*held)]
                 held, size = [], 0
     if size:
         yield [_concatenate(parts) for parts in zip(*held)]
 
 
-def _crowds(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _crowds(window: int, portion: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors that have many different contexts within one portion."""
-    for contexts, anchors in _contexts(batches, window, np.empty(0, np.uint64)):
+    for contexts, anchors in _contexts(batches, window, portion, np.empty(0, np.uint64)):
         kinds = codes(contexts["content"])
         anchor_of_kind = np.empty(kinds.max() + 1, np.int64)
         anchor_of_kind[kinds] = anchors.view(np.int64)
@@ -130,10 +144,10 @@ def _crowds(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _settle_nearby(
-    window: int, crowded: np.ndarray, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, portion: int, crowded: np.ndarray, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Route the equal contexts of a portion to each other, and send the first of each kind to its anchor's bucket."""
-    for contexts, anchors in _contexts(batches, window, crowded):
+    for contexts, anchors in _contexts(batches, window, portion, crowded):
         kinds = codes(contexts["content"])
         firsts = np.flatnonzero(contexts["doc"] == _least(contexts["doc"], kinds))
         buckets, parcels = _parcels(contexts.take(firsts), anchors[firsts] >> np.uint64(32), n_buckets)
@@ -142,11 +156,31 @@ def _settle_nearby(
         yield pa.record_batch({"bucket": buckets, "contexts": pa.repeat(b"", len(buckets)), "routes": parcels})
 
 
-def _settle_anchors(window: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Route the contexts of each anchor of a bucket to each other, and pass on the routes made before."""
-    rows = pa.concat_batches(batches)
-    contexts, earlier = flatten(rows["contexts"], _CONTEXT)[0], flatten(rows["routes"], _ROUTE)[0]
-    yield _by_document(_concatenate([earlier, _routes(contexts, codes(contexts["anchor"]), window)]), n_buckets)
+def _settle_anchors(window: int, portion: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Route the contexts of each anchor of a bucket to each other, and pass on the routes made before.
+
+    Copies are settled and let go as they pile up, so memory follows the different contexts alone.
+    """
+    held, size, limit = [], 0, _PORTIONS_HELD * portion
+    for batch in batches:
+        yield _by_document(flatten(batch["routes"], _ROUTE)[0], n_buckets)
+        arrived, bounds = flatten(batch["contexts"], _CONTEXT)
+        for rows in portions(bounds, portion):
+            held.append(arrived[bounds[rows.start] : bounds[rows.stop]])
+            if (size := size + len(held[-1])) > limit:
+                firsts, routes = _without_copies(_concatenate(held), window)
+                held, size, limit = [firsts], len(firsts), max(limit, 2 * len(firsts))
+                yield _by_document(routes, n_buckets)
+    contexts = _concatenate(held)
+    yield _by_document(_routes(contexts, codes(contexts["anchor"]), window), n_buckets)
+
+
+def _without_copies(contexts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each kind of context at its places in its first document, and the routes that settle all the others."""
+    kinds = codes(contexts["content"])
+    firsts = np.flatnonzero(contexts["doc"] == _least(contexts["doc"], kinds))
+    _, distinct = np.unique(kinds[firsts] << 32 | contexts["start"][firsts], return_index=True)
+    return contexts.take(firsts[distinct]), _routes(contexts, kinds, window)
 
 
 def _unpack_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:

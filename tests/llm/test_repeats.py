@@ -1,18 +1,22 @@
 """The run-length index and the removal of repeated passages, against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from newsloom.llm import passage_routes
+from newsloom.llm.arrays import flatten
 from newsloom.llm.passage_routes import plan_routes
 from newsloom.llm.repeats import find_repeats, remove_repeats
 from newsloom.llm.run_length_index import RunLengthIndex, suffix_array
-from tests.helpers import bag, records, rows
+from tests.helpers import bag, lose_shuffle_output, records, rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, with_clashing_columns
 
 few_bytes = st.lists(st.sampled_from([b"\x00", b"\xff", b"a", b"ab", b"abababab", b"c"]), max_size=30).map(b"".join)
@@ -94,6 +98,46 @@ def test_a_line_that_every_document_holds_is_spread_over_many_homes(spark):
     assert max(loads.values()) < loads.total() / 6
 
 
+def test_copies_that_pile_up_at_an_anchor_still_meet_an_earlier_holder(spark):
+    draw, stories = random.Random(0), [prose(number, 120).encode() for number in range(3)]
+    texts = {number: draw.choice(stories)[draw.randrange(200) :] for number in draw.sample(range(10**6), 150)}
+    table = documents(spark, [(number, text.decode()) for number, text in texts.items()] * 2).repartition(8)
+    planned = plan_routes(table.selectExpr("doc_id", "binary(text) AS text"), 50, portion=8)
+    routes = planned.collect()
+
+    def windows(is_query):
+        for route in (route for route in routes if route["is_query"] == is_query):
+            for start in range(route["start"], route["end"] - 49):
+                yield route["doc_id"], start, (route["home"], texts[route["doc_id"]][start : start + 50])
+
+    indexed = {window: doc_id for doc_id, _, window in sorted(windows(False), reverse=True)}
+    met = {(doc_id, start) for doc_id, start, window in windows(True) if indexed.get(window, doc_id) < doc_id}
+    places = [(doc_id, start) for doc_id in sorted(texts) for start in range(len(texts[doc_id]) - 49)]
+    first = {texts[doc_id][start : start + 50]: doc_id for doc_id, start in reversed(places)}
+    assert met == {(doc_id, start) for doc_id, start in places if first[texts[doc_id][start : start + 50]] < doc_id}
+
+    assert lose_shuffle_output(spark) >= 3
+    assert bag(planned.collect()) == bag(routes)
+
+
+def test_an_anchor_needs_no_more_memory_for_more_copies():
+    def arrivals(n_batches):
+        for first in range(0, 1000 * n_batches, 1000):
+            copies = passage_routes._records(passage_routes._CONTEXT, np.ones(1000), 1, 1, 0, first + np.arange(1000))
+            yield pa.record_batch({"contexts": [copies.tobytes()], "routes": [b""]})
+
+    def peak_bytes(n_batches):
+        tracemalloc.start()
+        settled = passage_routes._settle_anchors(50, 1000, 4, arrivals(n_batches))
+        n_queries = sum(flatten(parcels, passage_routes._ROUTE)[0]["is_query"].sum() for _, parcels in settled)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert n_queries == 1000 * n_batches - 1
+        return peak
+
+    assert 1.5 * peak_bytes(20) > peak_bytes(500)
+
+
 def test_a_text_that_repeats_itself_is_indexed_only_once(spark):
     table = documents(spark, [(1, "ha ho " * 100_000), (2, "ha ho " * 50_000)])
     routes = records(plan_routes(table.selectExpr("doc_id", "binary(text) AS text"), 50))
