@@ -27,6 +27,7 @@ from newsloom.llm.arrays import bounds_of, codes, portions, ranges
 from newsloom.llm.frames import annotate_texts, bucket_count, per_bucket, row_key, settle
 from newsloom.llm.words import spaced_words
 from newsloom.operators.graph import connected_components
+from newsloom.operators.joins import join_skewed
 from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import unique_name, write_and_read
 
@@ -95,14 +96,19 @@ def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> np.ndarray:
 
 
 def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add each row's ``component``, which is one of its group's fingerprints, and its ``component_id``."""
-    distinct = write_and_read(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    """Add each row's ``component``, which is one of its group's fingerprints, and its ``component_id``.
+
+    The largest groups of copies and of near copies get their labels by broadcast, so none meets in one task.
+    """
+    n_copies, n_members = F.count("*").alias("n_copies"), F.count("*").alias("n_members")
+    distinct = write_and_read(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), n_copies))
     linked = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
     members = write_and_read(
         distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    names = write_and_read(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return prints.join(members.drop("first_id").join(names, "component"), "fingerprint")
+    names = write_and_read(members.groupBy("component").agg(F.min("first_id").alias("component_id"), n_members))
+    labels = write_and_read(join_skewed(members.drop("first_id"), names, "component", "n_members"))
+    return join_skewed(prints, labels, "fingerprint", "n_copies")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 250_000) -> DataFrame:
