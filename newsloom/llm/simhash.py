@@ -64,12 +64,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id. A hash breaks ties."""
+    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id.
+
+    Null ids come last, and a hash of the text breaks ties. The row is found by one aggregation per
+    fingerprint and one per group, so the members of a group are combined before they are shuffled.
+    """
     key, copy_no = unique_name("key"), unique_name("copy_no")
     keyed = documents.withColumn(key, row_key())
     prints = with_fingerprints(keyed.select("doc_id", "text", key), shingle_words).drop("text")
-    leading = _with_groups(write_and_read(prints), max_distance).where("doc_id <=> component_id")
-    chosen = write_and_read(leading.groupBy("component").agg(F.min(key).alias(key)).select(key))
+    seniority = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key)
+    distinct = write_and_read(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
+    leaders = _with_components(distinct, max_distance).groupBy("component").agg(F.min("first")[key].alias(key))
+    chosen = write_and_read(leaders.select(key))
     return top_per_group(keyed, [key], "doc_id", 1, copy_no).join(chosen, key, "left_semi").drop(key, copy_no)
 
 
@@ -95,17 +101,20 @@ def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8")[:, 0]
 
 
+def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each stored, distinct ``fingerprint`` its ``component``, which is one of its group's fingerprints."""
+    linked = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
+    return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Add each row's ``component``, which is one of its group's fingerprints, and its ``component_id``.
+    """Add each row's ``component`` and its ``component_id``.
 
     The largest groups of copies and of near copies get their labels by broadcast, so none meets in one task.
     """
     n_copies, n_members = F.count("*").alias("n_copies"), F.count("*").alias("n_members")
     distinct = write_and_read(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), n_copies))
-    linked = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
-    members = write_and_read(
-        distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    members = write_and_read(_with_components(distinct, max_distance))
     names = write_and_read(members.groupBy("component").agg(F.min("first_id").alias("component_id"), n_members))
     labels = write_and_read(join_skewed(members.drop("first_id"), names, "component", "n_members"))
     return join_skewed(prints, labels, "fingerprint", "n_copies")

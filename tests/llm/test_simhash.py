@@ -96,3 +96,19 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert bag(kept.select("doc_id", "text")) == bag([(7, story), (7, other), (None, third), (8, None)])
+
+
+def test_the_smallest_id_stays_when_one_group_holds_half_of_the_rows(spark, data_root):
+    texts = list(sample_texts(data_root))
+    texts += [f"{prose(1, 400)} {number % 40}" for number in range(len(texts))]
+    pairs = list(zip(random.Random(0).sample(range(-5000, 5000), len(texts)), texts))
+    prints = {doc_id: fingerprint_of(text) for doc_id, text in pairs}
+    values = sorted(set(prints.values()))
+    groups = components(values, close_pairs(values, 4))
+    smallest = {groups[prints[doc_id]]: doc_id for doc_id in sorted(prints, reverse=True)}
+    kept = simhash.drop_near_duplicates(documents(spark, pairs))
+    assert bag(kept.select("doc_id")) == bag(list(zip(smallest.values())))
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
