@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.word_tags import WordTags
+from newsloom.functions.expressions import pinned
 from newsloom.functions.times import floor_div, month_label
-from newsloom.operators.pairs import both_directions
+from newsloom.operators.pairs import TILE_SIZE
 from newsloom.operators.partitioning import fan_out
 from newsloom.operators.ranking import number_rows, top_per_group
 from newsloom.schemas import ENTITY_COLUMNS
@@ -102,33 +103,80 @@ def _jaccard(a: str, b: str) -> Column:
 def similar_sites(
     articles: DataFrame, gazetteer: Gazetteer, size: int = 5, n_orders: int = 64, reach: int = 2
 ) -> DataFrame:
-    """For each site, the ``size`` sites that cover the most similar entities, without comparing all pairs.
+    """For each site, exactly the ``size`` sites that cover the most similar entities; ties go to the first name.
 
-    The sites are sorted ``n_orders`` times, each time by three MinHash values, which tends to put
-    similar ones side by side. A site is compared only with those within ``reach`` places of it, so the
-    work grows in step with the sites. A weak likeness can be missed.
+    Partners share at least one entity, and ``approx_jaccard`` is their exact Jaccard similarity. A few
+    likely partners set a floor under each site's last place, and then every site that could reach
+    the floor is scored. ``n_orders`` and ``reach`` therefore change only the work, never the result.
     """
-    signature = F.array(*(F.min(F.xxhash64("entity", F.lit(seed))) for seed in range(n_orders + 2))).alias("signature")
-    sites = write_and_read(
-        _site_entities(articles, gazetteer).distinct().groupBy("news_site").agg(_entity_sketch(), signature)
-    )
-    orders = sites.selectExpr("news_site", "signature", f"explode(sequence(1, {n_orders})) AS order_no")
-    keyed = orders.selectExpr("news_site", "order_no", "slice(signature, order_no, 3) AS hashes")
+    covered = write_and_read(_site_entities(articles, gazetteer).distinct())
+    counted = covered.join(write_and_read(covered.groupBy("entity").count()), "entity")
+    rarest_first = F.expr("sort_array(collect_list(struct(count, entity))).entity AS entities")
+    digest = F.expr("sha2(string(entities), 224)")
+    sites = write_and_read(counted.groupBy("news_site").agg(rarest_first).withColumn("coverage", digest))
+
+    # Sites of equal coverage ask as one, and only the first few can win a place. One place goes to the asker itself.
+    n_places, order = size + 1, "approx_jaccard DESC, similar_site"
+    contenders = write_and_read(top_per_group(sites, ["coverage"], "news_site", n_places, "copy_no"))
+    askers = contenders.where("copy_no = 1").select("coverage", "entities")
+    offers = contenders.selectExpr("news_site AS similar_site", "entities AS others")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = (
+            fan_out(pairs.distinct(), "coverage", "similar_site")
+            .join(askers, "coverage")
+            .join(offers, "similar_site")
+            .withColumn("n_shared", pinned(F.size(F.array_intersect("entities", "others"))))
+            .withColumn("approx_jaccard", F.expr("n_shared / (size(entities) + size(others) - n_shared)"))
+        )
+        return top_per_group(scored.select("coverage", "similar_site", "approx_jaccard"), ["coverage"], order, n_places)
+
+    last_places = best(_likely_partners(contenders, n_orders, reach)).where(F.col("rank_no") == n_places)
+    floors = write_and_read(last_places.selectExpr("coverage", "approx_jaccard AS floor"))
+    bounded = askers.join(floors, "coverage", "left").fillna({"floor": 0.0})
+    winners = write_and_read(best(_possible_partners(bounded, offers)).drop("rank_no"))
+    partners = sites.select("news_site", "coverage").join(winners, "coverage").where("news_site != similar_site")
+    ranked = top_per_group(partners, ["news_site"], order, size)
+    return ranked.select("news_site", "rank_no", "similar_site", "approx_jaccard")
+
+
+def _likely_partners(sites: DataFrame, n_orders: int, reach: int) -> DataFrame:
+    """Pair each ``coverage`` with the sites within ``reach`` places in ``n_orders`` sorts by three MinHash values."""
+    least = "seed -> array_min(transform(entities, entity -> xxhash64(entity, seed)))"
+    signature = f"transform(sequence(0, {n_orders + 1}), {least}) AS signature"
+    signed = write_and_read(fan_out(sites, "news_site").selectExpr("news_site", "coverage", signature))
+    orders = signed.selectExpr("*", f"explode(sequence(1, {n_orders})) AS order_no")
+    keyed = orders.selectExpr("news_site", "coverage", "order_no", "slice(signature, order_no, 3) AS hashes")
     placed = number_rows(keyed, ["order_no", "hashes", F.xxhash64("news_site", "order_no")], "place")
-    ahead = placed.selectExpr(
-        "news_site AS similar_site", "order_no", f"explode(sequence(place + 1, place + {reach})) AS place"
+    around = placed.selectExpr(
+        "news_site AS similar_site", "order_no", f"explode(sequence(place - {reach}, place + {reach})) AS place"
+    )
+    return placed.join(around, ["order_no", "place"]).select("coverage", "similar_site")
+
+
+def _possible_partners(askers: DataFrame, offers: DataFrame) -> DataFrame:
+    """Pair each ``coverage`` with every site that shares an entity and whose similarity could reach its ``floor``.
+
+    Entities are listed from rare to common. Two lists share at most what is left of either from their
+    first shared entity on, so an asker looks up only the start of its list, and skips lists that are
+    too short or too long. The sites of a common entity are cut into tiles that are spread over the tasks.
+    """
+    listed = offers.selectExpr("similar_site", "size(others) AS its_size", "posexplode(others) AS (its_pos, entity)")
+    tiles = write_and_read(listed.groupBy("entity").agg(F.ceil(F.count("*") / TILE_SIZE).alias("n_tiles")))
+    postings = listed.join(tiles, "entity").withColumn("tile", F.expr("pmod(xxhash64(similar_site), n_tiles)"))
+    probes = (
+        askers.selectExpr("coverage", "floor", "size(entities) AS size", "posexplode(entities) AS (pos, entity)")
+        .where("(size - pos) / size >= floor")
+        .join(tiles, "entity")
+        .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
     )
-    pairs = placed.join(ahead, ["order_no", "place"]).selectExpr("news_site AS a", "similar_site AS b")
-    scored = (
-        both_directions(pairs)
-        .toDF("news_site", "similar_site")
-        .distinct()
-        .join(sites.select("news_site", "sketch"), "news_site")
-        .join(sites.selectExpr("news_site AS similar_site", "sketch AS other"), "similar_site")
-        .select("news_site", "similar_site", _jaccard("sketch", "other"))
+    return (
+        fan_out(probes, "entity", "tile")
+        .join(fan_out(postings, "entity", "tile"), ["entity", "tile"])
+        .withColumn("most_shared", F.expr("least(size - pos, its_size - its_pos)"))
+        .where("most_shared / (size + its_size - most_shared) >= floor")
+        .select("coverage", "similar_site")
     )
-    best = top_per_group(scored, ["news_site"], "approx_jaccard DESC, similar_site", size)
-    return best.where("approx_jaccard > 0").select("news_site", "rank_no", "similar_site", "approx_jaccard")
 
 
 def site_overlap(articles: DataFrame, gazetteer: Gazetteer, sites_per_block: int = _SITES_PER_BLOCK) -> DataFrame:

@@ -1,18 +1,21 @@
 """Sketches, samples and communities, against exact figures."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
+import duckdb
 import pytest
 
 from newsloom.analytics import queries
 from newsloom.analytics.audits import sample_per_topic
 from newsloom.analytics.search import WordIndex
-from newsloom.analytics.sketches import frequent_keywords, site_overlap
+from newsloom.analytics.sketches import frequent_keywords, similar_sites, site_overlap
 from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.word_tags import WordTags
+from newsloom.schemas import TABLES
 from tests import small_feed
 from tests.helpers import bag, frame, records, rows, stated
 
@@ -96,6 +99,35 @@ def test_similar_sources_are_nine_tenths_of_the_true_ones(spark, folder, article
     assert n_found >= 0.9 * n_true
 
 
+def most_similar(covered):
+    for site, own in covered.items():
+        scores = [(-len(own & its) / len(own | its), other) for other, its in covered.items() if other != site]
+        yield from ((site, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:5], 1) if score)
+
+
+def test_similar_sources_equal_brute_force_on_the_largest_sample(spark, data_root):
+    covered = defaultdict(set)
+    with duckdb.connect() as database:
+        for table in TABLES:
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_root}/sf0.1/{table}.parquet'")
+        sites = dict(rows(stated(database, "articles").select(["id", "news_site"])))
+        for id, *entity in rows(stated(database, "named_entities").select(["id", "term", "label"])):
+            covered[sites[id]].add(tuple(entity))
+    covered.pop(None, None)
+    assert sorted(rows(queries.similar_sources(spark, f"{data_root}/sf0.1"))) == sorted(most_similar(covered))
+
+
+@pytest.mark.parametrize("n_orders", [1, 64])
+def test_similar_sites_are_exact_with_copies_ties_and_an_entity_that_most_share(spark, n_orders):
+    draw = random.Random(0)
+    sites = {f"site {n}": {0, *draw.sample(range(1, 40), draw.randrange(8))} for n in range(300)}
+    sites |= {f"copy {n}": {1, 2, 3} for n in range(20)} | {"alone": {40}, "one": {41}, "two": {41, 42}}
+    texts = [(id, site, " ".join(f"N{n}" for n in names)) for id, (site, names) in enumerate(sites.items())]
+    feed = frame(spark, "id bigint, news_site string, summary string", texts)
+    gazetteer = Gazetteer(spark.range(43).selectExpr("'N' || id AS term", "'ORG' AS label"))
+    assert sorted(rows(similar_sites(feed, gazetteer, n_orders=n_orders))) == sorted(most_similar(sites))
+
+
 def test_site_overlap_has_every_pair(spark, folder, articles):
     pairs = combinations(sorted(entities_by_site(articles).items()), 2)
     exact = [(a, b, len(first & second) / len(first | second)) for (a, first), (b, second) in pairs]
