@@ -3,7 +3,8 @@
 A vocabulary that was trained on ordinary prose encodes such prose at a steady rate. Shouting, runs of
 symbols, encoded data and mangled characters fall apart into short tokens and single bytes, and
 spam uses few different tokens. What is ordinary differs between languages, so the bands of accepted
-values are taken from the corpus itself, for each language and script.
+values are taken from the corpus itself, for each language and script. Where the corpus cannot tell what
+is ordinary, fixed limits apply.
 """
 
 from __future__ import annotations
@@ -41,9 +42,19 @@ _BANDED = {
 }
 
 
+@dataclass(frozen=True)
+class Limits:
+    """A fixed band of accepted fertility. ``min_entropy`` is relative to the text's length; prose is near 1."""
+
+    min_chars_per_token: float
+    max_chars_per_token: float
+    max_fallback_share: float
+    min_entropy: float
+
+
 @dataclass(frozen=True)
 class Rules:
-    """The base limits, and how far a text may stray from the medians of its language or script."""
+    """The base limits, how far a text may stray from the medians of its language or script, and the fixed bands."""
 
     min_words: int = 20
     max_repeated_percent: int = 30
@@ -52,6 +63,10 @@ class Rules:
     min_entropy_ratio: float = 0.92
     max_extra_fallback_share: float = 0.1
     min_documents_for_a_band: int = 20
+    letterless_limits: Limits = Limits(2.0, 8.0, 0.1, 0.85)
+    latin_limits: Limits = Limits(1.6, 8.0, 0.25, 0.7)
+    # Vocabularies cut even good prose of other scripts into single letters and bytes.
+    other_limits: Limits = Limits(0.5, 8.0, 0.8, 0.6)
 
 
 def measure(documents: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
@@ -74,13 +89,14 @@ def measure(documents: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
 def typical_figures(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The ``typical`` (median) fertility of each ``script`` and ``lang``; a null language stands for the whole script.
 
-    All texts that pass the base rules take part, and copies count once. The figures are rounded, so
-    every task hands on a small histogram per group, however many texts the group has.
+    All texts that have a letter and pass the base rules take part, and copies count once. The figures are
+    rounded, so every task hands on a small histogram per group, however many texts the group has.
     """
     figures = {name: F.round(F.expr(figure), 3) for name, figure in _BANDED.items()}
     groups = F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang")
     columns = (figure.alias(name) for name, figure in figures.items())
-    distinct = measured.where(~_base_failed(rules)).select("script", groups, "word_chars", *columns).distinct()
+    prose = measured.where(~_base_failed(rules) & (F.col("script") != "None"))
+    distinct = prose.select("script", groups, "word_chars", *columns).distinct()
     typical = F.struct(*(F.median(name).alias(name) for name in figures))
     summary = distinct.groupBy("script", "lang").agg(F.count("*").alias("n_documents"), typical.alias("typical"))
     return summary.where(F.col("n_documents") >= rules.min_documents_for_a_band)
@@ -91,11 +107,12 @@ def judge(measured: DataFrame, rules: Rules = Rules(), typical: DataFrame | None
 
     The bands lie around ``typical``, by default the ``typical_figures`` of these very rows, and widen
     for short texts, whose figures vary more. A null or rare ``lang`` gets the band of its script. A
-    text whose script is rare too has no band and is judged by the base rules alone.
+    text whose script is rare too, and any text without a letter, gets a 'fixed' band from ``rules``.
     """
     if typical is None:
         measured = write_and_read(measured)
         typical = write_and_read(typical_figures(measured, rules))
+    typical = typical.where(F.col("script") != "None")
     typical = typical.hint("broadcast" if LookupTable(typical.select("script", "lang")).is_small else "merge")
     own, general = unique_name("language"), unique_name("script")
     of_language = typical.select("script", "lang", F.col("typical").alias(own))
@@ -103,16 +120,34 @@ def judge(measured: DataFrame, rules: Rules = Rules(), typical: DataFrame | None
     joined = measured.join(of_language, ["script", "lang"], "left").join(of_script, "script", "left")
 
     usual, chance = F.coalesce(own, general), 1 / F.sqrt(F.col("n_tokens") + 1)
-    chars, fallback, entropy = map(F.expr, _BANDED.values())
+    relative = _fertility_fault(
+        usual["chars"] * (rules.min_chars_per_token_ratio - chance),
+        usual["chars"] * (rules.max_chars_per_token_ratio + chance),
+        usual["fallback"] + rules.max_extra_fallback_share + chance,
+        usual["entropy"] * (rules.min_entropy_ratio - chance / 4),
+    )
+
+    def fixed(limits: Limits) -> Column:
+        return _fertility_fault(
+            limits.min_chars_per_token * (1 - chance),
+            limits.max_chars_per_token * (1 + chance),
+            limits.max_fallback_share + chance,
+            limits.min_entropy * (1 - chance / 4),
+        )
+
     reason = (
         F.when(F.col("n_words") < rules.min_words, "too short")
         .when(_base_failed(rules), "repeated words")
-        .when(fallback > usual["fallback"] + rules.max_extra_fallback_share + chance, "byte fallback")
-        .when(chars < usual["chars"] * (rules.min_chars_per_token_ratio - chance), "short tokens")
-        .when(chars > usual["chars"] * (rules.max_chars_per_token_ratio + chance), "long tokens")
-        .when(entropy < usual["entropy"] * (rules.min_entropy_ratio - chance / 4), "low entropy")
+        .when(usual.isNotNull(), relative)
+        .when(F.col("script") == "None", fixed(rules.letterless_limits))
+        .when(F.col("script") == "Latin", fixed(rules.latin_limits))
+        .otherwise(fixed(rules.other_limits))
+    )
+    band = (
+        F.when(F.col(own).isNotNull(), "language")
+        .when(F.col(general).isNotNull(), "script")
+        .when(F.col("n_tokens") > 0, "fixed")
     )
-    band = F.when(F.col(own).isNotNull(), "language").when(F.col(general).isNotNull(), "script")
     verdict = F.struct(
         _base_failed(rules).alias("base_failed"),
         band.alias("band"),
@@ -133,6 +168,16 @@ def _base_failed(rules: Rules) -> Column:
     return F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words")
 
 
+def _fertility_fault(min_chars: Column, max_chars: Column, max_fallback: Column, min_entropy: Column) -> Column:
+    chars, fallback, entropy = map(F.expr, _BANDED.values())
+    return (
+        F.when(fallback > max_fallback, "byte fallback")
+        .when(chars < min_chars, "short tokens")
+        .when(chars > max_chars, "long tokens")
+        .when(entropy < min_entropy, "low entropy")
+    )
+
+
 class _Gauge:
     def __init__(self, files: list[tuple[str, bytes]]):
         self._encoders = [LibraryEncoder(*file, CACHE_BYTES // len(files)) for file in files]

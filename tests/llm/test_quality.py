@@ -85,7 +85,7 @@ def test_each_language_is_held_to_its_own_bands(spark):
         (prose(1, 30) * 3, "aa", "language", "repeated words"),
         (prose(1, 100, "cc"), None, "script", None),
         (prose(2, 100, "cc"), "rare", "script", None),
-        (" ".join(chr(0x1200 + n) * 3 for n in range(30)), "aa", None, None),
+        (" ".join(chr(0x1200 + n) * 3 for n in range(30)), "aa", "fixed", "byte fallback"),
         (None, None, None, "too short"),
     ]
     table = frame(spark, "text string, lang string", [case[:2] for case in cases])
@@ -95,3 +95,36 @@ def test_each_language_is_held_to_its_own_bands(spark):
     kept = quality.keep_good(table, QUALITY_VOCABULARIES)
     assert kept.columns == table.columns
     assert bag(kept.select("text", "kept")) == bag([(case[0], "mine") for case in cases if case[3] is None])
+
+
+def verdicts(spark, texts):
+    table = frame(spark, "text string, lang string", [(text, "aa") for text in texts])
+    return quality.judge(quality.measure(table, QUALITY_VOCABULARIES))
+
+
+def test_texts_of_a_rare_script_are_held_to_fixed_limits(spark):
+    # All texts are made up for the test: encoded noise, mangled characters, keyword spam and a few sentences.
+    draw = random.Random(0)
+    long_words = ["international", "administration", "responsibility", "understanding"]
+    reasons = {
+        " ".join(base64.b64encode(draw.randbytes(9)).decode() for _ in range(100)): "short tokens",
+        " ".join(word + chr(draw.randrange(0xE000, 0xF000)) for word in prose(0, 100).split()): "byte fallback",
+        " ".join(draw.choices(["a", "to", "I", "of", "e", "o"], k=300)): "low entropy",
+        " ".join(draw.choices(["и", "на", "не", "что", "по", "он"], k=300)): "low entropy",
+        " ".join(draw.choices(long_words, k=60)): "long tokens",
+        "The committee met on Tuesday to discuss the new budget, and after a long debate "
+        "its members agreed to repair the old bridge before the winter begins.": None,
+        "समिति ने मंगलवार को नए बजट पर चर्चा करने के लिए बैठक की और लंबी बहस के बाद "
+        "सदस्यों ने सर्दियों से पहले पुराने पुल की मरम्मत का फैसला किया।": None,
+        **{prose(1, 100, lang): None for lang in ("aa", "bb", "cc")},
+    }
+    expected = [(text, "fixed", reason) for text, reason in reasons.items()]
+    assert bag(verdicts(spark, reasons).select("text", "band", "reason")) == bag(expected)
+
+
+@pytest.mark.parametrize("n_texts", [19, 20, 60])
+def test_letterless_dumps_are_rejected_however_many_there_are(spark, n_texts):
+    # The dumps of digits and symbols are made up for the test.
+    draw, alphabets = random.Random(0), ["0123456789", "#*$%&|<>=-"]
+    dumps = [" ".join("".join(draw.choices(alphabets[n % 2], k=5)) for _ in range(40 + n)) for n in range(n_texts)]
+    assert bag(verdicts(spark, dumps).select("script", "band", "kept")) == {("None", "fixed", False): n_texts}
