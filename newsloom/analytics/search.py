@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,21 @@ _PUSHDOWN_LIMIT = 1_000
 class WordIndex:
     """One posting per article and distinct word.
 
-    The index is partitioned by article and sorted by word within each file. Building it takes no
-    shuffle, no frequent word makes a file large, and a search skips the pages of other words.
+    The index is partitioned by article and sorted by word within each file. No posting is shuffled,
+    no frequent word makes a file large, and a search skips the pages of other words. A task counts
+    and sorts the words of about ``bytes_per_task`` of text at most, however large the collection is.
     """
 
     spark: SparkSession
     folder: str
+    bytes_per_task: int = 8 * 2**20
 
     def build(self, articles: DataFrame) -> None:
         """Replace the index by that of these articles."""
-        texts = articles.select("id", "ingest_seq", lower_words("summary").alias("words"))
+        n_bytes = articles.agg(F.sum(F.octet_length("summary"))).first()[0] or 0
+        n_tasks = max(ceil(n_bytes / self.bytes_per_task), self.spark.sparkContext.defaultParallelism)
+        shares = articles.select("id", "ingest_seq", "summary").repartition(n_tasks, "ingest_seq")
+        texts = shares.select("id", "ingest_seq", lower_words("summary").alias("words"))
         indexed = F.when(F.size("words") > 0, F.array_append("words", _EVERY_ARTICLE))
         words = texts.select("id", "ingest_seq", F.size("words").alias("length"), F.explode(indexed).alias("word"))
         postings = words.groupBy("word", "ingest_seq", "id", "length").agg(F.count("*").alias("tf"))

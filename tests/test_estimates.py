@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import combinations
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from newsloom.analytics import queries
@@ -17,7 +18,7 @@ from newsloom.enrichment.gazetteer import Gazetteer
 from newsloom.enrichment.word_tags import WordTags
 from newsloom.schemas import TABLES
 from tests import small_feed
-from tests.helpers import bag, frame, records, rows, stated
+from tests.helpers import bag, data_files, frame, records, rows, stated
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +189,14 @@ def test_stored_index_answers_short_and_very_long_searches_alike(spark, tmp_path
 
     short, long = search("Galaxy, telescope!"), search(f"telescope galaxy galaxy {padding}")
     assert [id for _, _, id, _ in short] == [2, 1] and short == long
+
+
+def test_an_index_task_gets_no_more_postings_as_the_collection_grows(spark, tmp_path):
+    searches = frame(spark, "search string, text string", [("sky", "star 7")])
+    for n_articles in (1_000, 4_000):
+        articles = spark.range(n_articles).selectExpr("id", "id AS ingest_seq", "'Star, star ' || id % 10 AS summary")
+        index = WordIndex(spark, f"{tmp_path}/{n_articles}", bytes_per_task=2_400)
+        index.build(articles)
+        postings = [pq.read_metadata(path).num_rows for path in data_files(index.folder)]
+        assert sum(postings) == 3 * n_articles and max(postings) < 3 * 250
+        assert sorted(rows(index.search(searches, 3).select("rank_no", "id"))) == [(1, 7), (2, 17), (3, 27)]
