@@ -18,7 +18,6 @@ from newsloom.learning import embeddings, forecast
 from newsloom.learning.classifier import TopicClassifier
 from newsloom.learning.discovery import TopicMixture
 from newsloom.learning.taggers import EntityTagger, KeywordTagger
-from newsloom.learning.token_model import SHARDS
 from newsloom.operators.partitioning import fan_out
 from newsloom.schemas import ENTITY_COLUMNS
 from newsloom.workspace import cached, checkpoint, new_workspace, save, write_and_read
@@ -57,7 +56,7 @@ def learn_unmatched_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_entity_tagger(
-    spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS
+    spark: SparkSession, folder: str, output: str | None = None, n_shards: int | None = None
 ) -> DataFrame:
     """Learn to recognise companies, people and places from context, and tag every article and held-out sample."""
     data, output = Dataset(spark, folder), output or new_workspace(spark, "entity_tagger")
@@ -70,7 +69,7 @@ def learn_entity_tagger(
 
 
 def learn_keyword_tagger(
-    spark: SparkSession, folder: str, output: str | None = None, n_shards: int = SHARDS
+    spark: SparkSession, folder: str, output: str | None = None, n_shards: int | None = None
 ) -> DataFrame:
     """Learn to pick nouns and adjectives in context, and tag every article and held-out sample."""
     data = Dataset(spark, folder)

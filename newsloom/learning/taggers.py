@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.enrichment.word_tags import KEYWORD_TAGS
 from newsloom.functions.expressions import constant_sql, pinned
 from newsloom.functions.text import tokens
-from newsloom.learning.token_model import SHARDS, TokenModel
+from newsloom.learning.token_model import TokenModel
 from newsloom.schemas import ENTITY_COLUMNS
 
 _BACKGROUND = "OTHER"
@@ -31,7 +31,7 @@ class KeywordTagger:
     model: TokenModel
 
     @classmethod
-    def train(cls, samples: DataFrame, folder: str, n_shards: int = SHARDS) -> KeywordTagger:
+    def train(cls, samples: DataFrame, folder: str, n_shards: int | None = None) -> KeywordTagger:
         """Learn from the samples whose ``tags`` has exactly one entry per token, and store the model in ``folder``."""
         split = samples.withColumn("tokens", pinned(tokens("summary")))
         labelled = split.where("array_size(tags) = array_size(tokens) AND forall(tags, tag -> tag IS NOT NULL)")
@@ -51,7 +51,7 @@ class EntityTagger:
     model: TokenModel
 
     @classmethod
-    def train(cls, samples: DataFrame, folder: str, n_shards: int = SHARDS) -> EntityTagger:
+    def train(cls, samples: DataFrame, folder: str, n_shards: int | None = None) -> EntityTagger:
         """Learn from the samples that have ``spans``, and store the model in ``folder``."""
         covering = "filter(spans, span -> pos - span.start_pos BETWEEN 0 AND span.n_tokens - 1)"
         prefix = f"if(span.start_pos = pos, '{_BEGINS}', '{_CONTINUES}')"
@@ -64,17 +64,8 @@ class EntityTagger:
     def names(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per name: ``start_pos``, ``n_tokens``, ``name`` and ``label``.
 
-        The other columns must identify the text. A name takes the label of its surest token.
+        A name takes the label of its surest token. It is assembled where its text is tagged, without a shuffle.
         """
-        text = texts.drop("summary").columns
-        in_order = Window.partitionBy(*text).orderBy("pos")
-        continues = F.col("tag").startswith(_CONTINUES) & F.lag("pos").over(in_order).eqNullSafe(F.col("pos") - 1)
-        tagged = self.model.tag(texts).withColumn("opens", ~continues)
-        numbered = tagged.withColumn("name_no", F.count_if("opens").over(in_order))
-        names = numbered.groupBy(*text, "name_no").agg(
-            F.min("pos").alias("start_pos"),
-            F.count("*").cast("int").alias("n_tokens"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"], " ").alias("name"),
-            F.substr(F.max(F.struct("confidence", "tag"))["tag"], F.lit(len(_BEGINS) + 1)).alias("label"),
-        )
-        return names.drop("name_no")
+        spans = self.model.spans(texts, [tag for tag in self.model.classes if tag.startswith(_CONTINUES)])
+        label = F.substr("tag", F.lit(len(_BEGINS) + 1))
+        return spans.withColumnRenamed("span", "name").withColumn("label", label).drop("tag")

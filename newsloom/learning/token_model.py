@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from newsloom.workspace import cached, save
 
 FEATURE_BITS = 18
 SHARDS = 4
+EXAMPLES_PER_SHARD = 50_000
 
 _WORD, _SHAPE, _END2, _END3, _END4 = range(5)
 # A feature combines attributes of tokens at these distances from the one to classify.
@@ -75,26 +77,48 @@ def _features(texts: pa.ListArray) -> np.ndarray:
 
 def _train_shard(batches: Iterator[pa.RecordBatch], start: Broadcast, seed: int) -> Iterator[pa.RecordBatch]:
     """Two epochs of softmax regression with AdaGrad. Dropout makes it rely on context, not just known words."""
-    weights, random = start.value.copy(), np.random.default_rng(seed)
+    # A dropped feature reads the row of zeros that is added at the end.
+    weights, random = np.pad(start.value, ((0, 1), (0, 0))), np.random.default_rng(seed)
     squares, uses = np.ones(len(weights), np.float32), np.zeros(len(weights), np.int64)
+    scratch = np.empty(len(weights), np.int32)
     for batch in batches:
-        features, labels = _features(batch["tokens"]), batch["labels"].flatten().to_numpy()
+        features, labels = _features(batch["tokens"]).T.copy(), batch["labels"].flatten().to_numpy()
         uses += np.bincount(features.ravel(), minlength=len(weights))
         order = np.concatenate([random.permutation(len(labels)) for _ in range(2)])
         for step in np.array_split(order, math.ceil(len(order) / _TOKENS_PER_STEP)):
-            active = features[:, step]
+            active = features.take(step, axis=0).T.astype(np.intp, order="C")
             kept = random.random(active.shape) >= _DROPOUT
-            errors = _softmax(np.einsum("ft,ftc->tc", kept.astype(np.float32), weights[active]))
+            errors = _softmax(weights.take((active + 1) * kept - 1, axis=0).sum(axis=0))
             errors[np.arange(len(step)), labels[step]] -= 1
-            touched, slot = np.unique(active[kept], return_inverse=True)
-            gradient = np.stack([np.bincount(slot, error) for error in errors[kept.nonzero()[1]].T], axis=1)
-            squares[touched] += (gradient**2).sum(axis=1)
-            weights[touched] -= _LEARNING_RATE * gradient / np.sqrt(squares[touched, None])
+            places = np.flatnonzero(kept)
+            touched, slot = _distinct(active.take(places), scratch)
+            token = places % len(step)
+            gradient = np.stack([np.bincount(slot, error[token]) for error in errors.T.astype(float, order="C")])
+            squares[touched] = summed = (squares[touched] + (gradient**2).sum(axis=0)).astype(np.float32)
+            gradient *= _LEARNING_RATE
+            gradient /= np.sqrt(summed).astype(float)
+            _subtract_rows(weights, touched, gradient.T)
     used = uses.nonzero()[0]
     columns = {f"w{number}": column for number, column in enumerate(weights[used].T)}
     yield pa.record_batch({"feature": used, "uses": uses[used], **columns})
 
 
+def _distinct(numbers: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``numbers``, unsorted, and each number's place among them. ``scratch`` has a cell per value."""
+    places = np.arange(len(numbers), dtype=scratch.dtype)
+    scratch[numbers] = places
+    distinct = numbers.compress(scratch[numbers] == places)
+    scratch[distinct] = places[: len(distinct)]
+    return distinct, scratch[numbers].astype(np.intp)
+
+
+def _subtract_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """``matrix[rows] -= amounts``, made faster by moving each row as one value."""
+    changed = (matrix.take(rows, axis=0) - amounts).astype(matrix.dtype, order="C")
+    whole_row = f"V{matrix.strides[0]}"
+    matrix.view(whole_row).put(rows, changed.view(whole_row))
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -108,6 +132,41 @@ def _dense(weights: DataFrame) -> np.ndarray:
     return matrix
 
 
+def _tagged_tokens(
+    texts: pa.ListArray, classes: list[str], found: np.ndarray, best: np.ndarray, confidence: np.ndarray
+) -> tuple[np.ndarray, dict]:
+    """The columns of ``TokenModel.tag`` for the ``found`` tokens of a batch, whose class numbers are ``best``."""
+    return found, {
+        "pos": _positions(texts)[0][found].astype(np.int32),
+        "token": texts.flatten().take(found),
+        "tag": pa.array(classes).take(best),
+        "confidence": confidence,
+    }
+
+
+def _tagged_spans(
+    texts: pa.ListArray,
+    classes: list[str],
+    found: np.ndarray,
+    best: np.ndarray,
+    confidence: np.ndarray,
+    continues: np.ndarray,
+) -> tuple[np.ndarray, dict]:
+    """The ``found`` tokens that open a span, and the columns of ``TokenModel.spans``."""
+    position = _positions(texts)[0][found].astype(np.int32)
+    opens = ~(continues[best] & (position > 0) & (np.diff(found, prepend=-2) == 1))
+    bounds = np.append(np.flatnonzero(opens), len(found)).astype(np.int32)
+    # Of equally sure tokens, the one whose class is last in the alphabet counts.
+    by_sureness = np.lexsort((np.argsort(np.argsort(classes))[best], confidence, opens.cumsum()))
+    spelled = pa.ListArray.from_arrays(bounds, texts.flatten().take(found))
+    return found[opens], {
+        "start_pos": position[opens],
+        "n_tokens": np.diff(bounds),
+        "span": pc.binary_join(spelled, pa.scalar(" ", spelled.type.value_type)),
+        "tag": pa.array(classes).take(best[by_sureness[bounds[1:] - 1]]),
+    }
+
+
 @dataclass(frozen=True)
 class TokenModel:
     """Weights per hashed feature and class. The first class is the background, which is not reported."""
@@ -117,13 +176,13 @@ class TokenModel:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, classes: Sequence[str], folder: str, n_shards: int = SHARDS, passes: int = 4
+        cls, examples: DataFrame, classes: Sequence[str], folder: str, n_shards: int | None = None, passes: int = 4
     ) -> TokenModel:
         """Learn from rows of ``sample_id``, ``tokens`` and as many class numbers ``labels``.
 
         The model is stored in ``folder``, and the copy read back from there is returned. It depends on
-        ``n_shards``, the number of tasks that train side by side, and not on the cluster. Raise that
-        to about one for every 50,000 examples.
+        ``n_shards``, the number of tasks that train side by side, and not on the cluster. By default
+        there are ``SHARDS``, or the first multiple that leaves each at most ``EXAMPLES_PER_SHARD``.
         """
         spark = examples.sparkSession
         names = [f"w{number}" for number in range(len(classes))]
@@ -133,6 +192,8 @@ class TokenModel:
 
         weights = np.zeros((2**FEATURE_BITS, len(classes)), np.float32)
         usable = examples.where(F.size("tokens") > 0)
+        if n_shards is None:
+            n_shards = SHARDS * max(1, math.ceil(usable.count() / (SHARDS * EXAMPLES_PER_SHARD)))
         with cached(usable.repartition(n_shards, "sample_id").sortWithinPartitions("sample_id")) as shards:
             for number in range(passes):
                 start = spark.sparkContext.broadcast(weights)
@@ -151,7 +212,18 @@ class TokenModel:
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """Replace ``summary`` by one row per non-background token: ``pos``, ``token``, ``tag`` and ``confidence``."""
-        carried = texts.drop("summary").schema
+        return self._apply(texts, _tagged_tokens, "pos int, token string, tag string, confidence float")
+
+    def spans(self, texts: DataFrame, continuing: Sequence[str]) -> DataFrame:
+        """Replace ``summary`` by one row per ``span``, with ``start_pos``, ``n_tokens`` and its surest ``tag``.
+
+        A non-background token opens a span, unless its class is ``continuing`` and it directly follows one.
+        """
+        describe = partial(_tagged_spans, continues=np.isin(self.classes, continuing))
+        return self._apply(texts, describe, "start_pos int, n_tokens int, span string, tag string")
+
+    def _apply(self, texts: DataFrame, describe: Callable[..., tuple[np.ndarray, dict]], schema: str) -> DataFrame:
+        """Classify all tokens. ``describe`` picks those that get a row, and gives their columns of ``schema``."""
         classes, shared = list(self.classes), texts.sparkSession.sparkContext.broadcast(self.weights)
 
         def tag_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +232,9 @@ class TokenModel:
                 scores = sum(shared.value.take(row, axis=0) for row in _features(texts))
                 best = scores.argmax(axis=1)
                 found = best.nonzero()[0]
-                rows = batch.drop_columns("tokens").take(texts.value_parent_indices().take(found))
-                added = {
-                    "pos": _positions(texts)[0][found].astype(np.int32),
-                    "token": texts.flatten().take(found),
-                    "tag": pa.array(classes).take(best[found]),
-                    "confidence": _softmax(scores[found]).max(axis=1),
-                }
+                picked, added = describe(texts, classes, found, best[found], _softmax(scores[found]).max(axis=1))
+                rows = batch.drop_columns("tokens").take(texts.value_parent_indices().take(picked))
                 yield pa.record_batch({**dict(zip(rows.column_names, rows.columns)), **added})
 
-        schema = f"{carried.toDDL()}, pos int, token string, tag string, confidence float"
-        return texts.withColumn("tokens", tokens("summary")).drop("summary").mapInArrow(tag_batches, schema)
+        split = texts.withColumn("tokens", tokens("summary")).drop("summary")
+        return split.mapInArrow(tag_batches, f"{texts.drop('summary').schema.toDDL()}, {schema}")

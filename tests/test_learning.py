@@ -5,10 +5,12 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from newsloom.learning import forecast, queries
+from newsloom.learning import forecast, queries, token_model
 from newsloom.learning.classifier import TopicClassifier
 from newsloom.learning.discovery import TopicMixture
 from newsloom.learning.embeddings import similar_words, word_vectors
@@ -136,6 +138,51 @@ def test_a_tagger_does_not_depend_on_the_cluster(spark, folder, tmp_path, monkey
     assert abs(weights[0] - weights[1]).max() < 1e-4
 
 
+def test_more_examples_are_trained_in_more_shards(spark, tmp_path, monkeypatch):
+    def weights(n_samples, n_shards=None):
+        spans = "array(struct(0 AS start_pos, 1 AS n_tokens, 'ORG' AS label)) AS spans"
+        samples = spark.range(n_samples).selectExpr("id AS sample_id", "'Firm' || id || ' grows' AS summary", spans)
+        return EntityTagger.train(samples, f"{tmp_path}/{n_samples}-{n_shards}", n_shards).model.weights
+
+    monkeypatch.setattr(token_model, "EXAMPLES_PER_SHARD", 10)
+    assert abs(weights(40) - weights(40, 4)).max() < 1e-6
+    grown = weights(41)
+    assert abs(grown - weights(41, 8)).max() < 1e-6 < abs(grown - weights(41, 4)).max()
+
+
+def test_names_are_assembled_within_their_text_and_without_a_shuffle(spark, capsys):
+    classes = ["OTHER", "B_ORG", "I_ORG", "B_LOC", "I_LOC"]
+    votes = {"Orbital": ("B_ORG", 1), "Works": ("I_ORG", 2), "Ocean": ("I_LOC", 3), "Mars": ("B_LOC", 1)}
+    weights = np.zeros((2**token_model.FEATURE_BITS, len(classes)), np.float32)
+    own_word = token_model._TEMPLATES.index([(token_model._WORD, 0)])
+    for word, (tag, weight) in votes.items():
+        weights[token_model._features(pa.array([[word]]))[own_word], classes.index(tag)] = weight
+    summaries = ["Orbital Works Mars and Orbital", "Works Ocean, Works", None, "", "no name"]
+    texts = frame(spark, "id bigint, summary string", list(enumerate(summaries))).coalesce(1)
+    tagger = EntityTagger(token_model.TokenModel(classes, weights))
+    assert rows(tagger.names(texts)) == [
+        (0, 0, 2, "Orbital Works", "ORG"),
+        (0, 2, 1, "Mars", "LOC"),
+        (0, 4, 1, "Orbital", "ORG"),
+        (1, 0, 2, "Works Ocean", "LOC"),
+        (1, 3, 1, "Works", "ORG"),
+    ]
+    assert rows(tagger.names(texts.where("id IN (2, 3)"))) == []
+    tagger.names(texts.union(texts)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_training_step_changes_each_touched_row_once():
+    draw = np.random.default_rng(0)
+    numbers, matrix = draw.integers(0, 50, 80), draw.random((50, 7), np.float32)
+    touched, slot = token_model._distinct(numbers, np.full(50, 3, np.int32))
+    assert sorted(touched) == sorted(set(numbers)) and (touched[slot] == numbers).all()
+    amounts, expected = draw.random((7, len(touched))).T, matrix.copy()
+    expected[touched] -= amounts
+    token_model._subtract_rows(matrix, touched, amounts)
+    assert (matrix == expected).all()
+
+
 def test_keyword_tagger_handles_words_it_has_never_seen(spark, folder, samples):
     labelled = [s for s in samples if s["tags"] is not None and len(s["tags"]) == len(s["tokens"]) and all(s["tags"])]
     known = {token.lower() for sample in labelled if not sample["holdout"] for token in sample["tokens"]}
