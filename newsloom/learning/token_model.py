@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
@@ -43,6 +43,8 @@ _TEMPLATES = [
     [(_SHAPE, 0)],
 ]
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_REMEMBERED_TOKENS = 2**17
+_TOKENS_PER_SLICE = 2**13
 _TOKENS_PER_STEP = 512
 _LEARNING_RATE = 0.3
 _DROPOUT = 0.3
@@ -60,29 +62,47 @@ def _positions(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths), np.repeat(lengths, lengths)
 
 
-def _features(texts: pa.ListArray) -> np.ndarray:
+def _slices(n_tokens: int) -> Iterator[slice]:
+    """The tokens of a batch in runs whose arrays fit into the processor's cache."""
+    return (slice(start, start + _TOKENS_PER_SLICE) for start in range(0, n_tokens, _TOKENS_PER_SLICE))
+
+
+def _features(texts: pa.ListArray, attributes: Callable[[str], list[int]] = _attributes) -> np.ndarray:
     """One row of feature numbers per template, one column per token of the batch."""
     encoded = texts.flatten().dictionary_encode()
-    table = np.array([_attributes(token) for token in [*encoded.dictionary.to_pylist(), ""]], np.uint64).T
+    spellings = [*encoded.dictionary.to_numpy(zero_copy_only=False), ""]
+    table = np.array([attributes(token) for token in spellings], np.uint64).T.copy()
     ids, (position, length) = encoded.indices.to_numpy(), _positions(texts)
     around = {d: np.where((position + d >= 0) & (position + d < length), np.roll(ids, -d), -1) for d in range(-4, 5)}
     features = np.empty((len(_TEMPLATES), len(ids)), np.int32)
-    for number, template in enumerate(_TEMPLATES):
-        hashed = np.full(len(ids), (number + 1) << 32, np.uint64)
-        for attribute, distance in template:
-            hashed = (hashed ^ table[attribute][around[distance]]) * _MIXER
-        features[number] = hashed >> np.uint64(64 - FEATURE_BITS)
+    parts = {part for template in _TEMPLATES for part in template}
+    for run in _slices(len(ids)):
+        values = {(attribute, d): table[attribute].take(around[d][run]) for attribute, d in parts}
+        for number, template in enumerate(_TEMPLATES):
+            hashed = np.uint64((number + 1) << 32)
+            for part in template:
+                hashed = (hashed ^ values[part]) * _MIXER
+            features[number, run] = hashed >> np.uint64(64 - FEATURE_BITS)
     return features
 
 
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each token and class: the sum of the weights of the token's features."""
+    scores = np.zeros((features.shape[1], weights.shape[1]), weights.dtype)
+    for run in _slices(len(scores)):
+        for row in features[:, run]:
+            scores[run] += weights.take(row, axis=0)
+    return scores
+
+
 def _train_shard(batches: Iterator[pa.RecordBatch], start: Broadcast, seed: int) -> Iterator[pa.RecordBatch]:
     """Two epochs of softmax regression with AdaGrad. Dropout makes it rely on context, not just known words."""
     # A dropped feature reads the row of zeros that is added at the end.
     weights, random = np.pad(start.value, ((0, 1), (0, 0))), np.random.default_rng(seed)
     squares, uses = np.ones(len(weights), np.float32), np.zeros(len(weights), np.int64)
-    scratch = np.empty(len(weights), np.int32)
+    scratch, attributes = np.empty(len(weights), np.int32), lru_cache(_REMEMBERED_TOKENS)(_attributes)
     for batch in batches:
-        features, labels = _features(batch["tokens"]).T.copy(), batch["labels"].flatten().to_numpy()
+        features, labels = _features(batch["tokens"], attributes).T.copy(), batch["labels"].flatten().to_numpy()
         uses += np.bincount(features.ravel(), minlength=len(weights))
         order = np.concatenate([random.permutation(len(labels)) for _ in range(2)])
         for step in np.array_split(order, math.ceil(len(order) / _TOKENS_PER_STEP)):
@@ -227,9 +247,10 @@ class TokenModel:
         classes, shared = list(self.classes), texts.sparkSession.sparkContext.broadcast(self.weights)
 
         def tag_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            attributes = lru_cache(_REMEMBERED_TOKENS)(_attributes)
             for batch in batches:
                 texts = batch["tokens"]
-                scores = sum(shared.value.take(row, axis=0) for row in _features(texts))
+                scores = _scores(shared.value, _features(texts, attributes))
                 best = scores.argmax(axis=1)
                 found = best.nonzero()[0]
                 picked, added = describe(texts, classes, found, best[found], _softmax(scores[found]).max(axis=1))

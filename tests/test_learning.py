@@ -183,6 +183,23 @@ def test_a_training_step_changes_each_touched_row_once():
     assert (matrix == expected).all()
 
 
+def test_a_task_analyses_each_spelling_once(spark, monkeypatch):
+    analysed, attributes = [], token_model._attributes
+    monkeypatch.setattr(token_model, "_attributes", lambda token: analysed.append(token) or attributes(token))
+    batch = pa.record_batch({"tokens": [["a", "young", "star"]], "labels": [[0, 2, 1]]})
+    start = spark.sparkContext.broadcast(np.zeros((2**token_model.FEATURE_BITS, 3), np.float32))
+    list(token_model._train_shard([batch] * 3, start, seed=0))
+    assert sorted(analysed) == ["", "a", "star", "young"]
+
+
+def test_scores_do_not_depend_on_how_a_batch_is_sliced(monkeypatch):
+    texts = pa.array([TOKEN.findall(text or "") for text in small_feed.SUMMARIES])
+    weights = np.random.default_rng(1).random((2**token_model.FEATURE_BITS, 3), np.float32)
+    expected = sum(weights[row] for row in token_model._features(texts))
+    monkeypatch.setattr(token_model, "_TOKENS_PER_SLICE", 5)
+    assert (token_model._scores(weights, token_model._features(texts)) == expected).all()
+
+
 def test_keyword_tagger_handles_words_it_has_never_seen(spark, folder, samples):
     labelled = [s for s in samples if s["tags"] is not None and len(s["tags"]) == len(s["tokens"]) and all(s["tags"])]
     known = {token.lower() for sample in labelled if not sample["holdout"] for token in sample["tokens"]}
