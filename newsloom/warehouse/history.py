@@ -18,7 +18,7 @@ from newsloom.functions.expressions import constant
 from newsloom.functions.times import as_utc, instant, parse_time, utc_year
 from newsloom.operators.joins import join_with_nulls
 from newsloom.operators.ranking import first_of_unseen
-from newsloom.schemas import HISTORY
+from newsloom.schemas import CURATED_COLUMNS, HISTORY
 from newsloom.sources.articles import revision, with_publication_year
 from newsloom.warehouse.keyed_table import KeyedTable
 from newsloom.workspace import empty_frame, exists, move, run_together, save, touch, unique_name, write_and_read
@@ -87,7 +87,9 @@ class History:
         self.finish_rewrite()
         self._write(as_history(curated), "dynamic")
 
-    def rewrite_years(self, years: Collection[int | None], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_years(
+        self, years: Collection[int | None], change: Callable[[DataFrame], DataFrame], even_files: bool = False
+    ) -> None:
         """Replace ``years`` by what ``change`` makes of their rows, which must stay within those years."""
         self.finish_rewrite()
         rows = change(self.read().where(_in_years(years))).selectExpr(*self.columns)
@@ -100,12 +102,15 @@ class History:
             lambda: save(listed, f"{self._staging}/years"),
         )
         touch(self.spark, f"{self._staging}/ready")
-        self.finish_rewrite()
+        self.finish_rewrite(even_files)
         # The staged copy that was made above has served its purpose.
         save(empty_frame(self.spark, self.schema), f"{self._staging}/rows", partition_by=["year"])
 
-    def finish_rewrite(self) -> None:
-        """Copy any staged years into the history, in files of about ``rows_per_file`` rows."""
+    def finish_rewrite(self, even_files: bool = False) -> None:
+        """Copy any staged years into the history, gathered into files of at most twice ``rows_per_file`` rows.
+
+        With ``even_files`` each file gets about ``rows_per_file`` rows, at the price of shuffling them all.
+        """
         if not (years := self._staged_years()):
             return
         staged = self._read(f"{self._staging}/rows")
@@ -113,9 +118,11 @@ class History:
 
         def copy_back(year: int | None) -> None:
             n_files, batches = ceil(sizes.get(year, 1) / self.rows_per_file), self.partitions[1:]
-            rows = staged.where(_in_years([year])).drop("year").repartition(n_files)
+            rows = staged.where(_in_years([year])).drop("year")
+            rows = rows.repartition(n_files) if even_files else rows.coalesce(n_files)
             folder = f"{self.folder}/year={_NULL_PARTITION if year is None else year}"
-            save(rows.sortWithinPartitions(*batches, "published_at"), folder, partition_by=batches)
+            in_order = rows.sortWithinPartitions(*batches, "published_at")
+            save(in_order, folder, partition_by=batches, maxRecordsPerFile=str(2 * self.rows_per_file))
 
         run_together(self.spark, *(partial(copy_back, year) for year in years))
         move(self.spark, f"{self._staging}/ready", f"{self._staging}/{unique_name('finished')}")
@@ -131,10 +138,10 @@ class History:
         Their batch folders become one, numbered -1. A stream could then no longer repeat one of those
         batches in its place, so compact only while it is stopped after a finished batch.
         """
-        self.finish_rewrite()
+        self.finish_rewrite(even_files=True)
         untidy = f"n_files > ceil(n_rows / {self.rows_per_file}) OR largest > {2 * self.rows_per_file}"
         if years := _distinct_years(self.files_per_year().where(untidy)):
-            self.rewrite_years(years, lambda rows: rows.withColumns(self._single_batch(rows)))
+            self.rewrite_years(years, lambda rows: rows.withColumns(self._single_batch(rows)), even_files=True)
         return years
 
     def erase(self, unwanted: Column) -> None:
@@ -229,27 +236,45 @@ class RevisedHistory:
         """Upsert the revisions among ``items`` that are newer than the stored ones, and return the merge's number.
 
         Only those revisions are enriched, and only the years they enter or leave are rewritten.
+        ``items`` is read twice: for the few columns that decide, and then for the winners' texts.
         After a failure, merge the same items again before any others.
         """
         merge_no = (self._revisions.last_load() or 0) + 1
         winners = write_and_read(self._newer_than_stored(items).withColumn("merge_no", F.lit(merge_no)))
 
         def revised(rows: DataFrame) -> DataFrame:
-            added = as_history(curate(winners, self._enricher, keep=("ingest_seq", "merge_no", "change")))
-            return join_with_nulls(rows, winners.select("id"), ["id"], "left_anti").union(added.select(rows.columns))
+            records = _winning_items(items, winners)
+            added = as_history(curate(records, self._enricher, keep=("ingest_seq", "merge_no", "change")))
+            # Most winners are new. The others are stored apart, so that they are broadcast if they are few.
+            replaced = write_and_read(join_with_nulls(winners.select("id"), rows.select("id"), ["id"], "left_semi"))
+            return join_with_nulls(rows, replaced, ["id"], "left_anti").union(added.select(rows.columns))
 
-        entered, left = winners.where("size(authors) > 0"), winners.where("stored IS NOT NULL")
+        entered, left = winners.where("has_authors"), winners.where("stored IS NOT NULL")
         if years := _distinct_years(entered.select("year").union(left.select("stored.year"))):
             self.history.rewrite_years(years, revised)
         self._revisions.upsert(winners, merge_no)
         return merge_no
 
     def _newer_than_stored(self, items: DataFrame) -> DataFrame:
-        """Each id's newest item, if it beats the ``stored`` revision. One aggregation picks and compares."""
-        offered = items.withColumn("revision", revision()).selectExpr("id", "struct(*) AS item")
+        """Each id's newest ``revision``, if it beats the ``stored`` one. One aggregation picks and compares."""
+        described = with_publication_year(items).withColumn("revision", revision())
+        offered = described.selectExpr("id", "struct(revision, year, size(authors) > 0 AS has_authors) AS item")
         known = self._revisions.read().selectExpr("id", "struct(revision, year) AS stored")
         per_id = offered.unionByName(known, allowMissingColumns=True).groupBy("id")
         compared = per_id.agg(F.expr("max_by(item, item.revision) AS item"), F.expr("max(stored) AS stored"))
         newer = compared.where("stored IS NULL OR item.revision > stored.revision")
         change = "nvl2(stored, 'updated', 'inserted') AS change"
-        return with_publication_year(newer.selectExpr("item.*", "stored", change))
+        return newer.selectExpr("id", "item.*", "stored", change)
+
+
+def _winning_items(items: DataFrame, winners: DataFrame) -> DataFrame:
+    """The newest item of each of the ``winners``, with its ``merge_no`` and ``change``.
+
+    Unlike a join that matches null ids, the aggregation leaves them partitioned as the enrichment needs them.
+    """
+    needed = [column for column in items.drop("id").columns if column in {*CURATED_COLUMNS, "authors", "ingest_seq"}]
+    offered = items.select("id", F.struct(*needed).alias("item"), revision().alias("revision"))
+    marks = winners.selectExpr("id", "struct(merge_no, change) AS mark")
+    per_id = offered.unionByName(marks, allowMissingColumns=True).groupBy("id")
+    picked = per_id.agg(F.expr("max_by(item, revision) AS item"), F.expr("max(mark) AS mark"))
+    return picked.where("mark IS NOT NULL").selectExpr("id", "item.*", "mark.*")

@@ -66,6 +66,19 @@ def lose_shuffle_output(spark):
     return n_hit
 
 
+def shuffled_bytes(spark, action):
+    """Run ``action``, and return the number of bytes that it wrote to shuffles."""
+    context = spark._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def data_files(folder):
     """The data files below a folder, with the time that each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

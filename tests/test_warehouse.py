@@ -18,7 +18,7 @@ from newsloom.warehouse.star import FACT_TABLE, Star, new_star
 from newsloom.warehouse.versions import article_versions
 from newsloom.workspace import checkpoint, save, unique_name
 from tests import small_feed
-from tests.helpers import bag, data_files, frame, rows
+from tests.helpers import bag, data_files, frame, rows, shuffled_bytes
 from tests.small_feed import item
 
 MEMBERS = "dimension_no int, member_id bigint, member_name string"
@@ -94,6 +94,23 @@ def test_merging_moves_and_removes_rows_but_never_goes_back(spark, dictionaries,
     assert data_files(tmp_path / "history") == files
 
 
+def test_a_merge_shuffles_new_texts_once_and_stored_texts_not_at_all(spark, dictionaries, tmp_path):
+    revised, draw, n_bytes = RevisedHistory(spark, str(tmp_path), dictionaries), random.Random(1), 1_000_000
+    # Made-up titles of random digits, which a shuffle cannot compress.
+    originals = [item(id, id, title=draw.randbytes(n_bytes // 200).hex()) for id in range(100)]
+    assert 0 < shuffled_bytes(spark, lambda: revised.merge(small_feed.items(spark, originals))) < 1.5 * n_bytes
+    assert shuffled_bytes(spark, lambda: revised.merge(small_feed.items(spark, [item(100, 0)]))) < 0.1 * n_bytes
+    expected = [(0, "Item 0"), *((each["id"], each["title"]) for each in originals[1:])]
+    assert bag(revised.history.read().select("id", "title")) == bag(expected)
+
+
+def test_a_rewritten_year_has_no_oversized_file(spark, curated, tmp_path):
+    history = History(spark, str(tmp_path), rows_per_file=1)
+    history.replace(curated)
+    history.rewrite_years([2025], lambda stored: stored)
+    assert rows(history.files_per_year().where("year = 2025").selectExpr("n_rows", "largest <= 2")) == [(5, True)]
+
+
 def test_reclassifying_changes_only_the_category(spark, curated, dictionaries, tmp_path):
     history = History(spark, str(tmp_path))
     history.replace(curated)
