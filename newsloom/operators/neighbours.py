@@ -5,6 +5,9 @@ similarity depends only on their sizes and their *tails* from m on. So within a
 sets with the same size and tail form one *class*, and a set is compared with classes. A rare member
 has few classes because few sets hold it, and a common one because few tails can follow it. A set of
 n members is in n - 1 classes, and of each of its best classes only the lowest timely keys are fetched.
+
+Fetching them takes several shuffles, which pays only for *crowded* classes. The sets of all other
+classes are compared one by one, again only with the sets that share the first member of a tail.
 """
 
 from __future__ import annotations
@@ -21,49 +24,98 @@ from newsloom.operators.ranking import top_per_group
 from newsloom.workspace import write_and_read
 
 _SLOTS_PER_FRAME = 4_096
+_TAILS_PER_BLOCK = 1_024
 _CLASS = ["frame", "class"]
 
 
-def recent_neighbours(sets: DataFrame, look_back: timedelta, n_neighbours: int) -> DataFrame:
+def recent_neighbours(sets: DataFrame, look_back: timedelta, n_neighbours: int, crowd: int = 32) -> DataFrame:
     """Each set's best ``neighbour`` keys by Jaccard similarity, then by key, as ``rank_no`` 1, 2 and so on.
 
     ``sets`` is a stored frame of a unique ``key``, a time ``clock`` in microseconds and an array of
     distinct 64-bit ``members``. A neighbour is strictly earlier, by at most ``look_back``, and
-    shares at least two members.
+    shares at least two members. A size and tail are crowded if several sets of some frame have them,
+    with over ``crowd`` members to compare in all. That affects the cost and not the result.
     """
     span = micros(look_back)
-    tails = write_and_read(_tails(sets.where("size(members) > 1"), span))
+    ordered = write_and_read(_rarest_first(sets.where("size(members) > 1")))
+    tails = _tails(ordered, span)
+    # Both ways are exact, so a collision of these hashes only changes the way that a class takes.
+    weighed = tails.groupBy("frame", "hash").agg(F.expr(f"count(*) > 1 AND sum(size(tail) - 1) > {crowd} AS crowded"))
+    crowds = write_and_read(weighed.where("crowded").select("hash").distinct())
+    digest = F.expr("unhex(sha2(size || string(tail), 224))")
+    crowded = write_and_read(tails.join(crowds, "hash", "left_semi").withColumn("class", digest).drop("hash"))
+
     # Equal sets of equal time ask as one.
-    wholes = tails.where("size(tail) = size")
+    wholes = crowded.where("size(tail) = size")
     askers = write_and_read(wholes.groupBy(*_CLASS, "clock").agg(F.min("key").alias("key")))
     # A set that has enough earlier copies cannot do better than those, and looks no further.
-    searching = top_per_group(askers, _CLASS, "clock", n_neighbours)
-    wanted = _best_classes(tails.join(searching, "key", "left_semi"), tails, span, n_neighbours)
+    settled = wholes.select("key").join(top_per_group(askers, _CLASS, "clock", n_neighbours), "key", "left_anti")
+    probes = _tails(write_and_read(ordered.join(settled, "key", "left_anti")), span)
+    wanted = _best_classes(probes, crowded, span, n_neighbours)
     questions = write_and_read(wanted.union(_in_both_frames(askers).select(wanted.columns)))
 
     own, others = sets.select("key", "members"), sets.selectExpr("key AS neighbour", "members AS others")
-    scored = (
-        _lowest_timely_keys(questions, tails, span, n_neighbours)
+    in_crowds = (
+        _lowest_timely_keys(questions, crowded, span, n_neighbours)
         .join(own, "key")
         .join(others, "neighbour")
-        .withColumn("n_shared", pinned(F.size(F.array_intersect("members", "others"))))
-        .selectExpr("key", "neighbour", "n_shared", "n_shared / (size(members) + size(others) - n_shared) AS jaccard")
+        .withColumn("n_shared", F.size(F.array_intersect("members", "others")))
+        .selectExpr("key", "neighbour", "n_shared", "size(members) + size(others) AS sizes")
     )
-    best = top_per_group(scored, ["key"], "jaccard DESC, neighbour", n_neighbours)
-    return askers.join(best, "key").drop("key").join(wholes, [*_CLASS, "clock"]).select(best.columns)
-
-
-def _tails(sets: DataFrame, span: int) -> DataFrame:
-    """One row for each set and each of its tails of two or more members, with the tail's ``class``."""
+    outside = _best_sets(probes, tails.join(crowds, "hash", "left_anti"), span, n_neighbours)
+    # A pair can meet at several members. Its rarest one gives the full count, which is the highest.
+    pairs = in_crowds.unionByName(outside).repartition("key").groupBy("key", "neighbour", "sizes")
+    scored = pairs.agg(F.max("n_shared").alias("n_shared")).selectExpr("*", "n_shared / (sizes - n_shared) AS jaccard")
+    best = write_and_read(top_per_group(scored.drop("sizes"), ["key"], "jaccard DESC, neighbour", n_neighbours))
+    copies = askers.join(wholes.withColumnRenamed("key", "copy"), [*_CLASS, "clock"]).where("copy != key")
+    copied = best.join(write_and_read(copies.select("key", "copy")), "key").withColumn("key", F.col("copy"))
+    return best.union(copied.select(best.columns))
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their ``members`` ordered from rare to common."""
     rows = sets.selectExpr("key", "clock", "explode(members) AS member")
     counted = rows.join(write_and_read(rows.groupBy("member").count()), "member")
-    ordered = counted.groupBy("key", "clock").agg(
-        F.expr("sort_array(collect_list(struct(count, member))).member AS members")
-    )
+    members = F.expr("sort_array(collect_list(struct(count, member))).member AS members")
+    return counted.groupBy("key", "clock").agg(members)
+
+
+def _tails(ordered: DataFrame, span: int) -> DataFrame:
+    """One row for each set and each of its tails of two or more members, with a ``hash`` of its size and tail."""
     starts = ordered.selectExpr("*", "size(members) AS size", "explode(sequence(1, size(members) - 1)) AS start")
     tails = starts.select("key", "clock", "size", F.expr("slice(members, start, size) AS tail"))
-    digest = F.expr("unhex(sha2(size || string(tail), 224))")
-    return tails.withColumns({"frame": floor_div("clock", span), "member": F.col("tail")[0], "class": digest})
+    return tails.withColumns(
+        {"frame": floor_div("clock", span), "member": F.col("tail")[0], "hash": F.xxhash64("size", "tail")}
+    )
+
+
+def _best_sets(probes: DataFrame, tails: DataFrame, span: int, n_neighbours: int) -> DataFrame:
+    """For each tail of an asker: the best timely sets in each block of the tails that start with the same member.
+
+    A block is one row, and its best sets are picked within that row, so the pairs that lose are never
+    stored. Each member after the first sets one of 64 ``bits``, which rule out most pairs cheaply.
+    """
+    columns = ["frame", "member", "key", "clock", "size", "slice(tail, 2, size) AS rest"]
+    bits = F.expr("aggregate(rest, 0L, (bits, each) -> bits | shiftleft(1L, int(each & 63)))")
+    block = F.expr(f"(row_number() OVER (PARTITION BY frame, member ORDER BY clock, key) - 1) DIV {_TAILS_PER_BLOCK}")
+    offers = tails.selectExpr(*columns).withColumn("block", block).withColumn("bits", bits)
+    blocks = offers.groupBy("frame", "member", "block").agg(
+        F.collect_list(F.struct("key", "clock", "size", "rest", "bits")).alias("offers")
+    )
+
+    timely = f"filter(offers, it -> it.bits & bits != 0 AND it.clock < clock AND it.clock >= clock - {span})"
+    # An intersection builds hash sets, which pays only for long tails.
+    common = "if(size(rest) < 8, filter(rest, each -> array_contains(it.rest, each)), array_intersect(rest, it.rest))"
+    counts = f"size({common}) + 1 AS n_shared, size + it.size AS sizes"
+    shared = f"filter(transform({timely}, it -> struct(it.key AS neighbour, {counts})), it -> it.n_shared >= 2)"
+    order = "-it.n_shared / (it.sizes - it.n_shared) AS place, it.neighbour AS neighbour"
+    ranked = f"sort_array(transform({shared}, it -> struct({order}, it.n_shared AS n_shared, it.sizes AS sizes)))"
+    return (
+        _in_both_frames(probes.selectExpr(*columns).withColumn("bits", bits))
+        .join(write_and_read(blocks.drop("block")), ["frame", "member"])
+        .selectExpr("key", f"inline(slice({ranked}, 1, {n_neighbours}))")
+        .drop("place")
+    )
 
 
 def _in_both_frames(askers: DataFrame) -> DataFrame:
@@ -82,8 +134,9 @@ def _best_classes(probes: DataFrame, tails: DataFrame, span: int, n_neighbours:
     summary += ["min(clock) AS earliest", "max(clock) AS latest"]
     classes = write_and_read(tails.groupBy(*_CLASS, "member").agg(*map(F.expr, summary)))
     order = "n_shared / (size + its_size - n_shared) DESC, if(all_timely, lowest_key, 0)"
+    starts = write_and_read(classes.select("member").distinct())
     return (
-        _in_both_frames(probes.drop("class"))
+        _in_both_frames(probes.join(starts, "member", "left_semi"))
         .join(classes, ["frame", "member"])
         .where(f"earliest < clock AND latest >= clock - {span}")
         .withColumn("all_timely", F.expr(f"latest < clock AND earliest >= clock - {span}"))

@@ -15,7 +15,7 @@ from newsloom.operators.pairs import co_occurrences
 from newsloom.operators.partitioning import range_bucket
 from newsloom.operators.ranking import first_of_unseen, number_rows
 from newsloom.workspace import setting
-from tests.helpers import bag, frame, rows
+from tests.helpers import bag, frame, rows, shuffled_bytes
 
 
 def test_rows_are_numbered_across_partitions(spark, many_partitions):
@@ -97,7 +97,7 @@ def test_communities_keep_merging_while_that_pays(spark):
     assert inside - sum((size / 64) ** 2 for size in Counter(found.values()).values()) > 0.7
 
 
-def assert_neighbours_are_exact(spark, sets, span):
+def assert_neighbours_are_exact(spark, sets, span, **options):
     expected = []
     for key, clock, own in sets:
         candidates = [
@@ -107,7 +107,7 @@ def assert_neighbours_are_exact(spark, sets, span):
         ]
         expected += [(key, other, n, -score, rank) for rank, (score, other, n) in enumerate(sorted(candidates)[:3], 1)]
     table = frame(spark, "key bigint, clock bigint, members array<bigint>", [(k, c, list(own)) for k, c, own in sets])
-    assert bag(recent_neighbours(table, timedelta(microseconds=span), 3)) == bag(expected)
+    assert bag(recent_neighbours(table, timedelta(microseconds=span), 3, **options)) == bag(expected)
 
 
 def test_recent_neighbours_are_exact_in_crowds(spark):
@@ -126,6 +126,25 @@ def test_near_copies_of_one_long_story_are_no_harder(spark):
     assert time.monotonic() - started < 60
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 1_000])
+def test_neighbours_are_the_same_whichever_classes_count_as_crowded(spark, monkeypatch, crowd):
+    monkeypatch.setattr("newsloom.operators.neighbours._TAILS_PER_BLOCK", 7)
+    draw, members = random.Random(5), [-(2**63), -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    drawn = [set(draw.choices(members, range(1, 9), k=draw.randint(1, 5))) for _ in range(400)] + [{1, 2, 3}] * 40
+    sets = [(key, draw.randrange(-15, 15), own) for key, own in enumerate(drawn)]
+    assert_neighbours_are_exact(spark, [*sets, (-1, -21, {1, 2, 3})], 10, crowd=crowd)
+
+
+def test_sets_outside_crowds_are_shuffled_only_a_few_times(spark):
+    draw = random.Random(6)
+    members = [draw.getrandbits(63) for _ in range(60)]
+    sets = [(key, draw.randrange(10_000), draw.sample(members, 4)) for key in range(5_000)]
+    table = frame(spark, "key bigint, clock bigint, members array<bigint>", sets)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        n_bytes = shuffled_bytes(spark, lambda: rows(recent_neighbours(table, timedelta(microseconds=1_000), 3)))
+    assert 0 < n_bytes < 1_000 * len(sets)
+
+
 def test_a_dominant_key_is_joined_without_meeting_in_one_task(spark, many_partitions):
     skewed = spark.range(3000, numPartitions=6).selectExpr("if(id % 3 = 0, 7, nullif(id % 100, 1)) AS key", "id")
     table = skewed.where("key != 2").groupBy("key").count().selectExpr("*", "-key AS label")
